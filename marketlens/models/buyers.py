@@ -2,14 +2,19 @@
 
 from functools import reduce
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import share
-from marketlens.models.fitting import SEED, feature_vector, level_effects, with_probability
+from marketlens.models.fitting import (
+    SEED,
+    feature_vector,
+    level_effects,
+    standardised,
+    with_cluster,
+    with_probability,
+)
 from marketlens.operators.joins import join_null_safe
 from marketlens.operators.ranking import with_tile
 from marketlens.operators.summaries import overall
@@ -34,7 +39,7 @@ def payer_propensity(players: DataFrame, purchases: DataFrame, folds: int = 4) -
     Buyers are dealt into folds, and each fold is scored by a model trained on the others, so no
     buyer's own flag reaches their score.
     """
-    habits = user_totals(transactions(purchases.where(is_paid() & filled("user_id"))))
+    habits = _habits(transactions(purchases.where(is_paid() & filled("user_id"))))
     labelled = materialize(players.where(F.col("payer").isin(0, 1)).join(habits, "user_id"))
     shuffled = [F.xxhash64(F.lit(SEED), "user_id"), "user_id"]
     buyers = materialize(with_tile(labelled, [], shuffled, folds, "fold"))
@@ -83,32 +88,20 @@ def lapse_risk(purchases: DataFrame, horizon_days: int = 90) -> DataFrame:
 
 def behaviour_clusters(purchases: DataFrame, clusters: int = 5) -> DataFrame:
     """Group buyers by k-means on how often, how dearly and how long they buy."""
-    buyers = materialize(
-        user_totals(buyer_transactions(purchases)).select(
-            "user_id",
-            "purchases",
-            _mean_amount().alias("amount_avg"),
-            _span_days().alias("span_days"),
-            feature_vector(_habit_features()).alias("habits"),
-        )
+    buyers = materialize(_habits(buyer_transactions(purchases)))
+    points = buyers.withColumn("features", feature_vector(standardised(buyers, _habit_features())))
+    clustered = with_cluster(points, clusters, max_passes=200, name="cluster")
+    return clustered.select(*buyers.columns, (F.col("cluster") + 1).alias("cluster_no"))
+
+
+def _habits(paid: DataFrame) -> DataFrame:
+    return user_totals(paid).select(
+        "user_id",
+        "purchases",
+        share(F.col("spend"), F.col("purchases")).alias("amount_avg"),
+        F.datediff("last_on", "first_on").alias("span_days"),
     )
-    if buyers.isEmpty():
-        assigned = buyers.withColumn("prediction", F.lit(0))
-    else:
-        scaler = StandardScaler(withMean=True, inputCol="habits", outputCol="features")
-        points = scaler.fit(buyers).transform(buyers)
-        assigned = KMeans(k=clusters, maxIter=200, tol=2e-3, seed=SEED).fit(points).transform(points)
-    cluster_no = (F.col("prediction") + 1).alias("cluster_no")
-    return assigned.select("user_id", "purchases", "amount_avg", "span_days", cluster_no)
 
 
 def _habit_features() -> list[Column]:
-    return [F.ln("purchases"), F.ln(_mean_amount()), F.log1p(_span_days())]
-
-
-def _mean_amount() -> Column:
-    return share(F.col("spend"), F.col("purchases"))
-
-
-def _span_days() -> Column:
-    return F.datediff("last_on", "first_on")
+    return [F.ln("purchases"), F.ln("amount_avg"), F.log1p("span_days")]

@@ -1,8 +1,9 @@
 """Steps that several models share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,23 @@ SEED = 42
 # A slight ridge penalty, which keeps small or perfectly separable data from diverging.
 PENALTY = 1e-4
 
+_CENTRE_TOLERANCE = 2e-3
+
 
 def feature_vector(features: Iterable[Column]) -> Column:
     """An MLlib vector of numeric or boolean features, with 0 for a missing one."""
     return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in features)))
 
 
+def standardised(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
+    """The features with mean 0 and deviation 1 over `rows`; a constant one becomes 0."""
+    moments = rows.agg(*(F.struct(F.avg(value), F.stddev_samp(value)) for value in features)).first()
+    return [
+        (value - mean) / deviation if deviation else F.lit(0.0)
+        for value, (mean, deviation) in zip(features, moments)
+    ]
+
+
 def level_effects(training: DataFrame, key: str, target: Column, prior_rows: float) -> DataFrame:
     """Encode a category by how far its mean `target` lies from the overall one.
 
@@ -42,11 +54,33 @@ def with_probability(
     scored: DataFrame, training: DataFrame, features: Iterable[Column], label: str
 ) -> DataFrame:
     """Add the `probability` that `label` is 1, by logistic regression; null without training rows."""
-    vector = feature_vector(features)
-    examples = materialize(training.select(vector.alias("features"), label))
-    if examples.isEmpty():
+    if training.isEmpty():
         return scored.withColumn("probability", F.lit(None).cast("double"))
+    vector = feature_vector(features)
+    examples = training.select(vector.alias("features"), label)
     model = LogisticRegression(labelCol=label, family="binomial", regParam=PENALTY).fit(examples)
     return model.transform(scored.withColumn("features", vector)).select(
         *scored.columns, vector_to_array(F.col("probability"))[1].alias("probability")
     )
+
+
+def with_cluster(points: DataFrame, clusters: int, max_passes: int, name: str) -> DataFrame:
+    """Add each row's k-means cluster, from 0, by its `features`, whose scale should be about 1.
+
+    MLlib fails if two of its starting centres coincide, so equal points are first merged into one
+    with a weight.
+    """
+    distinct = materialize(points.groupBy("features").count())
+    clusters = min(clusters, distinct.count())
+    if clusters < 2:
+        return points.withColumn(name, F.lit(0))
+    clustering = KMeans(
+        k=clusters,
+        initMode="random",
+        maxIter=max_passes,
+        tol=_CENTRE_TOLERANCE,
+        seed=SEED,
+        weightCol="count",
+        predictionCol=name,
+    )
+    return clustering.fit(distinct).transform(points)

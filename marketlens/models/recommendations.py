@@ -1,12 +1,11 @@
 """Which items to offer: by each buyer's taste, and by where purchases tend to lead."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
-from marketlens.models.fitting import SEED
+from marketlens.models.fitting import with_cluster
 from marketlens.operators.graphs import page_rank
 from marketlens.operators.ranking import with_position
 from marketlens.operators.sequences import with_previous
@@ -90,8 +89,8 @@ def _with_taste(baskets: DataFrame, tastes: int) -> DataFrame:
     hashed = hashing.transform(baskets)
     weighted = IDF(inputCol="items", outputCol="weights").fit(hashed).transform(hashed)
     points = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    clustering = KMeans(k=tastes, initMode="random", maxIter=12, seed=SEED, predictionCol="taste")
-    return clustering.fit(points).transform(points).select(*baskets.columns, "taste")
+    clustered = with_cluster(points, tastes, max_passes=12, name="taste")
+    return clustered.select(*baskets.columns, "taste")
 
 
 def _rank_items(users: DataFrame, owned: DataFrame, tastes: int) -> DataFrame:

@@ -29,11 +29,11 @@ def predict_prices(
     season, and learns only from earlier listings.
     """
     training, scored = _split(plausibly_priced(listings, units), first_scored)
-    vector = feature_vector(_flat_features(first_scored))
-    examples = materialize(training.select(vector.alias("features"), F.ln("unit_price").alias("label")))
-    if examples.isEmpty():
+    if training.isEmpty():
         predicted_price = F.lit(None).cast("double")
     else:
+        vector = feature_vector(_flat_features(first_scored))
+        examples = training.select(vector.alias("features"), F.ln("unit_price").alias("label"))
         model = LinearRegression(solver="normal", regParam=PENALTY).fit(examples)
         scored = model.transform(scored.withColumn("features", vector))
         predicted_price = F.col("area") * clamp(F.exp("prediction"), *PLAUSIBLE_UNIT_PRICES)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import join_null_safe
-from marketlens.operators.summaries import with_share_of_total
 from marketlens.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def page_rank(
     if size == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     chances = materialize(_transitions(nodes, edges, size, damping))
-    scores = nodes.select("node", F.lit(1 / size).alias("score"))
+    scores = chances.where(F.col("node").isNull()).select("target", "chance").toDF("node", "score")
     moved = 1.0
     while moved > tolerance:
         earlier = scores
@@ -61,7 +60,7 @@ def page_rank(
             )
         scores = materialize(scores)
         moved = _distance(earlier, scores)
-    return with_share_of_total(scores.where(F.col("node").isNotNull()), "score", "score")
+    return scores.where(F.col("node").isNotNull())
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -77,24 +76,25 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _transitions(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
-    """The `chance` of stepping from a `node` to a `target`.
+    """The `chance` with which the score of a `node` passes to a `target` in one step.
 
-    Jumps pass through a hub, the null node, which takes two rows per node instead of one per
-    pair of nodes. The walk may linger there, or a graph without edges would oscillate for ever.
-    Neither changes the proportions among the real nodes.
+    The null node holds the part of all scores that is about to jump, and spreads it evenly. That
+    takes two rows per node instead of one per pair, and makes each step a single join.
     """
-    hub = F.lit(None).cast(nodes.schema["node"].dataType)
-    linger = 1 - damping
+    jumping = F.lit(None).cast(nodes.schema["node"].dataType)
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    follow = edges.join(outflow, "source").select(
+    follows = edges.join(outflow, "source").select(
         "source", "target", F.col("weight") / F.col("outflow") * damping
     )
-    jump = nodes.join(outflow, F.col("node") == F.col("source"), "left").select(
-        "node", hub, F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
+    landings = nodes.select(jumping, "node", F.lit(1 / size))
+    arrivals = follows.union(landings).toDF("node", "target", "chance")
+    jumps_next = F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
+    departures = (
+        arrivals.join(outflow.withColumnRenamed("source", "target"), "target", "left")
+        .groupBy("node")
+        .agg(jumping.alias("target"), F.sum(F.col("chance") * jumps_next).alias("chance"))
     )
-    land = nodes.select(hub, "node", F.lit((1 - linger) / size))
-    stay = nodes.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(linger))
-    return follow.union(jump).union(land).union(stay).toDF("node", "target", "chance")
+    return arrivals.unionByName(departures)
 
 
 def _distance(earlier: DataFrame, later: DataFrame) -> float:

@@ -45,6 +45,8 @@ def within_bounds(rows: DataFrame, bounds: Sequence[Bound]) -> Column:
 
     The limits are computed right away and enter the condition as constants.
     """
+    if not bounds:
+        return F.lit(True)
     limits = _overall_limits(value_counts(rows, [], bounded_columns(bounds)), bounds)
     return all_of(bound.admits(limits[bound]) for bound in bounds)
 

@@ -1,17 +1,17 @@
 """Ordered windows over groups of any size.
 
-A plain window sorts each group in one task. Here the order is cut into slices of similar size,
-and the window runs per group and slice. Only a group that a cut falls into needs anything from
-another slice, so what has to be carried across is a table of at most two rows per slice, however
-large the data is.
+A plain window sorts each group in one task. Here the large groups are cut into slices of similar
+size, and the window runs per slice. What one slice needs to know of the others comes from a table
+with one summary row per slice, which is small enough to broadcast however large the data is.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType
 
 from marketlens.operators.joins import join_null_safe
 from marketlens.session import shuffle_partitions
@@ -22,11 +22,9 @@ Order = Sequence[Column | str]
 
 MIN_SLICE_ROWS = 4096
 MAX_SLICES = 16384
+
 _SLICES_PER_PARTITION = 16
 _SAMPLES_PER_SLICE = 16
-_SLICE = "_slice"
-_COPY = "_copy"
-_SORT_KEY = "_sort_key"
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -35,85 +33,76 @@ _JSON_OPTIONS = {
 
 @dataclass(frozen=True)
 class Slices:
-    """Rows tagged with their slice. A *piece* is the part of a group that lies in one slice."""
+    """Rows tagged with their slice. `is_cut` holds for the rows of groups with several slices."""
 
     rows: DataFrame
     keys: Sequence[str]
     order: Order
-    cut_groups: DataFrame | None
+    is_cut: Column
 
     def within(self, *columns: str) -> WindowSpec:
-        """The ordered window over the rows of a piece, optionally divided further by `columns`."""
-        return Window.partitionBy(*self.keys, _SLICE, *columns).orderBy(*self.order)
+        """The ordered window over the rows of a slice, optionally divided further by `columns`."""
+        return Window.partitionBy(*self.keys, "_slice", *columns).orderBy(*self.order)
 
     def across(self, *columns: str) -> WindowSpec:
-        """The ordered window over the piece summaries of a group."""
-        return Window.partitionBy(*self.keys, *columns).orderBy(_SLICE)
+        """The ordered window over the slice summaries of a group."""
+        return Window.partitionBy(*self.keys, *columns).orderBy("_slice")
 
     def summarise(self, rows: DataFrame, *figures: Column) -> DataFrame:
-        """Aggregate each piece of the groups that are cut: at most `2 * MAX_SLICES` rows."""
-        if self.cut_groups is None:
-            rows = rows.limit(0)
-        elif self.keys:
-            rows = join_null_safe(rows, F.broadcast(self.cut_groups), self.keys, "left_semi")
-        return rows.groupBy(*self.keys, _SLICE).agg(*figures)
+        """Aggregate each slice of the groups that are cut: fewer than `2 * MAX_SLICES` rows."""
+        return rows.where(self.is_cut).groupBy(*self.keys, "_slice").agg(*figures)
 
     def carry(self, rows: DataFrame, summaries: DataFrame, *figures: Column) -> DataFrame:
         """Add figures computed on the summaries to `rows`. They are null in an uncut group."""
-        piece = [*self.keys, _SLICE]
-        return join_null_safe(rows, F.broadcast(summaries.select(*piece, *figures)), piece, "left")
+        keys = [*self.keys, "_slice"]
+        return join_null_safe(rows, F.broadcast(summaries.select(*keys, *figures)), keys, "left")
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> Slices:
-    """Cut `rows`, sorted by `keys` and then `order`, into slices of similar size.
+    """Cut the groups that are too large for one task into consecutive slices of their `order`.
 
     `rows` is read several times, so it should be a stored or materialized table. The cuts come
     from a sample and are then fixed in the plan; they affect the balance, never a result.
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in (*keys, *order)]
     sort_key = F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(parts)))
-    keyed = rows.withColumns({_SORT_KEY: sort_key, _SLICE: F.lit(0)})
-    cuts = _sample_cuts(keyed.select(_SORT_KEY))
-    if not cuts:
-        return Slices(keyed.drop(_SORT_KEY), keys, order, None)
+    group = F.xxhash64(F.struct(*keys))
+    cuts = _sample_cuts(rows.select(sort_key.alias("sort_key"), group.alias("group")))
     if len(set(cuts)) < len(cuts):
         # More rows tie than fit in a slice. Numbering them lets a cut fall among them.
-        numbered = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id()))
-        return slice_groups(numbered, keys, [*order, _COPY])
+        numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
+        return slice_groups(numbered, keys, [*order, "_copy"])
 
-    key_type = keyed.schema[_SORT_KEY].dataType
+    is_cut = group.isin(sorted({cut.group for cut in cuts})) if cuts else F.lit(False)
+    tagged = rows.withColumns({"_sort_key": F.when(is_cut, sort_key), "_slice": F.lit(0)})
+    pivots_type = ArrayType(tagged.schema["_sort_key"].dataType)
     # A binary search over the cuts, in which each step yields one bit of the slice number.
     for level in reversed(range(len(cuts).bit_length())):
-        pivots = _constant(cuts[2**level - 1 :: 2 ** (level + 1)], key_type)
-        beyond = F.when(F.col(_SORT_KEY) >= F.get(pivots, _SLICE), 1).otherwise(0)
-        keyed = keyed.withColumn(_SLICE, F.col(_SLICE) * 2 + beyond)
-    cut_groups = (
-        rows.sparkSession.range(1, numPartitions=1)
-        .select(F.inline(_constant(cuts, key_type)))
-        .select(*(F.col(f"part_{i}").alias(key) for i, key in enumerate(keys)))
-    )
-    return Slices(keyed.drop(_SORT_KEY), keys, order, cut_groups)
-
-
-def _sample_cuts(sort_keys: DataFrame) -> list[str]:
-    """Evenly spaced sort keys as JSON, ascending, that make a power of two of slices."""
-    total = sort_keys.count()
-    tasks = shuffle_partitions(sort_keys.sparkSession)
-    most = min(total // MIN_SLICE_ROWS, tasks * _SLICES_PER_PARTITION, MAX_SLICES)
-    if most < 2:
+        texts = ",".join(cut.sort_key for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
+        pivots = F.from_json(F.lit(f"[{texts}]"), pivots_type, _JSON_OPTIONS)
+        beyond = F.when(F.col("_sort_key") >= F.get(pivots, "_slice"), 1).otherwise(0)
+        tagged = tagged.withColumn("_slice", F.col("_slice") * 2 + beyond)
+    return Slices(tagged.drop("_sort_key"), keys, order, is_cut)
+
+
+def _sample_cuts(rows: DataFrame) -> list[Row]:
+    """Evenly spaced sort keys, ascending and as JSON, in the groups that outgrow a slice."""
+    total = rows.count()
+    tasks = shuffle_partitions(rows.sparkSession)
+    slices = min(total // MIN_SLICE_ROWS, tasks * _SLICES_PER_PARTITION, MAX_SLICES)
+    if slices < 3:
         return []
-    slices = 2 ** (most.bit_length() - 1)
-    sample = sort_keys.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0).agg(
-        F.sort_array(F.collect_list(_SORT_KEY)).alias("sample")
+    sample = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0).agg(
+        F.sort_array(F.collect_list(F.struct("sort_key", "group"))).alias("sample")
     )
-
-    def cut(number: Column) -> Column:
-        index = (number / slices * F.size("sample")).cast("int")
-        return F.to_json(F.get("sample", index), _JSON_OPTIONS)
-
-    cuts = F.transform(F.sequence(F.lit(1), F.lit(slices - 1)), cut)
-    return sample.select(F.array_compact(cuts)).first()[0]
-
-
-def _constant(cuts: Sequence[str], key_type: DataType) -> Column:
-    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type), _JSON_OPTIONS)
+    evenly_spaced = F.transform(
+        F.sequence(F.lit(1), F.lit(slices - 1)),
+        lambda number: F.get("sample", (number / slices * F.size("sample")).cast("int")),
+    )
+    cuts = (
+        sample.select(F.inline(evenly_spaced))
+        .withColumn("sort_key", F.to_json("sort_key", _JSON_OPTIONS))
+        .collect()
+    )
+    cuts_per_group = Counter(cut.group for cut in cuts)
+    return [cut for cut in cuts if cuts_per_group[cut.group] > 1]

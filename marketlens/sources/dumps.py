@@ -43,6 +43,8 @@ def read_dump(spark: SparkSession, path: str, table: str) -> DataFrame:
             multiLine=True,
             enforceSchema=False,
             mode="FAILFAST",
+            # This defaults to the NUL character, which the parser would then drop from texts.
+            charToEscapeQuoteEscaping='"',
             # By default Spark also reads the empty text as null. With a null marker that no text
             # can equal, only unquoted empty fields are.
             nullValue=uuid.uuid4().hex,

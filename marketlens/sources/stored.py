@@ -29,11 +29,12 @@ class _Commit(NamedTuple):
 
 
 class StoredTable:
-    """A table that is replaced as a whole or appended to."""
+    """A table that is replaced as a whole or appended to. `rows_per_file` of 0 sets no limit."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rows_per_file: int = 0) -> None:
         self._spark = spark
         self._folder = folder
+        self._rows_per_file = rows_per_file
 
     def batches(self) -> list[int]:
         """The numbers of all committed writes, ascending."""
@@ -81,7 +82,8 @@ class StoredTable:
         if batch_no is None:
             batch_no = max(committed, default=-1) + 1
         name = f"{batch_no:08d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder}/{name}")
+        writer = rows.write.option("maxRecordsPerFile", self._rows_per_file)
+        writer.parquet(f"{self._folder}/{name}")
         file_system, marker = locate(self._spark, f"{self._folder}/_commits/{name}")
         file_system.create(marker).close()
 

@@ -6,12 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.session import shuffle_partitions
 from marketlens.sources.scratch import locate
 from marketlens.sources.stored import StoredTable
 from marketlens.sources.tables import declared_schema, read_table, table_path
 
 _MAX_FILES_PER_BATCH = 2000
+_MAX_PART_ROWS = 100_000
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # Without a watermark state only grows, so it is kept on disk and not on the executors' heap.
 _STATE_ON_DISK = {
@@ -33,10 +33,9 @@ def stream_table(
     source = table_path(data_dir, table)
     file_system, location = locate(spark, source)
     if not file_system.isDirectory(location):
-        parts = StoredTable(spark, f"{folder}/input")
-        if not parts.batches():
-            files = batches * min(shuffle_partitions(spark), rows.rdd.getNumPartitions())
-            parts.replace(rows.repartitionByRange(files, rows.columns[0]))
+        part_rows = min(math.ceil(rows.count() / batches), _MAX_PART_ROWS)
+        parts = StoredTable(spark, f"{folder}/input", part_rows)
+        parts.replace(rows, batch_no=0)
         rows, [source] = parts.read(), parts.folders()
     files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), _MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(declared_schema(table))

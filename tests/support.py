@@ -1,14 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.tables import COLUMNS, declared_schema, table_path
@@ -83,3 +86,30 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     for name in doubles:
         assert found[name].is_null().equals(expected[name].is_null()), f"nulls of {name} differ"
         np.testing.assert_allclose(found[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings, and return them to their defaults afterwards."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def stopping(owner: type, method: str, at_call: int) -> Iterator[None]:
+    """Make the enclosed job fail at the given call of a method, as if it had been killed."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stop_or_go_on(*arguments, **options):
+        if next(calls) >= at_call:
+            raise InterruptedError
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(owner, method, stop_or_go_on)
+        yield
