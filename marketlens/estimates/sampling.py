@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import ceil_quotient, clamp, share
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_position
 from marketlens.purchases.terms import is_paid, money_total, transactions, user_totals
 from marketlens.session import shuffle_partitions
@@ -31,7 +32,7 @@ def stratified_sample(players: DataFrame, one_in: int = 10, seed: int = DEFAULT_
     lottery = [F.xxhash64(F.lit(seed), "user_id"), "user_id"]
     drawn = ceil_quotient(F.col("group_rows"), one_in)
     return (
-        with_position(players, ["segment_id", "payer"], lottery)
+        with_position(ordered_groups(players, ["segment_id", "payer"], lottery))
         .where(F.col("position") <= drawn)
         .select(*players.columns, share(F.col("group_rows"), drawn).alias("weight"))
     )
@@ -67,12 +68,13 @@ def spend_intervals(
         .join(segments, "segment_id", "left_semi")
     )
 
+    lot = F.xxhash64(F.lit(seed), "segment_id", "cluster", "replicate")
     weight = F.col("weight")
     tail = (1 - confidence) / 2
     ends = (
         clusters.repartition(shuffle_partitions(players.sparkSession), "segment_id", "cluster")
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("weight", _poisson(F.xxhash64(F.lit(seed), "segment_id", "cluster", "replicate")))
+        .withColumn("weight", _poisson(lot))
         .where(weight > 0)
         .groupBy("segment_id", "replicate")
         .agg(share(F.sum(F.col("spend") * weight), F.sum(F.col("buyers") * weight)).alias("mean"))
@@ -87,7 +89,11 @@ def spend_intervals(
     )
     low_end, high_end = (clamp(F.col("ends")[i], F.col("least"), F.col("most")) for i in (0, 1))
     return observed.join(ends, "segment_id").select(
-        "segment_id", "buyers", "spend_per_buyer", low_end.alias("low_end"), high_end.alias("high_end")
+        "segment_id",
+        "buyers",
+        "spend_per_buyer",
+        low_end.alias("low_end"),
+        high_end.alias("high_end"),
     )
 
 

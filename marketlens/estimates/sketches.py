@@ -39,8 +39,9 @@ def amount_quantiles(
     period = F.when(F.col("pooled") == 1, _WHOLE_TABLE).otherwise(F.date_format("month", "yyyy-MM"))
     by_percent = F.map_from_arrays(F.lit(list(percents)), F.col("estimates").cast("array<double>"))
     return (
-        periods.select(period.alias("period"), "amounts", F.explode(by_percent).alias("pct", "estimate"))
+        periods.withColumn("period", period)
         .where(filled("period"))
+        .select("*", F.explode(by_percent).alias("pct", "estimate"))
         .select("period", "pct", "amounts", "estimate")
     )
 
@@ -54,7 +55,11 @@ def city_bounds(listings: DataFrame, units: DataFrame, tail: float = 0.01) -> Da
         sizes.unionByName(prices)
         .where(filled("value"))
         .groupBy("city_id", "measure")
-        .agg(F.count("*").alias("measured"), bounds[0].alias("low_bound"), bounds[1].alias("high_bound"))
+        .agg(
+            F.count("*").alias("measured"),
+            bounds[0].alias("low_bound"),
+            bounds[1].alias("high_bound"),
+        )
     )
 
 
@@ -63,7 +68,9 @@ def monthly_reach_sketches(purchases: DataFrame) -> DataFrame:
     return (
         purchases.where(is_sale() & filled("user_id", "item_id", "purchased_at"))
         .groupBy("item_id", month_start(F.col("purchased_at")).alias("month"))
-        .agg(F.count("*").alias("sales"), F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("buyers"))
+        .agg(
+            F.count("*").alias("sales"), F.hll_sketch_agg("user_id", _REGISTER_BITS).alias("buyers")
+        )
     )
 
 

@@ -8,6 +8,7 @@ from marketlens.functions.dates import in_years, month_start
 from marketlens.functions.numbers import unit_price
 from marketlens.listings.prices import price_history
 from marketlens.listings.terms import DURATIONS, STUDY_YEARS, duration_class, is_closed, removed_on
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_dense_ranks, with_tile
 from marketlens.operators.summaries import group_figures, with_group_figures
 from marketlens.sources.tables import read_table, read_tables
@@ -66,7 +67,9 @@ def removal_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def rounded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's price to the nearest thousand, and its days with halves going to even."""
     return read_table(spark, data_dir, "listings").select(
-        "listing_id", F.round("price", -3).alias("price"), F.bround("days_listed").alias("days_listed")
+        "listing_id",
+        F.round("price", -3).alias("price"),
+        F.bround("days_listed").alias("days_listed"),
     )
 
 
@@ -92,7 +95,8 @@ def listings_by_date_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced listing in one of ten equally filled bands, from the cheapest."""
     prices = read_table(spark, data_dir, "listings").select("listing_id", "price")
-    return with_tile(prices.where(filled("price")), [], ["price", "listing_id"], 10, "decile")
+    cheapest_first = ordered_groups(prices.where(filled("price")), [], ["price", "listing_id"])
+    return with_tile(cheapest_first, 10, "decile")
 
 
 def listing_price_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +132,8 @@ def monthly_closed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings published and removed in each month that has both, from one pass over them."""
     months = read_table(spark, data_dir, "listings").select(
-        month_start(F.col("published_on")).alias("published"), month_start(removed_on()).alias("removed")
+        month_start(F.col("published_on")).alias("published"),
+        month_start(removed_on()).alias("removed"),
     )
     spans = group_figures(months, months.columns, {"listings": F.count("*")})
     published, removed = (

@@ -7,6 +7,7 @@ from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import denoise, ratio, share
 from marketlens.listings.terms import DURATIONS, LONGER, days_observed, is_closed
 from marketlens.operators import distributions as dist
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_tile
 from marketlens.operators.summaries import rate
 from marketlens.sources.scratch import materialize
@@ -53,8 +54,8 @@ def durations_by_price_band(sample: DataFrame, bands: int = 5) -> DataFrame:
     closed = sample.where(is_closed()).select(
         "listing_id", "region", "unit_price", "days_listed", "duration"
     )
-    tiled = with_tile(materialize(closed), ["region"], ["unit_price", "listing_id"], bands, "band")
-    banded = materialize(tiled.drop("listing_id"))
+    by_price = ordered_groups(materialize(closed), ["region"], ["unit_price", "listing_id"])
+    banded = materialize(with_tile(by_price, bands, "band").drop("listing_id"))
     mix = banded.groupBy(*keys).agg(
         F.count("*").alias("listings"),
         F.min("unit_price").alias("price_from"),

@@ -9,6 +9,7 @@ from marketlens.listings.terms import is_closed, is_delete, plausibly_priced, pr
 from marketlens.operators import distributions as dist
 from marketlens.operators.joins import look_up
 from marketlens.operators.neighbours import NeighbourSearch
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.outliers import clip_repeatedly
 from marketlens.operators.sequences import with_previous
 from marketlens.sources.scratch import materialize
@@ -122,8 +123,8 @@ def price_history(listings: DataFrame, listing_updates: DataFrame) -> DataFrame:
     series = updates.distinct().unionByName(
         initial.select("listing_id", "price"), allowMissingColumns=True
     )
-    order = ["changed_at", "update_id"]
-    return with_previous(materialize(series), ["listing_id"], order, "price", "previous_price")
+    in_time = ordered_groups(materialize(series), ["listing_id"], ["changed_at", "update_id"])
+    return with_previous(in_time, "price", "previous_price")
 
 
 def price_cuts(listings: DataFrame, listing_updates: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Two adverts for flats with equal features are linked if they are close in date and in price.
 Instead of comparing adverts in pairs, they are put on a grid whose cells are so small that
 everything inside one is linked. Only neighbouring cells are compared, through their lowest and
-highest price of each day, so the work per cell is bounded however many adverts it holds.
+highest price of each day. The graph of one set of features thus has at most one node per month and
+price band, however many adverts share those features.
 """
 
 import math
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from marketlens.functions.conditions import filled
 from marketlens.operators.graphs import connected_components
 from marketlens.operators.joins import look_up
-from marketlens.operators.summaries import with_group_figures
 from marketlens.sources.scratch import materialize
 
 _FEATURES = ["city_id", "area", "rooms", "ceiling_height"]
@@ -64,20 +64,21 @@ def repost_groups(
         )
         .withColumn("node", F.min("first_id").over(Window.partitionBy(*_CELL)))
     )
-    cells = materialize(
+    group = Window.partitionBy(F.coalesce("component", "node"))
+    figures = {
+        "group_id": F.min("node").over(group),
+        "group_size": F.sum("adverts").over(group),
+        "first_published_on": F.min("first_day").over(group),
+    }
+    linked_cells = materialize(
         days.groupBy(*_CELL, "node")
         .agg(F.sum("adverts").alias("adverts"), F.min("published_on").alias("first_day"))
-        .join(connected_components(_links(days, closeness)), "node", "left")
+        .join(connected_components(materialize(_links(days, closeness))), "node", "left")
         .where(filled("component") | (F.col("adverts") > 1))
-        .withColumn("component", F.coalesce("component", "node"))
+        .withColumns(figures)
+        .select(*_CELL, *figures)
     )
-    figures = {
-        "group_id": F.min("node"),
-        "group_size": F.sum("adverts"),
-        "first_published_on": F.min("first_day"),
-    }
-    groups = materialize(with_group_figures(cells, ["component"], figures).select(*_CELL, *figures))
-    return look_up(adverts, groups, _CELL, "inner").select("listing_id", *figures)
+    return look_up(adverts, linked_cells, _CELL, "inner").select("listing_id", *figures)
 
 
 def _links(days: DataFrame, closeness: Closeness) -> DataFrame:
@@ -97,5 +98,7 @@ def _links(days: DataFrame, closeness: Closeness) -> DataFrame:
         seeking.join(days.select(*_CELL, F.col("node").alias("target"), day, "lowest"), _CELL)
         .where(F.abs(F.datediff(day, "source_day")) <= closeness.days)
         .where(F.col("lowest") * 100 <= F.col("highest") * limit_pct)
-        .select("source", "target")
+        .where(F.col("source") != F.col("target"))
+        .select(F.xxhash64(*_FEATURES).alias("block"), "source", "target")
+        .distinct()
     )

@@ -1,7 +1,9 @@
 """The cleaned sample of town listings that the market reports share."""
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +84,8 @@ def sample_funnel(
         "closed": is_closed(),
         "in_years": in_years(F.col("published_on"), *years),
     }
-    stages, conditions = list(steps), list(steps.values())
-    remaining = _joined(market).agg(
-        *(F.count_if(all_of(conditions[:step])).alias(stage) for step, stage in enumerate(stages, 1))
-    )
+    stages, passed = list(steps), accumulate(steps.values(), operator.and_)
+    remaining = _joined(market).agg(*map(F.count_if, passed)).toDF(*stages)
     lines = (
         F.struct(
             F.lit(step).alias("step"),
@@ -100,10 +100,12 @@ def sample_funnel(
 
 def _joined(market: Market) -> DataFrame:
     """Every unit with whatever matches it. Filtering on a match makes Spark plan an inner join."""
+    cities = market.cities.withColumn("found_city", F.col("city_id"))
+    listings = market.listings.withColumn("found_listing", F.col("listing_id"))
     return (
-        market.units.join(market.cities.withColumn("found_city", F.col("city_id")), "city_id", "left")
+        market.units.join(cities, "city_id", "left")
         .join(market.settlement_types, "type_id", "left")
-        .join(market.listings.withColumn("found_listing", F.col("listing_id")), "listing_id", "left")
+        .join(listings, "listing_id", "left")
         .withColumn("unit_price", unit_price(F.col("price"), F.col("area")))
     )
 

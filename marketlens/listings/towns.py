@@ -13,7 +13,7 @@ from marketlens.sources.scratch import materialize
 
 def city_scorecard(sample: DataFrame, parts: int = 2) -> DataFrame:
     """Market figures for the busiest `1/parts` of the outlying towns, grouped by name."""
-    towns = sample.where(F.col("region") == OUTER).groupBy("city")
+    towns = _outlying(sample).groupBy("city")
     figures = towns.agg(
         F.count("*").alias("listings"),
         rate(is_closed(), 2).alias("closed_share"),
@@ -25,7 +25,7 @@ def city_scorecard(sample: DataFrame, parts: int = 2) -> DataFrame:
 
 
 def city_variation(scorecard: DataFrame) -> DataFrame:
-    """One row on how much the scorecard's towns differ in price and size, each weighing the same."""
+    """One row on how much the scorecard's towns differ in price and size, unweighted."""
     unit_price_mean = _whole_mean("unit_price_avg")
     area_mean = _whole_mean("area_avg", half_even=True)
     return scorecard.agg(
@@ -39,7 +39,7 @@ def city_variation(scorecard: DataFrame) -> DataFrame:
 def busy_city_listings(sample: DataFrame, parts: int = 2) -> DataFrame:
     """The single listings behind `city_scorecard`, each with its town's number of listings."""
     details = ["unit_price", "area", "days_listed"]
-    outer = materialize(sample.where(F.col("region") == OUTER).select("listing_id", "city", *details))
+    outer = materialize(_outlying(sample).select("listing_id", "city", *details))
     sizes = outer.groupBy("city").agg(F.count("*").alias("city_listings"))
     busy = largest_groups(sizes, "city", "city_listings", parts)
     return look_up(outer, busy, ["city"], "inner").select(
@@ -47,5 +47,9 @@ def busy_city_listings(sample: DataFrame, parts: int = 2) -> DataFrame:
     )
 
 
+def _outlying(sample: DataFrame) -> DataFrame:
+    return sample.where(F.col("region") == OUTER)
+
+
 def _whole_mean(column: str, digits: int = 0, *, half_even: bool = False) -> Column:
     return ratio(F.sum(column), F.count(column), digits, half_even=half_even).cast("bigint")

@@ -16,6 +16,7 @@ from marketlens.models.fitting import (
     with_probability,
 )
 from marketlens.operators.joins import join_null_safe
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_tile
 from marketlens.operators.summaries import overall
 from marketlens.purchases.terms import (
@@ -41,8 +42,8 @@ def payer_propensity(players: DataFrame, purchases: DataFrame, folds: int = 4) -
     """
     habits = _habits(transactions(purchases.where(is_paid() & filled("user_id"))))
     labelled = materialize(players.where(F.col("payer").isin(0, 1)).join(habits, "user_id"))
-    shuffled = [F.xxhash64(F.lit(SEED), "user_id"), "user_id"]
-    buyers = materialize(with_tile(labelled, [], shuffled, folds, "fold"))
+    shuffled = ordered_groups(labelled, [], [F.xxhash64(F.lit(SEED), "user_id"), "user_id"])
+    buyers = materialize(with_tile(shuffled, folds, "fold"))
     features = [F.col("segment_id_effect"), *_habit_features()]
 
     def score(fold: int) -> DataFrame:
@@ -51,7 +52,8 @@ def payer_propensity(players: DataFrame, purchases: DataFrame, folds: int = 4) -
             buyers.where(~held_out), "segment_id", F.col("payer"), _SEGMENT_PRIOR_ROWS
         )
         encoded = join_null_safe(buyers, effects, ["segment_id"], "left")
-        return with_probability(encoded.where(held_out), encoded.where(~held_out), features, "payer")
+        training = encoded.where(~held_out)
+        return with_probability(encoded.where(held_out), training, features, "payer")
 
     scored = side_by_side(players.sparkSession, score, range(1, folds + 1))
     return reduce(DataFrame.unionByName, scored.values()).select("user_id", "payer", "probability")
@@ -64,25 +66,27 @@ def lapse_risk(purchases: DataFrame, horizon_days: int = 90) -> DataFrame:
     the cutoff. Purchases after the cutoff therefore give the outcome `lapsed` and nothing else.
     """
     last_day = overall(purchases.where(is_buyer_purchase()), F.max(purchased_on()))
+    cutoff = F.date_sub(last_day, F.col("horizons_back") * horizon_days)
     age = F.col("age")
+    recent = {f"last_{days}": age.between(0, days - 1) for days in _RECENT_PERIODS}
     snapshots = materialize(
         buyer_transactions(purchases)
         .withColumn("horizons_back", F.explode(F.lit([1, 2])))
-        .withColumn("age", F.datediff(last_day, purchased_on()) - F.col("horizons_back") * horizon_days)
+        .withColumn("age", F.datediff(cutoff, purchased_on()))
         .groupBy("user_id", "horizons_back")
         .agg(
             (F.count_if(age.between(-horizon_days, -1)) == 0).cast("int").alias("lapsed"),
             F.min(F.when(age >= 0, age)).alias("recency"),
             F.max(age).alias("tenure"),
             F.count_if(age >= 0).alias("purchases"),
-            *(F.count_if(age.between(0, days - 1)).alias(f"last_{days}") for days in _RECENT_PERIODS),
+            *(F.count_if(within).alias(name) for name, within in recent.items()),
         )
         .where(F.col("purchases") > 0)
     )
-    sizes = ["recency", "tenure", "purchases", *(f"last_{days}" for days in _RECENT_PERIODS)]
+    sizes = ["recency", "tenure", "purchases", *recent]
     features = [F.col("recency"), *(F.log1p(size) for size in sizes)]
-    is_current = F.col("horizons_back") == 1
-    scored = with_probability(snapshots.where(is_current), snapshots.where(~is_current), features, "lapsed")
+    current, earlier = (snapshots.where(F.col("horizons_back") == back) for back in (1, 2))
+    scored = with_probability(current, earlier, features, "lapsed")
     return scored.select("user_id", "lapsed", "probability")
 
 
@@ -90,7 +94,7 @@ def behaviour_clusters(purchases: DataFrame, clusters: int = 5) -> DataFrame:
     """Group buyers by k-means on how often, how dearly and how long they buy."""
     buyers = materialize(_habits(buyer_transactions(purchases)))
     points = buyers.withColumn("features", feature_vector(standardised(buyers, _habit_features())))
-    clustered = with_cluster(points, clusters, max_passes=200, name="cluster")
+    clustered = with_cluster(points, "user_id", clusters, max_passes=200)
     return clustered.select(*buyers.columns, (F.col("cluster") + 1).alias("cluster_no"))
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import share
 from marketlens.operators.summaries import group_figures
-from marketlens.sources.scratch import materialize
+from marketlens.session import shuffle_partitions
+from marketlens.sources.scratch import pin_partitions
 
 SEED = 42
 # A slight ridge penalty, which keeps small or perfectly separable data from diverging.
@@ -26,10 +27,10 @@ def feature_vector(features: Iterable[Column]) -> Column:
 
 def standardised(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     """The features with mean 0 and deviation 1 over `rows`; a constant one becomes 0."""
-    moments = rows.agg(*(F.struct(F.avg(value), F.stddev_samp(value)) for value in features)).first()
+    moments = rows.agg(*(F.struct(F.avg(value), F.stddev_samp(value)) for value in features))
     return [
         (value - mean) / deviation if deviation else F.lit(0.0)
-        for value, (mean, deviation) in zip(features, moments)
+        for value, (mean, deviation) in zip(features, moments.first())
     ]
 
 
@@ -53,7 +54,7 @@ def level_effects(training: DataFrame, key: str, target: Column, prior_rows: flo
 def with_probability(
     scored: DataFrame, training: DataFrame, features: Iterable[Column], label: str
 ) -> DataFrame:
-    """Add the `probability` that `label` is 1, by logistic regression; null without training rows."""
+    """Add the `probability` that `label` is 1, by logistic regression; null if untrained."""
     if training.isEmpty():
         return scored.withColumn("probability", F.lit(None).cast("double"))
     vector = feature_vector(features)
@@ -64,23 +65,28 @@ def with_probability(
     )
 
 
-def with_cluster(points: DataFrame, clusters: int, max_passes: int, name: str) -> DataFrame:
-    """Add each row's k-means cluster, from 0, by its `features`, whose scale should be about 1.
+def with_cluster(points: DataFrame, identifier: str, clusters: int, max_passes: int) -> DataFrame:
+    """Add each row's k-means `cluster`, from 0, by its `features`, whose scale should be about 1.
 
-    MLlib fails if two of its starting centres coincide, so equal points are first merged into one
-    with a weight.
+    MLlib draws its starting centres by row position and fails if two of them coincide. So equal
+    points are merged into one with a weight, and all are laid out in a repeatable order.
     """
-    distinct = materialize(points.groupBy("features").count())
+    distinct = pin_partitions(
+        points.groupBy("features")
+        .agg(F.count("*").alias("weight"), F.min(identifier).alias(identifier))
+        .repartition(shuffle_partitions(points.sparkSession), identifier)
+        .sortWithinPartitions(identifier)
+    )
     clusters = min(clusters, distinct.count())
     if clusters < 2:
-        return points.withColumn(name, F.lit(0))
+        return points.withColumn("cluster", F.lit(0))
     clustering = KMeans(
         k=clusters,
         initMode="random",
         maxIter=max_passes,
         tol=_CENTRE_TOLERANCE,
         seed=SEED,
-        weightCol="count",
-        predictionCol=name,
+        weightCol="weight",
+        predictionCol="cluster",
     )
     return clustering.fit(distinct).transform(points)

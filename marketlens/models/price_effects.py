@@ -26,7 +26,8 @@ def price_effects(listings: DataFrame, units: DataFrame) -> DataFrame:
     cells = materialize(
         plausibly_priced(listings, units)
         .where(filled("city_id", "published_on"))
-        .groupBy("city_id", F.year("published_on").alias("year"), F.month("published_on").alias("month"))
+        .withColumns({"year": F.year("published_on"), "month": F.month("published_on")})
+        .groupBy("city_id", *_CALENDAR)
         .agg(F.count("*").alias("listings"), F.sum(F.ln("unit_price")).alias("log_sum"))
     )
     city = Window.partitionBy("city_id", "factor")
@@ -42,7 +43,10 @@ def price_effects(listings: DataFrame, units: DataFrame) -> DataFrame:
     cities = (
         city_levels.join(calendar.drop("listings"), _LEVEL)
         .groupBy(F.lit("city").alias("factor"), F.col("city_id").alias("level_id"))
-        .agg(F.max("city_listings").alias("listings"), (F.max("city_mean") - explained).alias("effect"))
+        .agg(
+            F.max("city_listings").alias("listings"),
+            (F.max("city_mean") - explained).alias("effect"),
+        )
     )
     return cities.unionByName(calendar).select(
         *_LEVEL, "listings", F.exp("effect").alias("multiplier")
@@ -59,10 +63,12 @@ def _calendar_effects(cells: DataFrame, city_levels: DataFrame) -> DataFrame:
     )
     position = {level: i for i, level in enumerate(zip(levels["factor"], levels["level_id"]))}
     matrix = np.zeros((len(levels), len(levels)))
-    for factor, level_id, other_factor, other_level_id, weight in _products(cells, city_levels).collect():
-        matrix[position[factor, level_id], position[other_factor, other_level_id]] = weight
+    for product in _products(cells, city_levels).collect():
+        row = position[product.factor, product.level_id]
+        matrix[row, position[product.other_factor, product.other_level_id]] = product.weight
 
-    effects = pd.Series(_solve(matrix, levels["deviation"].to_numpy(), levels["listings"].to_numpy()))
+    right_side, sizes = levels["deviation"].to_numpy(), levels["listings"].to_numpy()
+    effects = pd.Series(_solve(matrix, right_side, sizes))
     levels["effect"] = effects - effects.groupby(levels["factor"]).transform("mean")
     return cells.sparkSession.createDataFrame(
         levels.drop(columns="deviation"),
@@ -79,13 +85,14 @@ def _products(cells: DataFrame, city_levels: DataFrame) -> DataFrame:
         F.explode(cell_levels).alias(*_OTHER_LEVEL),
         F.col("listings").alias("weight"),
     )
-    others = city_levels.select("city_id", *_LEVEL, "listings").toDF("city_id", *_OTHER_LEVEL, "others")
-    expected = city_levels.join(others, "city_id").select(
+    others = city_levels.select("city_id", *_LEVEL, "listings")
+    expected = city_levels.join(others.toDF("city_id", *_OTHER_LEVEL, "others"), "city_id").select(
         *_LEVEL,
         *_OTHER_LEVEL,
         (-F.col("listings") / F.col("city_listings") * F.col("others")).alias("weight"),
     )
-    return shared.unionByName(expected).groupBy(*_LEVEL, *_OTHER_LEVEL).agg(F.sum("weight"))
+    entries = shared.unionByName(expected).groupBy(*_LEVEL, *_OTHER_LEVEL)
+    return entries.agg(F.sum("weight").alias("weight"))
 
 
 def _solve(matrix: np.ndarray, right_side: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -61,5 +61,5 @@ def item_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspicious_buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts scored on whether their pace, free purchases and amounts look automated or abusive."""
+    """How automated or abusive each account looks by its pace, free purchases and amounts."""
     return suspicion_scores(**read_tables(spark, data_dir, ["purchases", "players"]))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from marketlens.functions.conditions import filled
 from marketlens.models.fitting import with_cluster
 from marketlens.operators.graphs import page_rank
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_position
 from marketlens.operators.sequences import with_previous
 from marketlens.operators.summaries import overall
-from marketlens.purchases.terms import buyer_transactions, is_buyer_purchase, purchased_on
+from marketlens.purchases.terms import is_buyer_purchase, purchased_on, user_timelines
 from marketlens.sources.scratch import materialize
 
 # Items are hashed into this many features, which bounds the model for any size of catalogue.
@@ -62,9 +63,10 @@ def recommend(
 
 def flow_rank(purchases: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each item's PageRank in the graph of users' moves from one item to a different next one."""
-    bought = materialize(buyer_transactions(purchases.where(filled("item_id"))).drop("amount"))
+    # Repeated rows need no removing: a copy follows its original, with the same item.
+    bought = purchases.where(is_buyer_purchase() & filled("item_id"))
     steps = materialize(
-        with_previous(bought, ["user_id"], ["purchased_at", "txn_id"], "item_id", "source")
+        with_previous(user_timelines(bought), "item_id", "source")
         .groupBy("source", F.col("item_id").alias("target"))
         .agg(F.count_if(F.col("source") != F.col("item_id")).alias("weight"))
     )
@@ -89,8 +91,8 @@ def _with_taste(baskets: DataFrame, tastes: int) -> DataFrame:
     hashed = hashing.transform(baskets)
     weighted = IDF(inputCol="items", outputCol="weights").fit(hashed).transform(hashed)
     points = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    clustered = with_cluster(points, tastes, max_passes=12, name="taste")
-    return clustered.select(*baskets.columns, "taste")
+    clustered = with_cluster(points, "user_id", tastes, max_passes=12)
+    return clustered.select(*baskets.columns, F.col("cluster").alias("taste"))
 
 
 def _rank_items(users: DataFrame, owned: DataFrame, tastes: int) -> DataFrame:
@@ -108,4 +110,5 @@ def _rank_items(users: DataFrame, owned: DataFrame, tastes: int) -> DataFrame:
         .withColumn("score", (observed + expected) / (F.col("count") + _PRIOR_USERS))
         .select("taste", "item_id", "score")
     )
-    return with_position(scores, ["taste"], [-F.col("score"), "item_id"]).drop("group_rows")
+    best_first = ordered_groups(scores, ["taste"], [-F.col("score"), "item_id"])
+    return with_position(best_first).drop("group_rows")

@@ -55,11 +55,10 @@ def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float
         **{name: _robust_excess(habit, norms[name]) for name, habit in habits.items()},
         **{name: _count_excess(count, norms[name]) for name, count in faults.items()},
     }
-    strongest = F.greatest(
-        *(F.struct(F.col(f"{name}_z").alias("score"), F.lit(name).alias("reason")) for name in signals)
-    )
+    strongest = F.greatest(*map(_named_signal, signals))
+    registered = players.select("user_id", "payer", F.lit(True).alias("registered"))
     return (
-        accounts.join(players.select("user_id", "payer", F.lit(True).alias("registered")), "user_id", "left")
+        accounts.join(registered, "user_id", "left")
         .fillna({"registered": False})
         .withColumns({f"{name}_z": F.greatest(z, F.lit(0.0)) for name, z in signals.items()})
         .select(
@@ -96,6 +95,10 @@ def _accounts(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _named_signal(name: str) -> Column:
+    return F.struct(F.col(f"{name}_z").alias("score"), F.lit(name).alias("reason"))
+
+
 def _robust_excess(habit: Column, percentiles: list[float] | None) -> Column:
     median, upper = percentiles or (0.0, 0.0)
     spread = (upper - median) / NormalDist().inv_cdf(_SPREAD_PERCENTILE)

@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.sequences import with_running_total
 from marketlens.sources.scratch import materialize
 
@@ -32,8 +33,8 @@ def value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
 
 def cumulate(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to stored value counts how many values are `at_most` this one, and their `total`."""
-    groups = [*keys, "measure"]
-    return with_running_total(counts, groups, ["value"], F.col("occurrences"), "at_most", "total")
+    groups = ordered_groups(counts, [*keys, "measure"], ["value"])
+    return with_running_total(groups, F.col("occurrences"), "at_most", "total")
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -85,15 +86,15 @@ def value_sum(measure: str, kind: str = "double") -> Column:
     return F.sum(_of(measure).cast(kind) * F.col("occurrences"))
 
 
-def deviation(measure: str) -> Column:
+def deviation(measure: str, centre: Column | float = 0) -> Column:
     """Aggregate: the sample standard deviation, null for fewer than two values.
 
-    It comes from the sum of squares, which suits measures whose spread is not tiny beside their
-    size.
+    It comes from sums of squares. Where the spread may be tiny beside the values themselves, a
+    `centre` near their mean keeps it accurate.
     """
-    count = measured(measure)
-    squares = F.sum(F.pow(_of(measure), 2) * F.col("occurrences"))
-    spread = F.greatest(squares - F.pow(value_sum(measure), 2) / count, F.lit(0.0))
+    count, offset = measured(measure), (_of(measure) - centre).cast("double")
+    total, squares = (F.sum(offset**power * F.col("occurrences")) for power in (1, 2))
+    spread = F.greatest(squares - total**2 / count, F.lit(0.0))
     return F.when(count > 1, F.sqrt(spread / (count - 1)))
 
 

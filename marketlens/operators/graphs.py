@@ -1,39 +1,33 @@
-"""Connected components and PageRank, as loops of joins whose state lies in shared storage."""
+"""Connected components and PageRank."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import join_null_safe
 from marketlens.sources.scratch import materialize
 
+_EDGES_PER_SHARD = 50_000
 _STEPS_PER_CHECK = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the undirected edges (`source`, `target`) with its `component`.
-
-    The label is one of the component's nodes. Nodes linked only to themselves are left out.
+    """Label each `node` of the edges (`block`, `source`, `target`) with its `component`.
 
-    Each pass merges every node into the neighbour with the lowest hash. In expectation that
-    shrinks the graph by a constant factor, so even a long chain takes logarithmically many passes
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The label is the component's smallest node. This is for a graph that falls apart into blocks:
+    no node may occur in two of them, and the caller must bound the edges of each. Blocks are dealt
+    into shards, so chains of any length are resolved in a single shuffle. `edges` is read twice.
     """
-    edges = _simplify(edges)
-    merges = []
-    while not edges.isEmpty():
-        ends = F.array("source", "target")
-        neighbours = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).select(
-            "node", F.explode("ends").alias("neighbour")
-        )
-        lowest = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
-        merged = materialize(neighbours.groupBy("node").agg(lowest.alias("component")))
-        merges.append(merged)
-        edges = _simplify(_relabel(_relabel(edges, "source", merged), "target", merged))
-
-    labels = edges.toDF("node", "component")
-    for merged in reversed(merges):
-        labels = _relabel(merged, "component", labels)
-    return labels
+    shards = edges.count() // _EDGES_PER_SHARD + 1
+    kind = edges.schema["source"].dataType.simpleString()
+    return (
+        edges.select("source", "target", F.pmod(F.xxhash64("block"), F.lit(shards)).alias("shard"))
+        .groupBy("shard")
+        .applyInArrow(_shard_labeller(), f"node {kind}, component {kind}")
+    )
 
 
 def page_rank(
@@ -63,16 +57,23 @@ def page_rank(
     return scores.where(F.col("node").isNotNull())
 
 
-def _simplify(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("source") != F.col("target"))
-    ends = F.least("source", "target"), F.greatest("source", "target")
-    return materialize(proper.select(*ends).toDF("source", "target").distinct())
+def _shard_labeller() -> Callable[[pa.Table], pa.Table]:
+    """The task function. A closure is sent whole, so executors need not import this package."""
 
+    def label(shard: pa.Table) -> pa.Table:
+        ids = np.concatenate([shard["source"].to_numpy(), shard["target"].to_numpy()])
+        nodes, ends = np.unique(ids, return_inverse=True)
+        roots = np.arange(len(nodes))
+        low, high = np.sort(ends.reshape(2, -1), axis=0)
+        # Hang every root under the lowest root next to it, then flatten the trees again.
+        while (low != high).any():
+            np.minimum.at(roots, high, low)
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            low, high = np.sort([roots[low], roots[high]], axis=0)
+        return pa.table({"node": nodes, "component": nodes[roots]})
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    labels = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = rows.join(labels, column, "left").withColumn(column, F.coalesce("_label", column))
-    return relabelled.select(*rows.columns)
+    return label
 
 
 def _transitions(nodes: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:

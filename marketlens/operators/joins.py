@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import all_of
 from marketlens.session import shuffle_partitions
 
+MAX_BROADCAST_ROWS = 50_000
+
 _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
@@ -26,11 +28,24 @@ def join_null_safe(
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add to `rows` the columns of `table`, which holds each key once; null matches null.
 
-    Spark broadcasts `table` if it measures small enough. Otherwise both sides are shuffled, with
-    the rows of the busiest keys salted over all partitions and their `table` rows repeated for
-    each salt. The sample that finds those keys steers the salting only, never the result.
-    `how` is "left" or "inner".
+    A `table` of few rows, which should be narrow ones, is broadcast. Beyond that both sides may
+    be shuffled, so the rows of the busiest keys are salted over all partitions and their `table`
+    rows repeated for each salt. Both inputs are read twice. `how` is "left" or "inner".
     """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+
+    salts = F.when(_is_hot(rows, keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    # The partition id also spreads rows that are equal in every column.
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    # Equal keys have equal fingerprints only if their types agree.
+    aligned = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    repeated = aligned.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a key is among the busiest in a sample, which steers the salting and no result."""
     fingerprint = F.xxhash64(*keys)
     busiest = (
         rows.select(*keys)
@@ -41,14 +56,4 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
         .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
-    if not busiest:
-        return join_null_safe(rows, table, keys, how)
-
-    is_hot = fingerprint.isin([key.fingerprint for key in busiest])
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    # The partition id also spreads rows that are equal in every column.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
-    # Equal keys have equal fingerprints only if their types agree.
-    aligned = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    repeated = aligned.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+    return fingerprint.isin([key.fingerprint for key in busiest])

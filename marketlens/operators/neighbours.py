@@ -48,14 +48,14 @@ class NeighbourSearch:
         eligible = materialize(self._eligible(candidates))
         pending = materialize(probes.select(*self.probe_columns).distinct())
         answers = []
-        for radius in (*self.radii, math.inf):
+        for radius in self.radii:
             found = self._within(pending, eligible, radius)
-            if radius == math.inf or pending.isEmpty():
-                answers.append(found)
+            answers.append(materialize(found.where(F.size("neighbours") == self.count)))
+            pending = materialize(pending.join(answers[-1], self.probe_columns, "left_anti"))
+            if pending.isEmpty():
                 break
-            complete = materialize(found.where(F.size("neighbours") == self.count))
-            answers.append(complete)
-            pending = materialize(pending.join(complete, self.probe_columns, "left_anti"))
+        else:
+            answers.append(materialize(self._within(pending, eligible, math.inf)))
         return reduce(DataFrame.unionByName, answers)
 
     def _eligible(self, candidates: DataFrame) -> DataFrame:

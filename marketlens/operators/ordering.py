@@ -17,10 +17,7 @@ from marketlens.operators.joins import join_null_safe
 from marketlens.session import shuffle_partitions
 from marketlens.sources.scratch import materialize
 
-# Sort keys, each ascending with nulls first. Negate a number to sort it in descending order.
-Order = Sequence[Column | str]
-
-MIN_SLICE_ROWS = 4096
+MIN_SLICE_ROWS = 8192
 MAX_SLICES = 16384
 
 _SLICES_PER_PARTITION = 16
@@ -32,14 +29,19 @@ _JSON_OPTIONS = {
 
 
 @dataclass(frozen=True)
-class Slices:
+class OrderedGroups:
     """Rows tagged with their slice. `is_cut` holds for the rows of groups with several slices."""
 
     rows: DataFrame
     keys: Sequence[str]
-    order: Order
+    order: Sequence[Column | str]
     is_cut: Column
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the rows came with."""
+        return [column for column in self.rows.columns if column not in ("_slice", "_copy")]
+
     def within(self, *columns: str) -> WindowSpec:
         """The ordered window over the rows of a slice, optionally divided further by `columns`."""
         return Window.partitionBy(*self.keys, "_slice", *columns).orderBy(*self.order)
@@ -58,8 +60,13 @@ class Slices:
         return join_null_safe(rows, F.broadcast(summaries.select(*keys, *figures)), keys, "left")
 
 
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> Slices:
-    """Cut the groups that are too large for one task into consecutive slices of their `order`.
+def ordered_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *, distinct: bool = False
+) -> OrderedGroups:
+    """Group `rows` by `keys` and sort each group, for the operators in `sequences` and `ranking`.
+
+    Each part of `order` sorts ascending with nulls first; negate a number to reverse it. With
+    `distinct`, equal rows count once, which takes no extra shuffle as they meet in one slice.
 
     `rows` is read several times, so it should be a stored or materialized table. The cuts come
     from a sample and are then fixed in the plan; they affect the balance, never a result.
@@ -69,20 +76,18 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], order: Order) -> Slices:
     group = F.xxhash64(F.struct(*keys))
     cuts = _sample_cuts(rows.select(sort_key.alias("sort_key"), group.alias("group")))
     if len(set(cuts)) < len(cuts):
-        # More rows tie than fit in a slice. Numbering them lets a cut fall among them.
+        # More rows tie than fit in a slice. Merge them first, or number them so they can be cut.
+        if distinct:
+            return ordered_groups(materialize(rows.distinct()), keys, order)
         numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-        return slice_groups(numbered, keys, [*order, "_copy"])
+        return ordered_groups(numbered, keys, [*order, "_copy"])
 
     is_cut = group.isin(sorted({cut.group for cut in cuts})) if cuts else F.lit(False)
-    tagged = rows.withColumns({"_sort_key": F.when(is_cut, sort_key), "_slice": F.lit(0)})
-    pivots_type = ArrayType(tagged.schema["_sort_key"].dataType)
-    # A binary search over the cuts, in which each step yields one bit of the slice number.
-    for level in reversed(range(len(cuts).bit_length())):
-        texts = ",".join(cut.sort_key for cut in cuts[2**level - 1 :: 2 ** (level + 1)])
-        pivots = F.from_json(F.lit(f"[{texts}]"), pivots_type, _JSON_OPTIONS)
-        beyond = F.when(F.col("_sort_key") >= F.get(pivots, "_slice"), 1).otherwise(0)
-        tagged = tagged.withColumn("_slice", F.col("_slice") * 2 + beyond)
-    return Slices(tagged.drop("_sort_key"), keys, order, is_cut)
+    tagged = _with_slice(rows, F.when(is_cut, sort_key), [cut.sort_key for cut in cuts])
+    if distinct:
+        together = [*keys, "_slice"] if cuts else keys
+        tagged = (tagged.repartition(*together) if together else tagged).distinct()
+    return OrderedGroups(tagged, keys, order, is_cut)
 
 
 def _sample_cuts(rows: DataFrame) -> list[Row]:
@@ -106,3 +111,15 @@ def _sample_cuts(rows: DataFrame) -> list[Row]:
     )
     cuts_per_group = Counter(cut.group for cut in cuts)
     return [cut for cut in cuts if cuts_per_group[cut.group] > 1]
+
+
+def _with_slice(rows: DataFrame, sort_key: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add the number of cuts at or before each row, by a binary search that yields a bit a step."""
+    rows = rows.withColumns({"_sort_key": sort_key, "_slice": F.lit(0)})
+    pivots_type = ArrayType(rows.schema["_sort_key"].dataType)
+    for level in reversed(range(len(cuts).bit_length())):
+        texts = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
+        pivots = F.from_json(F.lit(f"[{texts}]"), pivots_type, _JSON_OPTIONS)
+        beyond = F.when(F.col("_sort_key") >= F.get(pivots, "_slice"), 1).otherwise(0)
+        rows = rows.withColumn("_slice", F.col("_slice") * 2 + beyond)
+    return rows.drop("_sort_key")

@@ -108,7 +108,7 @@ def clip_repeatedly(rows: DataFrame, key: str, value: str, deviations: float) ->
         if shrinking.isEmpty():
             break
         survives = F.col(value).between(F.col("low"), F.col("high")) & near_mean(value)
-        remaining = values.join(shrinking, key).where(survives)
+        remaining = look_up(values, shrinking, [key], "inner").where(survives)
     return reduce(DataFrame.unionByName, results).drop("reach")
 
 

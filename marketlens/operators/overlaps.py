@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_position
 from marketlens.sources.scratch import materialize
 
@@ -30,7 +31,7 @@ def set_overlaps(
     sizes = memberships.groupBy("set").agg(F.count("*").alias("size"))
     large_enough = materialize(sizes.where(F.col("size") >= min_shared))
     sets = materialize(
-        with_position(large_enough, [], [-F.col("size"), "set"]).select(
+        with_position(ordered_groups(large_enough, [], [-F.col("size"), "set"])).select(
             "set", "size", (F.col("position") - 1).alias("index")
         )
     )
@@ -62,7 +63,7 @@ def set_overlaps(
 
 
 def _tile_product() -> Callable[[pa.Table], pa.Table]:
-    """The task function. As a closure it is sent whole, so executors need not import this package."""
+    """The task function. A closure is sent whole, so executors need not import this package."""
 
     def matrix(column: pa.ChunkedArray) -> np.ndarray:
         lists = column.combine_chunks()

@@ -1,14 +1,14 @@
 """Positions, tiles and ranks, without sorting a whole group in one task."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numbers import whole_quotient
+from marketlens.operators.ordering import OrderedGroups, ordered_groups
 from marketlens.operators.sequences import with_running_total, with_runs
-from marketlens.operators.slicing import Order
 from marketlens.sources.scratch import materialize, pin_partitions
 
 _MEASURE = "_measure"
@@ -16,14 +16,12 @@ _VALUE = "_value"
 _RESULT = "_result"
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def with_position(groups: OrderedGroups) -> DataFrame:
     """Add each row's `position` in its group, from 1, and the group's size as `group_rows`."""
-    return with_running_total(rows, keys, order, F.lit(1), "position", "group_rows")
+    return with_running_total(groups, F.lit(1), "position", "group_rows")
 
 
-def with_tile(
-    rows: DataFrame, keys: Sequence[str], order: Order, tiles: int, name: str = "tile"
-) -> DataFrame:
+def with_tile(groups: OrderedGroups, tiles: int, name: str = "tile") -> DataFrame:
     """Cut each ordered group into `tiles` runs, numbered from 1, as SQL's NTILE does.
 
     Their sizes differ by at most one, and the larger ones come first.
@@ -34,17 +32,15 @@ def with_tile(
     tile = F.when(before < larger * (size + 1), whole_quotient(before, size + 1)).otherwise(
         whole_quotient(before - larger, size)
     )
-    return with_position(rows, keys, order).select(
-        *rows.columns, (tile + 1).cast("int").alias(name)
-    )
+    return with_position(groups).select(*groups.columns, (tile + 1).cast("int").alias(name))
 
 
 def with_tile_scores(
     rows: DataFrame, identifier: str, measures: Mapping[str, Column], tiles: int
 ) -> DataFrame:
     """Add a tile over all rows for each named measure, ascending, ties by `identifier`."""
-    tiled = with_tile(_stack(rows, measures), [_MEASURE], [_VALUE, identifier], tiles, _RESULT)
-    return _unstack(tiled, rows.columns, measures)
+    groups = ordered_groups(_stack(rows, measures), [_MEASURE], [_VALUE, identifier])
+    return _unstack(with_tile(groups, tiles, _RESULT), rows.columns, measures)
 
 
 def with_dense_ranks(rows: DataFrame, identifier: str, measures: Mapping[str, Column]) -> DataFrame:
@@ -52,9 +48,8 @@ def with_dense_ranks(rows: DataFrame, identifier: str, measures: Mapping[str, Co
 
     Equal values share a rank and leave no gap. `identifier` must be unique.
     """
-    order = [-F.col(_VALUE), identifier]
-    ranked = with_runs(_stack(rows, measures), [_MEASURE], order, _VALUE, operator.ne, _RESULT)
-    return _unstack(ranked, rows.columns, measures)
+    groups = ordered_groups(_stack(rows, measures), [_MEASURE], [-F.col(_VALUE), identifier])
+    return _unstack(with_runs(groups, _VALUE, operator.ne, _RESULT), rows.columns, measures)
 
 
 def top_per_group(
@@ -74,7 +69,7 @@ def largest_groups(groups: DataFrame, key: str, size: str, parts: int = 2) -> Da
     Ties go to the smaller key. The null key sorts last and takes a place, but is never returned.
     """
     order = [-F.col(size), F.col(key).isNull(), key]
-    tiled = with_tile(materialize(groups), [], order, parts, _RESULT)
+    tiled = with_tile(ordered_groups(materialize(groups), [], order), parts, _RESULT)
     return tiled.where((F.col(_RESULT) == 1) & F.col(key).isNotNull()).drop(_RESULT)
 
 
@@ -102,7 +97,7 @@ def _stack(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.posexplode(F.array(*measures.values())).alias(_MEASURE, _VALUE))
 
 
-def _unstack(stacked: DataFrame, columns: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+def _unstack(stacked: DataFrame, columns: Sequence[str], measures: Iterable[str]) -> DataFrame:
     return stacked.groupBy(*columns).agg(
         *(
             F.max(F.when(F.col(_MEASURE) == index, F.col(_RESULT))).alias(name)

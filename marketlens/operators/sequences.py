@@ -1,14 +1,11 @@
-"""Running totals, previous values and runs within ordered groups of any size.
-
-The inputs are read several times, as `slice_groups` describes.
-"""
+"""Running totals, previous values and runs within ordered groups of any size."""
 
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.slicing import Order, Slices, slice_groups
+from marketlens.operators.ordering import OrderedGroups
 
 _EARLIER = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -19,53 +16,48 @@ RunBreak = Callable[[Column, Column], Column]
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Order, weight: Column, running: str, total: str
+    groups: OrderedGroups, weight: Column, running: str, total: str
 ) -> DataFrame:
     """Add the sum of `weight` up to and including the row, and its sum over the whole group."""
-    slices = slice_groups(rows, keys, order)
-    within, across = slices.within(), slices.across()
+    within, across = groups.within(), groups.across()
     weight = F.zeroifnull(weight)
-    local = slices.rows.withColumns(
+    local = groups.rows.withColumns(
         {
             running: F.sum(weight).over(within.rowsBetween(*_SO_FAR)),
             total: F.sum(weight).over(within.rowsBetween(*_ALL)),
         }
     )
-    return slices.carry(
+    return groups.carry(
         local,
-        slices.summarise(slices.rows, F.sum(weight).alias("_weight")),
+        groups.summarise(groups.rows, F.sum(weight).alias("_weight")),
         F.sum("_weight").over(across.rowsBetween(*_EARLIER)).alias("_earlier"),
         F.sum("_weight").over(across.rowsBetween(*_ALL)).alias("_all"),
     ).select(
-        *rows.columns,
+        *groups.columns,
         (F.col(running) + F.zeroifnull("_earlier")).alias(running),
         F.coalesce("_all", total).alias(total),
     )
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str
-) -> DataFrame:
+def with_previous(groups: OrderedGroups, value: str, name: str) -> DataFrame:
     """Add the `value` of the group's previous row as `name`, null on its first row."""
-    slices = slice_groups(rows, keys, order)
-    local = slices.rows.withColumns(
-        {name: F.lag(value).over(slices.within()), "_row": F.row_number().over(slices.within())}
+    within = groups.within()
+    local = groups.rows.withColumns(
+        {name: F.lag(value).over(within), "_row": F.row_number().over(within)}
     )
-    last = F.max_by(value, F.struct(*slices.order))
-    return slices.carry(
+    last = F.max_by(value, F.struct(*groups.order))
+    return groups.carry(
         local,
-        slices.summarise(slices.rows, last.alias("_last")),
-        F.lag("_last").over(slices.across()).alias("_carried"),
+        groups.summarise(groups.rows, last.alias("_last")),
+        F.lag("_last").over(groups.across()).alias("_carried"),
     ).select(
-        *rows.columns,
+        *groups.columns,
         F.when(F.col("_row") == 1, F.col("_carried")).otherwise(F.col(name)).alias(name),
     )
 
 
 def with_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
+    groups: OrderedGroups,
     value: str,
     breaks: RunBreak,
     name: str,
@@ -78,23 +70,22 @@ def with_runs(
     every run.
     """
     totals = totals or {}
-    slices = slice_groups(rows, keys, order)
-    within = slices.within()
+    within = groups.within()
     starts = (F.col("_row") == 1) | breaks(F.col("_previous"), F.col(value))
-    in_run = slices.within("_run").rowsBetween(*_SO_FAR)
+    in_run = groups.within("_run").rowsBetween(*_SO_FAR)
     local = (
-        slices.rows.withColumns(
+        groups.rows.withColumns(
             {"_row": F.row_number().over(within), "_previous": F.lag(value).over(within)}
         )
         .withColumn("_run", F.count_if(starts).over(within.rowsBetween(*_SO_FAR)))
         .select("*", *(F.sum(weight).over(in_run).alias(total) for total, weight in totals.items()))
     )
     inherited = {
-        total: F.when(F.col("_continues"), F.lag(total).over(slices.across())) for total in totals
+        total: F.when(F.col("_continues"), F.lag(total).over(groups.across())) for total in totals
     }
-    stitched = slices.carry(
+    stitched = groups.carry(
         local,
-        _run_summaries(slices, local, value, breaks, list(totals)),
+        _run_summaries(groups, local, value, breaks, list(totals)),
         F.col("_earlier_runs"),
         *(amount.alias(f"_inherited_{total}") for total, amount in inherited.items()),
     )
@@ -102,23 +93,23 @@ def with_runs(
         head_start = F.when(F.col("_run") == 1, F.col(f"_inherited_{total}"))
         stitched = stitched.withColumn(total, F.col(total) + F.zeroifnull(head_start))
     number = F.col("_run") + F.zeroifnull("_earlier_runs")
-    return stitched.select(*rows.columns, number.alias(name), *totals)
+    return stitched.select(*groups.columns, number.alias(name), *totals)
 
 
 def _run_summaries(
-    slices: Slices, local: DataFrame, value: str, breaks: RunBreak, totals: Sequence[str]
+    groups: OrderedGroups, local: DataFrame, value: str, breaks: RunBreak, totals: Sequence[str]
 ) -> DataFrame:
-    """Per piece: whether it continues a run, the runs before its first, and its closing totals.
+    """Per slice: whether it continues a run, the runs before its first, and its closing totals.
 
-    The closing totals cover the piece's last run from its start, which may lie pieces back.
+    The closing totals cover the slice's last run from its start, which may lie slices back.
     """
-    across = slices.across()
+    across = groups.across()
     broken = breaks(F.lag("_last").over(across), F.col("_first"))
     continues = (F.row_number().over(across) > 1) & ~F.coalesce(broken, F.lit(False))
     new_runs = F.col("_runs") - F.col("_continues").cast("int")
-    same_run = slices.across("_last_run").rowsBetween(*_SO_FAR)
+    same_run = groups.across("_last_run").rowsBetween(*_SO_FAR)
     return (
-        slices.summarise(
+        groups.summarise(
             local,
             F.min_by(value, "_row").alias("_first"),
             F.max_by(value, "_row").alias("_last"),

@@ -16,20 +16,16 @@ from marketlens.purchases.terms import (
     money_total,
     paid_amount,
     purchased_on,
-    transactions,
+    user_timelines,
 )
 from marketlens.sources.scratch import materialize
 
 
 def sessions(purchases: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each transaction with its user's session, its step in that session and the spend so far."""
-    dated = materialize(
-        transactions(purchases.where(filled("user_id", "purchased_at"))).drop("item_id")
-    )
+    dated = purchases.where(filled("user_id", "purchased_at")).drop("item_id")
     numbered = with_runs(
-        dated,
-        keys=["user_id"],
-        order=["purchased_at", "txn_id"],
+        user_timelines(dated, distinct=True),
         value="purchased_at",
         breaks=lambda previous, current: current > previous + gap,
         name="session_no",

@@ -3,37 +3,31 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import MONEY
-from marketlens.operators.distributions import distribution, interpolated
+from marketlens.functions.numbers import MONEY, MONEY_TOTAL, denoise, share
+from marketlens.operators import distributions as dist
 from marketlens.operators.joins import join_null_safe, look_up
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_tile
-from marketlens.operators.summaries import (
-    group_figures,
-    overall,
-    rate,
-    rounded_deviation,
-    with_group_figures,
-)
-from marketlens.purchases.terms import is_free, is_paid, mean_amount, money_total, transactions
+from marketlens.operators.summaries import group_figures, overall, rate, with_group_figures
+from marketlens.purchases.terms import is_free, is_paid, mean_amount, money_total
 from marketlens.sources.scratch import materialize
 
 
 def amount_summary(purchases: DataFrame) -> DataFrame:
     """One row with the count, sum, range, mean, exact median and deviation of all amounts."""
-    median = overall(distribution(purchases, [], ["amount"]), interpolated("amount", 0.5))
-    return purchases.agg(
-        F.count("*").alias("purchases"),
-        *amount_statistics(),
-        rounded_deviation("amount", 2).alias("amount_sd"),
-    ).select(
-        "purchases",
-        "amount_sum",
-        "amount_min",
-        "amount_max",
-        "amount_avg",
-        F.round(median, 2).cast(MONEY).alias("amount_median"),
-        "amount_sd",
+    counts = materialize(dist.value_counts(purchases, [], ["amount"]))
+    total = dist.value_sum("amount", MONEY)
+    mean = share(total, dist.measured("amount"))
+    deviation = dist.deviation("amount", centre=overall(counts, mean.cast(MONEY_TOTAL)))
+    figures = dist.cumulate(counts, []).agg(
+        total.cast(MONEY_TOTAL).alias("amount_sum"),
+        F.min("value").alias("amount_min"),
+        F.max("value").alias("amount_max"),
+        mean.alias("amount_avg"),
+        F.round(dist.interpolated("amount", 0.5), 2).cast(MONEY).alias("amount_median"),
+        F.round(denoise(deviation), 2).alias("amount_sd"),
     )
+    return figures.select(overall(purchases, F.count("*")).alias("purchases"), "*")
 
 
 def amount_statistics() -> list[Column]:
@@ -66,8 +60,8 @@ def zero_share(purchases: DataFrame) -> DataFrame:
 
 def amount_tiles(purchases: DataFrame, tiles: int = 100) -> DataFrame:
     """Each paid transaction in one of `tiles` equally filled bands, from the largest amounts."""
-    paid = materialize(transactions(purchases.where(is_paid())).select("txn_id", "amount"))
-    return with_tile(paid, [], [-F.col("amount"), "txn_id"], tiles)
+    paid = purchases.where(is_paid()).select("txn_id", "amount")
+    return with_tile(ordered_groups(paid, [], [-F.col("amount"), "txn_id"], distinct=True), tiles)
 
 
 def amount_context(purchases: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import ceil_quotient, share
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_dense_ranks, with_position, with_tile_scores
 from marketlens.operators.summaries import overall
 from marketlens.purchases.terms import (
@@ -21,7 +22,7 @@ from marketlens.sources.scratch import materialize
 
 
 def player_summary(players: DataFrame, segments: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Every registered player's counts, spend and first and last date, with zeros for non-buyers."""
+    """Every player's counts, spend and first and last date, with zeros for non-buyers."""
     totals = {
         "logged_rows": F.sum("copies"),
         "transactions": F.count("*"),
@@ -62,16 +63,16 @@ def spend_ranks(purchases: DataFrame) -> DataFrame:
 
 def rfm_scores(purchases: DataFrame, scores: int = 5) -> DataFrame:
     """Score every buyer on recency, frequency and spend, in equally filled classes, 1 the worst."""
-    totals = materialize(user_totals(buyer_transactions(purchases)).drop("first_on"))
-    latest_day = totals.agg(F.max("last_on")).first()[0]
-    recency_days = F.datediff(F.lit(latest_day), "last_on")
-    buyers = totals.select("user_id", recency_days.alias("recency_days"), "purchases", "spend")
+    buyers = materialize(user_totals(buyer_transactions(purchases)).drop("first_on"))
     merits = {
-        "recency_score": -F.col("recency_days"),
+        "recency_score": F.unix_date("last_on"),
         "frequency_score": F.col("purchases"),
         "spend_score": F.col("spend"),
     }
-    return with_tile_scores(buyers, "user_id", merits, scores)
+    recency_days = F.datediff(overall(buyers, F.max("last_on")), "last_on")
+    return with_tile_scores(buyers, "user_id", merits, scores).select(
+        "user_id", recency_days.alias("recency_days"), "purchases", "spend", *merits
+    )
 
 
 def spend_concentration(purchases: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def spend_concentration(purchases: DataFrame) -> DataFrame:
 
     imbalance = F.sum((2 * position - buyers - 1) * spend)
     return (
-        with_position(yearly, ["purchase_year"], ["spend", "user_id"])
+        with_position(ordered_groups(yearly, ["purchase_year"], ["spend", "user_id"]))
         .groupBy("purchase_year")
         .agg(
             F.count("*").alias("buyers"),

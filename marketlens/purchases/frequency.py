@@ -9,10 +9,17 @@ from marketlens.functions.conditions import filled
 from marketlens.functions.dates import mean_gap_days
 from marketlens.functions.labels import recode
 from marketlens.functions.numbers import ratio
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_tile
 from marketlens.operators.sequences import with_previous
 from marketlens.operators.summaries import overall, rate
-from marketlens.purchases.terms import REGULAR_PURCHASES, is_paid, is_payer, purchased_on
+from marketlens.purchases.terms import (
+    REGULAR_PURCHASES,
+    is_paid,
+    is_payer,
+    purchased_on,
+    user_timelines,
+)
 from marketlens.sources.scratch import materialize
 
 # Frequency tiers by tile, from the longest gaps between purchases to the shortest.
@@ -26,7 +33,7 @@ def purchase_gaps(purchases: DataFrame) -> DataFrame:
         "txn_id", "user_id", "purchased_at", purchased_on().alias("purchased_on")
     )
     return (
-        with_previous(dated, ["user_id"], ["purchased_at", "txn_id"], "purchased_on", "previous_on")
+        with_previous(user_timelines(dated), "purchased_on", "previous_on")
         .drop("purchased_at")
         .withColumn("gap_days", F.datediff("purchased_on", "previous_on"))
     )
@@ -77,7 +84,7 @@ def tier_moves(
         players.select("user_id", "payer").join(buying_pace(dated, ["year"]), "user_id")
     )
     tiers = _with_tier(pace.where(F.col("positive_purchases") >= min_purchases), ["year"])
-    observed = F.col("from_year").between(overall(pace, F.min(year)), overall(pace, F.max(year) - 1))
+    first_year, last_year = overall(pace, F.min(year)), overall(pace, F.max(year))
 
     def tier_after(years: int) -> Column:
         tier = F.max(F.when(year == F.col("from_year") + years, F.col("tier")))
@@ -86,7 +93,7 @@ def tier_moves(
     # A year's tier is where one move ends and the next one begins.
     moves = (
         tiers.withColumn("from_year", F.explode(F.array(year - 1, year)))
-        .where(observed)
+        .where(F.col("from_year").between(first_year, last_year - 1))
         .groupBy("user_id", "payer", "from_year")
         .agg(tier_after(0).alias("from_tier"), tier_after(1).alias("to_tier"))
     )
@@ -96,5 +103,5 @@ def tier_moves(
 
 
 def _with_tier(regulars: DataFrame, keys: Sequence[str]) -> DataFrame:
-    tiled = with_tile(regulars, keys, [-F.col("gap_days"), "user_id"], len(_TIERS))
+    tiled = with_tile(ordered_groups(regulars, keys, [-F.col("gap_days"), "user_id"]), len(_TIERS))
     return tiled.withColumn("tier", recode(F.col("tile"), _TIERS)).drop("tile")

@@ -1,6 +1,6 @@
 """What the shop sells, to whom and for how much."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
@@ -9,6 +9,7 @@ from marketlens.operators import distributions as dist
 from marketlens.operators.overlaps import set_overlaps
 from marketlens.operators.ranking import top_per_group
 from marketlens.operators.summaries import (
+    group_figures,
     overall,
     rate,
     rounded_deviation,
@@ -16,7 +17,6 @@ from marketlens.operators.summaries import (
     with_share_of_total,
 )
 from marketlens.purchases.terms import is_free, is_paid, is_sale, money_total, transactions
-from marketlens.sources.scratch import materialize
 
 _DISCRETE_PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 _QUARTILES = {"lower_quartile": 0.25, "median": 0.5, "upper_quartile": 0.75}
@@ -28,14 +28,17 @@ def popularity(shop_items: DataFrame, purchases: DataFrame, players: DataFrame)
     An item that nobody ever bought is listed with 0. One that was bought only for nothing or for
     negative amounts is not listed.
     """
-    per_user = purchases.groupBy("item_id", "user_id").agg(F.count_if(is_sale()).alias("sales"))
-    items = materialize(
-        shop_items.join(per_user, "item_id", "left")
-        .where(F.col("sales").isNull() | (F.col("sales") > 0))
-        .groupBy("item")
-        .agg(
-            F.zeroifnull(F.sum("sales")).alias("sales"), F.count_distinct("user_id").alias("buyers")
-        )
+    sold = (
+        _sales_by_name(purchases, shop_items)
+        .groupBy("item_id")
+        .agg(F.count("*").alias("sales"), F.count_distinct("user_id").alias("buyers"))
+        .join(shop_items, "item_id")
+    )
+    never_bought = shop_items.join(purchases.select("item_id").distinct(), "item_id", "left_anti")
+    items = group_figures(
+        sold.unionByName(never_bought, allowMissingColumns=True),
+        ["item"],
+        {count: F.zeroifnull(F.sum(count)) for count in ("sales", "buyers")},
     )
     buyer_share = share(F.col("buyers"), overall(players, F.count("*")))
     return (
@@ -47,8 +50,8 @@ def popularity(shop_items: DataFrame, purchases: DataFrame, players: DataFrame)
 
 def holdings(purchases: DataFrame, shop_items: DataFrame) -> DataFrame:
     """Each pair of a user and the name of an item sold to them, once."""
-    sales = purchases.where(is_sale() & filled("user_id"))
-    return sales.join(shop_items, "item_id").select("user_id", "item").distinct()
+    owned = _sales_by_name(purchases, shop_items).where(filled("user_id")).distinct()
+    return owned.join(shop_items, "item_id").select("user_id", "item")
 
 
 def amount_percentiles(purchases: DataFrame) -> DataFrame:
@@ -117,3 +120,10 @@ def segment_top_items(
         .withColumn("reach", share(F.col("buyers"), F.col("count")))
         .select("segment_id", "place", "item_id", "item", "buyers", "spend", "reach")
     )
+
+
+def _sales_by_name(purchases: DataFrame, shop_items: DataFrame) -> DataFrame:
+    """The user of each sale, and the lowest `item_id` of its name, so that no text is shuffled."""
+    names = shop_items.withColumn("name_id", F.min("item_id").over(Window.partitionBy("item")))
+    sales = purchases.where(is_sale()).join(names, "item_id")
+    return sales.select("user_id", F.col("name_id").alias("item_id"))

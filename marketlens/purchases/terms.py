@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.conditions import filled
 from marketlens.functions.labels import recode
 from marketlens.functions.numbers import MONEY_TOTAL, share
+from marketlens.operators.ordering import OrderedGroups, ordered_groups
 
 # Paid purchases from which a buyer counts as regular.
 REGULAR_PURCHASES = 25
@@ -81,8 +82,13 @@ def buyer_transactions(purchases: DataFrame) -> DataFrame:
     return transactions(purchases.where(is_buyer_purchase()))
 
 
+def user_timelines(purchases: DataFrame, *, distinct: bool = False) -> OrderedGroups:
+    """Each user's purchases in time order, ties by transaction; with `distinct`, each one once."""
+    return ordered_groups(purchases, ["user_id"], ["purchased_at", "txn_id"], distinct=distinct)
+
+
 def user_totals(purchases: DataFrame) -> DataFrame:
-    """Per user: the number of `purchases`, their `spend`, and the dates `first_on` and `last_on`."""
+    """Per user: the `purchases`, their `spend`, and the dates `first_on` and `last_on`."""
     return purchases.groupBy("user_id").agg(
         F.count("*").alias("purchases"),
         money_total(paid_amount()).alias("spend"),

@@ -61,7 +61,7 @@ BASE_TABLES = tuple(table for table in COLUMNS if table not in ("listing_updates
 
 
 class SchemaError(ValueError):
-    """An input lacks a declared column, or holds it with another type."""
+    """An input lacks a declared column."""
 
 
 def declared_schema(table: str) -> str:
@@ -74,25 +74,16 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Return the declared columns of `rows`, or raise `SchemaError`.
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read one source table with its declared schema, or raise `SchemaError`.
 
-    Handing the schema to the Parquet reader instead would turn a missing column into nulls.
+    The columns are checked first, as the Parquet reader would fill a missing one with nulls.
     """
-    found = dict(rows.dtypes)
-    faults = [
-        f"{name} is {found.get(name, 'missing')}, expected {kind}"
-        for name, kind in COLUMNS[table].items()
-        if found.get(name) != kind
-    ]
-    if faults:
-        raise SchemaError(f"Table {table} does not match its schema: {'; '.join(faults)}")
-    return rows.select(*COLUMNS[table])
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one source table with its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), table)
+    path = table_path(data_dir, table)
+    present = spark.read.parquet(path).columns
+    if missing := [column for column in COLUMNS[table] if column not in present]:
+        raise SchemaError(f"{path} lacks columns of table {table}: {', '.join(missing)}")
+    return spark.read.schema(declared_schema(table)).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import look_up
-from marketlens.purchases.terms import transactions
 from marketlens.sources.stored import StoredTable
-from marketlens.streaming.runner import run_stream
+from marketlens.streaming.runner import first_arrivals, run_stream
 
 
 def ingest_purchases(purchases: DataFrame, players: DataFrame, folder: str) -> DataFrame:
@@ -18,5 +17,5 @@ def ingest_purchases(purchases: DataFrame, players: DataFrame, folder: str) -> D
         enriched = look_up(batch, registered, ["user_id"]).fillna({"registered": False})
         published.append(enriched, batch_no)
 
-    run_stream(transactions(purchases), "append", publish, folder)
+    run_stream(first_arrivals(purchases, ["txn_id"]), "append", publish, folder)
     return published.read()

@@ -1,9 +1,10 @@
 """Reading a table as a stream, and running a stream so that it can stop and go on."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.scratch import locate
@@ -42,6 +43,21 @@ def stream_table(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Let each key pass once, however far apart its copies arrive.
+
+    Unlike a batch job, a stream sends all copies of a key to one task without merging them first.
+    So equal rows are thinned out in each input partition before the shuffle.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            equal_rows = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
+            yield from equal_rows.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+
+
 def run_stream(
     stream: DataFrame, mode: str, publish: Callable[[DataFrame, int], None], folder: str
 ) -> None:

@@ -1,4 +1,4 @@
-"""Running totals over the purchase stream, held in Spark's state store."""
+"""Running totals over the purchase stream."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,7 @@ from marketlens.functions.dates import month_start
 from marketlens.functions.numbers import share
 from marketlens.purchases.amounts import amount_statistics
 from marketlens.purchases.terms import (
-    buyer_transactions,
+    is_buyer_purchase,
     is_free,
     is_sale,
     money_total,
@@ -18,7 +18,7 @@ from marketlens.purchases.terms import (
     purchased_on,
 )
 from marketlens.sources.stored import KeyedTable, StoredTable
-from marketlens.streaming.runner import run_stream
+from marketlens.streaming.runner import first_arrivals, run_stream
 
 
 def daily_amounts(purchases: DataFrame, folder: str) -> DataFrame:
@@ -56,23 +56,39 @@ def zero_amount_alerts(
 
 
 def segment_spend(purchases: DataFrame, players: DataFrame, folder: str) -> DataFrame:
-    """The paid transactions and spend of registered players by month, segment and payer group."""
+    """The paid transactions and spend of registered players by month, segment and payer group.
+
+    A stream's joins are not protected against hot keys, so each batch is summed per user before
+    it meets the players, and then added to the published totals.
+    """
     keys = ["month_start", "segment_id", "payer_group"]
-    totals = (
-        buyer_transactions(purchases)
-        .join(players.withColumn("payer_group", payer_group()), "user_id")
-        .withColumn("month_start", month_start(F.col("purchased_at")))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("transactions"), money_total("amount").alias("spend"))
-    )
-    return _publish_changes(totals, keys, folder)
+    published = KeyedTable(purchases.sparkSession, f"{folder}/published", keys)
+
+    def publish(batch: DataFrame, batch_no: int) -> None:
+        parts = (
+            batch.groupBy("user_id", month_start(F.col("purchased_at")).alias("month_start"))
+            .agg(F.count("*").alias("transactions"), money_total("amount").alias("spend"))
+            .join(players.withColumn("payer_group", payer_group()), "user_id")
+        )
+        if published.batches():
+            parts = parts.unionByName(published.read(), allowMissingColumns=True)
+        totals = parts.groupBy(*keys).agg(
+            F.sum("transactions").alias("transactions"),
+            money_total("spend").alias("spend"),
+            F.bool_or(filled("user_id")).alias("changed"),
+        )
+        published.upsert(totals.where("changed").drop("changed"), batch_no)
+
+    paid = purchases.where(is_buyer_purchase()).drop("item_id")
+    run_stream(first_arrivals(paid, ["txn_id"]), "append", publish, folder)
+    return published.read()
 
 
 def item_popularity(purchases: DataFrame, shop_items: DataFrame, folder: str) -> DataFrame:
     """The item names ranked by sales, with their exact numbers of distinct buyers."""
     sales = purchases.where(is_sale()).join(shop_items, "item_id").select("item", "user_id")
     # A stream cannot count distinct values, but it can let each buyer of an item pass only once.
-    new_buyers = sales.where(filled("user_id")).dropDuplicates()
+    new_buyers = first_arrivals(sales.where(filled("user_id")), sales.columns)
     items = (
         sales.withColumn("is_new_buyer", F.lit(False))
         .unionByName(new_buyers.withColumn("is_new_buyer", F.lit(True)))

@@ -20,10 +20,9 @@ from marketlens.purchases.terms import (
     money_total,
     paid_amount,
     purchased_on,
-    transactions,
 )
 from marketlens.sources.stored import KeyedTable
-from marketlens.streaming.runner import run_stream
+from marketlens.streaming.runner import first_arrivals, run_stream
 
 
 def buyer_gaps(
@@ -61,7 +60,7 @@ def sessions(purchases: DataFrame, folder: str, gap: timedelta = SESSION_GAP) ->
         published.upsert(_merge_spans(spans, gap), batch_no)
 
     dated = purchases.where(filled("user_id", "purchased_at"))
-    new_rows = transactions(dated).select("user_id", "amount", "purchased_at")
+    new_rows = first_arrivals(dated.drop("item_id"), ["txn_id"]).drop("txn_id")
     run_stream(new_rows, "append", publish, folder)
     return current()
 

@@ -12,6 +12,7 @@ from marketlens.purchases.terms import (
     purchased_on,
     transactions,
 )
+from marketlens.sources.scratch import materialize
 from marketlens.sources.stored import KeyedTable, StoredTable
 
 _KEYS = ["purchased_on", "item_id"]
@@ -20,39 +21,32 @@ _KEYS = ["purchased_on", "item_id"]
 class DailyItemTotals:
     """The stored totals in `folder`. Batches must come in ascending order of `txn_id`.
 
-    Distinct buyers cannot be added up, so each batch is first stored as subtotals per day, item
-    and buyer. The totals that it touches, old days included, are then recomputed from all
-    subtotals. The totals also record the last transaction applied, which is where the next batch
-    starts.
+    Distinct buyers cannot be added up, so each batch's transactions are stored too. The totals
+    that a batch touches, old days included, are recomputed from those of all batches. The totals
+    also record the last transaction applied, which is where the next batch starts.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._subtotals = StoredTable(spark, f"{folder}/subtotals")
+        self._details = StoredTable(spark, f"{folder}/details")
         self._totals = KeyedTable(spark, f"{folder}/totals", _KEYS)
 
     def read(self) -> DataFrame:
         """The current totals."""
         return self._totals.read().drop("last_txn_id")
 
-    def apply(self, purchases: DataFrame) -> None:
-        """Apply one batch. Transactions up to the last one applied are ignored."""
-        self._add(self._not_applied(purchases))
-
-    def catch_up(self, purchases: DataFrame, batches: int = 3) -> None:
-        """Apply whatever is new in the whole log, cut into batches of similar size."""
+    def apply(self, purchases: DataFrame, batches: int = 1) -> None:
+        """Apply the transactions after the last one applied, in `batches` of similar size."""
         remaining = self._not_applied(purchases)
-        fractions = [batch / batches for batch in range(1, batches)]
-        cuts = remaining.agg(F.percentile_approx("txn_id", [*fractions, 1.0])).first()[0]
-        if cuts is None and self._totals.batches():
+        if self._totals.batches() and remaining.isEmpty():
             return
-        for cut in (cuts or [])[:-1]:
+        for cut in _batch_cuts(remaining, batches):
             self._add(remaining.where(F.col("txn_id") <= cut))
             remaining = remaining.where(F.col("txn_id") > cut)
         self._add(remaining)
 
     def _not_applied(self, purchases: DataFrame) -> DataFrame:
-        if not self._subtotals.batches():
+        if not self._details.batches():
             return purchases
         # A stop may have come between the two writes of the last batch.
         self._update_totals()
@@ -60,35 +54,37 @@ class DailyItemTotals:
         return purchases if last_txn_id is None else purchases.where(F.col("txn_id") > last_txn_id)
 
     def _add(self, purchases: DataFrame) -> None:
-        buyer = F.when(is_paid(), F.col("user_id"))
-        self._subtotals.append(
-            transactions(purchases)
-            .groupBy(purchased_on().alias("purchased_on"), "item_id", buyer.alias("buyer"))
-            .agg(
-                F.count("*").alias("transactions"),
-                F.count_if(is_free()).alias("zero_amounts"),
-                money_total(paid_amount()).alias("spend"),
-                F.max("txn_id").alias("last_txn_id"),
-            )
-            .sortWithinPartitions("purchased_on")
-        )
+        dated = purchases.withColumn("purchased_on", purchased_on()).drop("purchased_at")
+        self._details.append(transactions(dated).sortWithinPartitions("purchased_on"))
         self._update_totals()
 
     def _update_totals(self) -> None:
-        batch_no = self._subtotals.batches()[-1]
+        batch_no = self._details.batches()[-1]
         if batch_no in self._totals.batches():
             return
-        batch = self._spark.read.parquet(self._subtotals.folders()[-1])
+        batch = self._spark.read.parquet(self._details.folders()[-1])
+        touched = materialize(batch.select(*_KEYS).distinct())
         day = F.col("purchased_on")
-        # Subtotals are sorted by day, so this bound lets the scan skip older row groups.
-        first_day = batch.agg(F.min(day)).first()[0]
-        recent = self._subtotals.read().where(day.isNull() | (day >= first_day))
-        touched = join_null_safe(recent, batch.select(*_KEYS).distinct(), _KEYS, "left_semi")
-        totals = touched.groupBy(*_KEYS).agg(
-            F.sum("transactions").alias("transactions"),
-            F.sum("zero_amounts").alias("zero_amounts"),
-            money_total("spend").alias("spend"),
-            F.count_distinct("buyer").alias("buyers"),
-            F.max("last_txn_id").alias("last_txn_id"),
+        # The details are sorted by day, so this bound lets the scan skip older row groups.
+        first_day = F.lit(touched.agg(F.min(day).cast("string")).first()[0]).cast("date")
+        recent = self._details.read().where(day.isNull() | (day >= first_day))
+        totals = (
+            join_null_safe(recent, touched, _KEYS, "left_semi")
+            .groupBy(*_KEYS)
+            .agg(
+                F.count("*").alias("transactions"),
+                F.count_if(is_free()).alias("zero_amounts"),
+                money_total(paid_amount()).alias("spend"),
+                F.count_distinct(F.when(is_paid(), F.col("user_id"))).alias("buyers"),
+                F.max("txn_id").alias("last_txn_id"),
+            )
         )
         self._totals.upsert(totals, batch_no)
+
+
+def _batch_cuts(purchases: DataFrame, batches: int) -> list[int]:
+    """The last `txn_id` of each batch but the final one."""
+    if batches < 2:
+        return []
+    fractions = [batch / batches for batch in range(1, batches)]
+    return purchases.agg(F.percentile_approx("txn_id", fractions, 100)).first()[0] or []

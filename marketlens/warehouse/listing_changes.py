@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.listings.terms import is_delete
+from marketlens.operators.ordering import OrderedGroups, ordered_groups
 from marketlens.operators.ranking import top_per_group
 from marketlens.operators.sequences import with_previous, with_running_total
 from marketlens.sources.scratch import materialize
@@ -68,9 +69,7 @@ def version_history(listings: DataFrame, listing_updates: DataFrame) -> DataFram
     changed = listing_updates.select("listing_id").distinct()
     transitions = _transitions(listings.join(changed, "listing_id"), listing_updates)
     opens = filled("state").cast("int")
-    numbered = with_running_total(
-        materialize(transitions), ["listing_id"], ["changed_at"], opens, "opened", "versions"
-    )
+    numbered = with_running_total(_timelines(transitions), opens, "opened", "versions")
     # A transition closes the version before it, if any, and opens one unless it is a delete.
     openings = F.struct(
         F.col("opened").alias("version_no"),
@@ -101,9 +100,14 @@ def version_history(listings: DataFrame, listing_updates: DataFrame) -> DataFram
 def _transitions(listings: DataFrame, listing_updates: DataFrame) -> DataFrame:
     """The moments at which a listing's `state` differs from the `previous`; null means absent."""
     values = F.struct(*_VALUES)
-    effective = top_per_group(listing_updates, ["listing_id", "changed_at"], [F.desc("update_id")], 1)
-    states = effective.select(
-        "listing_id", "changed_at", F.when(~is_delete(), values).alias("state")
-    ).unionByName(listings.select("listing_id", values.alias("state")), allowMissingColumns=True)
-    steps = with_previous(materialize(states), ["listing_id"], ["changed_at"], "state", "previous")
+    moment = ["listing_id", "changed_at"]
+    changes = top_per_group(listing_updates, moment, [F.desc("update_id")], 1)
+    states = changes.select(*moment, F.when(~is_delete(), values).alias("state")).unionByName(
+        listings.select("listing_id", values.alias("state")), allowMissingColumns=True
+    )
+    steps = with_previous(_timelines(states), "state", "previous")
     return steps.where(~F.col("state").eqNullSafe(F.col("previous")))
+
+
+def _timelines(rows: DataFrame) -> OrderedGroups:
+    return ordered_groups(materialize(rows), ["listing_id"], ["changed_at"])

@@ -62,11 +62,11 @@ def listing_version_history(
 
 
 def daily_item_totals_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Bring the stored daily totals per item up to date, correcting days that get late rows."""
     totals = DailyItemTotals(spark, job_folder(spark, output_dir))
-    totals.catch_up(read_table(spark, data_dir, "purchases"))
+    totals.apply(read_table(spark, data_dir, "purchases"), batches)
     return totals.read()
 
 

@@ -29,7 +29,11 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "settlement_types": list(enumerate(["town", "town", "Town", None, "village"])),
         "listing_updates": _listing_updates(random, listings),
         "players": [
-            (user, _or_null(random, random.randrange(13)), _or_null(random, int(random.random() < 0.3)))
+            (
+                user,
+                _or_null(random, random.randrange(13)),
+                _or_null(random, int(random.random() < 0.3)),
+            )
             for user in range(75)
         ],
         "segments": list(enumerate(names)) + [(40, "Unplayed")],

@@ -5,11 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from marketlens.operators import slicing
+from marketlens.operators import joins, ordering
 from marketlens.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# Tiny jobs end before the JVM's optimising compiler pays off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,8 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # Tiny jobs end before the optimising compiler pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -64,10 +66,11 @@ def data_dir(request):
 
 
 @pytest.fixture(scope="module")
-def tiny_slices():
-    """Cut even small groups, so that tests take the same path as very large data."""
+def large_data_paths():
+    """Slice even small groups and salt even small lookups, as happens on very large data."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(slicing, "MIN_SLICE_ROWS", 16)
+        patch.setattr(ordering, "MIN_SLICE_ROWS", 16)
+        patch.setattr(joins, "MAX_BROADCAST_ROWS", 50)
         yield
 
 

@@ -21,14 +21,18 @@ def test_run_prints_the_result(small_dir, capsys):
 
 
 def test_run_passes_options_on_and_writes_the_result(awkward_dir, tmp_path):
-    main(["run", "listing_sample", awkward_dir, "--core-city", "Alder", "--parquet", f"{tmp_path}/out"])
+    options = ["--core-city", "Alder", "--parquet", f"{tmp_path}/out"]
+    main(["run", "listing_sample", awkward_dir, *options])
     sample = pq.read_table(tmp_path / "out").to_pandas()
     assert set(sample["city"][sample["region"] == "core"]) == {"Alder"}
 
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["nothing", "data"], "there is no job"), (["payer_share", "data", "--seed", "1"], "no use for")],
+    [
+        (["nothing", "data"], "there is no job"),
+        (["payer_share", "data", "--seed", "1"], "no use for"),
+    ],
 )
 def test_mistakes_are_explained(arguments, complaint, capsys):
     with pytest.raises(SystemExit):

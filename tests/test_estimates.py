@@ -13,7 +13,9 @@ from marketlens.sources.stored import StoredTable
 from marketlens.sources.tables import read_table
 from tests.support import frame, purchase, run_sql, tuples
 
-TABLES = pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir", "empty_dir"], indirect=True)
+TABLES = pytest.mark.parametrize(
+    "data_dir", ["medium_dir", "awkward_dir", "empty_dir"], indirect=True
+)
 
 
 def sorted_values(data_dir, statement):
@@ -36,7 +38,7 @@ def assert_near_rank(estimate, values, fraction):
 def test_amount_quantiles(spark, data_dir):
     exact = sorted_values(
         data_dir,
-        """SELECT unnest(['all', strftime(purchased_at, '%Y-%m')]), amount::DOUBLE FROM purchases""",
+        "SELECT unnest(['all', strftime(purchased_at, '%Y-%m')]), amount::DOUBLE FROM purchases",
     )
     exact.pop((None,), None)
     rows = tuples(queries.approx_amount_quantiles(spark, data_dir))
@@ -68,8 +70,7 @@ def test_item_reach(spark, data_dir, tmp_path):
     exact = run_sql(
         data_dir,
         """SELECT item_id, period, count(*), count(DISTINCT user_id)
-           FROM (SELECT *, unnest([strftime(purchased_at, '%Y-%m'), strftime(purchased_at, '%Y'), 'all'])
-                           AS period
+           FROM (SELECT *, strftime(purchased_at, '%Y-%m') AS m, unnest([m, m[:4], 'all']) AS period
                  FROM purchases
                  WHERE COLUMNS(['user_id', 'item_id', 'purchased_at']) IS NOT NULL)
            WHERE coalesce(amount > 0, true)
@@ -97,7 +98,7 @@ def test_heavy_hitters_among_far_more_ids_than_counters(spark, partitions):
 
 
 @TABLES
-def test_stratified_sample_is_exact_in_size_and_repeatable(spark, data_dir, tiny_slices):
+def test_stratified_sample_is_exact_in_size_and_repeatable(spark, data_dir, large_data_paths):
     players = read_table(spark, data_dir, "players")
     drawn = queries.player_stratified_sample(spark, data_dir)
     strata = drawn.groupBy("segment_id", "payer").agg(F.count("*"), F.sum("weight"))
@@ -123,8 +124,12 @@ def test_spend_intervals_agree_with_a_plain_bootstrap(spark):
         return [1 + int(random.lognormvariate(5, 1.5)) for _ in range(buyers)]
 
     segments = {1: spends(100), 2: spends(3000), 3: [*spends(500), 1_000_000], 4: [70]}
-    buyers = list(enumerate((segment, spend) for segment in segments for spend in segments[segment]))
-    log = frame(spark, "purchases", [purchase(user, user, amount=spend) for user, (_, spend) in buyers] * 2)
+    buyers = list(
+        enumerate((segment, spend) for segment in segments for spend in segments[segment])
+    )
+    log = frame(
+        spark, "purchases", [purchase(user, user, amount=spend) for user, (_, spend) in buyers] * 2
+    )
     tables = {
         "players": frame(spark, "players", [(user, segment, 0) for user, (segment, _) in buyers]),
         "segments": frame(spark, "segments", [(segment, None) for segment in segments]),

@@ -131,7 +131,12 @@ def test_month_names_are_full_and_unpadded(evaluate):
 
 def test_mean_gap_rounds_halves_up(evaluate):
     first, last = date(2024, 1, 1), date(2024, 1, 6)
-    cases = {(first, last, 3): 3, (first, first, 2): 0, (first, first, 1): None, (None, None, 0): None}
+    cases = {
+        (first, last, 3): 3,
+        (first, first, 2): 0,
+        (first, first, 1): None,
+        (None, None, 0): None,
+    }
     assert evaluate(dates.mean_gap_days, cases) == cases
 
 
@@ -147,7 +152,7 @@ def test_time_slots_ignore_daylight_saving_time(evaluate):
 def test_parse_amount(evaluate):
     valid = {" 120.5 ": Decimal("120.50"), "-3": Decimal(-3), "9" * 16: Decimal("9" * 16)}
     # Deliberately corrupted texts, made up for this test.
-    invalid = ["1,5", "1e3", "1.234", ".5", "5.", "+5", "5\n", " 5", "１２", "9" * 17, "", None]
+    invalid = ["1,5", "1e3", "1.234", ".5", "5.", "+5", "5\n", "\u00a05", "１２", "9" * 17, "", None]
     cases = valid | dict.fromkeys(invalid)
     assert evaluate(parsing.parse_amount, cases) == cases
 
@@ -159,6 +164,13 @@ def test_parse_moment(evaluate):
         "1970-01-01 23:59:59": datetime(1970, 1, 1, 23, 59, 59),
     }
     # Deliberately corrupted texts, made up for this test.
-    invalid = ["2023-02-29", "1969-12-31", "2025-01-01 24:00:00", "2025-01-01 10:00", "31.01.2025", ""]
+    invalid = [
+        "2023-02-29",
+        "1969-12-31",
+        "2025-01-01 24:00:00",
+        "2025-01-01 10:00",
+        "31.01.2025",
+        "",
+    ]
     cases = valid | dict.fromkeys(invalid)
     assert evaluate(parsing.parse_moment, cases) == cases

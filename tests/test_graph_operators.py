@@ -19,19 +19,17 @@ def table(spark, rows, *columns):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=columns))
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    chain = Random(0).sample(range(300), 300)
-    star = [(1000, leaf) for leaf in range(1001, 1100)]
-    edges = [*zip(chain, chain[1:]), *star, (2000, 2001), (2001, 2000), (3000, 3000)]
-    components = {}
-    for node, component in connected_components(table(spark, edges, "source", "target")).collect():
-        components.setdefault(component, []).append(node)
-    assert sorted(map(sorted, components.values())) == [
-        list(range(300)),
-        list(range(1000, 1100)),
-        [2000, 2001],
-    ]
-    assert all(label in members for label, members in components.items())
+def test_components_of_a_long_chain_a_star_and_pairs_over_several_shards(spark):
+    chain = Random(0).sample(range(100_000), 100_000)
+    star = range(-1100, -1000)
+    pairs = range(200_000, 200_100, 2)
+    edges = [("chain", *link) for link in zip(chain, chain[1:])]
+    edges += [("star", star[-1], leaf) for leaf in star]
+    edges += [(f"pairs {node % 7}", node + 1, node) for node in pairs] * 2
+    expected = [(node, star[0]) for node in star] + [(node, 0) for node in sorted(chain)]
+    expected += [(node + offset, node) for node in pairs for offset in (0, 1)]
+    found = tuples(connected_components(table(spark, edges, "block", "source", "target")))
+    assert found == expected
 
 
 @pytest.mark.parametrize(
@@ -88,7 +86,9 @@ def test_neighbours_match_sorting_all_candidates(spark, radii):
             expected[group, value, day] = [identifier for *_, identifier in ranked[:3]]
 
     columns = "id", "group", "x", "day"
-    search = NeighbourSearch(["group"], "x", "day", "id", 3, lookback_days=10, digits=2, radii=radii)
+    search = NeighbourSearch(
+        ["group"], "x", "day", "id", 3, lookback_days=10, digits=2, radii=radii
+    )
     found = search.run(table(spark, probes, *columns), table(spark, candidates, *columns))
     rows = found.select("group", "x", "day", F.col("neighbours.candidate.id")).collect()
     assert len(rows) == len(expected)

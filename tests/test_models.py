@@ -22,7 +22,8 @@ PRICED = """
     SELECT *, price / area AS unit_price FROM listings JOIN units USING (listing_id)
     WHERE area > 0 AND price / area BETWEEN 20000 AND 340000 AND published_on IS NOT NULL"""
 SHOP_SALES = """
-    SELECT user_id, item_id, purchased_at::DATE <= max(purchased_at::DATE) OVER () - 90 AS in_history
+    SELECT user_id, item_id,
+           purchased_at::DATE <= max(purchased_at::DATE) OVER () - 90 AS in_history
     FROM purchases JOIN shop_items USING (item_id)
     WHERE amount > 0 AND user_id IS NOT NULL AND purchased_at IS NOT NULL"""
 
@@ -112,7 +113,8 @@ def test_classifiers_rank_well_and_are_calibrated(fitted, name, label, least_are
 
 
 def assert_same_scores(first, second, key, score):
-    assert dict(tuples(first, key, score)) == pytest.approx(dict(tuples(second, key, score)), rel=1e-6)
+    expected = dict(tuples(second, key, score))
+    assert dict(tuples(first, key, score)) == pytest.approx(expected, rel=1e-6)
 
 
 def test_listing_models_do_not_see_what_they_predict(spark, awkward_dir):
@@ -128,7 +130,9 @@ def test_listing_models_do_not_see_what_they_predict(spark, awkward_dir):
 
 
 def test_a_buyers_own_flag_does_not_move_their_propensity(spark, awkward_dir):
-    players, purchases = (read_table(spark, awkward_dir, table) for table in ("players", "purchases"))
+    players, purchases = (
+        read_table(spark, awkward_dir, table) for table in ("players", "purchases")
+    )
     is_watched = F.col("user_id") == 3
 
     def scores(flag):
@@ -138,12 +142,17 @@ def test_a_buyers_own_flag_does_not_move_their_propensity(spark, awkward_dir):
     assert_same_scores(scores(0), scores(1), "user_id", "probability")
 
 
-def test_purchases_after_the_cutoff_do_not_move_the_lapse_risk(spark, small_dir):
+def log_and_history(spark, data_dir, item_id=1):
+    """The whole log, and the log without its last 90 days. Both end with the same purchase."""
     last_day = datetime(2024, 12, 31)
-    closing = frame(spark, "purchases", [purchase(0, at=last_day)])
-    purchases = read_table(spark, small_dir, "purchases")
-    history = purchases.where(F.col("purchased_at").cast("date") <= last_day.date() - timedelta(90))
-    with_future, without = (buyers.lapse_risk(log.union(closing)) for log in (purchases, history))
+    closing = frame(spark, "purchases", [purchase(0, item_id=item_id, at=last_day)])
+    log = read_table(spark, data_dir, "purchases")
+    history = log.where(F.col("purchased_at").cast("date") <= last_day.date() - timedelta(90))
+    return log.union(closing), history.union(closing)
+
+
+def test_purchases_after_the_cutoff_do_not_move_the_lapse_risk(spark, small_dir):
+    with_future, without = map(buyers.lapse_risk, log_and_history(spark, small_dir))
     assert_same_scores(with_future, without, "user_id", "probability")
     assert set(tuples(without, "lapsed")) == {(1,)}
 
@@ -188,6 +197,13 @@ def test_recommendations_beat_the_most_popular_items(fitted, large_dir):
     assert len(hits) >= 1.25 * len(bought_later & baseline)
 
 
+def test_recommendations_depend_on_nothing_but_the_history(spark, small_dir):
+    shop = read_table(spark, small_dir, "shop_items")
+    log, history = log_and_history(spark, small_dir, shop.first().item_id)
+    expected = tuples(recommendations.recommend(log, shop))
+    assert tuples(recommendations.recommend(history.repartition(5), shop)) == expected
+
+
 def test_flow_rank_matches_a_dense_solution(fitted, awkward_dir):
     steps = run_sql(
         awkward_dir,
@@ -197,11 +213,15 @@ def test_flow_rank_matches_a_dense_solution(fitted, awkward_dir):
     result = fitted("item_flow_rank", "awkward_dir")
     assert sorted(result["item_id"]) == sorted({step["item_id"] for step in steps})
     counts = Counter(tuple(step.values()) for step in steps)
-    moves = np.array([[counts[a, b] * (a != b) for b in result["item_id"]] for a in result["item_id"]])
+    moves = np.array(
+        [[counts[a, b] * (a != b) for b in result["item_id"]] for a in result["item_id"]]
+    )
     assert list(result["moves_in"]) == list(moves.sum(axis=0))
     assert list(result["moves_out"]) == list(moves.sum(axis=1))
     walked = result["score"] @ (moves / moves.sum(axis=1, keepdims=True))
-    assert result["score"].to_numpy() == pytest.approx(0.85 * walked + 0.15 / len(result), abs=1e-11)
+    assert result["score"].to_numpy() == pytest.approx(
+        0.85 * walked + 0.15 / len(result), abs=1e-11
+    )
 
 
 def test_an_item_without_moves_still_has_a_rank(spark):
@@ -214,12 +234,15 @@ def test_an_item_without_moves_still_has_a_rank(spark):
 def test_price_effects_leave_no_residual_in_any_level(request, fitted, tables):
     flats = run_sql(
         request.getfixturevalue(tables),
-        f"""SELECT city_id AS city, year(published_on) AS year, month(published_on) AS month, unit_price
+        f"""SELECT city_id AS city, year(published_on) AS year, month(published_on) AS month,
+                   unit_price
             FROM ({PRICED}) WHERE city_id IS NOT NULL""",
     ).to_pandas()
     levels = fitted("season_price_effects", tables).set_index(["factor", "level_id"])
     effects, factors = np.log(levels["multiplier"]), ["city", "year", "month"]
-    residuals = np.log(flats["unit_price"]) - sum(flats[name].map(effects[name]) for name in factors)
+    residuals = np.log(flats["unit_price"]) - sum(
+        flats[name].map(effects[name]) for name in factors
+    )
     for factor in factors:
         assert levels["listings"][factor].to_dict() == flats[factor].value_counts().to_dict()
         assert residuals.groupby(flats[factor]).mean().abs().max() < 1e-9
@@ -231,7 +254,9 @@ def test_price_effects_that_cannot_be_told_apart_still_fit(spark):
     units = [(listing, 9, 1, 1.0, 1, 0, 2.5) for listing in (1, 2)]
     found = price_effects(frame(spark, "listings", listings), frame(spark, "units", units))
     multiplier = dict(tuples(found, "level_id", "multiplier"))
-    prices = [math.prod(multiplier[level] for level in levels) for levels in [(9, 2016, 3), (9, 2017, 4)]]
+    prices = [
+        math.prod(multiplier[level] for level in levels) for levels in [(9, 2016, 3), (9, 2017, 4)]
+    ]
     assert prices == pytest.approx([50_000, 80_000])
 
 
@@ -239,7 +264,8 @@ def test_duration_factors_maximise_the_likelihood(fitted, large_dir):
     spells = run_sql(
         large_dir,
         f"""SELECT 1, ln(unit_price / 100000), ln(area / 50), region = 'core',
-                   coalesce(days_listed, (SELECT max(published_on) FROM listings) - published_on) AS days,
+                   coalesce(days_listed, (SELECT max(published_on) FROM listings) - published_on)
+                       AS days,
                    days_listed IS NOT NULL
             FROM ({defining_sql(listing_sample)})
             WHERE published_on IS NOT NULL AND days > 0""",

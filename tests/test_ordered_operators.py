@@ -9,11 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import ranking, sequences
-from marketlens.operators.slicing import slice_groups
+from marketlens.operators.ordering import ordered_groups
 from marketlens.sources.scratch import materialize
 from tests.support import assert_same_rows, tuples
 
-pytestmark = pytest.mark.usefixtures("tiny_slices")
+pytestmark = pytest.mark.usefixtures("large_data_paths")
 
 ROWS = 3000
 GROUPINGS = pytest.mark.parametrize("keys", [[], ["group"]], ids=["whole", "grouped"])
@@ -43,6 +43,10 @@ def plain(keys):
     return Window.partitionBy(*keys).orderBy("at", "id")
 
 
+def sliced(rows, keys, **options):
+    return ordered_groups(rows, keys, ["at", "id"], **options)
+
+
 def largest_slice(slices):
     sizes = slices.rows.select(F.row_number().over(slices.within()).alias("row"))
     return sizes.agg(F.max("row")).first()[0]
@@ -50,19 +54,33 @@ def largest_slice(slices):
 
 @GROUPINGS
 def test_no_slice_holds_much_of_a_hot_group(rows, keys):
-    assert largest_slice(slice_groups(rows, keys, ["at", "id"])) < ROWS / 30
+    assert largest_slice(sliced(rows, keys)) < ROWS / 30
 
 
 def test_identical_rows_are_spread_too(spark):
-    copies = spark.range(ROWS).select(F.lit(1).alias("group"), F.least("id", F.lit(9)).alias("value"))
-    assert largest_slice(slice_groups(copies, ["group"], ["value"])) < ROWS / 30
+    copies = spark.range(ROWS).select(
+        F.lit(1).alias("group"), F.least("id", F.lit(9)).alias("value")
+    )
+    assert largest_slice(ordered_groups(copies, ["group"], ["value"])) < ROWS / 30
     expected = copies.withColumn("previous", F.lag("value").over(Window.orderBy("value")))
-    found = sequences.with_previous(copies, ["group"], ["value"], "value", "previous")
+    found = sequences.with_previous(
+        ordered_groups(copies, ["group"], ["value"]), "value", "previous"
+    )
     assert_same_rows(found, expected.toArrow())
 
 
+@GROUPINGS
+@pytest.mark.parametrize("copies", [1, ROWS], ids=["few copies", "one row copied very often"])
+def test_distinct_counts_equal_rows_once(rows, keys, copies):
+    one_row = materialize(rows.limit(1))
+    repeats = one_row.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("copy")
+    groups = sliced(rows.union(rows).union(repeats), keys, distinct=True)
+    expected = rows.withColumn("tile", F.ntile(9).over(plain(keys)))
+    assert_same_rows(ranking.with_tile(groups, 9), expected.toArrow())
+
+
 def test_only_large_groups_are_cut(rows):
-    slices = slice_groups(rows, ["group"], ["at", "id"])
+    slices = sliced(rows, ["group"])
     assert tuples(rows.where(slices.is_cut).select("group").distinct()) == [(None,), ("hot",)]
 
 
@@ -70,16 +88,19 @@ def test_only_large_groups_are_cut(rows):
 def test_running_total(rows, keys):
     weight = F.zeroifnull("value")
     expected = rows.withColumns(
-        {"so_far": F.sum(weight).over(plain(keys)), "all": F.sum(weight).over(Window.partitionBy(*keys))}
+        {
+            "so_far": F.sum(weight).over(plain(keys)),
+            "all": F.sum(weight).over(Window.partitionBy(*keys)),
+        }
     )
-    found = sequences.with_running_total(rows, keys, ["at", "id"], F.col("value"), "so_far", "all")
+    found = sequences.with_running_total(sliced(rows, keys), F.col("value"), "so_far", "all")
     assert_same_rows(found, expected.toArrow())
 
 
 @GROUPINGS
 def test_previous_value(rows, keys):
     expected = rows.withColumn("previous", F.lag("value").over(plain(keys)))
-    found = sequences.with_previous(rows, keys, ["at", "id"], "value", "previous")
+    found = sequences.with_previous(sliced(rows, keys), "value", "previous")
     assert_same_rows(found, expected.toArrow())
 
 
@@ -96,7 +117,7 @@ def test_runs_and_their_totals(rows, jump):
         .withColumns({name: F.sum(weight).over(in_run) for name, weight in totals.items()})
         .drop("starts")
     )
-    found = sequences.with_runs(rows, ["group"], ["at", "id"], "value", breaks, "run", totals)
+    found = sequences.with_runs(sliced(rows, ["group"]), "value", breaks, "run", totals)
     assert_same_rows(found, expected.toArrow())
 
 
@@ -104,7 +125,7 @@ def test_runs_and_their_totals(rows, jump):
 @pytest.mark.parametrize("tiles", [1, 7, 5000])
 def test_tiles(rows, keys, tiles):
     expected = rows.withColumn("tile", F.ntile(tiles).over(plain(keys)))
-    assert_same_rows(ranking.with_tile(rows, keys, ["at", "id"], tiles), expected.toArrow())
+    assert_same_rows(ranking.with_tile(sliced(rows, keys), tiles), expected.toArrow())
 
 
 def test_several_dense_ranks_and_scores_at_once(rows):
@@ -114,8 +135,12 @@ def test_several_dense_ranks_and_scores_at_once(rows):
         name: F.dense_rank().over(Window.orderBy(measure.desc())).cast("bigint")
         for name, measure in measures.items()
     }
-    scores = {name: F.ntile(5).over(Window.orderBy(measure, "id")) for name, measure in measures.items()}
-    assert_same_rows(ranking.with_dense_ranks(known, "id", measures), known.withColumns(ranks).toArrow())
+    scores = {
+        name: F.ntile(5).over(Window.orderBy(measure, "id")) for name, measure in measures.items()
+    }
+    assert_same_rows(
+        ranking.with_dense_ranks(known, "id", measures), known.withColumns(ranks).toArrow()
+    )
     assert_same_rows(
         ranking.with_tile_scores(known, "id", measures, 5), known.withColumns(scores).toArrow()
     )
@@ -131,4 +156,5 @@ def test_several_dense_ranks_and_scores_at_once(rows):
 )
 def test_largest_groups(spark, sizes, kept):
     groups = spark.createDataFrame(pa.table({"name": list(sizes), "size": list(sizes.values())}))
-    assert tuples(ranking.largest_groups(groups, "name", "size"), "name") == [(name,) for name in kept]
+    found = tuples(ranking.largest_groups(groups, "name", "size"), "name")
+    assert found == [(name,) for name in kept]

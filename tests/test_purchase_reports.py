@@ -22,7 +22,9 @@ def regular(user_id, every_days, purchases=25):
 
 def test_segments_without_payers_or_name_have_null_payers(spark):
     segments = frame(spark, "segments", [(1, "empty"), (2, "frugal"), (3, None), (4, "mixed")])
-    players = frame(spark, "players", [(1, 2, 0), (2, 2, 0), (3, 3, 1), (4, 4, 1), (5, 4, None), (6, 9, 1)])
+    players = frame(
+        spark, "players", [(1, 2, 0), (2, 2, 0), (3, 3, 1), (4, 4, 1), (5, 4, None), (6, 9, 1)]
+    )
     assert tuples(payers.payer_share_by_segment(players, segments)) == [
         (None, 1, None, None),
         ("empty", 0, None, None),
@@ -55,7 +57,9 @@ def test_the_largest_amounts_do_not_overflow(spark):
 def test_purchases_per_buyer_is_cut_by_payer_group_but_rounded_by_segment(spark):
     players = frame(spark, "players", [(1, 1, 1), (2, 1, 1), (3, 2, 0), (4, 2, None)])
     segments = frame(spark, "segments", [(1, "paying"), (2, "no paying buyer")])
-    purchases = log(spark, *[{"user_id": user, "amount": "3"} for user in (1, 1, 1, 1, 2, 2, 2, 3, 4)])
+    purchases = log(
+        spark, *[{"user_id": user, "amount": "3"} for user in (1, 1, 1, 1, 2, 2, 2, 3, 4)]
+    )
     assert tuples(payers.payer_activity(players, purchases)) == [
         ("non_paying", 1, 1, 3),
         ("non_paying", 1, 1, 3),
@@ -85,13 +89,15 @@ def test_tiers_need_paid_purchases_and_a_payer(spark, id_type):
     purchases = retyped(log(spark, *regular(1, 7), *regular(2, 3), *regular(3, 1), *one_short))
     tiers = frequency.buyer_tiers(players, purchases)
     assert tuples(tiers, "gap_days", "tier") == [(1, "high"), (3, "moderate"), (7, "low")]
-    assert [row.tier for row in frequency.tier_summary(players, purchases).collect()] == ["high", "low"]
+    found = [row.tier for row in frequency.tier_summary(players, purchases).collect()]
+    assert found == ["high", "low"]
 
 
 def test_a_pause_of_exactly_half_an_hour_continues_the_session(spark):
     times = ["2024-01-01 23:45", "2024-01-02 00:15", "2024-01-02 00:45:00.000001"]
     sessions = activity.sessions(log(spark, *({"at": at} for at in times)))
-    assert tuples(sessions, "session_no", "step_no", "session_spend") == [(1, 1, 10), (1, 2, 20), (2, 1, 10)]
+    found = tuples(sessions, "session_no", "step_no", "session_spend")
+    assert found == [(1, 1, 10), (1, 2, 20), (2, 1, 10)]
 
 
 @pytest.mark.parametrize(

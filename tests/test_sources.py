@@ -12,12 +12,19 @@ from marketlens.sources.tables import SchemaError, read_table, table_path
 from tests.support import tuples
 
 
-def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
-    spark.sql("SELECT 1L AS user_id, 'yes' AS payer").write.parquet(table_path(tmp_path, "players"))
-    with pytest.raises(SchemaError, match="segment_id is missing.*payer is string, expected int"):
+def test_a_missing_column_is_named(spark, tmp_path):
+    spark.sql("SELECT 1L AS user_id, 1 AS payer").write.parquet(table_path(tmp_path, "players"))
+    with pytest.raises(SchemaError, match="players: segment_id"):
         read_table(spark, tmp_path, "players")
 
 
+def test_a_column_of_the_wrong_type_fails_the_scan(spark, tmp_path):
+    rows = spark.sql("SELECT 1L AS user_id, 1L AS segment_id, 'yes' AS payer")
+    rows.write.parquet(table_path(tmp_path, "players"))
+    with pytest.raises(Exception, match="TYPE_MISMATCH.*payer"):
+        read_table(spark, tmp_path, "players").collect()
+
+
 def test_extra_columns_are_dropped_and_the_rest_put_in_order(spark, tmp_path):
     rows = spark.sql("SELECT 'elf' AS segment, 0 AS extra, 1L AS segment_id")
     rows.write.parquet(table_path(tmp_path, "segments"))
@@ -67,7 +74,9 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=3)
     expected = {}
     for version, keys in enumerate([(None, 1, 2), (None, 3), (None, 1), (4,), (1, 5)]):
-        table.upsert(spark.createDataFrame([(key, version) for key in keys], "key int, version int"))
+        table.upsert(
+            spark.createDataFrame([(key, version) for key in keys], "key int, version int")
+        )
         expected |= dict.fromkeys(keys, version)
         rows = tuples(table.read())
         assert (len(rows), dict(rows)) == (len(expected), expected)

@@ -13,7 +13,7 @@ def check(spark, job, data_dir):
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, tiny_slices, pool):
+def checks(request, spark, large_data_paths, pool):
     selected = (item.callspec.params for item in request.session.items if item.path == request.path)
     return {
         (case["name"], case["tables"]): pool.submit(

@@ -13,7 +13,7 @@ from marketlens.operators.joins import look_up
 from marketlens.operators.outliers import Bound, clip_repeatedly, trim_outliers
 from tests.support import settings, tuples
 
-pytestmark = pytest.mark.usefixtures("tiny_slices")
+pytestmark = pytest.mark.usefixtures("large_data_paths")
 
 
 def grouped(spark, groups):
@@ -42,7 +42,9 @@ def test_percentiles_and_moments_match_sorting(spark):
     for name, discrete, interpolated, count, deviation in figures:
         values = sorted(groups[name])
         assert count == len(values)
-        assert discrete == [values[max((percent * count + 99) // 100, 1) - 1] for percent in percents]
+        assert discrete == [
+            values[max((percent * count + 99) // 100, 1) - 1] for percent in percents
+        ]
         assert interpolated == pytest.approx(np.percentile(values, percents))
         assert deviation == (pytest.approx(statistics.stdev(values)) if count > 1 else None)
 
@@ -111,6 +113,6 @@ def test_look_up_spreads_hot_keys_and_loses_nothing(spark, how):
     with settings(spark, shuffled):
         joined = look_up(rows, table, ["key"], how)
         assert tuples(joined) == tuples(expected if how == "left" else expected.where(matched))
+        tasks = joined.select("key", F.spark_partition_id()).distinct()
         for hot_key in (7, None):
-            hot_rows = joined.withColumn("task", F.spark_partition_id())
-            assert hot_rows.where(F.col("key").eqNullSafe(hot_key)).groupBy("task").count().count() >= 4
+            assert tasks.where(F.col("key").eqNullSafe(hot_key)).count() >= 4

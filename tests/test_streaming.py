@@ -62,7 +62,8 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, small_dir
 
 
 def test_only_the_days_that_changed_are_published(spark, tmp_path):
-    for batch in ([purchase(1, at="2024-01-01"), purchase(2, at="2024-03-01")], [purchase(3, at="2024-01-01")]):
+    on_time = [purchase(1, at="2024-01-01"), purchase(2, at="2024-03-01")]
+    for batch in (on_time, [purchase(3, at="2024-01-01")]):
         deliver(tmp_path, "purchases", batch)
         queries.stream_daily_amounts(spark, tmp_path, f"{tmp_path}/output")
     last_write = StoredTable(spark, f"{tmp_path}/output/published").folders()[-1]
@@ -76,5 +77,7 @@ def test_a_late_purchase_joins_two_sessions(spark, tmp_path):
         return tuples(found, "started_at", "ended_at", "transactions")
 
     noon, half_past, one = (datetime(2024, 1, 1, *time) for time in [(12, 0), (12, 30), (13, 0)])
-    assert sessions_after(purchase(1, at=noon), purchase(2, at=one)) == [(noon, noon, 1), (one, one, 1)]
+    assert sessions_after(
+        purchase(1, at=noon), purchase(2, at=one)
+    ) == [(noon, noon, 1), (one, one, 1)]
     assert sessions_after(purchase(3, at=half_past), purchase(1, at=noon)) == [(noon, one, 3)]

@@ -7,7 +7,9 @@ from marketlens.plans.queries import listing_study_run, purchase_study_run
 from marketlens.sources.stored import StoredTable
 from tests.support import assert_same_rows, run_sql, stopping, tuples
 
-STUDIES = pytest.mark.parametrize(("study", "size"), [(listing_study_run, 4), (purchase_study_run, 9)])
+STUDIES = pytest.mark.parametrize(
+    ("study", "size"), [(listing_study_run, 4), (purchase_study_run, 9)]
+)
 
 
 def assert_saved_and_totalled(spark, totals, data_dir, output_dir):

@@ -29,10 +29,30 @@ from tests.support import (
 )
 
 # Deliberately troublesome pieces of text, made up for the test.
-PIECES = ["", " ", '"', "\\", ",", "\n", "\r", "\t", "\0", "#", "﻿", " ", "\\N", "null", "😀"]
+PIECES = [
+    "",
+    " ",
+    '"',
+    "\\",
+    ",",
+    "\n",
+    "\r",
+    "\t",
+    "\0",
+    "#",
+    "\ufeff",
+    "\u2028",
+    "\\N",
+    "null",
+    "😀",
+]
 ROUND_TRIPS = {
     "shop_items": list(enumerate([None, "x" * 50_000, *map("".join, product(PIECES, repeat=3))])),
-    "listings": [(1, date.min, 0.1 + 0.2, 1e308), (2, date.max, -5e-324, None), (3, None, None, None)],
+    "listings": [
+        (1, date.min, 0.1 + 0.2, 1e308),
+        (2, date.max, -5e-324, None),
+        (3, None, None, None),
+    ],
     "purchases": [
         *[purchase(1, amount="-9999999999999999.99", at="2024-03-10 02:30:00.000001")] * 2,
         purchase(2, None, None, None, None),
@@ -44,7 +64,7 @@ ROUND_TRIPS = {
 def test_every_value_survives_a_dump(spark, tmp_path, table):
     write_dump(frame(spark, table, ROUND_TRIPS[table]), f"{tmp_path}/dump")
     loaded = load_dump(spark, f"{tmp_path}/dump", table, f"{tmp_path}/table")
-    assert loaded.toArrow().sort_by(loaded.columns[0]).equals(arrow_table(table, ROUND_TRIPS[table]))
+    assert loaded.toArrow().sort_by(loaded.columns[0]) == arrow_table(table, ROUND_TRIPS[table])
 
 
 # Deliberately corrupted dumps, made up for the test.
@@ -75,7 +95,9 @@ def test_control_figures_equal_those_of_the_originals(spark, request, tables):
         for field in rows.schema:
             values = rows[field.name].drop_null().to_pylist()
             chars = sum(map(len, values)) if field.type == "string" else None
-            expected.append((table, field.name, len(rows), len(rows) - len(values), len(set(values)), chars))
+            expected.append(
+                (table, field.name, len(rows), len(rows) - len(values), len(set(values)), chars)
+            )
     assert tuples(queries.table_dump_load(spark, data_dir)) == sorted(expected)
 
 
@@ -87,7 +109,9 @@ def test_bad_records_are_quarantined_with_their_texts_once(spark, awkward_dir, t
     quarantine = StoredTable(spark, f"{tmp_path}/quarantine").read()
     assert set(tuples(accepted, "status")) == {("ok",)}
     assert set(tuples(quarantine, "status")) == {("no_txn_id",), ("bad_amount",), ("bad_time",)}
-    assert tuples(quarantine, *feed.columns) == tuples(feed.join(accepted, "record_id", "left_anti"))
+    assert tuples(quarantine, *feed.columns) == tuples(
+        feed.join(accepted, "record_id", "left_anti")
+    )
 
 
 @pytest.mark.parametrize("merge", [queries.purchase_feed_merge, queries.listing_updates_merge])
@@ -122,7 +146,11 @@ def test_an_older_change_in_a_later_merge_neither_overwrites_nor_revives(spark,
 
     listings = frame(spark, "listings", [(1, None, None, 1.0), (2, None, None, 1.0)])
     newer = [change(1, 1, 9, "delete"), change(2, 2, 9, "update", 9.0)]
-    older = [change(3, 1, 2, "update", 2.0), change(4, 2, 2, "delete"), change(5, 3, 2, "insert", 2.0)]
+    older = [
+        change(3, 1, 2, "update", 2.0),
+        change(4, 2, 2, "delete"),
+        change(5, 3, 2, "insert", 2.0),
+    ]
     for changes in (newer, older):
         merged = merge_changes(listings, frame(spark, "listing_updates", changes), str(tmp_path))
     assert tuples(merged, "listing_id", "price", "last_update_id") == [(2, 9.0, 2), (3, 2.0, 5)]
