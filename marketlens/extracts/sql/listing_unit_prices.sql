@@ -10,5 +10,6 @@ WITH scaled AS (
 SELECT listing_id,
        price,
        area,
-       (sign(price * area) * 100 * ((2 * dividend + divisor) // (2 * divisor)))::BIGINT AS unit_price
+       try_cast(sign(price * area) * 100 * ((2 * dividend + divisor) // (2 * divisor)) AS BIGINT)
+           AS unit_price
 FROM scaled

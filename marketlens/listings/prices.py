@@ -14,8 +14,8 @@ from marketlens.operators.outliers import clip_repeatedly
 from marketlens.operators.sequences import with_previous
 from marketlens.sources.scratch import materialize
 
-# Square metres around a flat's area within which comparables are sought, one after another.
-_SEARCH_RADII = (0.05, 1.0, 20.0)
+# Roughly how many square metres flats with the same number of rooms differ by.
+_AREA_SPREAD = 20.0
 
 
 def peer_prices(listings: DataFrame, units: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def comparables(
         count=count,
         lookback_days=lookback_days,
         digits=4,
-        radii=_SEARCH_RADII,
+        spread=_AREA_SPREAD,
     )
     found = search.run(open_flats, flats.where(is_closed()).drop("days_listed"))
     return (

@@ -1,8 +1,8 @@
 """The cleaned sample of town listings that the market reports share."""
 
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from marketlens.functions.labels import recode
 from marketlens.functions.numbers import unit_price
 from marketlens.listings.terms import (
     CORE,
+    DURATIONS,
     OUTER,
     PLAUSIBLE_UNIT_PRICES,
     STUDY_YEARS,
@@ -43,12 +44,14 @@ class Market:
 
 @dataclass(frozen=True)
 class SampleRules:
-    """What the sample keeps. Names are compared exactly."""
+    """What the sample keeps and how it labels it. Names are compared exactly."""
 
     core_city: str = "Port Velmora"
     settlement_type: str = "town"
+    unit_price_step: int = 100
     unit_prices: tuple[int, int] = PLAUSIBLE_UNIT_PRICES
     bounds: Sequence[Bound] = UNIT_BOUNDS
+    durations: Mapping[str, tuple[float, float]] = field(default_factory=DURATIONS.copy)
 
 
 DEFAULT_RULES = SampleRules()
@@ -57,7 +60,7 @@ DEFAULT_RULES = SampleRules()
 def build_sample(market: Market, rules: SampleRules = DEFAULT_RULES) -> DataFrame:
     """One row per plausible town listing, open or closed, with region, duration and unit price."""
     return (
-        _joined(market)
+        _joined(market, rules)
         .where(all_of(_cleaning_steps(market, rules).values()))
         .select(
             "listing_id",
@@ -65,7 +68,7 @@ def build_sample(market: Market, rules: SampleRules = DEFAULT_RULES) -> DataFram
             recode(F.col("city"), {rules.core_city: CORE}, OUTER).alias("region"),
             "published_on",
             "days_listed",
-            duration_class().alias("duration"),
+            duration_class(rules.durations).alias("duration"),
             "area",
             "rooms",
             "balconies",
@@ -85,7 +88,7 @@ def sample_funnel(
         "in_years": in_years(F.col("published_on"), *years),
     }
     stages, passed = list(steps), accumulate(steps.values(), operator.and_)
-    remaining = _joined(market).agg(*map(F.count_if, passed)).toDF(*stages)
+    remaining = _joined(market, rules).agg(*map(F.count_if, passed)).toDF(*stages)
     lines = (
         F.struct(
             F.lit(step).alias("step"),
@@ -98,7 +101,7 @@ def sample_funnel(
     return remaining.select(F.inline(F.array(*lines)))
 
 
-def _joined(market: Market) -> DataFrame:
+def _joined(market: Market, rules: SampleRules) -> DataFrame:
     """Every unit with whatever matches it. Filtering on a match makes Spark plan an inner join."""
     cities = market.cities.withColumn("found_city", F.col("city_id"))
     listings = market.listings.withColumn("found_listing", F.col("listing_id"))
@@ -106,7 +109,7 @@ def _joined(market: Market) -> DataFrame:
         market.units.join(cities, "city_id", "left")
         .join(market.settlement_types, "type_id", "left")
         .join(listings, "listing_id", "left")
-        .withColumn("unit_price", unit_price(F.col("price"), F.col("area")))
+        .withColumn("unit_price", unit_price(F.col("price"), F.col("area"), rules.unit_price_step))
     )
 
 

@@ -1,6 +1,7 @@
 """The business terms of the property market, defined once for all jobs."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +49,9 @@ def removed_on() -> Column:
     return add_days(F.col("published_on"), F.col("days_listed"))
 
 
-def duration_class() -> Column:
+def duration_class(durations: Mapping[str, tuple[float, float]] = DURATIONS) -> Column:
     """A listing's duration class. Open listings and days between two ranges count as longer."""
-    return bucket(F.col("days_listed"), DURATIONS, LONGER)
+    return bucket(F.col("days_listed"), durations, LONGER)
 
 
 def days_observed(listings: DataFrame) -> Column:

@@ -21,6 +21,8 @@ from marketlens.sources.scratch import materialize
 _SPREAD_PERCENTILE = 0.95
 # The least spread assumed on the log scale, so that uniform crowds do not make everyone stand out.
 _MIN_SPREAD = 0.25
+# A habit is judged as if the account had this many more observations at the median.
+_PRIOR_OBSERVATIONS = 2
 
 
 def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float = 5.0) -> DataFrame:
@@ -34,8 +36,8 @@ def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float
     - `free` and `refunds`: its transactions with a zero, and with a negative, amount.
 
     The first three are compared with robust percentiles of all accounts, which the offenders do
-    not shift. The last two are tested against the average account's rate, so one odd purchase
-    out of two weighs less than fifty out of a hundred. The score is the strongest signal.
+    not shift, and the last two with the average account's rate. All five grow with the evidence,
+    so one busy day or one odd purchase is not enough. The score is the strongest signal.
     """
     accounts = materialize(_accounts(purchases))
     habits = {
@@ -43,6 +45,7 @@ def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float
         "hours": F.ln("daily_hours"),
         "amount": F.ln("amount_avg"),
     }
+    evidence = {"pace": "active_days", "hours": "active_days", "amount": "transactions"}
     faults = {"free": F.col("zero_amounts"), "refunds": F.col("negative_amounts")}
     norms = accounts.agg(
         *(
@@ -52,7 +55,7 @@ def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float
         *(F.avg(count / F.col("transactions")).alias(name) for name, count in faults.items()),
     ).first()
     signals = {
-        **{name: _robust_excess(habit, norms[name]) for name, habit in habits.items()},
+        **{name: _robust_excess(habits[name], evidence[name], norms[name]) for name in habits},
         **{name: _count_excess(count, norms[name]) for name, count in faults.items()},
     }
     strongest = F.greatest(*map(_named_signal, signals))
@@ -99,10 +102,11 @@ def _named_signal(name: str) -> Column:
     return F.struct(F.col(f"{name}_z").alias("score"), F.lit(name).alias("reason"))
 
 
-def _robust_excess(habit: Column, percentiles: list[float] | None) -> Column:
+def _robust_excess(habit: Column, observations: str, percentiles: list[float] | None) -> Column:
     median, upper = percentiles or (0.0, 0.0)
     spread = (upper - median) / NormalDist().inv_cdf(_SPREAD_PERCENTILE)
-    return (habit - median) / max(spread, _MIN_SPREAD)
+    trust = F.col(observations) / (F.col(observations) + _PRIOR_OBSERVATIONS)
+    return trust * (habit - median) / max(spread, _MIN_SPREAD)
 
 
 def _count_excess(count: Column, usual_rate: float | None) -> Column:

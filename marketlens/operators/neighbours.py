@@ -1,5 +1,6 @@
 """Exact nearest neighbours by one number, among the rows of a recent period."""
 
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +13,9 @@ from marketlens.operators.ranking import top_per_group
 from marketlens.sources.scratch import materialize
 
 _PERIODS_PER_LOOKBACK = 2
+_RADIUS_GROWTH = 20
+# A radius is too narrow to be worth a pass if the whole table has fewer candidates within it.
+_MIN_CANDIDATES_IN_RADIUS = 150
 
 
 @dataclass(frozen=True)
@@ -21,9 +25,10 @@ class NeighbourSearch:
     Only candidates dated 0 to `lookback_days` before the probe count. The gap in value is rounded
     to `digits` decimals, and ties go to the later `day`, then the smaller `identifier`.
 
-    Groups are never paired up whole. Probes meet only the candidates within a radius, through an
-    equi-join on a grid, and those that find too few go on to the next of `radii` and finally to
-    an unlimited one. The radii affect the cost, not the result.
+    Probes meet only the candidates within a radius, through an equi-join on a grid, and those that
+    find too few try again with a wider one. The more candidates there are, the narrower the first
+    radius. The widest is `spread`, the rough width of the values' distribution, and the isolated
+    probes that it leaves over are searched without limit. It affects the cost and no result.
     """
 
     keys: Sequence[str]
@@ -33,7 +38,7 @@ class NeighbourSearch:
     count: int
     lookback_days: int
     digits: int
-    radii: Sequence[float]
+    spread: float
 
     @property
     def probe_columns(self) -> list[str]:
@@ -48,7 +53,7 @@ class NeighbourSearch:
         eligible = materialize(self._eligible(candidates))
         pending = materialize(probes.select(*self.probe_columns).distinct())
         answers = []
-        for radius in self.radii:
+        for radius in self._radii(eligible.count()):
             found = self._within(pending, eligible, radius)
             answers.append(materialize(found.where(F.size("neighbours") == self.count)))
             pending = materialize(pending.join(answers[-1], self.probe_columns, "left_anti"))
@@ -58,6 +63,12 @@ class NeighbourSearch:
             answers.append(materialize(self._within(pending, eligible, math.inf)))
         return reduce(DataFrame.unionByName, answers)
 
+    def _radii(self, candidates: int) -> list[float]:
+        narrowest = self.spread * _MIN_CANDIDATES_IN_RADIUS / max(candidates, 1)
+        shrinking = (self.spread / _RADIUS_GROWTH**step for step in itertools.count())
+        useful = itertools.takewhile(lambda r: r >= max(narrowest, 10**-self.digits), shrinking)
+        return sorted(useful)
+
     def _eligible(self, candidates: DataFrame) -> DataFrame:
         """Give each candidate the span of probe days on which it can be chosen.
 

@@ -21,7 +21,7 @@ def set_overlaps(
     """The pairs of sets with at least `min_shared` members in common.
 
     `rows` lists non-null memberships, possibly repeated. Returns `set_a` < `set_b`, their
-    `size_a` and `size_b`, and the `shared` count.
+    `size_a` and `size_b`, the `shared` count, and the number of all `members`.
 
     The counts are the product of the membership matrix with itself. Spark cuts that matrix into
     blocks of sets and shards of members, and each task multiplies tiles of bounded size. A member
@@ -37,16 +37,17 @@ def set_overlaps(
     )
     strips = materialize(
         memberships.join(sets, "set")
-        .groupBy("member", (F.col("index") - F.col("index") % block_size).alias("start"))
-        .agg(F.collect_list((F.col("index") % block_size).cast("int")).alias("offsets"))
+        .groupBy("member", F.floor(F.col("index") / block_size).alias("block"))
+        .agg(F.collect_list("index").alias("indexes"))
     )
-    shards = strips.count() // _MEMBERS_PER_SHARD + 1
+    members = memberships.select("member").distinct().count()
+    shards = members // _MEMBERS_PER_SHARD + 1
     shared = (
-        strips.toDF("member", "start_a", "offsets_a")
-        .join(strips.toDF("member", "start_b", "offsets_b"), "member")
-        .where(F.col("start_a") <= F.col("start_b"))
+        strips.toDF("member", "block_a", "indexes_a")
+        .join(strips.toDF("member", "block_b", "indexes_b"), "member")
+        .where(F.col("block_a") <= F.col("block_b"))
         .withColumn("shard", F.pmod(F.xxhash64("member"), F.lit(shards)))
-        .groupBy("start_a", "start_b", "shard")
+        .groupBy("block_a", "block_b", "shard")
         .applyInArrow(_tile_product(), "index_a bigint, index_b bigint, shared bigint")
         .groupBy("index_a", "index_b")
         .agg(F.sum("shared").alias("shared"))
@@ -59,24 +60,24 @@ def set_overlaps(
         .join(described.toDF("index_b", "b"), "index_b")
         .select(first["set"], second["set"], first["size"], second["size"], "shared")
         .toDF("set_a", "set_b", "size_a", "size_b", "shared")
+        .withColumn("members", F.lit(members).cast("bigint"))
     )
 
 
 def _tile_product() -> Callable[[pa.Table], pa.Table]:
     """The task function. A closure is sent whole, so executors need not import this package."""
 
-    def matrix(column: pa.ChunkedArray) -> np.ndarray:
-        lists = column.combine_chunks()
-        offsets = lists.flatten().to_numpy()
-        ones = np.zeros((len(lists), offsets.max() + 1), dtype=np.float32)
-        ones[lists.value_parent_indices().to_numpy(), offsets] = 1
-        return ones
+    def side(tile: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+        lists = tile[f"indexes_{name}"].combine_chunks()
+        indexes, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        matrix = np.zeros((len(lists), len(indexes)), dtype=np.float32)
+        matrix[lists.value_parent_indices().to_numpy(), columns] = 1
+        return indexes, matrix
 
     def multiply(tile: pa.Table) -> pa.Table:
-        start_a, start_b = tile["start_a"][0].as_py(), tile["start_b"][0].as_py()
-        counts = matrix(tile["offsets_a"]).T @ matrix(tile["offsets_b"])
-        a, b = np.nonzero(np.triu(counts, 1) if start_a == start_b else counts)
-        shared = counts[a, b].astype(np.int64)
-        return pa.table({"index_a": a + start_a, "index_b": b + start_b, "shared": shared})
+        (indexes_a, matrix_a), (indexes_b, matrix_b) = side(tile, "a"), side(tile, "b")
+        counts = (matrix_a.T @ matrix_b).astype(np.int64)
+        a, b = np.nonzero(counts * np.less.outer(indexes_a, indexes_b))
+        return pa.table({"index_a": indexes_a[a], "index_b": indexes_b[b], "shared": counts[a, b]})
 
     return multiply

@@ -82,14 +82,13 @@ def amount_variation(purchases: DataFrame) -> DataFrame:
 def affinity_pairs(purchases: DataFrame, min_shared: int = 5) -> DataFrame:
     """The pairs of items with at least `min_shared` buyers in common, with overlap and lift."""
     bought = purchases.where(is_paid() & filled("user_id", "item_id"))
-    users = overall(bought, F.count_distinct("user_id"))
     shared, size_a, size_b = F.col("shared"), F.col("size_a"), F.col("size_b")
     return set_overlaps(bought, "item_id", "user_id", min_shared).select(
         F.col("set_a").alias("item_a"),
         F.col("set_b").alias("item_b"),
         shared.alias("shared_buyers"),
         share(shared, size_a + size_b - shared).alias("jaccard"),
-        (share(shared, size_a) * share(users, size_b)).alias("lift"),
+        (share(shared, size_a) * share(F.col("members"), size_b)).alias("lift"),
     )
 
 

@@ -1,6 +1,6 @@
 """Starting a Spark session, and sharing it between independent jobs."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -13,6 +13,7 @@ _Result = TypeVar("_Result")
 _CONCURRENT_JOBS = 4
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows planning severalfold.
@@ -36,7 +37,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def side_by_side(
-    spark: SparkSession, job: Callable[[_Item], _Result], items: Collection[_Item]
+    spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item]
 ) -> dict[_Item, _Result]:
     """Run `job` for each item, a few at a time, so that narrow stages leave no executors idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

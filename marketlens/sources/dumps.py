@@ -22,6 +22,11 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
+def dump_path(dump_dir: str, table: str) -> str:
+    """Where a table's dump lies: one CSV file, or a folder of them."""
+    return f"{dump_dir}/{table}.csv"
+
+
 def write_dump(rows: DataFrame, folder: str) -> None:
     """Write `rows` as CSV files into `folder`, which must not exist yet."""
     rows.write.options(

@@ -7,7 +7,7 @@ Each table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -48,10 +48,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self.folders()
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been stored in {self._folder}")
-        return self._combine(folders)
+        return self._combine(self._written_folders())
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make `rows` the whole content of the table."""
@@ -61,6 +58,11 @@ class StoredTable:
         """Add `rows` to the table."""
         self._commit(rows, _CHANGES, batch_no)
 
+    def _written_folders(self) -> list[str]:
+        if folders := self.folders():
+            return folders
+        raise FileNotFoundError(f"Nothing has been stored in {self._folder}")
+
     def _combine(self, folders: Sequence[str]) -> DataFrame:
         return self._spark.read.parquet(*folders)
 
@@ -110,18 +112,33 @@ class KeyedTable(StoredTable):
         else:
             self.replace(self._overlay(self.read(), rows), batch_no)
 
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the non-null keys that occur in `rows`."""
+        wanted = rows.select(*self._keys).distinct()
+        return self.read_part(lambda stored: stored.join(wanted, list(self._keys), "left_semi"))
+
+    def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that the filter `narrow` keeps, without resolving all the others.
+
+        It is applied to old rows too, so if it keeps a row it must keep the later ones of its key.
+        """
+        return self._latest(narrow(self._layers(self._written_folders())))
+
     def _combine(self, folders: Sequence[str]) -> DataFrame:
-        base = self._spark.read.parquet(folders[0])
-        layers = [
-            self._spark.read.schema(base.schema).parquet(folder).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(folders[1:])
-        ]
-        if not layers:
-            return base
-        changes = reduce(DataFrame.unionByName, layers)
-        if len(layers) > 1:
-            changes = top_per_group(changes, self._keys, [F.desc("_layer")], 1, "_place")
-        return self._overlay(base, changes.select(*base.columns))
+        base, later = self._spark.read.parquet(folders[0]), folders[1:]
+        return self._overlay(base, self._latest(self._layers(later))) if later else base
+
+    def _layers(self, folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._spark.read.parquet(folders[0]).schema)
+        layers = (
+            reader.parquet(folder).withColumn("_layer", F.lit(layer))
+            for layer, folder in enumerate(folders)
+        )
+        return reduce(DataFrame.unionByName, layers)
+
+    def _latest(self, layers: DataFrame) -> DataFrame:
+        latest = top_per_group(layers, self._keys, [F.desc("_layer")], 1, "_place")
+        return latest.drop("_layer", "_place")
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         kept = join_null_safe(base, changes.select(*self._keys), self._keys, "left_anti")

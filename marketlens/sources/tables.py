@@ -4,6 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.session import side_by_side
+
 # The first column of a table is never null. It is also unique, except in `purchases` and
 # `listing_updates`, where rows that share it are exact copies. Any other column may be null,
 # and any id may point to a row that does not exist.
@@ -91,4 +93,4 @@ def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> di
 
     Jobs name their parameters after the tables, so the result can be passed on with `**`.
     """
-    return {table: read_table(spark, data_dir, table) for table in tables}
+    return side_by_side(spark, lambda table: read_table(spark, data_dir, table), tables)

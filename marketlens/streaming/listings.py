@@ -27,9 +27,9 @@ def listing_state(
         published.replace(_city_figures(state.read()), version)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        touched = batch.select("listing_id").distinct()
-        changes = newer_changes(batch, state.read().join(touched, "listing_id"))
-        store(changes.join(cities.join(touched, "listing_id"), "listing_id", "left"), batch_no + 1)
+        changes = newer_changes(batch, state.read_keys(batch))
+        their_cities = cities.join(batch.select("listing_id").distinct(), "listing_id")
+        store(changes.join(their_cities, "listing_id", "left"), batch_no + 1)
 
     store(initial_state(listings).join(cities, "listing_id", "left"), 0)
     run_stream(listing_updates.drop("remark"), "append", publish, folder)

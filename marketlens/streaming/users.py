@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.conditions import filled
 from marketlens.functions.dates import mean_gap_days, time_slot
 from marketlens.operators.ranking import top_per_group
+from marketlens.operators.summaries import overall
 from marketlens.purchases.terms import (
     REGULAR_PURCHASES,
     SESSION_GAP,
@@ -34,8 +35,7 @@ def buyer_gaps(
     def publish(batch: DataFrame, batch_no: int) -> None:
         summaries = _pace_summaries(batch, min_purchases)
         if published.batches():
-            stored = published.read().join(batch.select("user_id").distinct(), "user_id")
-            summaries = summaries.unionByName(stored.select(*summaries.columns))
+            summaries = summaries.unionByName(published.read_keys(batch).select(*summaries.columns))
         published.upsert(_merge_pace(summaries, min_purchases), batch_no)
 
     dated = purchases.where(filled("user_id", "purchased_at"))
@@ -49,20 +49,20 @@ def sessions(purchases: DataFrame, folder: str, gap: timedelta = SESSION_GAP) ->
     """Each user's shopping sessions. A late purchase extends a session or joins two into one."""
     published = KeyedTable(purchases.sparkSession, f"{folder}/published", ["user_id", "started_at"])
 
-    def current() -> DataFrame:
-        return published.read().where(~F.col("replaced")).drop("replaced")
+    def live(stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col("replaced")).drop("replaced")
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         spans = _short_spans(batch, gap).withColumn("stored", F.lit(False))
         if published.batches():
-            nearby = _near_batch(current(), batch, gap)
+            nearby = live(published.read_part(lambda stored: _near_batch(stored, batch, gap)))
             spans = spans.unionByName(nearby.withColumn("stored", F.lit(True)))
         published.upsert(_merge_spans(spans, gap), batch_no)
 
     dated = purchases.where(filled("user_id", "purchased_at"))
     new_rows = first_arrivals(dated.drop("item_id"), ["txn_id"]).drop("txn_id")
     run_stream(new_rows, "append", publish, folder)
-    return current()
+    return live(published.read())
 
 
 def _pace_summaries(batch: DataFrame, min_purchases: int) -> DataFrame:
@@ -111,13 +111,14 @@ def _short_spans(batch: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _near_batch(stored: DataFrame, batch: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that the batch's purchases may touch."""
+    """The stored sessions that the batch may touch. The scan skips those that ended before it."""
     reach = batch.groupBy("user_id").agg(
         (F.min("purchased_at") - gap).alias("reach_from"),
         (F.max("purchased_at") + gap).alias("reach_to"),
     )
     return (
-        stored.join(reach, "user_id")
+        stored.where(F.col("ended_at") >= overall(batch, F.min("purchased_at") - gap))
+        .join(reach, "user_id")
         .where(F.col("ended_at") >= F.col("reach_from"))
         .where(F.col("started_at") <= F.col("reach_to"))
         .select(*stored.columns)

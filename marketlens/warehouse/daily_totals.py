@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import join_null_safe
+from marketlens.operators.summaries import overall
 from marketlens.purchases.terms import (
     is_free,
     is_paid,
@@ -66,8 +67,7 @@ class DailyItemTotals:
         touched = materialize(batch.select(*_KEYS).distinct())
         day = F.col("purchased_on")
         # The details are sorted by day, so this bound lets the scan skip older row groups.
-        first_day = F.lit(touched.agg(F.min(day).cast("string")).first()[0]).cast("date")
-        recent = self._details.read().where(day.isNull() | (day >= first_day))
+        recent = self._details.read().where(day.isNull() | (day >= overall(touched, F.min(day))))
         totals = (
             join_null_safe(recent, touched, _KEYS, "left_semi")
             .groupBy(*_KEYS)

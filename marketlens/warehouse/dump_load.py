@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import side_by_side
-from marketlens.sources.dumps import read_dump
+from marketlens.sources.dumps import dump_path, read_dump
 from marketlens.sources.stored import save
 from marketlens.sources.tables import BASE_TABLES, COLUMNS
 
@@ -37,9 +37,9 @@ def load_dump(spark: SparkSession, path: str, table: str, folder: str) -> DataFr
 def load_dumps(
     spark: SparkSession, dump_dir: str, folder: str, tables: Collection[str] = BASE_TABLES
 ) -> dict[str, DataFrame]:
-    """Load `<table>.csv`, a file or a folder of them, for each table; return them as stored."""
+    """Load the dump of each table into a subfolder of `folder`, and return the tables as stored."""
 
     def load(table: str) -> DataFrame:
-        return load_dump(spark, f"{dump_dir}/{table}.csv", table, f"{folder}/{table}")
+        return load_dump(spark, dump_path(dump_dir, table), table, f"{folder}/{table}")
 
     return side_by_side(spark, load, tables)

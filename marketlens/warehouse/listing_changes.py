@@ -55,7 +55,7 @@ def merge_changes(listings: DataFrame, listing_updates: DataFrame, folder: str)
     """
     state = KeyedTable(listings.sparkSession, folder, ["listing_id"])
     state.replace(initial_state(listings), batch_no=0)
-    changes = materialize(newer_changes(listing_updates, state.read()))
+    changes = materialize(newer_changes(listing_updates, state.read_keys(listing_updates)))
     if not changes.isEmpty():
         state.upsert(changes)
     return state.read().where(~F.col("deleted")).drop("changed_at", "deleted")

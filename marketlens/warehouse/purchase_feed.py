@@ -67,7 +67,7 @@ def merge_feed(purchases: DataFrame, purchase_feed: DataFrame, folder: str) -> D
     merged = winners.join(originals, "txn_id", "left").select(
         *winners.columns, first_label(outcomes, "unchanged").alias("outcome")
     )
-    stored = target.read().join(winners, "txn_id", "left_semi")
+    stored = target.read_keys(winners)
     changes = materialize(join_null_safe(merged, stored, merged.columns, "left_anti"))
     if not changes.isEmpty():
         target.upsert(changes)

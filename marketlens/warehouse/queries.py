@@ -7,11 +7,9 @@ Without `output_dir`, a job starts afresh in a new folder under `spark.checkpoin
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.quality.controls import column_figures
-from marketlens.session import side_by_side
-from marketlens.sources.dumps import write_dump
-from marketlens.sources.scratch import job_folder, new_folder
+from marketlens.sources.scratch import job_folder
 from marketlens.sources.stored import save
-from marketlens.sources.tables import BASE_TABLES, read_table, read_tables
+from marketlens.sources.tables import read_table, read_tables
 from marketlens.warehouse.daily_totals import DailyItemTotals
 from marketlens.warehouse.dump_load import load_dumps
 from marketlens.warehouse.ledger import ledger
@@ -19,15 +17,9 @@ from marketlens.warehouse.listing_changes import merge_changes, version_history
 from marketlens.warehouse.purchase_feed import load_feed, merge_feed
 
 
-def table_dump_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Dump the eight base tables as CSV, load the dumps as typed tables, return control figures."""
-    dump_dir = new_folder(spark, "dumps")
-
-    def dump(table: str) -> None:
-        write_dump(read_table(spark, data_dir, table), f"{dump_dir}/{table}.csv")
-
-    side_by_side(spark, dump, BASE_TABLES)
-    return column_figures(load_dumps(spark, dump_dir, job_folder(spark, output_dir)))
+def csv_dump_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load `<table>.csv` dumps of the eight base tables without loss; return control figures."""
+    return column_figures(load_dumps(spark, data_dir, job_folder(spark, output_dir)))
 
 
 def purchase_feed_load(

@@ -65,16 +65,16 @@ def test_overlaps_match_intersections(spark, block_size):
     assert tuples(found, "set_a", "set_b", "size_a", "size_b", "shared") == expected
 
 
-@pytest.mark.parametrize("radii", [(), (0.01, 0.5)])
-def test_neighbours_match_sorting_all_candidates(spark, radii):
+@pytest.mark.parametrize("spread", [0.2, 10])
+def test_neighbours_match_sorting_all_candidates(spark, spread):
     random = Random(0)
 
     def point(identifier):
         value = random.choice([5.0, 5.004, 4.996, random.uniform(0, 10), random.uniform(0, 1e4)])
-        group = random.choice(["large"] * 30 + ["small"])
+        group = random.choice(["large"] * 30 + [f"small {random.randrange(20)}"])
         return identifier, group, value, date(2020, 1, 1) + timedelta(random.randrange(60))
 
-    candidates, probes = [point(n) for n in range(600)], [point(n) for n in range(150)]
+    candidates, probes = [point(n) for n in range(6000)], [point(n) for n in range(150)]
     expected = {}
     for _, group, value, day in probes:
         ranked = sorted(
@@ -87,7 +87,7 @@ def test_neighbours_match_sorting_all_candidates(spark, radii):
 
     columns = "id", "group", "x", "day"
     search = NeighbourSearch(
-        ["group"], "x", "day", "id", 3, lookback_days=10, digits=2, radii=radii
+        ["group"], "x", "day", "id", 3, lookback_days=10, digits=2, spread=spread
     )
     found = search.run(table(spark, probes, *columns), table(spark, candidates, *columns))
     rows = found.select("group", "x", "day", F.col("neighbours.candidate.id")).collect()

@@ -1,10 +1,12 @@
 """The physical plans keep the properties that large data depends on."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from marketlens.catalog import jobs
+from marketlens.listings.sample import Market, build_sample
 from tests.support import settings
 
 
@@ -26,6 +28,18 @@ def test_the_sample_filters_in_the_scans_and_joins_inner(plan):
     assert "LeftOuter" not in text
 
 
+def test_bucketed_adverts_are_joined_without_a_shuffle(spark, small_dir, capsys):
+    market = Market.read(spark, small_dir)
+    market.listings.write.bucketBy(4, "listing_id").saveAsTable("listings")
+    market.units.write.bucketBy(4, "listing_id").saveAsTable("units")
+    # The hint stands in for a size at which Spark would not broadcast.
+    listings = spark.table("listings").hint("merge")
+    build_sample(replace(market, listings=listings, units=spark.table("units"))).explain()
+    text = capsys.readouterr().out
+    assert "SortMergeJoin [listing_id" in text
+    assert "hashpartitioning" not in text
+
+
 def test_the_year_filter_reaches_the_scan(plan):
     assert "GreaterThanOrEqual(published_on,2015-01-01)" in plan("listing_seasonality")
 

@@ -80,4 +80,5 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
         expected |= dict.fromkeys(keys, version)
         rows = tuples(table.read())
         assert (len(rows), dict(rows)) == (len(expected), expected)
+    assert tuples(table.read_keys(spark.range(3).toDF("key"))) == [(1, 4), (2, 0)]
     assert [Path(folder).name[:8] for folder in table.folders()] == ["00000003", "00000004"]

@@ -61,6 +61,13 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, small_dir
     assert_same_rows(days, run_sql(small_dir, defining_sql(queries.stream_daily_amounts)))
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    deliver(tmp_path, "purchases", [purchase(1)])
+    queries.stream_daily_amounts(spark, tmp_path, f"{tmp_path}/output")
+    assert "RocksDB" in (tmp_path / "output" / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_only_the_days_that_changed_are_published(spark, tmp_path):
     on_time = [purchase(1, at="2024-01-01"), purchase(2, at="2024-03-01")]
     for batch in (on_time, [purchase(3, at="2024-01-01")]):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.catalog import defining_sql
-from marketlens.sources.dumps import write_dump
+from marketlens.sources.dumps import dump_path, write_dump
 from marketlens.sources.stored import KeyedTable, StoredTable
 from marketlens.sources.tables import BASE_TABLES, read_table, table_path
 from marketlens.warehouse import queries
@@ -86,11 +86,11 @@ def test_a_bad_dump_is_refused_and_the_earlier_load_stays(spark, tmp_path, text,
     assert tuples(StoredTable(spark, f"{tmp_path}/table").read()) == [(7, None, 1)]
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_control_figures_equal_those_of_the_originals(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("data_dir", ["awkward_dir", "empty_dir"], indirect=True)
+def test_control_figures_equal_those_of_the_originals(spark, data_dir, tmp_path):
     expected = []
     for table in BASE_TABLES:
+        write_dump(read_table(spark, data_dir, table), dump_path(tmp_path, table))
         rows = pq.read_table(table_path(data_dir, table))
         for field in rows.schema:
             values = rows[field.name].drop_null().to_pylist()
@@ -98,7 +98,7 @@ def test_control_figures_equal_those_of_the_originals(spark, request, tables):
             expected.append(
                 (table, field.name, len(rows), len(rows) - len(values), len(set(values)), chars)
             )
-    assert tuples(queries.table_dump_load(spark, data_dir)) == sorted(expected)
+    assert tuples(queries.csv_dump_load(spark, tmp_path)) == sorted(expected)
 
 
 def test_bad_records_are_quarantined_with_their_texts_once(spark, awkward_dir, tmp_path):
