@@ -17,8 +17,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+        lines = (f"{name:28} {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+        print("\n".join(lines))
         return
 
     job = jobs().get(options.job)

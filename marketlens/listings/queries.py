@@ -132,3 +132,9 @@ def listing_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of adverts that are probably one flat posted again."""
     return reposts.repost_groups(**read_tables(spark, data_dir, _ADVERTS))
+
+
+def flat_market_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flat's true time on the market, counting its reposted adverts as one spell."""
+    tables = read_tables(spark, data_dir, _ADVERTS)
+    return reposts.market_spells(tables["listings"], reposts.repost_groups(**tables))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
+from marketlens.listings.terms import is_closed, removed_on
 from marketlens.operators.graphs import connected_components
 from marketlens.operators.joins import look_up
 from marketlens.sources.scratch import materialize
@@ -81,6 +82,27 @@ def repost_groups(
     return look_up(adverts, linked_cells, _CELL, "inner").select("listing_id", *figures)
 
 
+def market_spells(listings: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per flat, with its dated adverts merged by `repost_groups`.
+
+    The flat goes by its smallest listing id, and stays on the market while any advert is open.
+    """
+    in_time = F.struct("published_on", "listing_id")
+    return (
+        listings.where(filled("published_on"))
+        .join(groups.select("listing_id", "group_id"), "listing_id", "left")
+        .groupBy(F.coalesce("group_id", "listing_id").alias("flat_id"))
+        .agg(
+            F.count("*").alias("adverts"),
+            F.min_by("price", in_time).alias("first_price"),
+            F.max_by("price", in_time).alias("last_price"),
+            F.min("published_on").alias("first_published_on"),
+            F.when(F.every(is_closed()), F.max(removed_on())).alias("last_removed_on"),
+        )
+        .withColumn("days_on_market", F.datediff("last_removed_on", "first_published_on"))
+    )
+
+
 def _links(days: DataFrame, closeness: Closeness) -> DataFrame:
     """The pairs of cells that hold linked adverts, sought from the cheaper cell."""
     day = F.col("published_on")

@@ -17,6 +17,16 @@ from marketlens.purchases.terms import (
 )
 from marketlens.sources.scratch import materialize
 
+# Each habit's signal: the figure it is about, and the count of observations behind that figure.
+_HABITS = {
+    "volume": ("transactions", "active_days"),
+    "pace": ("daily_transactions", "active_days"),
+    "hours": ("daily_hours", "active_days"),
+    "amount": ("amount_avg", "transactions"),
+}
+# Each fault's signal, and the count of transactions that have the fault.
+_FAULTS = {"free": "zero_amounts", "refunds": "negative_amounts"}
+
 # The percentile whose distance from the median measures the ordinary spread of a habit.
 _SPREAD_PERCENTILE = 0.95
 # The least spread assumed on the log scale, so that uniform crowds do not make everyone stand out.
@@ -25,51 +35,33 @@ _MIN_SPREAD = 0.25
 _PRIOR_OBSERVATIONS = 2
 
 
-def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """One row per account with a `score`, the `reason` behind it and whether it is `suspicious`.
+def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """One row per account with a `score`, whether it is `suspicious`, and if so the main `reason`.
 
-    Five signals say by how many standard deviations an account exceeds the ordinary:
+    Six signals say by how many standard deviations an account exceeds the ordinary:
 
+    - `volume`: its transactions,
     - `pace`: transactions per active day,
     - `hours`: hours of the day in which it buys, per active day,
     - `amount`: its mean paid amount,
     - `free` and `refunds`: its transactions with a zero, and with a negative, amount.
 
-    The first three are compared with robust percentiles of all accounts, which the offenders do
-    not shift, and the last two with the average account's rate. All five grow with the evidence,
-    so one busy day or one odd purchase is not enough. The score is the strongest signal.
+    The first four are compared with robust percentiles of all accounts, which the offenders do
+    not shift, and the last two with the average account's rate. All grow with the evidence, so one
+    busy day or one odd purchase is not enough. The score is the root of their summed squares.
     """
     accounts = materialize(_accounts(purchases))
-    habits = {
-        "pace": F.ln("daily_transactions"),
-        "hours": F.ln("daily_hours"),
-        "amount": F.ln("amount_avg"),
-    }
-    evidence = {"pace": "active_days", "hours": "active_days", "amount": "transactions"}
-    faults = {"free": F.col("zero_amounts"), "refunds": F.col("negative_amounts")}
-    norms = accounts.agg(
-        *(
-            F.percentile_approx(habit, [0.5, _SPREAD_PERCENTILE]).alias(name)
-            for name, habit in habits.items()
-        ),
-        *(F.avg(count / F.col("transactions")).alias(name) for name, count in faults.items()),
-    ).first()
-    signals = {
-        **{name: _robust_excess(habits[name], evidence[name], norms[name]) for name in habits},
-        **{name: _count_excess(count, norms[name]) for name, count in faults.items()},
-    }
+    signals = _signals(accounts)
+    score = F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in signals))
     strongest = F.greatest(*map(_named_signal, signals))
     registered = players.select("user_id", "payer", F.lit(True).alias("registered"))
     return (
         accounts.join(registered, "user_id", "left")
         .fillna({"registered": False})
         .withColumns({f"{name}_z": F.greatest(z, F.lit(0.0)) for name, z in signals.items()})
-        .select(
-            "*",
-            strongest["score"].alias("score"),
-            F.when(strongest["score"] > 0, strongest["reason"]).alias("reason"),
-            (strongest["score"] >= threshold).alias("suspicious"),
-        )
+        .withColumn("score", score)
+        .withColumn("suspicious", F.col("score") >= threshold)
+        .withColumn("reason", F.when(F.col("suspicious"), strongest["name"]))
     )
 
 
@@ -98,17 +90,34 @@ def _accounts(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _named_signal(name: str) -> Column:
-    return F.struct(F.col(f"{name}_z").alias("score"), F.lit(name).alias("reason"))
+def _signals(accounts: DataFrame) -> dict[str, Column]:
+    norms = accounts.agg(
+        *(
+            F.percentile_approx(F.ln(figure), [0.5, _SPREAD_PERCENTILE]).alias(name)
+            for name, (figure, _) in _HABITS.items()
+        ),
+        *(
+            F.avg(F.col(count) / F.col("transactions")).alias(name)
+            for name, count in _FAULTS.items()
+        ),
+    ).first()
+    return {
+        **{name: _habit_excess(*columns, norms[name]) for name, columns in _HABITS.items()},
+        **{name: _count_excess(count, norms[name]) for name, count in _FAULTS.items()},
+    }
 
 
-def _robust_excess(habit: Column, observations: str, percentiles: list[float] | None) -> Column:
+def _habit_excess(figure: str, observations: str, percentiles: list[float] | None) -> Column:
     median, upper = percentiles or (0.0, 0.0)
     spread = (upper - median) / NormalDist().inv_cdf(_SPREAD_PERCENTILE)
     trust = F.col(observations) / (F.col(observations) + _PRIOR_OBSERVATIONS)
-    return trust * (habit - median) / max(spread, _MIN_SPREAD)
+    return trust * (F.ln(figure) - median) / max(spread, _MIN_SPREAD)
 
 
-def _count_excess(count: Column, usual_rate: float | None) -> Column:
+def _count_excess(count: str, usual_rate: float | None) -> Column:
     """How far a count exceeds the expected one. The root of a Poisson count has deviation 1/2."""
     return 2 * (F.sqrt(count) - F.sqrt(F.col("transactions") * usual_rate))
+
+
+def _named_signal(name: str) -> Column:
+    return F.struct(F.col(f"{name}_z").alias("z"), F.lit(name).alias("name"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import join_null_safe
+from marketlens.operators.joins import MAX_BROADCAST_ROWS, join_null_safe
 from marketlens.sources.scratch import materialize
 
 _EDGES_PER_SHARD = 50_000
@@ -47,6 +47,8 @@ def page_rank(
     while moved > tolerance:
         earlier = scores
         for _ in range(_STEPS_PER_CHECK):
+            if size < MAX_BROADCAST_ROWS:
+                scores = F.broadcast(scores)
             scores = (
                 join_null_safe(chances, scores, ["node"])
                 .groupBy(F.col("target").alias("node"))

@@ -1,7 +1,7 @@
 """CSV dumps of the source tables, in the dialect that databases export.
 
-Files are UTF-8 with a header, and a quote inside a field is doubled. An empty field is null,
-while a quoted empty field is the empty text.
+Files are UTF-8 with a header and Unix line ends, and a quote inside a field is doubled. An empty
+field is null, while a quoted empty field is the empty text.
 """
 
 import uuid

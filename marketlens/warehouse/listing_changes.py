@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
-from marketlens.listings.terms import is_delete
+from marketlens.functions.dates import month_number, month_start
+from marketlens.functions.numbers import share
+from marketlens.listings.terms import is_closed, is_delete
 from marketlens.operators.ordering import OrderedGroups, ordered_groups
 from marketlens.operators.ranking import top_per_group
 from marketlens.operators.sequences import with_previous, with_running_total
+from marketlens.operators.summaries import overall
 from marketlens.sources.scratch import materialize
 from marketlens.sources.stored import KeyedTable
 
@@ -97,6 +100,36 @@ def version_history(listings: DataFrame, listing_updates: DataFrame) -> DataFram
     return versions.unionByName(untouched, allowMissingColumns=True)
 
 
+def month_end_offers(history: DataFrame) -> DataFrame:
+    """The open listings and their mean positive price as they stood at the end of each month.
+
+    The months run from the first change in the stored `history` to the last. Versions that span
+    the same months are summed before they are spread over them.
+    """
+    began, ended = month_start(F.col("valid_from")), month_start(F.col("valid_to"))
+    first = F.coalesce(began, overall(history, F.min(F.least(began, ended))))
+    last = F.coalesce(F.add_months(ended, -1), overall(history, F.max(F.greatest(began, ended))))
+    price = F.when(F.col("price") > 0, F.col("price"))
+    spans = (
+        history.where(~is_closed())
+        .withColumns({"first": first, "last": last})
+        .where(F.col("first") <= F.col("last"))
+        .groupBy("first", "last")
+        .agg(
+            F.count("*").alias("open"), F.count(price).alias("priced"), F.sum(price).alias("asked")
+        )
+    )
+    months = F.sequence(F.lit(0), month_number(F.col("last")) - month_number(F.col("first")))
+    return (
+        spans.withColumn("later", F.explode(months))
+        .groupBy(F.last_day(F.add_months("first", "later")).alias("month_end"))
+        .agg(
+            F.sum("open").alias("open_listings"),
+            share(F.sum("asked"), F.sum("priced")).alias("open_price_avg"),
+        )
+    )
+
+
 def _transitions(listings: DataFrame, listing_updates: DataFrame) -> DataFrame:
     """The moments at which a listing's `state` differs from the `previous`; null means absent."""
     values = F.struct(*_VALUES)

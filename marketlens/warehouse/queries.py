@@ -13,7 +13,7 @@ from marketlens.sources.tables import read_table, read_tables
 from marketlens.warehouse.daily_totals import DailyItemTotals
 from marketlens.warehouse.dump_load import load_dumps
 from marketlens.warehouse.ledger import ledger
-from marketlens.warehouse.listing_changes import merge_changes, version_history
+from marketlens.warehouse.listing_changes import merge_changes, month_end_offers, version_history
 from marketlens.warehouse.purchase_feed import load_feed, merge_feed
 
 
@@ -53,6 +53,13 @@ def listing_version_history(
     return save(history, job_folder(spark, output_dir))
 
 
+def month_end_open_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the version history, and report the open listings as of each month's end from it."""
+    return month_end_offers(listing_version_history(spark, data_dir, output_dir))
+
+
 def daily_item_totals_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:

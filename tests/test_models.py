@@ -307,7 +307,8 @@ def test_planted_offenders_are_flagged_for_the_right_reasons(spark):
     ]
 
 
-def test_the_automated_account_is_among_few_suspects(fitted):
-    scores = fitted("suspicious_buyer_scores")
+@pytest.mark.parametrize("data_dir", ["medium_dir", "large_dir"], indirect=True)
+def test_the_automated_account_is_among_few_suspects(spark, data_dir):
+    scores = queries.suspicious_buyer_scores(spark, data_dir).toPandas()
     assert scores["suspicious"][scores["transactions"].idxmax()]
     assert scores["suspicious"].mean() < 0.01
