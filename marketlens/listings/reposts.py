@@ -104,23 +104,24 @@ def market_spells(listings: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _links(days: DataFrame, closeness: Closeness) -> DataFrame:
-    """The pairs of cells that hold linked adverts, sought from the cheaper cell."""
-    day = F.col("published_on")
+    """The pairs of cells that hold linked adverts, sought from the cheaper or else earlier cell."""
+    day, place = F.col("published_on"), F.struct("band", "period")
     limit_pct = 100 + closeness.price_pct
     top_band = closeness.band(F.col("highest") * (limit_pct / 100 + _MARGIN))
     periods = F.sequence(F.col("period") - 1, F.col("period") + 1)
     # Past the largest double the limit is infinite, but a link never skips more than one band.
     bands = F.sequence("band", F.least(top_band, F.col("band") + 2))
     seeking = (
-        days.withColumn("band", F.explode(bands))
+        days.withColumn("own_place", place)
+        .withColumn("band", F.explode(bands))
         .withColumn("period", F.explode(periods))
+        .where(place > F.col("own_place"))
         .select(*_CELL, F.col("node").alias("source"), day.alias("source_day"), "highest")
     )
     return (
         seeking.join(days.select(*_CELL, F.col("node").alias("target"), day, "lowest"), _CELL)
         .where(F.abs(F.datediff(day, "source_day")) <= closeness.days)
         .where(F.col("lowest") * 100 <= F.col("highest") * limit_pct)
-        .where(F.col("source") != F.col("target"))
         .select(F.xxhash64(*_FEATURES).alias("block"), "source", "target")
         .distinct()
     )

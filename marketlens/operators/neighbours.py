@@ -1,11 +1,11 @@
 """Exact nearest neighbours by one number, among the rows of a recent period."""
 
-import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +14,8 @@ from marketlens.sources.scratch import materialize
 
 _PERIODS_PER_LOOKBACK = 2
 _RADIUS_GROWTH = 20
-# A radius is too narrow to be worth a pass if the whole table has fewer candidates within it.
-_MIN_CANDIDATES_IN_RADIUS = 150
+# About how many candidates of all groups and dates lie within the first radius of a probe.
+_CANDIDATES_IN_FIRST_RADIUS = 150
 
 
 @dataclass(frozen=True)
@@ -64,10 +64,11 @@ class NeighbourSearch:
         return reduce(DataFrame.unionByName, answers)
 
     def _radii(self, candidates: int) -> list[float]:
-        narrowest = self.spread * _MIN_CANDIDATES_IN_RADIUS / max(candidates, 1)
-        shrinking = (self.spread / _RADIUS_GROWTH**step for step in itertools.count())
-        useful = itertools.takewhile(lambda r: r >= max(narrowest, 10**-self.digits), shrinking)
-        return sorted(useful)
+        if candidates <= _CANDIDATES_IN_FIRST_RADIUS:
+            return []
+        first = max(self.spread * _CANDIDATES_IN_FIRST_RADIUS / candidates, 10**-self.digits)
+        widenings = max(round(math.log(self.spread / first, _RADIUS_GROWTH)), 0)
+        return np.geomspace(first, self.spread, widenings + 1).tolist()
 
     def _eligible(self, candidates: DataFrame) -> DataFrame:
         """Give each candidate the span of probe days on which it can be chosen.

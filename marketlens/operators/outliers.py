@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import all_of
+from marketlens.functions.numbers import clamp
 from marketlens.operators.distributions import cumulate, discrete, measured, value_counts
 from marketlens.operators.joins import look_up
 from marketlens.sources.scratch import materialize
@@ -99,7 +100,7 @@ def clip_repeatedly(rows: DataFrame, key: str, value: str, deviations: float) ->
                 F.count("*").alias("kept"),
                 F.min(value).alias("low"),
                 F.max(value).alias("high"),
-                F.avg(value).alias("mean"),
+                clamp(F.avg(value), F.min(value), F.max(value)).alias("mean"),
                 (F.stddev_samp(value) * deviations).alias("reach"),
             )
         )

@@ -11,6 +11,7 @@ _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
 _CONCURRENT_JOBS = 4
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -28,12 +29,20 @@ def build_session(
     builder = SparkSession.builder.appName("marketlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def side_by_side(

@@ -13,7 +13,6 @@ from marketlens.purchases.terms import (
     purchased_on,
     transactions,
 )
-from marketlens.sources.scratch import materialize
 from marketlens.sources.stored import KeyedTable, StoredTable
 
 _KEYS = ["purchased_on", "item_id"]
@@ -64,12 +63,13 @@ class DailyItemTotals:
         if batch_no in self._totals.batches():
             return
         batch = self._spark.read.parquet(self._details.folders()[-1])
-        touched = materialize(batch.select(*_KEYS).distinct())
         day = F.col("purchased_on")
         # The details are sorted by day, so this bound lets the scan skip older row groups.
-        recent = self._details.read().where(day.isNull() | (day >= overall(touched, F.min(day))))
+        recent = self._details.read().where(day.isNull() | (day >= overall(batch, F.min(day))))
+        # The calendar bounds the number of days, so they are safe to broadcast.
+        days = F.broadcast(batch.select(day).distinct())
         totals = (
-            join_null_safe(recent, touched, _KEYS, "left_semi")
+            join_null_safe(recent, days, ["purchased_on"], "left_semi")
             .groupBy(*_KEYS)
             .agg(
                 F.count("*").alias("transactions"),
@@ -79,7 +79,8 @@ class DailyItemTotals:
                 F.max("txn_id").alias("last_txn_id"),
             )
         )
-        self._totals.upsert(totals, batch_no)
+        is_touched = F.col("last_txn_id") >= overall(batch, F.min("txn_id"))
+        self._totals.upsert(totals.where(is_touched), batch_no)
 
 
 def _batch_cuts(purchases: DataFrame, batches: int) -> list[int]:

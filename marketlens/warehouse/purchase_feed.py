@@ -57,8 +57,10 @@ def merge_feed(purchases: DataFrame, purchase_feed: DataFrame, folder: str) -> D
     accepted = validate(purchase_feed).where(F.col("status") == _OK)
     latest = top_per_group(accepted, ["txn_id"], [F.desc("received_at"), F.desc("record_id")], 1)
     winners = materialize(latest.select("txn_id", *_VALUES))
-    originals = transactions(purchases.join(winners, "txn_id", "left_semi")).select(
-        "txn_id", F.struct(*_VALUES).alias("original")
+    originals = (
+        transactions(purchases)
+        .join(winners, "txn_id", "left_semi")
+        .select("txn_id", F.struct(*_VALUES).alias("original"))
     )
     outcomes = [
         (F.col("original").isNull(), "inserted"),
