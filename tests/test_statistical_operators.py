@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.listings.queries import city_price_clipping
 from marketlens.operators import distributions as dist
 from marketlens.operators.joins import look_up
 from marketlens.operators.outliers import Bound, clip_repeatedly, trim_outliers
-from tests.support import settings, tuples
+from tests.support import run_sql, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("large_data_paths")
 
@@ -99,6 +100,19 @@ def test_repeated_clipping_matches_a_loop(spark):
     }
 
 
+@pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir", "empty_dir"], indirect=True)
+def test_city_price_clipping_matches_a_loop(spark, data_dir):
+    cities = run_sql(
+        data_dir,
+        """SELECT city_id, list(price / area) AS prices FROM listings JOIN units USING (listing_id)
+           WHERE price > 0 AND area > 0 AND city_id IS NOT NULL GROUP BY ALL ORDER BY ALL""",
+    ).to_pylist()
+    found = tuples(city_price_clipping(spark, data_dir))
+    assert [(row[0], row[1:]) for row in found] == [
+        (city["city_id"], pytest.approx(clip_by_hand(city["prices"]))) for city in cities
+    ]
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_look_up_spreads_hot_keys_and_loses_nothing(spark, how):
     third = F.col("id") % 3
