@@ -13,6 +13,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether some condition holds; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def filled(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
     return all_of(F.col(column).isNotNull() for column in columns)

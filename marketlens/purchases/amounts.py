@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.conditions import any_of, filled
 from marketlens.functions.numbers import MONEY, MONEY_TOTAL, denoise, share
 from marketlens.operators import distributions as dist
 from marketlens.operators.joins import join_null_safe, look_up
@@ -42,15 +43,20 @@ def amount_statistics() -> list[Column]:
 
 def anomaly_counts(purchases: DataFrame) -> DataFrame:
     """Two rows: the purchases with a `zero` amount and those whose amount is `missing`."""
-    checks = _checks()
-    counts = purchases.agg(*(F.count_if(checks[name]).alias(name) for name in ("zero", "missing")))
+    applies = _anomalies()
+    counts = purchases.agg(*(F.count_if(applies[name]).alias(name) for name in ("zero", "missing")))
     return counts.unpivot([], counts.columns, "anomaly", "purchases")
 
 
 def anomaly_rows(purchases: DataFrame) -> DataFrame:
     """Every purchase that fails a basic check, once for each check that it fails."""
-    failed = F.array(*(F.when(fails, name) for name, fails in _checks().items()))
-    return purchases.select(F.explode(failed).alias("anomaly"), "*").dropna(subset="anomaly")
+    anomalies = _anomalies()
+    found = F.array(*(F.when(applies, name) for name, applies in anomalies.items()))
+    return (
+        purchases.where(any_of(anomalies.values()))
+        .select(F.explode(found).alias("anomaly"), "*")
+        .where(filled("anomaly"))
+    )
 
 
 def zero_share(purchases: DataFrame) -> DataFrame:
@@ -77,7 +83,7 @@ def amount_context(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _checks() -> dict[str, Column]:
+def _anomalies() -> dict[str, Column]:
     return {
         "zero": is_free(),
         "missing": F.col("amount").isNull(),

@@ -63,7 +63,10 @@ def month_end_open_listings(
 def daily_item_totals_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Bring the stored daily totals per item up to date, correcting days that get late rows."""
+    """Bring the stored daily totals per item up to date, correcting days that get late rows.
+
+    A late row is one with an old date. Its `txn_id` must be above those already applied.
+    """
     totals = DailyItemTotals(spark, job_folder(spark, output_dir))
     totals.apply(read_table(spark, data_dir, "purchases"), batches)
     return totals.read()

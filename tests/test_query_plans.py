@@ -44,6 +44,10 @@ def test_the_year_filter_reaches_the_scan(plan):
     assert "GreaterThanOrEqual(published_on,2015-01-01)" in plan("listing_seasonality")
 
 
+def test_anomalies_are_picked_out_in_the_scan(plan):
+    assert re.search(r"PushedFilters: \[Or\(.*IsNull\(purchased_at", plan("purchase_anomaly_rows"))
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
