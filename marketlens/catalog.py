@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +30,11 @@ _OTHER_RESULT = re.compile(r"\$\{(\w+)\}")
 
 def jobs() -> dict[str, Job]:
     """Every public function of the entry point modules."""
-    modules = [import_module(f"{__package__}.{name}") for name in _ENTRY_MODULES]
+    return jobs_of(*(import_module(f"{__package__}.{name}") for name in _ENTRY_MODULES))
+
+
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that `modules` define, by name."""
     return {
         name: function
         for module in modules

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import Any
 
@@ -12,16 +12,17 @@ from marketlens.session import build_session
 from marketlens.sources.dumps import write_dump
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Carry out one command."""
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Carry out one command on the `offered` jobs, by default those of the catalog."""
+    offered = offered or jobs()
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        lines = (f"{name:28} {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+        lines = (f"{name:28} {job.__doc__.splitlines()[0]}" for name, job in offered.items())
         print("\n".join(lines))
         return
 
-    job = jobs().get(options.job)
+    job = offered.get(options.job)
     if job is None:
         parser.error(f"there is no job {options.job}; the command 'list' shows them all")
     parameters = _job_parameters(options)

@@ -1,14 +1,23 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
-import tempfile
+import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import is_local
 
+# Computes rows into a scratch table and returns that table.
+Store = Callable[[DataFrame], DataFrame]
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LOCAL_FOLDER_VARIABLE = "MARKETLENS_LOCAL_SCRATCH"
+
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -20,14 +29,16 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
 
-    Only a session that runs on one machine may fall back on a temporary folder.
+    A cluster must have that setting. A session on one machine may do without, and then uses the
+    folder in the environment variable MARKETLENS_LOCAL_SCRATCH, or else one in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="marketlens-")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+        folder = os.environ.get(_LOCAL_FOLDER_VARIABLE, in_warehouse)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -44,7 +55,7 @@ def job_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a scratch table that is removed when the application ends.
+    """Compute `rows` once, into a scratch table that lasts until `release` or the application ends.
 
     This cuts the lineage and tells the planner the true size of the result, so a join
     broadcasts it only if it really is small.
@@ -54,7 +65,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     file_system, location = locate(spark, folder)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Other DataFrames are left."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            file_system, location = locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """A `materialize` for the steps of one computation, whose tables go when the block ends."""
+    tables = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        tables.append(table := materialize(rows))
+        return table
+
+    try:
+        yield store
+    finally:
+        release(*tables)
 
 
 def pin_partitions(rows: DataFrame) -> DataFrame:
