@@ -104,9 +104,9 @@ def token_round_trip(
     """Encode each document by byte-level BPE and decode it again, with digests of both."""
     codec = BytePairCodec(spark, Vocabulary.load(tokenizer_file(BPE_RANKS, tokenizer_dir)))
     ids = F.col("token_ids")
-    return codec.encode(read_corpus_table(spark, data_dir, "documents")).select(
+    return codec.round_trip(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -6,6 +6,7 @@ before, they stay together. Both chunks hold their overlap, so both find the sam
 later chunk's last safe boundary, and the earlier chunk checks that it has a boundary there too.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -88,13 +89,39 @@ class BytePairCodec:
         so that two chunks never meet, that text is encoded again in one piece. A null text is
         empty, and every row gets its own result, also if it is repeated or lacks an id.
         """
+        return self._encode(documents, chunking, decode=False)
+
+    def round_trip(self, documents: DataFrame, chunking: Chunking = DEFAULT_CHUNKING) -> DataFrame:
+        """As `encode`, plus the bytes `decoded` from the ids in the same Python worker."""
+        return self._encode(documents, chunking, decode=True)
+
+    def decode(self, token_ids: Column | str) -> Column:
+        """The raw bytes of the tokens, end to end; empty for a null list.
+
+        Part of a text's tokens may end inside a character, so the result is binary.
+        """
+        shared = self._vocabulary
+
+        @F.arrow_udf("binary")
+        def decode(id_lists: pa.Array) -> pa.Array:
+            parts = _id_portions(id_lists)
+            return pa.concat_arrays([shared.value.decode(id_lists[rows]) for rows in parts])
+
+        return decode(token_ids)
+
+    def _encode(self, documents: DataFrame, chunking: Chunking, *, decode: bool) -> DataFrame:
         shared = self._vocabulary
+        decoded = ", decoded binary" if decode else ""
+
+        def finish(encoded: Batches) -> Batches:
+            return _with_decoded(encoded, shared.value) if decode else encoded
+
         texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty())
         reach = chunking.chars + chunking.overlap
         # Bytes are counted at no cost, which spares most texts the counting of their characters.
         is_long = (F.octet_length("text") > reach) & (F.length("text") > reach)
         short = texts.where(~is_long).mapInArrow(
-            lambda rows: _encode_whole(rows, shared.value), _ENCODED
+            lambda rows: finish(_encode_whole(rows, shared.value)), _ENCODED + decoded
         )
         chunks = texts.where(is_long).mapInArrow(chunking.cut, f"{_CHUNK}, text string")
         in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "token_ids")))
@@ -110,25 +137,13 @@ class BytePairCodec:
                 F.flatten(in_order["token_ids"]).alias("token_ids"),
                 F.every("stitched").alias("stitched"),
             )
-            .mapInArrow(lambda rows: _mend(rows, shared.value), f"{_ENCODED}, copies bigint")
-            .select("doc_id", "token_ids", F.explode(F.sequence(F.lit(1), "copies")))
+            .mapInArrow(
+                lambda rows: finish(_mend(rows, shared.value)),
+                f"{_ENCODED}, copies bigint{decoded}",
+            )
+            .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
         )
-        return short.union(long.select("doc_id", "token_ids"))
-
-    def decode(self, token_ids: Column | str) -> Column:
-        """The raw bytes of the tokens, end to end; empty for a null list.
-
-        Part of a text's tokens may end inside a character, so the result is binary.
-        """
-        shared = self._vocabulary
-
-        @F.arrow_udf("binary")
-        def decode(id_lists: pa.Array) -> pa.Array:
-            sizes = id_lists.value_lengths().fill_null(0).to_numpy()
-            parts = bounded_slices(sizes, PORTION_BYTES // 4)
-            return pa.concat_arrays([shared.value.decode(id_lists[rows]) for rows in parts])
-
-        return decode(token_ids)
+        return short.unionByName(long.drop("copies"))
 
 
 def _last_safe_boundary(splitter: PatternSplitter, overlap: str) -> int:
@@ -161,3 +176,13 @@ def _mend(documents: Batches, vocabulary: Vocabulary) -> Batches:
                 text = vocabulary.decode(result["token_ids"])[0].as_py().decode()
                 ids = vocabulary.encode([vocabulary.splitter.split(text)], 1)
                 yield result.set_column(1, "token_ids", ids)
+
+
+def _with_decoded(encoded: Batches, vocabulary: Vocabulary) -> Batches:
+    for batch in encoded:
+        for rows in _id_portions(batch["token_ids"]):
+            yield batch[rows].append_column("decoded", vocabulary.decode(batch["token_ids"][rows]))
+
+
+def _id_portions(id_lists: pa.ListArray) -> Iterator[slice]:
+    return bounded_slices(id_lists.value_lengths().fill_null(0).to_numpy(), PORTION_BYTES // 4)
