@@ -21,3 +21,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def filled(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
     return all_of(F.col(column).isNotNull() for column in columns)
+
+
+def require_range(name: str, low: float, high: float) -> None:
+    """Raise `ValueError` if a closed range is reversed, and so could hold nothing."""
+    if not low <= high:
+        raise ValueError(f"The range of {name} must not run backwards, as {low} to {high} does")

@@ -5,11 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlens.functions.conditions import require_range
 from marketlens.functions.numbers import ratio
 
 
 def in_years(day: Column, first: int, last: int) -> Column:
     """Whether `day` lies in the years `first` to `last`, as a range that a scan can skip by."""
+    require_range("years", first, last)
     return day.between(date(first, 1, 1), date(last, 12, 31))
 
 

@@ -1,5 +1,8 @@
 """Division and rounding whose results do not depend on floating-point accidents."""
 
+from decimal import Decimal
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,11 +25,33 @@ def ratio(
 ) -> Column:
     """The decimal quotient of two counts or amounts, rounded; null for a zero denominator.
 
-    Halves go away from zero unless `half_even` is set. Dividing in decimal keeps them exact:
-    57/200 rounds to 0.29, although the nearest double lies just below 0.285.
+    Halves go away from zero unless `half_even` is set. The result is exact: 57/200 rounds to 0.29,
+    although the nearest double lies just below 0.285. A decimal division would itself round, so
+    the quotient is taken in whole halves of the last digit, plus a quarter if anything remains.
+    """
+    unit = Decimal(10) ** -digits
+    half = denominator.cast("decimal(20,2)") * (unit / 2)
+    rest = F.try_mod(numerator, half)
+    beyond = (F.signum(rest) * F.signum(half)).cast("tinyint")
+    quarters = F.try_divide(numerator - rest, half).cast("decimal(28,0)") * 2 + beyond
+    units = quarters * Decimal("0.25")
+    return (F.bround(units) if half_even else F.round(units)).cast("decimal(28,0)") * unit
+
+
+def as_written(fraction: float) -> tuple[int, int]:
+    """The numerator and denominator meant by a float, so that 0.07 of 100 is 7 and no more."""
+    return Fraction(fraction).limit_denominator(100_000).as_integer_ratio()
+
+
+def mean_ceiling(column: str) -> Column:
+    """Aggregate: the mean of doubles, rounded up. They are summed as the decimals they stand for.
+
+    Only a group with a value of over twelve digits falls back on floating point.
     """
-    quotient = F.try_divide(numerator, denominator.cast("decimal(20,2)"))
-    return F.bround(quotient, digits) if half_even else F.round(quotient, digits)
+    exact, count = F.col(column).try_cast("decimal(28,16)"), F.count(column)
+    total = F.ceil(F.sum(exact))
+    ceiling = whole_quotient(total + F.pmod(-total, F.nullifzero(count)), count)
+    return F.when(F.count(exact) == count, ceiling).otherwise(F.ceil(F.avg(column)))
 
 
 def whole_quotient(numerator: Column, denominator: Column) -> Column:
@@ -47,7 +72,7 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
 def denoise(value: Column) -> Column:
     """Drop the summation noise of a floating-point aggregate before it is rounded.
 
-    Otherwise a mean of exactly 100 could reach a ceiling of 101, depending on the row order.
+    Otherwise a mean of exactly 100.5 could round either way, depending on the row order.
     """
     return F.round(value, _TRUSTED_DECIMALS)
 

@@ -8,11 +8,11 @@ slice by slice. The figures are then ordinary aggregates over the result:
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.numbers import as_written
 from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.sequences import with_running_total
 from marketlens.sources.scratch import materialize
@@ -108,7 +108,6 @@ def _reaches(fraction: float) -> Column:
 
 
 def _as_ratio(fraction: float) -> tuple[int, int]:
-    """The fraction as written, so that 0.07 of 100 values is position 7 and not 8."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"A percentile lies between 0 and 1, not at {fraction}")
-    return Fraction(fraction).limit_denominator(100_000).as_integer_ratio()
+    return as_written(fraction)

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import MAX_BROADCAST_ROWS, join_null_safe
-from marketlens.sources.scratch import materialize
+from marketlens.operators.joins import broadcast_if_few, join_null_safe
+from marketlens.sources.scratch import materialize, release
 
 _EDGES_PER_SHARD = 50_000
 _STEPS_PER_CHECK = 4
@@ -47,15 +47,15 @@ def page_rank(
     while moved > tolerance:
         earlier = scores
         for _ in range(_STEPS_PER_CHECK):
-            if size < MAX_BROADCAST_ROWS:
-                scores = F.broadcast(scores)
             scores = (
-                join_null_safe(chances, scores, ["node"])
+                join_null_safe(chances, broadcast_if_few(scores, size + 1), ["node"])
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
             )
         scores = materialize(scores)
         moved = _distance(earlier, scores)
+        release(earlier)
+    release(chances)
     return scores.where(F.col("node").isNotNull())
 
 

@@ -1,5 +1,7 @@
 """Equi-joins for null keys and for hot keys."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +14,9 @@ MAX_BROADCAST_ROWS = 50_000
 
 _SALT = "_salt"
 _SAMPLE_FRACTION = 0.01
-_MIN_SAMPLED_ROWS = 20
-_MAX_HOT_KEYS = 200
+_MIN_BUSY_ROWS = 20
+# A key is salted so that no salt has more than this fraction of an even partition.
+_PARTITION_FILL = 0.25
 
 
 def join_null_safe(
@@ -25,35 +28,57 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def is_few(rows: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return rows <= MAX_BROADCAST_ROWS
+
+
+def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
+    """`table`, marked for broadcasting if the count of its `rows` allows."""
+    return F.broadcast(table) if is_few(rows) else table
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sizes: str | None = None,
+) -> DataFrame:
     """Add to `rows` the columns of `table`, which holds each key once; null matches null.
 
     A `table` of few rows, which should be narrow ones, is broadcast. Beyond that both sides may
-    be shuffled, so the rows of the busiest keys are salted over all partitions and their `table`
-    rows repeated for each salt. Both inputs are read twice. `how` is "left" or "inner".
+    be shuffled, so the rows of each busy key are salted in proportion to their number, and its
+    `table` row is repeated for each salt. Both inputs are then read twice, unless the column
+    `sizes` of `table` counts each key's `rows`. `how` is "left" or "inner".
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if is_few(table.count()):
         return join_null_safe(rows, F.broadcast(table), keys, how)
 
-    salts = F.when(_is_hot(rows, keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
-    # The partition id also spreads rows that are equal in every column.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     # Equal keys have equal fingerprints only if their types agree.
     aligned = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    busy = aligned.select(F.xxhash64(*keys), sizes) if sizes else _sampled_sizes(rows, keys)
+    salts = _salt_counts(busy.toDF("fingerprint", "size"), keys)
+    # The partition id also spreads rows that are equal in every column.
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = aligned.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether a key is among the busiest in a sample, which steers the salting and no result."""
-    fingerprint = F.xxhash64(*keys)
-    busiest = (
-        rows.select(*keys)
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= _MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return fingerprint.isin([key.fingerprint for key in busiest])
+def _sampled_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
+
+
+def _salt_counts(sizes: DataFrame, keys: Sequence[str]) -> Column:
+    """The number of salts for a row's key, a power of two. It steers the balance and no result.
+
+    Only keys that would overfill a partition get several, so they are at most four per partition.
+    """
+    slots = shuffle_partitions(sizes.sparkSession) / _PARTITION_FILL
+    needed = F.col("size") * slots / sizes.agg(F.sum("size")).scalar()
+    busy = sizes.where((F.col("size") >= _MIN_BUSY_ROWS) & (needed > 1))
+    tiers = defaultdict(list)
+    for fingerprint, salts in busy.select("fingerprint", needed).collect():
+        tiers[2 ** math.ceil(math.log2(salts))].append(fingerprint)
+    cases = (F.when(F.xxhash64(*keys).isin(tier), salts) for salts, tier in tiers.items())
+    return F.coalesce(*cases, F.lit(1))

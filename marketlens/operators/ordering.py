@@ -18,9 +18,10 @@ from marketlens.session import shuffle_partitions
 from marketlens.sources.scratch import materialize
 
 MIN_SLICE_ROWS = 8192
-MAX_SLICES = 16384
 
-_SLICES_PER_PARTITION = 16
+# A partition gets many slices, to even them out, as long as that makes no more than so many in all.
+_SLICES_PER_PARTITION = (2, 16)
+_PLENTY_OF_SLICES = 16384
 _SAMPLES_PER_SLICE = 16
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
@@ -51,7 +52,7 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys, *columns).orderBy("_slice")
 
     def summarise(self, rows: DataFrame, *figures: Column) -> DataFrame:
-        """Aggregate each slice of the groups that are cut: fewer than `2 * MAX_SLICES` rows."""
+        """Aggregate each slice of the groups that are cut: a few rows per shuffle partition."""
         return rows.where(self.is_cut).groupBy(*self.keys, "_slice").agg(*figures)
 
     def carry(self, rows: DataFrame, summaries: DataFrame, *figures: Column) -> DataFrame:
@@ -93,8 +94,8 @@ def ordered_groups(
 def _sample_cuts(rows: DataFrame) -> list[Row]:
     """Evenly spaced sort keys, ascending and as JSON, in the groups that outgrow a slice."""
     total = rows.count()
-    tasks = shuffle_partitions(rows.sparkSession)
-    slices = min(total // MIN_SLICE_ROWS, tasks * _SLICES_PER_PARTITION, MAX_SLICES)
+    least, most = (each * shuffle_partitions(rows.sparkSession) for each in _SLICES_PER_PARTITION)
+    slices = min(total // MIN_SLICE_ROWS, max(least, min(most, _PLENTY_OF_SLICES)))
     if slices < 3:
         return []
     sample = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0).agg(

@@ -6,10 +6,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import whole_quotient
+from marketlens.functions.numbers import as_written, whole_quotient
 from marketlens.operators.ordering import OrderedGroups, ordered_groups
 from marketlens.operators.sequences import with_running_total, with_runs
-from marketlens.sources.scratch import materialize, pin_partitions
+from marketlens.session import shuffle_partitions
+from marketlens.sources.scratch import pin_partitions
+
+# Spark pads the numbers in file names to five digits, so more files would not sort by name.
+MAX_ORDERED_FILES = 100_000
 
 _MEASURE = "_measure"
 _VALUE = "_value"
@@ -63,20 +67,27 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= limit)
 
 
-def largest_groups(groups: DataFrame, key: str, size: str, parts: int = 2) -> DataFrame:
-    """From one row per group, keep the largest `1/parts` of the groups, rounded up.
+def largest_groups(groups: DataFrame, key: str, size: str, fraction: float = 0.5) -> DataFrame:
+    """From one row per group, keep the largest `fraction` of the groups, rounded up.
 
     Ties go to the smaller key. The null key sorts last and takes a place, but is never returned.
+    One task ranks the groups, so they should be those of a fixed list, such as the cities.
     """
-    order = [-F.col(size), F.col(key).isNull(), key]
-    tiled = with_tile(ordered_groups(materialize(groups), [], order), parts, _RESULT)
-    return tiled.where((F.col(_RESULT) == 1) & F.col(key).isNotNull()).drop(_RESULT)
+    if not 0 < fraction <= 1:
+        raise ValueError(f"The share to keep lies above 0 and at most at 1, not at {fraction}")
+    numerator, denominator = as_written(fraction)
+    by_size = Window.orderBy(F.desc(size), F.asc_nulls_last(key))
+    ahead, total = F.row_number().over(by_size) - 1, F.count("*").over(Window.partitionBy())
+    marked = groups.withColumn(_RESULT, ahead.cast("bigint") * denominator < total * numerator)
+    return marked.where(F.col(_RESULT) & F.col(key).isNotNull()).drop(_RESULT)
 
 
 def sort_and_number(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Sort all rows and number them from 1. Written out, the files follow each other in order."""
+    """Sort all rows and number them from 1. Written out, the files' names sort in that order."""
+    partitions = min(shuffle_partitions(rows.sparkSession), MAX_ORDERED_FILES)
+    in_order = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     ordered = pin_partitions(
-        rows.orderBy(*order).withColumns(
+        in_order.withColumns(
             {"_partition": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
         )
     )

@@ -54,6 +54,15 @@ def job_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+    _remove_at_exit(spark, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch table that lasts until `release` or the application ends.
 
@@ -63,8 +72,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
-    file_system, location = locate(spark, folder)
-    file_system.deleteOnExit(location)
+    _remove_at_exit(spark, folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
     return table
@@ -98,3 +106,8 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint `rows` in the shared folder, keeping their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    file_system, location = locate(spark, folder)
+    file_system.deleteOnExit(location)

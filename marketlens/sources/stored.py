@@ -6,16 +6,18 @@ number, and a number that is already committed is skipped, so retries never doub
 Each table has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from marketlens.operators.joins import join_null_safe
+from marketlens.operators.joins import broadcast_if_few, join_null_safe
 from marketlens.operators.ranking import top_per_group
+from marketlens.session import shuffle_partitions
 from marketlens.sources.scratch import locate
 
 _WHOLE = "whole"
@@ -28,6 +30,14 @@ class _Commit(NamedTuple):
     folder: str
 
 
+class _Layout(NamedTuple):
+    """A keyed table after one write: for each partition, the writes that hold its rows."""
+
+    buckets: int
+    schema: dict
+    layers: dict[str, list[str]]
+
+
 class StoredTable:
     """A table that is replaced as a whole or appended to. `rows_per_file` of 0 sets no limit."""
 
@@ -48,7 +58,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._combine(self._written_folders())
+        self._last_commit()
+        return self._spark.read.parquet(*self.folders())
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make `rows` the whole content of the table."""
@@ -58,14 +69,11 @@ class StoredTable:
         """Add `rows` to the table."""
         self._commit(rows, _CHANGES, batch_no)
 
-    def _written_folders(self) -> list[str]:
-        if folders := self.folders():
-            return folders
+    def _last_commit(self) -> _Commit:
+        if commits := self._commits():
+            return commits[-1]
         raise FileNotFoundError(f"Nothing has been stored in {self._folder}")
 
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
-        return self._spark.read.parquet(*folders)
-
     def _commits(self) -> list[_Commit]:
         file_system, markers = locate(self._spark, f"{self._folder}/_commits")
         if not file_system.exists(markers):
@@ -84,57 +92,127 @@ class StoredTable:
         if batch_no is None:
             batch_no = max(committed, default=-1) + 1
         name = f"{batch_no:08d}-{kind}-{uuid.uuid4().hex}"
-        writer = rows.write.option("maxRecordsPerFile", self._rows_per_file)
-        writer.parquet(f"{self._folder}/{name}")
+        self._write(rows, _Commit(batch_no, kind, f"{self._folder}/{name}"))
         file_system, marker = locate(self._spark, f"{self._folder}/_commits/{name}")
         file_system.create(marker).close()
 
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(commit.folder)
+
 
 class KeyedTable(StoredTable):
     """A table with one row per key, where a later row replaces an earlier one.
 
-    An upsert writes only the rows it is given. Once `max_layers` writes have piled up, the next
-    one writes the whole table, so reading does not slow down over time. Null is a key like any
-    other.
+    Rows lie in partitions by a hash bucket of the first key, and by `period`, a whole number that
+    must follow from the keys. A lookup opens only the partitions that it touches. An upsert writes
+    only the rows it is given, and rewrites the partitions in which `max_layers` writes have piled
+    up. The first write fixes the `buckets`, by default at the session's shuffle partitions. Null
+    is a key like any other.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], max_layers: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        max_layers: int = 16,
+        buckets: int | None = None,
+        period: Column | None = None,
     ) -> None:
         super().__init__(spark, folder)
-        self._keys = keys
+        self._keys = list(keys)
         self._max_layers = max_layers
+        self._buckets = buckets or shuffle_partitions(spark)
+        self._period = F.lit(0) if period is None else period
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows. The table's other data folders may be expired."""
+        if not self.batches():
+            return []
+        names = {name for layers in self._layout().layers.values() for name in layers}
+        return sorted({f"{self._folder}/{name}" for name in names} | {self._last_commit().folder})
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        layout = self._layout()
+        return self._current(layout, list(layout.layers))
 
     def upsert(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Insert or replace `rows`, which hold each key once."""
-        if len(self.folders()) < self._max_layers:
-            self.append(rows, batch_no)
-        else:
-            self.replace(self._overlay(self.read(), rows), batch_no)
+        self.append(rows, batch_no)
 
     def read_keys(self, rows: DataFrame) -> DataFrame:
         """The current rows of the non-null keys that occur in `rows`."""
-        wanted = rows.select(*self._keys).distinct()
-        return self.read_part(lambda stored: stored.join(wanted, list(self._keys), "left_semi"))
+        stored, asked = self._touched_by(rows)
+        wanted = broadcast_if_few(rows.select(*self._keys).distinct(), asked)
+        return self._latest(stored.join(wanted, self._keys, "left_semi"))
 
-    def read_part(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that the filter `narrow` keeps, without resolving all the others.
+    def read_near(
+        self, rows: DataFrame, first_period: Column, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The current rows that `narrow` keeps, in the buckets of `rows` from their `first_period`.
 
-        It is applied to old rows too, so if it keeps a row it must keep the later ones of its key.
+        The filter is applied to old rows too, so with a row it must keep the later ones of its key.
         """
-        return self._latest(narrow(self._layers(self._written_folders())))
-
-    def _combine(self, folders: Sequence[str]) -> DataFrame:
-        base, later = self._spark.read.parquet(folders[0]), folders[1:]
-        return self._overlay(base, self._latest(self._layers(later))) if later else base
-
-    def _layers(self, folders: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._spark.read.parquet(folders[0]).schema)
-        layers = (
-            reader.parquet(folder).withColumn("_layer", F.lit(layer))
-            for layer, folder in enumerate(folders)
+        return self._latest(narrow(self._touched_by(rows, first_period)[0]))
+
+    def _touched_by(
+        self, rows: DataFrame, first_period: Column | None = None
+    ) -> tuple[DataFrame, int]:
+        """All layers of the partitions that `rows` may concern, and the number of `rows`."""
+        layout = self._layout()
+        since = F.min(self._period if first_period is None else first_period)
+        touched = rows.groupBy(self._bucket(layout)).agg(since, F.count("*")).collect()
+        firsts = {bucket: period * layout.buckets + bucket for bucket, period, _ in touched}
+        places = (
+            (part, name)
+            for part, layers in layout.layers.items()
+            if int(part) >= firsts.get(int(part) % layout.buckets, float("inf"))
+            for name in layers
         )
-        return reduce(DataFrame.unionByName, layers)
+        return self._scan(layout, places), sum(count for *_, count in touched)
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        is_new = commit.kind == _WHOLE or not self.batches()
+        layout = _Layout(self._buckets, rows.schema.jsonValue(), {}) if is_new else self._layout()
+        layers = {part: old for part, old in layout.layers.items() if len(old) < self._max_layers}
+        if piled_up := list(layout.layers.keys() - layers.keys()):
+            rows = self._overlay(self._current(layout, piled_up), rows)
+        part = self._period.cast("bigint") * layout.buckets + self._bucket(layout)
+        placed = rows.withColumns({"_layer": F.lit(commit.batch_no), "_part": part})
+        in_order = placed.hint("rebalance", "_part").sortWithinPartitions("_part", *self._keys)
+        in_order.write.partitionBy("_part").parquet(commit.folder)
+
+        file_system, written = locate(self._spark, commit.folder)
+        for entry in file_system.listStatus(written):
+            if entry.isDirectory():
+                part = entry.getPath().getName().removeprefix("_part=")
+                layers.setdefault(part, []).append(written.getName())
+        stream = file_system.create(written.suffix("/_layout"))
+        stream.write(json.dumps(layout._replace(layers=layers)).encode())
+        stream.close()
+
+    def _layout(self) -> _Layout:
+        file_system, file = locate(self._spark, f"{self._last_commit().folder}/_layout")
+        stream = file_system.open(file)
+        content = stream.readAllBytes()
+        stream.close()
+        return _Layout(*json.loads(content))
+
+    def _bucket(self, layout: _Layout) -> Column:
+        kind = StructType.fromJson(layout.schema)[self._keys[0]].dataType
+        return F.pmod(F.xxhash64(F.col(self._keys[0]).cast(kind)), F.lit(layout.buckets))
+
+    def _scan(self, layout: _Layout, places: Iterable[tuple[str, str]]) -> DataFrame:
+        schema = StructType.fromJson(layout.schema).add("_layer", "integer")
+        folders = (f"{self._folder}/{name}/_part={part}" for part, name in places)
+        return self._spark.read.schema(schema).parquet(*folders)
+
+    def _current(self, layout: _Layout, parts: Sequence[str]) -> DataFrame:
+        """The rows of some partitions. Only their later, smaller layers need sorting out."""
+        base = self._scan(layout, ((part, layout.layers[part][0]) for part in parts)).drop("_layer")
+        later = [(part, name) for part in parts for name in layout.layers[part][1:]]
+        return self._overlay(base, self._latest(self._scan(layout, later))) if later else base
 
     def _latest(self, layers: DataFrame) -> DataFrame:
         latest = top_per_group(layers, self._keys, [F.desc("_layer")], 1, "_place")
@@ -150,3 +228,18 @@ def save(rows: DataFrame, folder: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, folder)
     table.replace(rows)
     return table.read()
+
+
+def publish(rows: DataFrame, folder: str, schema: str, table: str) -> DataFrame:
+    """Save `rows` under `folder`, then point the catalog table `schema.table` at them."""
+    spark, name = rows.sparkSession, f"{schema}.{table}"
+    stored = StoredTable(spark, f"{folder}/{table}")
+    stored.replace(rows)
+    [location] = stored.folders()
+    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION '{quoted}'", [name])
+    else:
+        spark.catalog.createTable(name, location, "parquet")
+    return spark.table(name)

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.session import side_by_side
 
@@ -59,7 +60,9 @@ COLUMNS = {
 }
 
 # The tables that the reports read, as opposed to the two feeds of changes.
-BASE_TABLES = tuple(table for table in COLUMNS if table not in ("listing_updates", "purchase_feed"))
+MARKET_TABLES = ("listings", "units", "cities", "settlement_types")
+GAME_TABLES = ("players", "segments", "shop_items", "purchases")
+BASE_TABLES = MARKET_TABLES + GAME_TABLES
 
 
 class SchemaError(ValueError):
@@ -76,15 +79,28 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def require_columns(rows: DataFrame, place: str, table: str, columns: Iterable[str]) -> None:
+    """Raise `SchemaError` unless `rows`, read from `place`, have all the `columns` of `table`."""
+    if missing := [column for column in columns if column not in rows.columns]:
+        raise SchemaError(f"{place} lacks columns of table {table}: {', '.join(missing)}")
+
+
+def read_catalog_table(spark: SparkSession, schema: str, table: str) -> DataFrame:
+    """Read one source table from the catalog. Its keys keep their type, be it integer or text."""
+    rows = spark.table(f"{schema}.{table}")
+    require_columns(rows, f"Schema {schema}", table, COLUMNS[table])
+    columns = COLUMNS[table].items()
+    typed = (name if name.endswith("_id") else F.col(name).cast(kind) for name, kind in columns)
+    return rows.select(*typed)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one source table with its declared schema, or raise `SchemaError`.
 
     The columns are checked first, as the Parquet reader would fill a missing one with nulls.
     """
     path = table_path(data_dir, table)
-    present = spark.read.parquet(path).columns
-    if missing := [column for column in COLUMNS[table] if column not in present]:
-        raise SchemaError(f"{path} lacks columns of table {table}: {', '.join(missing)}")
+    require_columns(spark.read.parquet(path), path, table, COLUMNS[table])
     return spark.read.schema(declared_schema(table)).parquet(path)
 
 

@@ -41,6 +41,15 @@ def test_ratio_can_round_halves_to_even(evaluate):
     assert evaluate(lambda a, b: numbers.ratio(a, b, half_even=True), cases) == cases
 
 
+def test_ratio_of_a_large_total_is_rounded_only_once(evaluate):
+    def quotient(half_even):
+        return lambda a, b: numbers.ratio(a.cast(numbers.MONEY_TOTAL), b, half_even=half_even)
+
+    below, above = Decimal("10499999999.99"), Decimal("10500000000.01")
+    cases = {(below, 10**9): 10, (above, 10**9): 11, (-above, 10**9): -11, (below, -(10**9)): -10}
+    assert evaluate(quotient(False), cases) == evaluate(quotient(True), cases) == cases
+
+
 def test_whole_quotient_cuts_off_the_fraction(evaluate):
     cases = {(7, 2): 3, (2**62 + 1, 1): 2**62 + 1, (7, 0): None}
     assert evaluate(numbers.whole_quotient, cases) == cases

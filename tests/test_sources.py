@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.sources.scratch import materialize, shared_folder
+from marketlens.sources.scratch import materialize, release, scratch_tables, shared_folder
 from marketlens.sources.stored import KeyedTable, StoredTable
 from marketlens.sources.tables import SchemaError, read_table, table_path
 from tests.support import tuples
@@ -37,10 +37,22 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    with scratch_tables() as store:
+        own = spark.read.parquet(f"{tmp_path}/own")
+        scratch = Path(store(own).inputFiles()[0].removeprefix("file://"))
+        release(own)
+        assert scratch.exists()
+    assert not scratch.parent.exists()
+    assert own.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
 
@@ -71,7 +83,7 @@ def test_a_batch_is_appended_only_once(spark, tmp_path):
 
 
 def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=3, buckets=1)
     expected = {}
     for version, keys in enumerate([(None, 1, 2), (None, 3), (None, 1), (4,), (1, 5)]):
         table.upsert(
@@ -82,3 +94,14 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
         assert (len(rows), dict(rows)) == (len(expected), expected)
     assert tuples(table.read_keys(spark.range(3).toDF("key"))) == [(1, 4), (2, 0)]
     assert [Path(folder).name[:8] for folder in table.folders()] == ["00000003", "00000004"]
+
+
+def test_a_lookup_opens_and_a_compaction_rewrites_only_the_partitions_touched(spark, tmp_path):
+    table, one_row = KeyedTable(spark, str(tmp_path), ["id"], max_layers=2), spark.range(7, 8)
+    table.replace(spark.range(400))
+    for _ in range(2):
+        table.upsert(one_row)
+    assert [len(list(write.glob("_part=*"))) for write in sorted(tmp_path.glob("0*"))] == [8, 1, 1]
+    assert len(table.read_keys(one_row).inputFiles()) == 1
+    assert tuples(table.read_keys(one_row)) == [(7,)]
+    assert table.read().count() == 400
