@@ -13,46 +13,50 @@ from marketlens.purchases.terms import (
     purchased_on,
     transactions,
 )
+from marketlens.sources.scratch import scratch_tables
 from marketlens.sources.stored import KeyedTable, StoredTable
 
 _KEYS = ["purchased_on", "item_id"]
 
 
 class DailyItemTotals:
-    """The stored totals in `folder`. Batches must come in ascending order of `txn_id`.
+    """The stored totals in `folder`, to which purchases can be applied in any order.
 
-    Distinct buyers cannot be added up, so each batch's transactions are stored too. The totals
-    that a batch touches, old days included, are recomputed from those of all batches. The totals
-    also record the last transaction applied, which is where the next batch starts.
+    Distinct buyers cannot be added up, so each batch's transactions are stored too. They also tell
+    which transactions have been applied. The totals that a batch touches, old days included, are
+    recomputed from those of all batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._details = StoredTable(spark, f"{folder}/details")
-        self._totals = KeyedTable(spark, f"{folder}/totals", _KEYS)
+        self._totals = KeyedTable(spark, f"{folder}/totals", _KEYS, buckets=1)
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._totals.read().drop("last_txn_id")
+        return self._totals.read()
 
     def apply(self, purchases: DataFrame, batches: int = 1) -> None:
-        """Apply the transactions after the last one applied, in `batches` of similar size."""
-        remaining = self._not_applied(purchases)
-        if self._totals.batches() and remaining.isEmpty():
+        """Apply the transactions that are new, by ascending id in `batches` of similar size."""
+        if not self._details.batches():
+            self._add_in_batches(purchases, batches)
             return
+        # A stop may have come between the two writes of the last batch.
+        self._update_totals()
+        # The bound lets the scan skip the stored batches whose ids are all lower.
+        txn_id = F.col("txn_id")
+        applied = self._details.read().where(txn_id >= overall(purchases, F.min(txn_id)))
+        with scratch_tables() as store:
+            new = store(purchases.join(applied, "txn_id", "left_anti"))
+            if not new.isEmpty():
+                self._add_in_batches(new, batches)
+
+    def _add_in_batches(self, remaining: DataFrame, batches: int) -> None:
         for cut in _batch_cuts(remaining, batches):
             self._add(remaining.where(F.col("txn_id") <= cut))
             remaining = remaining.where(F.col("txn_id") > cut)
         self._add(remaining)
 
-    def _not_applied(self, purchases: DataFrame) -> DataFrame:
-        if not self._details.batches():
-            return purchases
-        # A stop may have come between the two writes of the last batch.
-        self._update_totals()
-        last_txn_id = self._totals.read().agg(F.max("last_txn_id")).first()[0]
-        return purchases if last_txn_id is None else purchases.where(F.col("txn_id") > last_txn_id)
-
     def _add(self, purchases: DataFrame) -> None:
         dated = purchases.withColumn("purchased_on", purchased_on()).drop("purchased_at")
         self._details.append(transactions(dated).sortWithinPartitions("purchased_on"))
@@ -76,11 +80,10 @@ class DailyItemTotals:
                 F.count_if(is_free()).alias("zero_amounts"),
                 money_total(paid_amount()).alias("spend"),
                 F.count_distinct(F.when(is_paid(), F.col("user_id"))).alias("buyers"),
-                F.max("txn_id").alias("last_txn_id"),
             )
         )
-        is_touched = F.col("last_txn_id") >= overall(batch, F.min("txn_id"))
-        self._totals.upsert(totals.where(is_touched), batch_no)
+        touched = join_null_safe(totals, batch.select(*_KEYS).distinct(), _KEYS, "left_semi")
+        self._totals.upsert(touched, batch_no)
 
 
 def _batch_cuts(purchases: DataFrame, batches: int) -> list[int]:

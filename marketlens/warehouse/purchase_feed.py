@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.labels import first_label
 from marketlens.functions.parsing import parse_amount, parse_moment
-from marketlens.operators.joins import join_null_safe
 from marketlens.operators.ranking import top_per_group
 from marketlens.purchases.terms import transactions
-from marketlens.sources.scratch import materialize
+from marketlens.sources.scratch import scratch_tables
 from marketlens.sources.stored import KeyedTable, save
 
 _OK = "ok"
 _VALUES = ["user_id", "item_id", "amount", "purchased_at"]
+_VERSION = ["received_at", "record_id"]
+_VERSION_TYPE = "struct<received_at: timestamp_ntz, record_id: bigint>"
 
 
 def validate(purchase_feed: DataFrame) -> DataFrame:
@@ -48,15 +49,27 @@ def load_feed(purchase_feed: DataFrame, folder: str) -> DataFrame:
 def merge_feed(purchases: DataFrame, purchase_feed: DataFrame, folder: str) -> DataFrame:
     """Upsert the feed's good records into the table in `folder`, which starts as `purchases`.
 
-    Within a feed the record received last wins. Only rows that differ from the stored ones are
-    written. Returns the stored table, whose `outcome` compares each row with `purchases`.
+    The record received last wins, also over the feeds merged before, as each row remembers the
+    record that it comes from. Returns the stored table, whose `outcome` compares each row with
+    `purchases`.
     """
     target = KeyedTable(purchases.sparkSession, folder, ["txn_id"])
-    target.replace(transactions(purchases).withColumn("outcome", F.lit("unchanged")), batch_no=0)
+    untouched = {"version": F.lit(None).cast(_VERSION_TYPE), "outcome": F.lit("unchanged")}
+    target.replace(transactions(purchases).withColumns(untouched), batch_no=0)
 
     accepted = validate(purchase_feed).where(F.col("status") == _OK)
-    latest = top_per_group(accepted, ["txn_id"], [F.desc("received_at"), F.desc("record_id")], 1)
-    winners = materialize(latest.select("txn_id", *_VALUES))
+    versions = accepted.select("txn_id", *_VALUES, F.struct(*_VERSION).alias("version"))
+    with scratch_tables() as store:
+        latest = store(top_per_group(versions, ["txn_id"], [F.desc("version")], 1).drop("place"))
+        known = target.read_keys(latest).select("txn_id", F.col("version").alias("known"))
+        is_newer = F.col("known").isNull() | (F.col("version") > F.col("known"))
+        winners = store(latest.join(known, "txn_id", "left").where(is_newer).drop("known"))
+        if not winners.isEmpty():
+            target.upsert(_with_outcome(winners, purchases))
+    return target.read().drop("version")
+
+
+def _with_outcome(winners: DataFrame, purchases: DataFrame) -> DataFrame:
     originals = (
         transactions(purchases)
         .join(winners, "txn_id", "left_semi")
@@ -66,11 +79,6 @@ def merge_feed(purchases: DataFrame, purchase_feed: DataFrame, folder: str) -> D
         (F.col("original").isNull(), "inserted"),
         (F.col("original") != F.struct(*_VALUES), "updated"),
     ]
-    merged = winners.join(originals, "txn_id", "left").select(
+    return winners.join(originals, "txn_id", "left").select(
         *winners.columns, first_label(outcomes, "unchanged").alias("outcome")
     )
-    stored = target.read_keys(winners)
-    changes = materialize(join_null_safe(merged, stored, merged.columns, "left_anti"))
-    if not changes.isEmpty():
-        target.upsert(changes)
-    return target.read()

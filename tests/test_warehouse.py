@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.catalog import defining_sql
+from marketlens.operators import ranking
 from marketlens.sources.dumps import dump_path, write_dump
 from marketlens.sources.stored import KeyedTable, StoredTable
 from marketlens.sources.tables import BASE_TABLES, read_table, table_path
@@ -130,9 +131,9 @@ def test_a_merge_survives_a_stop_and_a_rerun_writes_nothing(spark, awkward_dir,
 
 def test_a_later_feed_builds_on_the_earlier_one(spark, tmp_path):
     purchases = frame(spark, "purchases", [purchase(1), purchase(1), purchase(2)])
-    for amounts in ({1: "11", 2: "12", 3: "13"}, {1: "10", 3: "14"}):
+    for day, amounts in enumerate([{1: "11", 2: "12", 3: "13"}, {1: "10", 3: "14"}], 1):
         records = [
-            (txn, datetime(2025, 1, 1), txn, 1, 1, amount, "2024-01-01 12:00:00")
+            (10 * day + txn, datetime(2025, 1, day), txn, 1, 1, amount, "2024-01-01 12:00:00")
             for txn, amount in amounts.items()
         ]
         merged = merge_feed(purchases, frame(spark, "purchase_feed", records), str(tmp_path))
@@ -140,6 +141,20 @@ def test_a_later_feed_builds_on_the_earlier_one(spark, tmp_path):
     assert tuples(merged, "txn_id", "amount", "outcome") == expected
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_two_feeds_give_the_same_table_in_either_order(spark, tmp_path, order):
+    def record(record_id, day, txn_id, amount):
+        return record_id, datetime(2025, 1, day), txn_id, 1, 1, amount, "2024-01-01 12:00:00"
+
+    purchases = frame(spark, "purchases", [purchase(1), purchase(2)])
+    later = [record(1, 9, 1, "99"), record(2, 9, 2, "10"), record(6, 5, 3, "7")]
+    earlier = [record(3, 2, 1, "11"), record(4, 2, 2, "12"), record(5, 5, 3, "6")]
+    for feed in [later, earlier][::order]:
+        merged = merge_feed(purchases, frame(spark, "purchase_feed", feed), str(tmp_path))
+    expected = [(1, 99, "updated"), (2, 10, "unchanged"), (3, 7, "inserted")]
+    assert tuples(merged, "txn_id", "amount", "outcome") == expected
+
+
 def test_an_older_change_in_a_later_merge_neither_overwrites_nor_revives(spark, tmp_path):
     def change(update_id, listing_id, day, kind, price=None):
         return update_id, listing_id, datetime(2019, 7, day), kind, None, None, price, None
@@ -174,6 +189,20 @@ def test_a_late_purchase_corrects_its_day_and_a_repeated_batch_changes_nothing(s
     assert tuples(totals.read()) == [(date(2024, 1, 1), 1, 4, 1, 30, 2)]
 
 
+def test_deliveries_with_interleaved_ids_equal_a_single_pass(spark, awkward_dir, tmp_path):
+    log, totals = read_table(spark, awkward_dir, "purchases"), DailyItemTotals(spark, str(tmp_path))
+    for delivery in ("txn_id % 3 != 0", "txn_id % 3 != 1", "txn_id % 3 != 1"):
+        totals.apply(log.where(delivery))
+    single_pass = run_sql(awkward_dir, defining_sql(queries.daily_item_totals_refresh))
+    assert_same_rows(totals.read(), single_pass)
+    assert StoredTable(spark, f"{tmp_path}/totals").batches() == [0, 1]
+
+
+def test_a_ledger_has_no_more_files_than_sort_by_name(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_ORDERED_FILES", 3)
+    assert len(queries.purchase_ledger_export(spark, small_dir).inputFiles()) == 3
+
+
 def test_ledger_files_follow_each_other_in_line_order(spark, small_dir, awkward_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         queries.purchase_ledger_export(spark, small_dir, str(tmp_path))
