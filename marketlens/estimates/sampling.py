@@ -5,7 +5,7 @@ however the input is ordered or split, and when a task is retried.
 """
 
 import math
-from itertools import accumulate
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +14,12 @@ from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import ceil_quotient, clamp, share
 from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_position
-from marketlens.purchases.terms import is_paid, money_total, transactions, user_totals
+from marketlens.purchases.terms import is_paid, transactions, user_totals
 from marketlens.session import shuffle_partitions
 from marketlens.sources.scratch import materialize
 
 DEFAULT_SEED = 42
 
-_CLUSTERS_PER_SEGMENT = 1024
-_MAX_POISSON_DRAW = 9
-
 
 def stratified_sample(players: DataFrame, one_in: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw exactly one in `one_in` players, rounded up, of every segment and payer flag.
@@ -48,44 +45,34 @@ def spend_intervals(
 ) -> DataFrame:
     """Each segment's spend per buyer, with a bootstrap confidence interval.
 
-    Buyers are summed into a fixed number of random clusters, and each replicate gives every
-    cluster a Poisson weight. That has the spread of resampling single buyers, at a cost that does
-    not grow with them (Chamandy and others, "Estimating uncertainty for massive data streams",
-    2012).
+    Each replicate gives every buyer a Poisson weight, which stands for drawing them with
+    replacement (Chamandy and others, "Estimating uncertainty for massive data streams", 2012).
+    A partition sums its own buyers first, so it sends on one row per segment and replicate.
     """
     paid = transactions(purchases.where(is_paid() & filled("user_id")))
-    cluster = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(_CLUSTERS_PER_SEGMENT))
-    clusters = materialize(
+    buyers = materialize(
         user_totals(paid)
-        .join(players, "user_id")
-        .groupBy("segment_id", cluster.alias("cluster"))
-        .agg(
-            F.count("*").alias("buyers"),
-            money_total("spend").alias("spend"),
-            F.min("spend").cast("double").alias("least"),
-            F.max("spend").cast("double").alias("most"),
-        )
-        .join(segments, "segment_id", "left_semi")
+        .join(players.join(segments, "segment_id", "left_semi"), "user_id")
+        .select("segment_id", "user_id", "spend")
+        .repartition(shuffle_partitions(players.sparkSession), "user_id")
     )
 
-    lot = F.xxhash64(F.lit(seed), "segment_id", "cluster", "replicate")
     weight = F.col("weight")
     tail = (1 - confidence) / 2
     ends = (
-        clusters.repartition(shuffle_partitions(players.sparkSession), "segment_id", "cluster")
-        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("weight", _poisson(lot))
+        buyers.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+        .withColumn("weight", _poisson(F.xxhash64(F.lit(seed), "user_id", "replicate")))
         .where(weight > 0)
         .groupBy("segment_id", "replicate")
-        .agg(share(F.sum(F.col("spend") * weight), F.sum(F.col("buyers") * weight)).alias("mean"))
+        .agg(share(F.sum(F.col("spend") * weight), F.sum(weight)).alias("mean"))
         .groupBy("segment_id")
         .agg(F.percentile("mean", [tail, 1 - tail]).alias("ends"))
     )
-    observed = clusters.groupBy("segment_id").agg(
-        F.sum("buyers").alias("buyers"),
-        share(F.sum("spend"), F.sum("buyers")).alias("spend_per_buyer"),
-        F.min("least").alias("least"),
-        F.max("most").alias("most"),
+    observed = buyers.groupBy("segment_id").agg(
+        F.count("*").alias("buyers"),
+        share(F.sum("spend"), F.count("*")).alias("spend_per_buyer"),
+        F.min("spend").cast("double").alias("least"),
+        F.max("spend").cast("double").alias("most"),
     )
     low_end, high_end = (clamp(F.col("ends")[i], F.col("least"), F.col("most")) for i in (0, 1))
     return observed.join(ends, "segment_id").select(
@@ -98,10 +85,11 @@ def spend_intervals(
 
 
 def _poisson(hashed: Column) -> Column:
-    """Turn a uniform 64-bit hash into a draw from the Poisson distribution with mean 1."""
-    chances = (math.exp(-1) / math.factorial(draw) for draw in range(_MAX_POISSON_DRAW))
-    draws = (
-        F.when(hashed < int((cumulative - 0.5) * 2**64), draw)
-        for draw, cumulative in enumerate(accumulate(chances))
-    )
-    return F.coalesce(*draws, F.lit(_MAX_POISSON_DRAW))
+    """Turn a uniform 64-bit hash into a draw from the Poisson distribution with mean 1.
+
+    Every draw is possible whose chance is worth at least one of the hash's values.
+    """
+    shares = (round(2**64 / math.e / math.factorial(draw)) for draw in count())
+    widths = list(takewhile(bool, shares))
+    draws = (F.when(hashed < 2**63 - sum(widths[n:]), n - 1) for n in range(1, len(widths)))
+    return F.coalesce(*draws, F.lit(len(widths) - 1))

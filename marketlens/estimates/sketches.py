@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.dates import month_start
+from marketlens.functions.numbers import whole_quotient
 from marketlens.listings.terms import priced_listings
 from marketlens.operators.summaries import overall
 from marketlens.purchases.terms import is_sale
@@ -19,30 +20,41 @@ _REGISTER_BITS = 13
 # A frequent-items sketch with m counters is off by at most 3.5/m of its rows.
 _FREQUENCY_ERROR = 3.5
 _MERGE_TASKS = 64
+_SUMMARY_POINTS = 500
 
 
 def amount_quantiles(
     purchases: DataFrame, percents: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)
 ) -> DataFrame:
-    """Estimated percentiles of the amounts of each month, and of all amounts, dated or not."""
-    fractions = [percent / 100 for percent in percents]
-    periods = (
+    """Estimated percentiles of the amounts of each month, and of all amounts, dated or not.
+
+    No task reads a sketch from every input partition. A period's sketches are merged in groups,
+    each group gives evenly spaced points that weigh as much as it has amounts, and the percentiles
+    are read off those. The two steps together miss the rank by at most 0.15 percent.
+    """
+    middles = ", ".join(f"{(point + 0.5) / _SUMMARY_POINTS}D" for point in range(_SUMMARY_POINTS))
+    points = F.percentile_approx("amount", F.expr(f"array({middles})"), _RANK_ACCURACY)
+    period = F.when(F.col("pooled") == 1, _WHOLE_TABLE).otherwise(F.date_format("month", "yyyy-MM"))
+    whole_period = Window.partitionBy("period")
+    weighed = (
         purchases.where(filled("amount"))
         .withColumn("month", month_start(F.col("purchased_at")))
-        .rollup("month")
-        .agg(
-            F.grouping("month").alias("pooled"),
-            F.count("*").alias("amounts"),
-            F.percentile_approx("amount", fractions, _RANK_ACCURACY).alias("estimates"),
-        )
+        .withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
+        .groupingSets([["merge_task", "month"], ["merge_task"]], "merge_task", "month")
+        .agg(F.grouping("month").alias("pooled"), F.count("*").alias("weight"), points.alias("at"))
+        .select(period.alias("period"), "weight", F.explode("at").alias("point"))
+        .where(filled("period"))
+        .withColumn("at_most", F.sum("weight").over(whole_period.orderBy("point")))
+        .withColumn("total", F.sum("weight").over(whole_period))
     )
-    period = F.when(F.col("pooled") == 1, _WHOLE_TABLE).otherwise(F.date_format("month", "yyyy-MM"))
-    by_percent = F.map_from_arrays(F.lit(list(percents)), F.col("estimates").cast("array<double>"))
     return (
-        periods.withColumn("period", period)
-        .where(filled("period"))
-        .select("*", F.explode(by_percent).alias("pct", "estimate"))
-        .select("period", "pct", "amounts", "estimate")
+        weighed.withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(F.col("at_most") * 100 >= F.col("total") * F.col("pct"))
+        .groupBy("period", "pct")
+        .agg(
+            whole_quotient(F.max("total"), F.lit(_SUMMARY_POINTS)).alias("amounts"),
+            F.min("point").cast("double").alias("estimate"),
+        )
     )
 
 

@@ -6,21 +6,28 @@ from pyspark.sql import functions as F
 from marketlens.functions.conditions import any_of, filled
 from marketlens.functions.numbers import MONEY, MONEY_TOTAL, denoise, share
 from marketlens.operators import distributions as dist
-from marketlens.operators.joins import join_null_safe, look_up
+from marketlens.operators.joins import look_up
 from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_tile
-from marketlens.operators.summaries import group_figures, overall, rate, with_group_figures
+from marketlens.operators.summaries import overall, rate
 from marketlens.purchases.terms import is_free, is_paid, mean_amount, money_total
 from marketlens.sources.scratch import materialize
 
+_MOMENTS = ("avg", "sd")
+
 
 def amount_summary(purchases: DataFrame) -> DataFrame:
     """One row with the count, sum, range, mean, exact median and deviation of all amounts."""
-    counts = materialize(dist.value_counts(purchases, [], ["amount"]))
+    counts = materialize(
+        purchases.groupBy(F.col("amount").alias("value"))
+        .agg(F.count("amount").alias("occurrences"), F.count("*").alias("purchases"))
+        .withColumn("measure", F.lit("amount"))
+    )
     total = dist.value_sum("amount", MONEY)
     mean = share(total, dist.measured("amount"))
     deviation = dist.deviation("amount", centre=overall(counts, mean.cast(MONEY_TOTAL)))
-    figures = dist.cumulate(counts, []).agg(
+    return dist.cumulate(counts, []).agg(
+        F.zeroifnull(F.sum("purchases")).alias("purchases"),
         total.cast(MONEY_TOTAL).alias("amount_sum"),
         F.min("value").alias("amount_min"),
         F.max("value").alias("amount_max"),
@@ -28,7 +35,6 @@ def amount_summary(purchases: DataFrame) -> DataFrame:
         F.round(dist.interpolated("amount", 0.5), 2).cast(MONEY).alias("amount_median"),
         F.round(denoise(deviation), 2).alias("amount_sd"),
     )
-    return figures.select(overall(purchases, F.count("*")).alias("purchases"), "*")
 
 
 def amount_statistics() -> list[Column]:
@@ -72,15 +78,24 @@ def amount_tiles(purchases: DataFrame, tiles: int = 100) -> DataFrame:
 
 def amount_context(purchases: DataFrame) -> DataFrame:
     """Each purchase beside the mean amount of its item, of its user and of the whole log."""
-    item_figures = {"item_amounts": F.count("amount"), "item_avg": mean_amount()}
-    user_figures = {"user_avg": mean_amount()}
-    log_figures = {"overall_avg": mean_amount(), "overall_sd": F.stddev_samp("amount")}
-    per_user = group_figures(purchases, ["user_id"], user_figures)
-    per_item = group_figures(purchases, ["item_id"], item_figures)
-    rows = look_up(with_group_figures(purchases, [], log_figures), per_user, ["user_id"])
-    return join_null_safe(rows, per_item, ["item_id"], "left").select(
-        "txn_id", "amount", *item_figures, *user_figures, *log_figures
+    figures = materialize(
+        purchases.groupingSets([["user_id"], ["item_id"], []], "user_id", "item_id").agg(
+            (F.grouping("user_id") == 0).alias("of_user"),
+            (F.grouping("item_id") == 0).alias("of_item"),
+            F.count("*").alias("rows"),
+            F.count("amount").alias("amounts"),
+            mean_amount().alias("avg"),
+            F.stddev_samp("amount").alias("sd"),
+        )
     )
+    rows = purchases.select("txn_id", "user_id", "item_id", "amount")
+    for entity in ("item", "user"):
+        key, size = f"{entity}_id", f"{entity}_rows"
+        own = (F.col(name).alias(f"{entity}_{name}") for name in ("rows", "amounts", "avg"))
+        rows = look_up(rows, figures.where(f"of_{entity}").select(key, *own), [key], sizes=size)
+    whole_log = figures.where(~F.col("of_user") & ~F.col("of_item"))
+    log_figures = (overall(whole_log, F.max(name)).alias(f"overall_{name}") for name in _MOMENTS)
+    return rows.select("txn_id", "amount", "item_amounts", "item_avg", "user_avg", *log_figures)
 
 
 def _anomalies() -> dict[str, Column]:

@@ -8,14 +8,7 @@ from marketlens.functions.numbers import ratio, share
 from marketlens.operators import distributions as dist
 from marketlens.operators.overlaps import set_overlaps
 from marketlens.operators.ranking import top_per_group
-from marketlens.operators.summaries import (
-    group_figures,
-    overall,
-    rate,
-    rounded_deviation,
-    variation,
-    with_share_of_total,
-)
+from marketlens.operators.summaries import overall, rate, rounded_deviation, variation
 from marketlens.purchases.terms import is_free, is_paid, is_sale, money_total, transactions
 
 _DISCRETE_PERCENTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
@@ -28,29 +21,47 @@ def popularity(shop_items: DataFrame, purchases: DataFrame, players: DataFrame)
     An item that nobody ever bought is listed with 0. One that was bought only for nothing or for
     negative amounts is not listed.
     """
-    sold = (
-        _sales_by_name(purchases, shop_items)
-        .groupBy("item_id")
-        .agg(F.count("*").alias("sales"), F.count_distinct("user_id").alias("buyers"))
-        .join(shop_items, "item_id")
+    # Purchases that are no sales matter only for which ids they name, so they shrink to those.
+    per_name = (
+        purchases.join(with_name_id(shop_items), "item_id")
+        .groupBy(
+            "name_id",
+            F.when(is_sale(), F.col("user_id")).alias("buyer"),
+            F.when(~is_sale(), F.col("item_id")).alias("unsold_id"),
+        )
+        .agg(F.count_if(is_sale()).alias("sales"))
+        .groupBy("name_id")
+        .agg(
+            F.sum("sales").alias("sales"),
+            F.count("buyer").alias("buyers"),
+            F.count("unsold_id").alias("unsold_ids"),
+        )
     )
-    never_bought = shop_items.join(purchases.select("item_id").distinct(), "item_id", "left_anti")
-    items = group_figures(
-        sold.unionByName(never_bought, allowMissingColumns=True),
-        ["item"],
-        {count: F.zeroifnull(F.sum(count)) for count in ("sales", "buyers")},
+    names = shop_items.groupBy("item").agg(
+        F.min("item_id").alias("name_id"), F.count("*").alias("ids")
     )
-    buyer_share = share(F.col("buyers"), overall(players, F.count("*")))
+    sales, buyers = F.col("sales"), F.col("buyers")
+    # This window sees one row per name in the shop's catalogue.
+    sales_share = share(sales, F.sum(sales).over(Window.partitionBy())).alias("sales_share")
+    buyer_share = share(buyers, overall(players, F.count("*"))).alias("buyer_share")
     return (
-        with_share_of_total(items, "sales", "sales_share")
-        .select("item", "sales", "sales_share", "buyers", buyer_share.alias("buyer_share"))
+        names.join(per_name, "name_id", "left")
+        .fillna(0, ["sales", "buyers", "unsold_ids"])
+        .where((sales > 0) | (F.col("unsold_ids") < F.col("ids")))
+        .select("item", sales, sales_share, buyers, buyer_share)
         .orderBy(F.desc("sales"))
     )
 
 
+def with_name_id(shop_items: DataFrame) -> DataFrame:
+    """Add as `name_id` the lowest `item_id` of each name, so that no text need be shuffled."""
+    return shop_items.withColumn("name_id", F.min("item_id").over(Window.partitionBy("item")))
+
+
 def holdings(purchases: DataFrame, shop_items: DataFrame) -> DataFrame:
     """Each pair of a user and the name of an item sold to them, once."""
-    owned = _sales_by_name(purchases, shop_items).where(filled("user_id")).distinct()
+    sales = purchases.where(is_sale() & filled("user_id")).join(with_name_id(shop_items), "item_id")
+    owned = sales.select("user_id", F.col("name_id").alias("item_id")).distinct()
     return owned.join(shop_items, "item_id").select("user_id", "item")
 
 
@@ -119,10 +130,3 @@ def segment_top_items(
         .withColumn("reach", share(F.col("buyers"), F.col("count")))
         .select("segment_id", "place", "item_id", "item", "buyers", "spend", "reach")
     )
-
-
-def _sales_by_name(purchases: DataFrame, shop_items: DataFrame) -> DataFrame:
-    """The user of each sale, and the lowest `item_id` of its name, so that no text is shuffled."""
-    names = shop_items.withColumn("name_id", F.min("item_id").over(Window.partitionBy("item")))
-    sales = purchases.where(is_sale()).join(names, "item_id")
-    return sales.select("user_id", F.col("name_id").alias("item_id"))

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.purchases import activity, amounts, buyers, frequency, items, payers
+from marketlens.purchases import activity, amounts, buyers, frequency, items, payers, spend
+from marketlens.purchases.terms import REGULAR_PURCHASES
+from marketlens.sources.scratch import job_folder
+from marketlens.sources.stored import save
 from marketlens.sources.tables import read_table, read_tables
 
 
@@ -98,19 +101,28 @@ def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.purchase_gaps(read_table(spark, data_dir, "purchases"))
 
 
-def buyer_frequency_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def buyer_frequency_tier(
+    spark: SparkSession, data_dir: str, min_purchases: int = REGULAR_PURCHASES
+) -> DataFrame:
     """Every regular buyer's mean days between purchases and frequency tier."""
-    return frequency.buyer_tiers(**read_tables(spark, data_dir, ["players", "purchases"]))
+    tables = read_tables(spark, data_dir, ["players", "purchases"])
+    return frequency.buyer_tiers(**tables, min_purchases=min_purchases)
 
 
-def purchase_frequency_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_frequency_tiers(
+    spark: SparkSession, data_dir: str, min_purchases: int = REGULAR_PURCHASES
+) -> DataFrame:
     """The share of payers in each frequency tier of the regular buyers."""
-    return frequency.tier_summary(**read_tables(spark, data_dir, ["players", "purchases"]))
+    tables = read_tables(spark, data_dir, ["players", "purchases"])
+    return frequency.tier_summary(**tables, min_purchases=min_purchases)
 
 
-def frequency_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_tier_moves(
+    spark: SparkSession, data_dir: str, min_purchases: int = REGULAR_PURCHASES
+) -> DataFrame:
     """How regular buyers move between frequency tiers from one year to the next."""
-    return frequency.tier_moves(**read_tables(spark, data_dir, ["players", "purchases"]))
+    tables = read_tables(spark, data_dir, ["players", "purchases"])
+    return frequency.tier_moves(**tables, min_purchases=min_purchases)
 
 
 def player_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +159,16 @@ def daily_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new buyers buy again later, and what they spend."""
     return activity.cohort_retention(read_table(spark, data_dir, "purchases"))
+
+
+def monthly_spend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in spend, by new, returning, growing, shrinking and lapsed buyers."""
+    return spend.monthly_bridge(read_table(spark, data_dir, "purchases"))
+
+
+def purchase_sales_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store sales and buyers by month, segment, payer group and item, with every subtotal."""
+    cube = spend.sales_cube(**read_tables(spark, data_dir, ["purchases", "players"]))
+    return save(cube, job_folder(spark, output_dir))

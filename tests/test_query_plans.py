@@ -2,11 +2,15 @@
 
 import re
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from marketlens.catalog import jobs
 from marketlens.listings.sample import Market, build_sample
+from marketlens.operators import joins
+from marketlens.purchases import amounts, items
+from marketlens.sources.tables import read_table, read_tables
 from tests.support import settings
 
 
@@ -67,3 +71,28 @@ def test_rows_are_shuffled_by_slice(plan, name):
 def test_group_means_need_no_window_cross_join_or_python(plan):
     text = plan("purchase_amount_context")
     assert not re.search("Window|NestedLoop|Cartesian|EvalPython", text)
+
+
+def test_scans_of_the_log_including_those_made_while_planning(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    log, read = read_table(spark, small_dir, "purchases"), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    others = read_tables(spark, small_dir, ["shop_items", "players"])
+    reports = [partial(items.popularity, **others), amounts.amount_context, amounts.amount_summary]
+    for report, scans in zip(reports, [1, 2, 1]):
+        read.value = 0
+        report(purchases=log.mapInArrow(tally, log.schema)).toArrow()
+        assert read.value == scans * log.count()
+
+
+def test_the_log_is_never_shuffled_by_item_or_user_alone(spark, plan, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        exchanges = re.findall("Exchange hashpartitioning.*", plan("purchase_amount_context"))
+    assert exchanges
+    assert all("_salt" in exchange for exchange in exchanges)
