@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import look_up
+from marketlens.purchases.terms import transactions
 from marketlens.sources.stored import StoredTable
-from marketlens.streaming.runner import first_arrivals, run_stream
+from marketlens.streaming.runner import batch_lookup, run_stream
 
 
 def ingest_purchases(purchases: DataFrame, players: DataFrame, folder: str) -> DataFrame:
     """Append each transaction once, with its player's segment and payer flag if `registered`."""
     published = StoredTable(purchases.sparkSession, f"{folder}/published")
-    registered = players.withColumn("registered", F.lit(True))
+    with_player = batch_lookup(players.withColumn("registered", F.lit(True)), "user_id")
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        enriched = look_up(batch, registered, ["user_id"]).fillna({"registered": False})
-        published.append(enriched, batch_no)
+        published.append(with_player(batch).fillna({"registered": False}), batch_no)
 
-    run_stream(first_arrivals(purchases, ["txn_id"]), "append", publish, folder)
+    run_stream(transactions(purchases), "append", publish, folder)
     return published.read()

@@ -3,47 +3,84 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.conditions import filled
+from marketlens.functions.numbers import share
 from marketlens.listings.terms import is_closed
+from marketlens.sources.scratch import scratch_tables
 from marketlens.sources.stored import KeyedTable, StoredTable
-from marketlens.streaming.runner import run_stream
+from marketlens.streaming.runner import batch_lookup, run_stream
 from marketlens.warehouse.listing_changes import initial_state, newer_changes
 
+_COUNTS = ("open_listings", "closed_listings", "priced")
+_BAND_DIGITS = 10
+_LOWEST_BAND = -30
+
 
 def listing_state(
     listing_updates: DataFrame, listings: DataFrame, units: DataFrame, folder: str
 ) -> DataFrame:
     """Each city's open and closed listings and mean asking price, starting from `listings`.
 
-    The listings are stored with their cities, so a batch writes only those that change. The city
-    figures are aggregated anew each time: subtracting old prices would let rounding errors grow.
+    The listings are stored with their cities. A batch reads and writes only those that it changes,
+    and moves the cities' totals by their difference. Only new listings are looked up in `units`.
     """
     spark = listings.sparkSession
     state = KeyedTable(spark, f"{folder}/listings", ["listing_id"])
-    published = StoredTable(spark, f"{folder}/published")
+    totals, published = (StoredTable(spark, f"{folder}/{name}") for name in ("totals", "published"))
     cities = units.select("listing_id", "city_id")
-
-    def store(rows: DataFrame, version: int) -> None:
-        state.upsert(rows, version)
-        published.replace(_city_figures(state.read()), version)
+    with_city = batch_lookup(cities.join(listings, "listing_id", "left_anti"), "listing_id")
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        changes = newer_changes(batch, state.read_keys(batch))
-        their_cities = cities.join(batch.select("listing_id").distinct(), "listing_id")
-        store(changes.join(their_cities, "listing_id", "left"), batch_no + 1)
+        version = batch_no + 1
+        with scratch_tables() as store:
+            known = store(state.read_keys(batch))
+            before = known.select("listing_id", F.struct("*").alias("before"))
+            changes = store(newer_changes(batch, known).join(before, "listing_id", "left"))
+            altered = changes.where(filled("before"))
+            added = with_city(changes.where(~filled("before")))
+            after = altered.withColumn("city_id", F.col("before.city_id")).unionByName(added)
+            moves = _contributions(after, 1).union(_contributions(altered.select("before.*"), -1))
+            # The totals go first, as their moves could not be found again once the state is new.
+            totals.replace(_summed(totals.read().unionByName(moves)), version)
+            state.upsert(after.drop("before"), version)
+        published.replace(_city_figures(totals.read()), version)
 
-    store(initial_state(listings).join(cities, "listing_id", "left"), 0)
+    if not published.batches():
+        state.replace(initial_state(listings).join(cities, "listing_id", "left"), 0)
+        totals.replace(_summed(_contributions(state.read(), 1)), 0)
+        published.replace(_city_figures(totals.read()), 0)
     run_stream(listing_updates.drop("remark"), "append", publish, folder)
     return published.read()
 
 
-def _city_figures(state: DataFrame) -> DataFrame:
-    open_price = F.when(~is_closed() & (F.col("price") > 0), F.col("price"))
-    return (
-        state.where(~F.col("deleted"))
-        .groupBy("city_id")
-        .agg(
-            F.count_if(~is_closed()).alias("open_listings"),
-            F.count_if(is_closed()).alias("closed_listings"),
-            F.avg(open_price).alias("open_price_avg"),
-        )
+def _contributions(state: DataFrame, sign: int) -> DataFrame:
+    """What each listing adds to its city's totals, or with a `sign` of -1 takes from them.
+
+    Prices count as decimals, so that taking one away undoes adding it exactly. To give any double
+    room, they are summed by `band` of magnitude, in units of that band.
+    """
+    price = F.when(~is_closed() & (F.col("price") > 0), F.col("price"))
+    band = F.greatest(F.floor(F.log10(price) / _BAND_DIGITS), F.lit(_LOWEST_BAND))
+    in_units = (price * sign / F.pow(10.0, band * _BAND_DIGITS)).cast("decimal(26,15)")
+    counts = zip(_COUNTS, [~is_closed(), is_closed(), price.isNotNull()])
+    return state.where(~F.col("deleted")).select(
+        "city_id",
+        band.alias("band"),
+        *((holds.cast("bigint") * sign).alias(name) for name, holds in counts),
+        in_units.alias("asked"),
+    )
+
+
+def _summed(contributions: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in (*_COUNTS, "asked"))
+    bands = contributions.groupBy("city_id", "band").agg(*sums)
+    return bands.where(F.col("open_listings") + F.col("closed_listings") > 0)
+
+
+def _city_figures(totals: DataFrame) -> DataFrame:
+    asked = F.col("asked").cast("double") * F.pow(10.0, F.col("band") * _BAND_DIGITS)
+    return totals.groupBy("city_id").agg(
+        F.sum("open_listings").alias("open_listings"),
+        F.sum("closed_listings").alias("closed_listings"),
+        share(F.sum(asked), F.sum("priced")).alias("open_price_avg"),
     )

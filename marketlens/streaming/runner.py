@@ -1,15 +1,16 @@
 """Reading a table as a stream, and running a stream so that it can stop and go on."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.sources.scratch import locate
-from marketlens.sources.stored import StoredTable
-from marketlens.sources.tables import declared_schema, read_table, table_path
+from marketlens.operators.joins import is_few, join_null_safe, look_up
+from marketlens.session import preferred_settings
+from marketlens.sources.scratch import materialize, scratch_folder
+from marketlens.sources.stored import KeyedTable, StoredTable
+from marketlens.sources.tables import COLUMNS, declared_schema, read_table, table_path
 
 _MAX_FILES_PER_BATCH = 2000
 _MAX_PART_ROWS = 100_000
@@ -22,40 +23,53 @@ _STATE_ON_DISK = {
 }
 
 
+class ChangedSourceError(RuntimeError):
+    """A file that a stream has taken is no longer the same, so its results would be stale."""
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = 3
 ) -> DataFrame:
     """A source table as a stream with its declared schema, spread over about `batches` batches.
 
-    A folder of files is read in place, and files added to it reach later runs. A single file
-    cannot grow or be taken in parts, so it is first split into several under `folder`.
+    Files are read in place, and those added to the table's folder reach later runs. If the first
+    run finds fewer files than `batches`, it splits them into more under `folder`. A file that
+    changes once it has been taken raises `ChangedSourceError`.
     """
-    rows = read_table(spark, data_dir, table)
-    source = table_path(data_dir, table)
-    file_system, location = locate(spark, source)
-    if not file_system.isDirectory(location):
+    rows, origin = read_table(spark, data_dir, table), F.col("_metadata.file_path")
+    files = len(rows.inputFiles())
+    taken, parts = (StoredTable(spark, f"{folder}/{name}") for name in ("taken", "input"))
+    if files < batches and not taken.batches():
         part_rows = min(math.ceil(rows.count() / batches), _MAX_PART_ROWS)
-        parts = StoredTable(spark, f"{folder}/input", part_rows)
-        parts.replace(rows, batch_no=0)
-        rows, [source] = parts.read(), parts.folders()
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), _MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(declared_schema(table))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        StoredTable(spark, f"{folder}/input", part_rows).replace(rows.withColumn("origin", origin))
+    _record_files(spark, table_path(data_dir, table), taken)
 
+    def stream(path: str, its_files: int) -> DataFrame:
+        per_batch = min(math.ceil(its_files / batches), _MAX_FILES_PER_BATCH)
+        reader = spark.readStream.schema(declared_schema(table))
+        return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each key pass once, however far apart its copies arrive.
+    # A stream takes only folders and patterns, and this pattern matches a folder or a file.
+    in_place = stream(table_path(data_dir, f"{{{table}}}"), files)
+    if not parts.batches():
+        return in_place
+    copied, [copies] = parts.read(), parts.folders()
+    split = [row.origin for row in copied.select("origin").distinct().collect()]
+    rest = in_place.where(~origin.isin(split)).select(*COLUMNS[table])
+    return stream(copies, len(copied.inputFiles())).union(rest)
 
-    Unlike a batch job, a stream sends all copies of a key to one task without merging them first.
-    So equal rows are thinned out in each input partition before the shuffle.
-    """
 
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            equal_rows = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
-            yield from equal_rows.aggregate([]).to_batches()
+def batch_lookup(table: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Prepare a static table once, for adding its columns to batch after batch by `key`.
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
+    A small table is broadcast. A large one is put into buckets, of which a batch opens its own.
+    """
+    if is_few(table.count()):
+        small = materialize(table)
+        return lambda batch: join_null_safe(batch, F.broadcast(small), [key], "left")
+    bucketed = KeyedTable(table.sparkSession, scratch_folder(table.sparkSession), [key])
+    bucketed.replace(table)
+    return lambda batch: look_up(batch, bucketed.read_keys(batch), [key])
 
 
 def run_stream(
@@ -75,7 +89,8 @@ def run_stream(
         finally:
             batch.unpersist()
 
-    with _state_on_disk(stream.sparkSession):
+    # A query copies the session's settings as it starts.
+    with preferred_settings(stream.sparkSession, _STATE_ON_DISK):
         query = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(process)
@@ -86,14 +101,17 @@ def run_stream(
     query.awaitTermination()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves unset. A query copies them as it starts."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _record_files(spark: SparkSession, source: str, taken: StoredTable) -> None:
+    """Note the size and time of each new file of `source`, and refuse one that has changed."""
+    files = spark.read.load(source, "binaryFile").select("path", "length", "modificationTime")
+    if not taken.batches():
+        taken.append(files)
+        return
+    unknown = files.subtract(taken.read())
+    if changed := unknown.join(taken.read(), "path", "left_semi").first():
+        raise ChangedSourceError(
+            f"{changed.path} has changed since it was streamed. Deliver new rows as new files, "
+            "or start afresh with another output folder."
+        )
+    if not unknown.isEmpty():
+        taken.append(unknown)

@@ -9,6 +9,7 @@ from marketlens.functions.conditions import filled
 from marketlens.functions.dates import month_start
 from marketlens.functions.numbers import share
 from marketlens.purchases.amounts import amount_statistics
+from marketlens.purchases.items import with_name_id
 from marketlens.purchases.terms import (
     is_buyer_purchase,
     is_free,
@@ -16,9 +17,11 @@ from marketlens.purchases.terms import (
     money_total,
     payer_group,
     purchased_on,
+    transactions,
 )
+from marketlens.sources.scratch import scratch_tables
 from marketlens.sources.stored import KeyedTable, StoredTable
-from marketlens.streaming.runner import first_arrivals, run_stream
+from marketlens.streaming.runner import run_stream
 
 
 def daily_amounts(purchases: DataFrame, folder: str) -> DataFrame:
@@ -62,7 +65,7 @@ def segment_spend(purchases: DataFrame, players: DataFrame, folder: str) -> Data
     it meets the players, and then added to the published totals.
     """
     keys = ["month_start", "segment_id", "payer_group"]
-    published = KeyedTable(purchases.sparkSession, f"{folder}/published", keys)
+    published = KeyedTable(purchases.sparkSession, f"{folder}/published", keys, buckets=1)
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         parts = (
@@ -80,38 +83,56 @@ def segment_spend(purchases: DataFrame, players: DataFrame, folder: str) -> Data
         published.upsert(totals.where("changed").drop("changed"), batch_no)
 
     paid = purchases.where(is_buyer_purchase()).drop("item_id")
-    run_stream(first_arrivals(paid, ["txn_id"]), "append", publish, folder)
+    run_stream(transactions(paid), "append", publish, folder)
     return published.read()
 
 
 def item_popularity(purchases: DataFrame, shop_items: DataFrame, folder: str) -> DataFrame:
-    """The item names ranked by sales, with their exact numbers of distinct buyers."""
-    sales = purchases.where(is_sale()).join(shop_items, "item_id").select("item", "user_id")
-    # A stream cannot count distinct values, but it can let each buyer of an item pass only once.
-    new_buyers = first_arrivals(sales.where(filled("user_id")), sales.columns)
-    items = (
-        sales.withColumn("is_new_buyer", F.lit(False))
-        .unionByName(new_buyers.withColumn("is_new_buyer", F.lit(True)))
-        .groupBy("item")
-        .agg(
-            F.count_if(~F.col("is_new_buyer")).alias("sales"),
-            F.count_if("is_new_buyer").alias("buyers"),
-        )
-    )
-    ranking = StoredTable(purchases.sparkSession, f"{folder}/published")
+    """The item names ranked by sales, with their exact numbers of distinct buyers.
 
-    def publish(catalogue: DataFrame, batch_no: int) -> None:
-        # These windows see one row per name in the shop's catalogue.
-        total = F.sum("sales").over(Window.partitionBy())
-        rank = F.dense_rank().over(Window.orderBy(F.desc("sales"))).cast("bigint")
-        standing = {"sales_share": share(F.col("sales"), total), "sales_rank": rank}
-        ranking.replace(catalogue.withColumns(standing), batch_no)
+    Each batch is reduced to pairs of a user and a name's id. The pairs seen so far are stored, and
+    only the new ones add buyers.
+    """
+    spark, pair = purchases.sparkSession, ["user_id", "name_id"]
+    owners = KeyedTable(spark, f"{folder}/owners", pair)
+    totals, ranking = (StoredTable(spark, f"{folder}/{name}") for name in ("totals", "published"))
+    name_ids = with_name_id(shop_items).drop("item")
 
-    run_stream(items, "complete", publish, folder)
+    def publish(batch: DataFrame, batch_no: int) -> None:
+        with scratch_tables() as store:
+            sales = store(batch.join(name_ids, "item_id").groupBy(*pair).count())
+            new_pairs = sales.where(filled("user_id")).select(*pair)
+            if owners.batches():
+                new_pairs = store(new_pairs.join(owners.read_keys(new_pairs), pair, "left_anti"))
+            parts = sales.select("name_id", "count", F.lit(0)).union(
+                new_pairs.select("name_id", F.lit(0), F.lit(1))
+            )
+            parts = parts.union(totals.read()) if totals.batches() else parts
+            per_name = parts.toDF("name_id", "sales", "buyers").groupBy("name_id")
+            sums = (F.sum(count).alias(count) for count in ("sales", "buyers"))
+            # The totals go first, as the pairs would no longer look new once they are stored.
+            totals.replace(per_name.agg(*sums), batch_no)
+            owners.upsert(new_pairs, batch_no)
+        ranking.replace(_standings(totals.read(), shop_items), batch_no)
+
+    run_stream(purchases.where(is_sale()).select("user_id", "item_id"), "append", publish, folder)
     return ranking.read()
 
 
+def _standings(totals: DataFrame, shop_items: DataFrame) -> DataFrame:
+    # These windows see one row per name in the shop's catalogue.
+    total = F.sum("sales").over(Window.partitionBy())
+    rank = F.dense_rank().over(Window.orderBy(F.desc("sales"))).cast("bigint")
+    return totals.join(shop_items.withColumnRenamed("item_id", "name_id"), "name_id").select(
+        "item",
+        "sales",
+        "buyers",
+        share(F.col("sales"), total).alias("sales_share"),
+        rank.alias("sales_rank"),
+    )
+
+
 def _publish_changes(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    published = KeyedTable(totals.sparkSession, f"{folder}/published", keys)
+    published = KeyedTable(totals.sparkSession, f"{folder}/published", keys, buckets=1)
     run_stream(totals, "update", published.upsert, folder)
     return published.read()

@@ -6,14 +6,14 @@ summaries of the same users.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
-from marketlens.functions.dates import mean_gap_days, time_slot
+from marketlens.functions.dates import mean_gap_days, month_number, time_slot
 from marketlens.operators.ranking import top_per_group
-from marketlens.operators.summaries import overall
 from marketlens.purchases.terms import (
     REGULAR_PURCHASES,
     SESSION_GAP,
@@ -21,9 +21,10 @@ from marketlens.purchases.terms import (
     money_total,
     paid_amount,
     purchased_on,
+    transactions,
 )
 from marketlens.sources.stored import KeyedTable
-from marketlens.streaming.runner import first_arrivals, run_stream
+from marketlens.streaming.runner import run_stream
 
 
 def buyer_gaps(
@@ -46,8 +47,14 @@ def buyer_gaps(
 
 
 def sessions(purchases: DataFrame, folder: str, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each user's shopping sessions. A late purchase extends a session or joins two into one."""
-    published = KeyedTable(purchases.sparkSession, f"{folder}/published", ["user_id", "started_at"])
+    """Each user's shopping sessions. A late purchase extends a session or joins two into one.
+
+    Sessions are stored by user and by the month in which they end, so a batch opens no month
+    before its own purchases.
+    """
+    keys, month = ["user_id", "ended_at"], month_number(F.col("ended_at"))
+    published = KeyedTable(purchases.sparkSession, f"{folder}/published", keys, period=month)
+    first_month = month_number(F.col("purchased_at") - gap)
 
     def live(stored: DataFrame) -> DataFrame:
         return stored.where(~F.col("replaced")).drop("replaced")
@@ -55,12 +62,12 @@ def sessions(purchases: DataFrame, folder: str, gap: timedelta = SESSION_GAP) ->
     def publish(batch: DataFrame, batch_no: int) -> None:
         spans = _short_spans(batch, gap).withColumn("stored", F.lit(False))
         if published.batches():
-            nearby = live(published.read_part(lambda stored: _near_batch(stored, batch, gap)))
-            spans = spans.unionByName(nearby.withColumn("stored", F.lit(True)))
+            nearby = published.read_near(batch, first_month, partial(_near_batch, batch, gap))
+            spans = spans.unionByName(live(nearby).withColumn("stored", F.lit(True)))
         published.upsert(_merge_spans(spans, gap), batch_no)
 
     dated = purchases.where(filled("user_id", "purchased_at"))
-    new_rows = first_arrivals(dated.drop("item_id"), ["txn_id"]).drop("txn_id")
+    new_rows = transactions(dated.drop("item_id")).drop("txn_id")
     run_stream(new_rows, "append", publish, folder)
     return live(published.read())
 
@@ -110,15 +117,14 @@ def _short_spans(batch: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _near_batch(stored: DataFrame, batch: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that the batch may touch. The scan skips those that ended before it."""
+def _near_batch(batch: DataFrame, gap: timedelta, stored: DataFrame) -> DataFrame:
+    """The stored sessions that the batch may touch."""
     reach = batch.groupBy("user_id").agg(
         (F.min("purchased_at") - gap).alias("reach_from"),
         (F.max("purchased_at") + gap).alias("reach_to"),
     )
     return (
-        stored.where(F.col("ended_at") >= overall(batch, F.min("purchased_at") - gap))
-        .join(reach, "user_id")
+        stored.join(reach, "user_id")
         .where(F.col("ended_at") >= F.col("reach_from"))
         .where(F.col("started_at") <= F.col("reach_to"))
         .select(*stored.columns)
@@ -137,21 +143,21 @@ def _merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
         .withColumn("session", F.count_if("starts").over(timeline))
         .groupBy("user_id", "session")
         .agg(
-            F.min("started_at").alias("start"),
-            F.max("ended_at").alias("ended_at"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("end"),
             F.sum("transactions").alias("transactions"),
             money_total("spend").alias("spend"),
             F.every("stored").alias("untouched"),
-            F.collect_list(F.when(F.col("stored"), F.col("started_at"))).alias("stored_starts"),
+            F.collect_list(F.when(F.col("stored"), F.col("ended_at"))).alias("stored_ends"),
         )
         .where(~F.col("untouched"))
     )
-    starts = F.explode(F.array_union(F.array("start"), "stored_starts"))
-    return merged.withColumn("started_at", starts).select(
+    ends = F.explode(F.array_union(F.array("end"), "stored_ends"))
+    return merged.withColumn("ended_at", ends).select(
         "user_id",
         "started_at",
         "ended_at",
         "transactions",
         "spend",
-        (F.col("started_at") != F.col("start")).alias("replaced"),
+        (F.col("ended_at") != F.col("end")).alias("replaced"),
     )

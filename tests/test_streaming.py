@@ -7,11 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketlens.catalog import defining_sql, jobs
-from marketlens.sources.stored import StoredTable
+from marketlens.sources.stored import KeyedTable, StoredTable
 from marketlens.sources.tables import COLUMNS, table_path
 from marketlens.streaming import queries
+from marketlens.streaming.runner import ChangedSourceError
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, purchase, run_sql, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    purchase,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 STREAMS = {name: job for name, job in jobs().items() if job.__module__ == queries.__name__}
 FEEDS = ("purchases", "listing_updates")
@@ -88,3 +96,47 @@ def test_a_late_purchase_joins_two_sessions(spark, tmp_path):
         purchase(1, at=noon), purchase(2, at=one)
     ) == [(noon, noon, 1), (one, one, 1)]
     assert sessions_after(purchase(3, at=half_past), purchase(1, at=noon)) == [(noon, one, 3)]
+
+
+def test_a_folder_of_one_file_runs_in_several_batches_and_takes_later_files(spark, tmp_path):
+    for ids in (range(6), range(6, 8)):
+        deliver(tmp_path, "purchases", map(purchase, ids))
+        days = queries.stream_daily_amounts(spark, tmp_path, f"{tmp_path}/output")
+    assert tuples(days, "purchases") == [(8,)]
+    assert StoredTable(spark, f"{tmp_path}/output/published").batches() == [0, 1, 2, 3]
+
+
+def test_a_replaced_file_is_refused(spark, tmp_path):
+    write_tables(tmp_path, purchases=[purchase(1)])
+    queries.stream_daily_amounts(spark, tmp_path, f"{tmp_path}/output")
+    write_tables(tmp_path, purchases=[purchase(1), purchase(2)])
+    with pytest.raises(ChangedSourceError, match="purchases.parquet"):
+        queries.stream_daily_amounts(spark, tmp_path, f"{tmp_path}/output")
+
+
+@pytest.mark.parametrize("name", ["stream_listing_state", "stream_purchase_sessions"])
+def test_a_batch_of_one_row_opens_one_partition_of_the_state(spark, tmp_path, monkeypatch, name):
+    def run_after(rows):
+        deliver(tmp_path, "purchases", [purchase(n + 99 * len(rows), n, at=at) for n, at in rows])
+        updates = [(n, n, at, "update", None, None, 2.0, None) for n, at in rows]
+        deliver(tmp_path, "listing_updates", updates)
+        STREAMS[name](spark, tmp_path, f"{tmp_path}/output")
+
+    def watched_scan(*arguments):
+        rows = scan(*arguments)
+        opened.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    def final_read(table):
+        monkeypatch.undo()
+        return table.read()
+
+    deliver(tmp_path, "listings", [(n, None, None, 1.0) for n in range(60)])
+    deliver(tmp_path, "units", [(n, 1, 1, None, None, None, None) for n in range(60)])
+    run_after([(n, datetime(2024, 1 + n % 3, 5)) for n in range(60)])
+    opened, scan = set(), KeyedTable._scan
+    monkeypatch.setattr(KeyedTable, "_scan", watched_scan)
+    if name == "stream_purchase_sessions":
+        monkeypatch.setattr(KeyedTable, "read", final_read)
+    run_after([(2, datetime(2024, 3, 9))])
+    assert len(opened) == 1
