@@ -1,5 +1,7 @@
 """How long listings stay on the market."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import denoise, ratio, share
 from marketlens.listings.terms import DURATIONS, LONGER, days_observed, is_closed
 from marketlens.operators import distributions as dist
+from marketlens.operators.correlation import rank_correlations
 from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_tile
 from marketlens.operators.summaries import rate
@@ -27,13 +30,17 @@ def duration_profile(sample: DataFrame) -> DataFrame:
         kind = sample.schema[measure].dataType
         return dist.discrete(measure, 0.5).cast(kind).alias(f"{measure}_median")
 
-    def modes(measure: str) -> DataFrame:
-        most_frequent = dist.modes(counts.where(F.col("measure") == measure), keys)
-        return most_frequent.select(*keys, F.col("value").cast("int").alias(f"{measure}_mode"))
+    def modes(measure: str) -> Column:
+        is_mode = (F.col("measure") == measure) & (F.col("occurrences") == F.col("most"))
+        return F.collect_list(F.when(is_mode, F.col("value").cast("int"))).alias(f"{measure}_mode")
 
+    # Counts of rooms and balconies have few values. Other measures are spread by their value.
+    spread = F.when(~F.col("measure").isin("balconies", "rooms"), F.col("value"))
+    most = F.max("occurrences").over(Window.partitionBy(*keys, "measure", spread))
     listings = dist.measured("unit_price")
     price_sum = dist.value_sum("unit_price", "decimal(10,0)")
-    figures = dist.cumulate(counts, keys).groupBy(*keys).agg(
+    values = dist.cumulate(counts, keys).withColumn("most", most)
+    figures = values.groupBy(*keys).agg(
         listings.alias("listings"),
         ratio(price_sum, listings).cast("bigint").alias("unit_price_avg"),
         F.round(denoise(dist.deviation("unit_price"))).cast("bigint").alias("unit_price_sd"),
@@ -43,13 +50,18 @@ def duration_profile(sample: DataFrame) -> DataFrame:
         median("area"),
         median("balconies"),
         median("rooms"),
+        modes("balconies"),
+        modes("rooms"),
     )
-    balcony_modes = modes("balconies").where(filled("balconies_mode"))
-    return figures.join(balcony_modes, keys).join(modes("rooms"), keys)
+    by_balconies = figures.withColumn("balconies_mode", F.explode("balconies_mode"))
+    return by_balconies.withColumn("rooms_mode", F.explode_outer("rooms_mode"))
 
 
-def durations_by_price_band(sample: DataFrame, bands: int = 5) -> DataFrame:
-    """The mix of duration classes in each of a region's equally filled price bands."""
+def durations_by_price_band(
+    sample: DataFrame, bands: int = 5, durations: Iterable[str] = tuple(DURATIONS)
+) -> DataFrame:
+    """The mix of the sample's `durations` in each of a region's equally filled price bands."""
+    classes = dict.fromkeys([*durations, LONGER])
     keys = ["region", "band"]
     closed = sample.where(is_closed()).select(
         "listing_id", "region", "unit_price", "days_listed", "duration"
@@ -60,7 +72,7 @@ def durations_by_price_band(sample: DataFrame, bands: int = 5) -> DataFrame:
         F.count("*").alias("listings"),
         F.min("unit_price").alias("price_from"),
         F.max("unit_price").alias("price_to"),
-        *(rate(F.col("duration") == name).alias(f"{name}_share") for name in (*DURATIONS, LONGER)),
+        *(rate(F.col("duration") == name).alias(f"{name}_share") for name in classes),
     )
     medians = (
         dist.distribution(banded, keys, ["days_listed"])
@@ -70,6 +82,13 @@ def durations_by_price_band(sample: DataFrame, bands: int = 5) -> DataFrame:
     return mix.join(medians, keys)
 
 
+def duration_correlations(sample: DataFrame) -> DataFrame:
+    """Spearman's coefficient between each two measures of a region's closed listings."""
+    measures = ["days_listed", "unit_price", "area", "rooms", "balconies"]
+    correlations = rank_correlations(sample.where(is_closed()), ["region"], measures)
+    return correlations.withColumnRenamed("rows", "listings")
+
+
 def survival_curve(sample: DataFrame, listings: DataFrame) -> DataFrame:
     """The Kaplan-Meier share of each region's listings still on the market after each day.
 

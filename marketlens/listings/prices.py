@@ -7,16 +7,13 @@ from marketlens.functions.conditions import filled
 from marketlens.functions.dates import month_number, month_start
 from marketlens.listings.terms import is_closed, is_delete, plausibly_priced, priced_listings
 from marketlens.operators import distributions as dist
+from marketlens.operators.clipping import clip_repeatedly
 from marketlens.operators.joins import look_up
 from marketlens.operators.neighbours import NeighbourSearch
 from marketlens.operators.ordering import ordered_groups
-from marketlens.operators.outliers import clip_repeatedly
 from marketlens.operators.sequences import with_previous
 from marketlens.sources.scratch import materialize
 
-# Roughly how many square metres flats with the same number of rooms differ by.
-_AREA_SPREAD = 20.0
-
 
 def peer_prices(listings: DataFrame, units: DataFrame) -> DataFrame:
     """Each listing's unit price beside the median for its city, room count and year."""
@@ -94,7 +91,6 @@ def comparables(
         count=count,
         lookback_days=lookback_days,
         digits=4,
-        spread=_AREA_SPREAD,
     )
     found = search.run(open_flats, flats.where(is_closed()).drop("days_listed"))
     return (

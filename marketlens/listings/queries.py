@@ -10,6 +10,7 @@ from marketlens.listings.sample import (
     build_sample,
     sample_funnel,
 )
+from marketlens.listings.terms import STUDY_YEARS, TOWN_SHARE
 from marketlens.sources.tables import read_table, read_tables
 
 _ADVERTS = ["listings", "units"]
@@ -23,10 +24,13 @@ def listing_sample(
 
 
 def listing_sample_funnel(
-    spark: SparkSession, data_dir: str, rules: SampleRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: SampleRules = DEFAULT_RULES,
+    years: tuple[int, int] = STUDY_YEARS,
 ) -> DataFrame:
     """How many rows each cleaning rule of the sample removes."""
-    return sample_funnel(Market.read(spark, data_dir), rules)
+    return sample_funnel(Market.read(spark, data_dir), rules, years)
 
 
 def listing_duration_profile(
@@ -40,7 +44,15 @@ def duration_by_price_band(
     spark: SparkSession, data_dir: str, rules: SampleRules = DEFAULT_RULES
 ) -> DataFrame:
     """Whether dearer flats stay longer: durations across five price bands of each region."""
-    return durations.durations_by_price_band(listing_sample(spark, data_dir, rules))
+    sample = listing_sample(spark, data_dir, rules)
+    return durations.durations_by_price_band(sample, durations=rules.durations)
+
+
+def listing_rank_correlations(
+    spark: SparkSession, data_dir: str, rules: SampleRules = DEFAULT_RULES
+) -> DataFrame:
+    """How strongly time on the market, price, size and layout go together in each region."""
+    return durations.duration_correlations(listing_sample(spark, data_dir, rules))
 
 
 def listing_survival_curve(
@@ -52,15 +64,20 @@ def listing_survival_curve(
 
 
 def listing_seasonality(
-    spark: SparkSession, data_dir: str, rules: SampleRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: SampleRules = DEFAULT_RULES,
+    years: tuple[int, int] = STUDY_YEARS,
 ) -> DataFrame:
     """The calendar months ranked by listings published and removed."""
-    return seasons.seasonality(listing_sample(spark, data_dir, rules))
+    return seasons.seasonality(listing_sample(spark, data_dir, rules), years)
 
 
-def listing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_calendar(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = STUDY_YEARS
+) -> DataFrame:
     """Each listing of the study years with its removal date, months and duration class."""
-    return seasons.calendar(read_table(spark, data_dir, "listings"))
+    return seasons.calendar(read_table(spark, data_dir, "listings"), years)
 
 
 def city_monthly_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,24 +86,33 @@ def city_monthly_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_city_scorecard(
-    spark: SparkSession, data_dir: str, rules: SampleRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: SampleRules = DEFAULT_RULES,
+    town_share: float = TOWN_SHARE,
 ) -> DataFrame:
     """Market figures for the busier half of the outlying towns."""
-    return towns.city_scorecard(listing_sample(spark, data_dir, rules))
+    return towns.city_scorecard(listing_sample(spark, data_dir, rules), town_share)
 
 
 def listing_city_variation(
-    spark: SparkSession, data_dir: str, rules: SampleRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: SampleRules = DEFAULT_RULES,
+    town_share: float = TOWN_SHARE,
 ) -> DataFrame:
     """How much the scorecard's towns differ in mean price and mean size."""
-    return towns.city_variation(listing_city_scorecard(spark, data_dir, rules))
+    return towns.city_variation(listing_city_scorecard(spark, data_dir, rules, town_share))
 
 
 def busy_city_listings(
-    spark: SparkSession, data_dir: str, rules: SampleRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: SampleRules = DEFAULT_RULES,
+    town_share: float = TOWN_SHARE,
 ) -> DataFrame:
     """The single listings behind the town scorecard."""
-    return towns.busy_city_listings(listing_sample(spark, data_dir, rules))
+    return towns.busy_city_listings(listing_sample(spark, data_dir, rules), town_share)
 
 
 def unit_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

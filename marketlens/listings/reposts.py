@@ -83,21 +83,23 @@ def repost_groups(
 
 
 def market_spells(listings: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per flat, with its dated adverts merged by `repost_groups`.
+    """One row per flat, with its adverts merged by `repost_groups`.
 
     The flat goes by its smallest listing id, and stays on the market while any advert is open.
+    Only positive prices count. A date that is missing, or follows from a negative count of days,
+    is null, and so is the time on the market that would rest on it.
     """
-    in_time = F.struct("published_on", "listing_id")
+    in_time = F.when(F.col("price") > 0, F.struct("published_on", "listing_id"))
+    removal = F.when(F.col("days_listed") >= 0, removed_on())
     return (
-        listings.where(filled("published_on"))
-        .join(groups.select("listing_id", "group_id"), "listing_id", "left")
+        listings.join(groups.select("listing_id", "group_id"), "listing_id", "left")
         .groupBy(F.coalesce("group_id", "listing_id").alias("flat_id"))
         .agg(
             F.count("*").alias("adverts"),
             F.min_by("price", in_time).alias("first_price"),
             F.max_by("price", in_time).alias("last_price"),
             F.min("published_on").alias("first_published_on"),
-            F.when(F.every(is_closed()), F.max(removed_on())).alias("last_removed_on"),
+            F.when(F.every(is_closed()), F.max(removal)).alias("last_removed_on"),
         )
         .withColumn("days_on_market", F.datediff("last_removed_on", "first_published_on"))
     )

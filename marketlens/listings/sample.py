@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.conditions import all_of
+from marketlens.functions.conditions import all_of, require_range
 from marketlens.functions.dates import in_years
 from marketlens.functions.labels import recode
 from marketlens.functions.numbers import unit_price
@@ -23,7 +23,7 @@ from marketlens.listings.terms import (
     is_closed,
 )
 from marketlens.operators.outliers import Bound, within_bounds
-from marketlens.sources.tables import read_tables
+from marketlens.sources.tables import MARKET_TABLES, read_tables
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,7 @@ class Market:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Market":
         """Read the tables from a folder, with their declared schemas."""
-        tables = ["listings", "units", "cities", "settlement_types"]
-        return cls(**read_tables(spark, data_dir, tables))
+        return cls(**read_tables(spark, data_dir, MARKET_TABLES))
 
 
 @dataclass(frozen=True)
@@ -53,6 +52,9 @@ class SampleRules:
     bounds: Sequence[Bound] = UNIT_BOUNDS
     durations: Mapping[str, tuple[float, float]] = field(default_factory=DURATIONS.copy)
 
+    def __post_init__(self) -> None:
+        require_range("unit prices", *self.unit_prices)
+
 
 DEFAULT_RULES = SampleRules()
 

@@ -1,15 +1,16 @@
 WITH adverts AS (
     SELECT *, coalesce(group_id, listing_id) AS flat_id
     FROM listings
-    JOIN ${removal_dates} USING (listing_id, published_on)
+    JOIN (SELECT listing_id, removed_on FROM ${removal_dates}) USING (listing_id)
     LEFT JOIN (SELECT listing_id, group_id FROM ${listing_repost_groups}) USING (listing_id)
 )
 SELECT flat_id,
        count(*) AS adverts,
-       first(price ORDER BY published_on, listing_id) AS first_price,
-       last(price ORDER BY published_on, listing_id) AS last_price,
+       first(price ORDER BY published_on, listing_id) FILTER (price > 0) AS first_price,
+       last(price ORDER BY published_on, listing_id) FILTER (price > 0) AS last_price,
        min(published_on) AS first_published_on,
-       if(count(removed_on) = count(*), max(removed_on), NULL) AS last_removed_on,
+       if(count(days_listed) = count(*), max(removed_on) FILTER (days_listed >= 0), NULL)
+           AS last_removed_on,
        (last_removed_on - first_published_on)::INTEGER AS days_on_market
 FROM adverts
 GROUP BY flat_id

@@ -17,6 +17,9 @@ OUTER = "outer"
 # The first and last year that the data covers in full.
 STUDY_YEARS = (2015, 2018)
 
+# The share of the outlying towns, from the busiest, that the scorecard compares.
+TOWN_SHARE = 0.5
+
 # Prices per square metre outside this closed range are taken for typing errors.
 PLAUSIBLE_UNIT_PRICES = (20_000, 340_000)
 

@@ -3,25 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numbers import denoise, ratio
-from marketlens.listings.terms import OUTER, is_closed
+from marketlens.functions.numbers import denoise, mean_ceiling, ratio
+from marketlens.listings.terms import OUTER, TOWN_SHARE, is_closed
 from marketlens.operators.joins import look_up
 from marketlens.operators.ranking import largest_groups
 from marketlens.operators.summaries import rate, variation
 from marketlens.sources.scratch import materialize
 
 
-def city_scorecard(sample: DataFrame, parts: int = 2) -> DataFrame:
-    """Market figures for the busiest `1/parts` of the outlying towns, grouped by name."""
+def city_scorecard(sample: DataFrame, town_share: float = TOWN_SHARE) -> DataFrame:
+    """Market figures for the busiest `town_share` of the outlying towns, grouped by name."""
     towns = _outlying(sample).groupBy("city")
     figures = towns.agg(
         F.count("*").alias("listings"),
         rate(is_closed(), 2).alias("closed_share"),
         _whole_mean("unit_price", -2).alias("unit_price_avg"),
         F.bround(denoise(F.avg("area"))).cast("bigint").alias("area_avg"),
-        F.ceil(denoise(F.avg("days_listed"))).alias("days_listed_avg"),
+        mean_ceiling("days_listed").alias("days_listed_avg"),
     )
-    return largest_groups(figures, "city", "listings", parts)
+    return largest_groups(figures, "city", "listings", town_share)
 
 
 def city_variation(scorecard: DataFrame) -> DataFrame:
@@ -36,12 +36,12 @@ def city_variation(scorecard: DataFrame) -> DataFrame:
     )
 
 
-def busy_city_listings(sample: DataFrame, parts: int = 2) -> DataFrame:
+def busy_city_listings(sample: DataFrame, town_share: float = TOWN_SHARE) -> DataFrame:
     """The single listings behind `city_scorecard`, each with its town's number of listings."""
     details = ["unit_price", "area", "days_listed"]
     outer = materialize(_outlying(sample).select("listing_id", "city", *details))
     sizes = outer.groupBy("city").agg(F.count("*").alias("city_listings"))
-    busy = largest_groups(sizes, "city", "city_listings", parts)
+    busy = largest_groups(sizes, "city", "city_listings", town_share)
     return look_up(outer, busy, ["city"], "inner").select(
         "listing_id", "city", "city_listings", *details
     )

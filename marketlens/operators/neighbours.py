@@ -1,21 +1,19 @@
 """Exact nearest neighbours by one number, among the rows of a recent period."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import top_per_group
-from marketlens.sources.scratch import materialize
+from marketlens.operators.sequences import with_running_total
+from marketlens.sources.scratch import Store, materialize, scratch_tables
 
 _PERIODS_PER_LOOKBACK = 2
-_RADIUS_GROWTH = 20
-# About how many candidates of all groups and dates lie within the first radius of a probe.
-_CANDIDATES_IN_FIRST_RADIUS = 150
+_REACH_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -25,10 +23,10 @@ class NeighbourSearch:
     Only candidates dated 0 to `lookback_days` before the probe count. The gap in value is rounded
     to `digits` decimals, and ties go to the later `day`, then the smaller `identifier`.
 
-    Probes meet only the candidates within a radius, through an equi-join on a grid, and those that
-    find too few try again with a wider one. The more candidates there are, the narrower the first
-    radius. The widest is `spread`, the rough width of the values' distribution, and the isolated
-    probes that it leaves over are searched without limit. It affects the cost and no result.
+    The distinct values on offer in each group and period are ranked. A probe meets only those
+    within a few ranks of its own value, through an equi-join on cells of ranks, so its work is the
+    same where values are dense as where they are sparse. It looks further only while a value that
+    it has not seen could be as close as its last neighbour.
     """
 
     keys: Sequence[str]
@@ -38,7 +36,6 @@ class NeighbourSearch:
     count: int
     lookback_days: int
     digits: int
-    spread: float
 
     @property
     def probe_columns(self) -> list[str]:
@@ -50,25 +47,43 @@ class NeighbourSearch:
 
         Each element holds the `place` from 1, the `gap` and the whole `candidate` row.
         """
-        eligible = materialize(self._eligible(candidates))
-        pending = materialize(probes.select(*self.probe_columns).distinct())
-        answers = []
-        for radius in self._radii(eligible.count()):
-            found = self._within(pending, eligible, radius)
-            answers.append(materialize(found.where(F.size("neighbours") == self.count)))
-            pending = materialize(pending.join(answers[-1], self.probe_columns, "left_anti"))
-            if pending.isEmpty():
-                break
-        else:
-            answers.append(materialize(self._within(pending, eligible, math.inf)))
-        return reduce(DataFrame.unionByName, answers)
-
-    def _radii(self, candidates: int) -> list[float]:
-        if candidates <= _CANDIDATES_IN_FIRST_RADIUS:
-            return []
-        first = max(self.spread * _CANDIDATES_IN_FIRST_RADIUS / candidates, 10**-self.digits)
-        widenings = max(round(math.log(self.spread / first, _RADIUS_GROWTH)), 0)
-        return np.geomspace(first, self.spread, widenings + 1).tolist()
+        answers, reach = [], 2 * self.count
+        with scratch_tables() as store:
+            pending, offered = self._ranked(probes, candidates, store)
+            while not (answers and pending.isEmpty()):
+                found = store(self._within(pending, offered, reach))
+                last_gap, horizon = F.get("neighbours", self.count - 1)["gap"], F.col("horizon")
+                is_final = horizon.isNull() | (last_gap < horizon).eqNullSafe(True)
+                answers.append(found.where(is_final & (F.size("neighbours") > 0)))
+                pending = found.where(~is_final).select(*pending.columns)
+                reach *= _REACH_GROWTH
+            every = reduce(DataFrame.unionByName, answers)
+            return materialize(every.select(*self.probe_columns, "neighbours"))
+
+    def _ranked(
+        self, probes: DataFrame, candidates: DataFrame, store: Store
+    ) -> tuple[DataFrame, DataFrame]:
+        """Both sides with their `_period`, and as `_rank` the values on offer up to their own."""
+
+        def period(day_number: Column) -> Column:
+            return F.floor(day_number / (self.lookback_days // _PERIODS_PER_LOOKBACK + 1))
+
+        asking = probes.select(*self.probe_columns, period(F.unix_date(self.day)).alias("_period"))
+        periods = F.sequence(period(F.col("_first_day")), period(F.col("_last_day")))
+        offered = store(self._eligible(candidates)).withColumn("_period", F.explode(periods))
+        place = [*self.keys, "_period", self.value]
+        values = store(
+            offered.select(*place, F.lit(1).alias("_on_offer"))
+            .union(asking.select(*place, F.lit(0)))
+            .groupBy(*place)
+            .agg(F.max("_on_offer").alias("_on_offer"))
+        )
+        in_order = ordered_groups(values, place[:-1], [self.value])
+        ranks = store(with_running_total(in_order, F.col("_on_offer"), "_rank", "_ranks"))
+        return (
+            asking.distinct().join(ranks.drop("_on_offer"), place),
+            store(offered.join(ranks.select(*place, F.col("_rank").alias("_other_rank")), place)),
+        )
 
     def _eligible(self, candidates: DataFrame) -> DataFrame:
         """Give each candidate the span of probe days on which it can be chosen.
@@ -84,42 +99,39 @@ class NeighbourSearch:
         displaced_on = F.lead(day, self.count).over(equals)
         return preferred.select(
             *self.keys,
+            self.value,
             F.struct(*candidates.columns).alias("candidate"),
             day.alias("_first_day"),
             F.least(day + self.lookback_days, displaced_on - 1).alias("_last_day"),
         )
 
-    def _within(self, probes: DataFrame, eligible: DataFrame, radius: float) -> DataFrame:
-        day, value = F.unix_date(self.day), F.col(self.value)
-        other = F.col("candidate")[self.value]
-        reach = radius + 10**-self.digits
-
-        def cell(number: Column) -> Column:
-            return F.floor(number / (2 * reach))
+    def _within(self, probes: DataFrame, offered: DataFrame, reach: int) -> DataFrame:
+        """Each probe's `neighbours` among the `reach` values on either side of its own.
 
-        def period(day_number: Column) -> Column:
-            return F.floor(day_number / (self.lookback_days // _PERIODS_PER_LOOKBACK + 1))
-
-        if radius == math.inf:
-            cells = F.array(cell(value))
-        else:
-            cells = F.sequence(cell(value - reach), cell(value + reach))
-        periods = F.sequence(period(F.col("_first_day")), period(F.col("_last_day")))
-        asking = probes.select("*", period(day).alias("_period"), F.explode(cells).alias("_cell"))
-        offered = eligible.select(
-            "*", F.explode(periods).alias("_period"), cell(other).alias("_cell")
-        )
+        Its `horizon` is the smaller gap to the outermost of these values that have more behind
+        them, and null if it has seen all.
+        """
+        rank, other_rank = F.col("_rank"), F.col("_other_rank")
+        lowest, highest = rank - reach + 1, rank + reach
+        cells = F.sequence(F.floor(lowest / reach), F.floor(highest / reach))
+        is_outermost = other_rank.isin(lowest, highest) & other_rank.between(2, F.col("_ranks") - 1)
+        is_eligible = F.unix_date(self.day).between(F.col("_first_day"), F.col("_last_day"))
+        # One ranking serves both purposes, so a pair enters it once for each that it has.
+        purposes = F.array_compact(F.array(F.when(is_eligible, True), F.when(is_outermost, False)))
+        gap = F.round(F.abs(F.col(self.value) - F.col("candidate")[self.value]), self.digits)
         pairs = (
-            asking.join(offered, [*self.keys, "_period", "_cell"])
-            .where(day.between(F.col("_first_day"), F.col("_last_day")))
-            .where(F.abs(value - other) <= reach)
-            .withColumn("gap", F.round(F.abs(value - other), self.digits))
+            probes.withColumn("_cell", F.explode(cells))
+            .join(
+                offered.drop(self.value).withColumn("_cell", F.floor(other_rank / reach)),
+                [*self.keys, "_period", "_cell"],
+            )
+            .where(other_rank.between(lowest, highest) & (is_eligible | is_outermost))
+            .select("*", gap.alias("gap"), F.explode(purposes).alias("_eligible"))
         )
         order = [F.asc("gap"), F.desc("_first_day"), F.col("candidate")[self.identifier].asc()]
-        # Beyond the radius, a candidate that was not looked at might tie after rounding.
-        closest = top_per_group(pairs, self.probe_columns, order, self.count).where(
-            F.col("gap") <= radius
-        )
-        return closest.groupBy(*self.probe_columns).agg(
-            F.sort_array(F.collect_list(F.struct("place", "gap", "candidate"))).alias("neighbours")
+        closest = top_per_group(pairs, [*self.probe_columns, "_eligible"], order, self.count)
+        neighbour = F.when(F.col("_eligible"), F.struct("place", "gap", "candidate"))
+        return closest.groupBy(*probes.columns).agg(
+            F.sort_array(F.collect_list(neighbour)).alias("neighbours"),
+            F.min(F.when(~F.col("_eligible"), F.col("gap"))).alias("horizon"),
         )

@@ -1,15 +1,12 @@
-"""Removing outliers, by percentile bounds or by repeated clipping."""
+"""Removing outliers by percentile bounds."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import all_of
-from marketlens.functions.numbers import clamp
 from marketlens.operators.distributions import cumulate, discrete, measured, value_counts
 from marketlens.operators.joins import look_up
 from marketlens.sources.scratch import materialize
@@ -78,41 +75,6 @@ def trim_outliers_by(
     return look_up(rows, limits, keys).where(inside).select(*rows.columns)
 
 
-def clip_repeatedly(rows: DataFrame, key: str, value: str, deviations: float) -> DataFrame:
-    """Per non-null key, remove values beyond `deviations` from the mean until none is left there.
-
-    Returns the key, the counts `initial` and `kept`, the `rounds` that removed something, and the
-    `low`, `high` and `mean` of what is kept. What remains of a group is always an interval, so a
-    round is one aggregation over the groups that are still shrinking, and rewrites no values.
-    """
-    values = materialize(rows.select(key, value))
-    remaining = values.withColumn("initial", F.lit(None).cast("bigint"))
-
-    def near_mean(number: str) -> Column:
-        return F.abs(F.col(number) - F.col("mean")) <= F.col("reach")
-
-    settled = (F.col("low") == F.col("high")) | (near_mean("low") & near_mean("high"))
-    results = []
-    for rounds in count():
-        groups = materialize(
-            remaining.groupBy(key).agg(
-                F.coalesce(F.max("initial"), F.count("*")).alias("initial"),
-                F.count("*").alias("kept"),
-                F.min(value).alias("low"),
-                F.max(value).alias("high"),
-                clamp(F.avg(value), F.min(value), F.max(value)).alias("mean"),
-                (F.stddev_samp(value) * deviations).alias("reach"),
-            )
-        )
-        results.append(groups.where(settled).withColumn("rounds", F.lit(rounds)))
-        shrinking = groups.where(~settled)
-        if shrinking.isEmpty():
-            break
-        survives = F.col(value).between(F.col("low"), F.col("high")) & near_mean(value)
-        remaining = look_up(values, shrinking, [key], "inner").where(survives)
-    return reduce(DataFrame.unionByName, results).drop("reach")
-
-
 def bounded_columns(bounds: Sequence[Bound]) -> list[str]:
     """The columns that `bounds` restrict, once each."""
     return list(dict.fromkeys(bound.column for bound in bounds))

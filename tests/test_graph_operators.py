@@ -9,11 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import joins
 from marketlens.operators.graphs import connected_components, page_rank
 from marketlens.operators.neighbours import NeighbourSearch
 from marketlens.operators.overlaps import set_overlaps
 from tests.support import tuples
 
+WEIGHTED_EDGES = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (1, 0, 1), (2, 0, 2), (2, 1, 1), (2, 3, 1)]
+
 
 def table(spark, rows, *columns):
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=columns))
@@ -33,11 +36,12 @@ def test_components_of_a_long_chain_a_star_and_pairs_over_several_shards(spark):
 
 
 @pytest.mark.parametrize(
-    "edges",
-    [[(0, 1, 3), (0, 2, 1), (1, 2, 1), (1, 0, 1), (2, 0, 2), (2, 1, 1), (2, 3, 1)], []],
-    ids=["dead end and isolated node", "no edges"],
+    ("edges", "broadcast_rows"),
+    [(WEIGHTED_EDGES, 100), (WEIGHTED_EDGES, 0), ([], 100)],
+    ids=["dead end and isolated node", "too many nodes to broadcast", "no edges"],
 )
-def test_page_rank_solves_the_linear_system(spark, edges):
+def test_page_rank_solves_the_linear_system(spark, monkeypatch, edges, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     size = 5
     weights = np.zeros((size, size))
     for source, target, weight in edges:
@@ -65,9 +69,9 @@ def test_overlaps_match_intersections(spark, block_size):
     assert tuples(found, "set_a", "set_b", "size_a", "size_b", "shared") == expected
 
 
-@pytest.mark.parametrize("spread", [0.2, 10])
-def test_neighbours_match_sorting_all_candidates(spark, spread):
-    random = Random(0)
+@pytest.mark.parametrize("seed", [0, 1])
+def test_neighbours_match_sorting_all_candidates(spark, seed):
+    random = Random(seed)
 
     def point(identifier):
         value = random.choice([5.0, 5.004, 4.996, random.uniform(0, 10), random.uniform(0, 1e4)])
@@ -86,9 +90,7 @@ def test_neighbours_match_sorting_all_candidates(spark, spread):
             expected[group, value, day] = [identifier for *_, identifier in ranked[:3]]
 
     columns = "id", "group", "x", "day"
-    search = NeighbourSearch(
-        ["group"], "x", "day", "id", 3, lookback_days=10, digits=2, spread=spread
-    )
+    search = NeighbourSearch(["group"], "x", "day", "id", 3, lookback_days=10, digits=2)
     found = search.run(table(spark, probes, *columns), table(spark, candidates, *columns))
     rows = found.select("group", "x", "day", F.col("neighbours.candidate.id")).collect()
     assert len(rows) == len(expected)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from marketlens.listings.queries import city_price_clipping
 from marketlens.operators import distributions as dist
+from marketlens.operators.clipping import clip_repeatedly
 from marketlens.operators.joins import look_up
-from marketlens.operators.outliers import Bound, clip_repeatedly, trim_outliers
+from marketlens.operators.outliers import Bound, trim_outliers
 from tests.support import run_sql, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("large_data_paths")
