@@ -94,7 +94,7 @@ def behaviour_clusters(purchases: DataFrame, clusters: int = 5) -> DataFrame:
     """Group buyers by k-means on how often, how dearly and how long they buy."""
     buyers = materialize(_habits(buyer_transactions(purchases)))
     points = buyers.withColumn("features", feature_vector(standardised(buyers, _habit_features())))
-    clustered = with_cluster(points, "user_id", clusters, max_passes=200)
+    clustered = with_cluster(points, "user_id", clusters)
     return clustered.select(*buyers.columns, (F.col("cluster") + 1).alias("cluster_no"))
 
 

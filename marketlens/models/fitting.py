@@ -17,9 +17,16 @@ SEED = 42
 # A slight ridge penalty, which keeps small or perfectly separable data from diverging.
 PENALTY = 1e-4
 
+# Far more than any fit needs. One that gets here fails rather than return half a model.
+MAX_ITERATIONS = 2000
+
 _CENTRE_TOLERANCE = 2e-3
 
 
+class ConvergenceError(RuntimeError):
+    """A model was still changing after `MAX_ITERATIONS`."""
+
+
 def feature_vector(features: Iterable[Column]) -> Column:
     """An MLlib vector of numeric or boolean features, with 0 for a missing one."""
     return array_to_vector(F.array(*(F.zeroifnull(value.cast("double")) for value in features)))
@@ -59,13 +66,17 @@ def with_probability(
         return scored.withColumn("probability", F.lit(None).cast("double"))
     vector = feature_vector(features)
     examples = training.select(vector.alias("features"), label)
-    model = LogisticRegression(labelCol=label, family="binomial", regParam=PENALTY).fit(examples)
+    regression = LogisticRegression(
+        labelCol=label, family="binomial", regParam=PENALTY, maxIter=MAX_ITERATIONS
+    )
+    model = regression.fit(examples)
+    _require_convergence("Logistic regression", model.summary.totalIterations)
     return model.transform(scored.withColumn("features", vector)).select(
         *scored.columns, vector_to_array(F.col("probability"))[1].alias("probability")
     )
 
 
-def with_cluster(points: DataFrame, identifier: str, clusters: int, max_passes: int) -> DataFrame:
+def with_cluster(points: DataFrame, identifier: str, clusters: int) -> DataFrame:
     """Add each row's k-means `cluster`, from 0, by its `features`, whose scale should be about 1.
 
     MLlib draws its starting centres by row position and fails if two of them coincide. So equal
@@ -83,10 +94,17 @@ def with_cluster(points: DataFrame, identifier: str, clusters: int, max_passes:
     clustering = KMeans(
         k=clusters,
         initMode="random",
-        maxIter=max_passes,
+        maxIter=MAX_ITERATIONS,
         tol=_CENTRE_TOLERANCE,
         seed=SEED,
         weightCol="weight",
         predictionCol="cluster",
     )
-    return clustering.fit(distinct).transform(points)
+    model = clustering.fit(distinct)
+    _require_convergence("K-means", model.summary.numIter)
+    return model.transform(points)
+
+
+def _require_convergence(method: str, iterations: int) -> None:
+    if iterations >= MAX_ITERATIONS:
+        raise ConvergenceError(f"{method} has not converged in {iterations} iterations")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.listings.sample import DEFAULT_RULES, Market, SampleRules, build_sample
 from marketlens.models import buyers, recommendations, valuation
+from marketlens.models.forecast import forecast_listings
 from marketlens.models.price_effects import price_effects
 from marketlens.models.suspicion import suspicion_scores
 from marketlens.models.time_on_market import duration_factors
@@ -35,6 +36,11 @@ def time_on_market_factors(
     return duration_factors(build_sample(market, rules), market.listings)
 
 
+def city_listing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's published and removed listings forecast for a year, beside what happened."""
+    return forecast_listings(**read_tables(spark, data_dir, _ADVERTS))
+
+
 def payer_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each buyer is to be a payer, judged by segment and buying habits."""
     return buyers.payer_propensity(**read_tables(spark, data_dir, ["players", "purchases"]))

@@ -1,6 +1,6 @@
 """Which items to offer: by each buyer's taste, and by where purchases tend to lead."""
 
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +14,6 @@ from marketlens.operators.summaries import overall
 from marketlens.purchases.terms import is_buyer_purchase, purchased_on, user_timelines
 from marketlens.sources.scratch import materialize
 
-# Items are hashed into this many features, which bounds the model for any size of catalogue.
-_ITEM_FEATURES = 8192
 # A taste group's shares are smoothed as if it had this many more users of average taste.
 _PRIOR_USERS = 20
 
@@ -85,13 +83,16 @@ def flow_rank(purchases: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def _with_taste(baskets: DataFrame, tastes: int) -> DataFrame:
-    if baskets.isEmpty():
+    # Each item is a feature of its own. The shop's catalogue bounds their number.
+    items = baskets.select(F.explode("basket")).distinct().collect()
+    if not items:
         return baskets.withColumn("taste", F.lit(0))
-    hashing = HashingTF(numFeatures=_ITEM_FEATURES, inputCol="basket", outputCol="items")
-    hashed = hashing.transform(baskets)
-    weighted = IDF(inputCol="items", outputCol="weights").fit(hashed).transform(hashed)
+    vocabulary = [str(item) for (item,) in sorted(items)]
+    indexing = CountVectorizerModel.from_vocabulary(vocabulary, "names", "items")
+    owned = indexing.transform(baskets.withColumn("names", F.col("basket").cast("array<string>")))
+    weighted = IDF(inputCol="items", outputCol="weights").fit(owned).transform(owned)
     points = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    clustered = with_cluster(points, "user_id", tastes, max_passes=12)
+    clustered = with_cluster(points, "user_id", tastes)
     return clustered.select(*baskets.columns, F.col("cluster").alias("taste"))
 
 

@@ -13,6 +13,8 @@ from marketlens.sources.scratch import materialize
 # The flat outside the core city that `base_days` describes.
 _BASE_UNIT_PRICE = 100_000
 _BASE_AREA = 50
+# MLlib does not tell whether this kind of fit has hit its limit, so it runs until it settles.
+_NO_LIMIT = 2**31 - 1
 
 
 def duration_factors(sample: DataFrame, listings: DataFrame) -> DataFrame:
@@ -46,7 +48,9 @@ def duration_factors(sample: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _fit(spells: DataFrame) -> list[float | None]:
-    regression = AFTSurvivalRegression(labelCol="days", censorCol="ended", maxIter=500, tol=1e-14)
+    regression = AFTSurvivalRegression(
+        labelCol="days", censorCol="ended", maxIter=_NO_LIMIT, tol=1e-14
+    )
     model = regression.fit(spells)
     with np.errstate(over="ignore", divide="ignore"):
         estimates = [*np.exp([model.intercept, *model.coefficients]), np.reciprocal(model.scale)]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from marketlens.catalog import defining_sql, jobs
 from marketlens.listings.queries import listing_sample
-from marketlens.models import buyers, queries, recommendations, valuation
+from marketlens.models import buyers, fitting, queries, recommendations, valuation
+from marketlens.models.forecast import forecast_listings
 from marketlens.models.price_effects import price_effects
 from marketlens.models.suspicion import suspicion_scores
 from marketlens.sources.tables import read_table
@@ -79,7 +80,8 @@ def test_degenerate_and_dirty_tables_give_finite_figures(fitted, name, tables):
     result = fitted(name, tables)
     assert not np.isinf(result.select_dtypes("float")).any(axis=None)
     if tables == "awkward_dir":
-        outputs = result.filter(regex="probability|predicted|score|multiplier|estimate|cluster")
+        names = "probability|predicted|forecast|score|multiplier|estimate|cluster"
+        outputs = result.filter(regex=names)
         assert not outputs.empty
         assert outputs.notna().all(axis=None)
 
@@ -312,3 +314,38 @@ def test_the_automated_account_is_among_few_suspects(spark, data_dir):
     scores = queries.suspicious_buyer_scores(spark, data_dir).toPandas()
     assert scores["suspicious"][scores["transactions"].idxmax()]
     assert scores["suspicious"].mean() < 0.01
+
+
+@pytest.mark.parametrize("name", ["buyer_clusters", "buyer_lapse_model"])
+def test_reaching_the_iteration_limit_is_an_error(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(fitting, "MAX_ITERATIONS", 2)
+    with pytest.raises(fitting.ConvergenceError):
+        MODELS[name](spark, small_dir)
+
+
+def test_the_forecast_beats_repeating_the_year_before(spark, large_dir):
+    stock = run_sql(large_dir, defining_sql(jobs()["city_monthly_stock"])).to_pylist()
+    months = {(row["city_id"], row["month_start"]): row for row in stock}
+    errors, naive_errors = Counter(), Counter()
+    forecasts = tuples(queries.city_listing_forecast(spark, large_dir))
+    for city, month, measure, actual, forecast in forecasts:
+        year_before = months.get((city, month.replace(month.year - 1)), {}).get(measure, 0)
+        assert actual == months[city, month][measure]
+        assert forecast >= 0
+        errors[measure] += abs(forecast - actual)
+        naive_errors[measure] += abs(year_before - actual)
+    ratios = [errors[measure] / naive_errors[measure] for measure in ("published", "removed")]
+    assert max(ratios) <= 0.75, ratios
+
+
+def test_the_forecast_knows_nothing_of_the_months_it_is_for(spark, medium_dir):
+    listings, units = (read_table(spark, medium_dir, table) for table in ("listings", "units"))
+    has_gone = F.expr("date_add(published_on, int(rint(days_listed))) < '2018-07-01'")
+    as_known = listings.where("published_on < '2018-07-01'").withColumn(
+        "days_listed", F.when(has_gone, F.col("days_listed"))
+    )
+    full, known = (
+        {row[:3]: row[4] for row in tuples(forecast_listings(rows, units))}
+        for rows in (listings, as_known)
+    )
+    assert full == pytest.approx(known)
