@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | No
     job = offered.get(options.job)
     if job is None:
         parser.error(f"there is no job {options.job}; the command 'list' shows them all")
-    parameters = _job_parameters(options)
+    parameters = _job_parameters(job, options)
     if unused := _not_taken(job, parameters):
         parser.error(f"{options.job} has no use for: {', '.join(unused)}")
 
@@ -49,6 +49,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="where a job that stores tables keeps them")
     run.add_argument("--core-city", help="the city that forms the core region of the sample")
     run.add_argument("--settlement-type", help="the settlement type that the sample keeps")
+    ends = {"type": int, "nargs": 2, "metavar": ("FROM", "TO")}
+    run.add_argument("--years", **ends, help="the years of publication that are studied")
+    run.add_argument("--unit-prices", **ends, help="the plausible prices per square metre")
+    run.add_argument("--town-share", type=float, help="the share of towns in the scorecard")
+    run.add_argument("--min-purchases", type=int, help="the purchases that make a regular buyer")
+    for role in ("adverts", "game", "output"):
+        run.add_argument(f"--{role}-schema", help=f"the catalog schema of the {role} tables")
     run.add_argument("--seed", type=int, help="the seed of a job that draws at random")
     result = run.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print so many rows")
@@ -57,12 +64,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_parameters(options: argparse.Namespace) -> dict[str, Any]:
+def _job_parameters(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     def given(*names: str) -> dict[str, Any]:
         return {name: value for name in names if (value := getattr(options, name)) is not None}
 
-    parameters = given("output_dir", "seed")
-    if rules := given("core_city", "settlement_type"):
+    parameters = given("output_dir", "seed", "years", "town_share", "min_purchases")
+    parameters |= given("adverts_schema", "game_schema", "output_schema")
+    rules, prices = given("core_city", "settlement_type"), given("unit_prices")
+    # The price range is a rule of the sample, unless the job varies it by itself.
+    (rules if _not_taken(job, prices) else parameters).update(prices)
+    if rules:
         parameters["rules"] = replace(DEFAULT_RULES, **rules)
     return parameters
 

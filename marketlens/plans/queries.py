@@ -1,11 +1,14 @@
-"""Entry points of the studies. Each reads from `data_dir` and saves its reports in `output_dir`."""
+"""Entry points of the studies. Each saves its reports in `output_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.listings.sample import DEFAULT_RULES, Market, SampleRules
-from marketlens.plans.studies import listing_study, purchase_study, run_study
+from marketlens.listings.terms import STUDY_YEARS, TOWN_SHARE
+from marketlens.plans.studies import listing_study, publish_study, purchase_study, run_study
+from marketlens.plans.sweep import Thresholds, sweep
+from marketlens.purchases.terms import REGULAR_PURCHASES
 from marketlens.sources.scratch import job_folder
-from marketlens.sources.tables import read_tables
+from marketlens.sources.tables import GAME_TABLES, MARKET_TABLES, read_catalog_table, read_tables
 
 
 def listing_study_run(
@@ -13,15 +16,60 @@ def listing_study_run(
     data_dir: str,
     output_dir: str | None = None,
     rules: SampleRules = DEFAULT_RULES,
+    years: tuple[int, int] = STUDY_YEARS,
+    town_share: float = TOWN_SHARE,
 ) -> DataFrame:
     """Save the four reports of the property market study and return their control totals."""
-    study = listing_study(Market.read(spark, data_dir), rules)
+    study = listing_study(Market.read(spark, data_dir), rules, years, town_share)
     return run_study(spark, study, job_folder(spark, output_dir))
 
 
 def purchase_study_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_purchases: int = REGULAR_PURCHASES,
 ) -> DataFrame:
     """Save the nine reports of the game economy study and return their control totals."""
-    tables = read_tables(spark, data_dir, ["players", "purchases", "segments", "shop_items"])
-    return run_study(spark, purchase_study(**tables), job_folder(spark, output_dir))
+    study = purchase_study(**read_tables(spark, data_dir, GAME_TABLES), min_purchases=min_purchases)
+    return run_study(spark, study, job_folder(spark, output_dir))
+
+
+def catalog_studies(
+    spark: SparkSession,
+    output_dir: str,
+    adverts_schema: str = "adverts",
+    game_schema: str = "game",
+    output_schema: str = "reports",
+    rules: SampleRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Run both studies on catalog tables, with integer or text keys, and publish the reports there.
+
+    No data folder is read. The folder given holds the files behind the published tables.
+    """
+    adverts = {table: read_catalog_table(spark, adverts_schema, table) for table in MARKET_TABLES}
+    game = {table: read_catalog_table(spark, game_schema, table) for table in GAME_TABLES}
+    studies = {**listing_study(Market(**adverts), rules), **purchase_study(**game)}
+    return publish_study(spark, studies, output_dir, output_schema)
+
+
+def study_threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: tuple[int, int] = (2016, 2017),
+    unit_prices: tuple[int, int] = (40_000, 200_000),
+    town_share: float = 0.25,
+    min_purchases: int = 10,
+    rules: SampleRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Rerun the studies with each of four thresholds changed in turn, and compare their totals."""
+    scenarios = {
+        "years": Thresholds(years=years),
+        "prices": Thresholds(unit_prices=unit_prices),
+        "towns": Thresholds(town_share=town_share),
+        "regulars": Thresholds(min_purchases=min_purchases),
+    }
+    players, purchases = read_tables(spark, data_dir, ["players", "purchases"]).values()
+    market, folder = Market.read(spark, data_dir), job_folder(spark, output_dir)
+    return sweep(market, players, purchases, scenarios, folder, rules)

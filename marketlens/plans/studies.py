@@ -1,36 +1,52 @@
 """Which reports make up each study, and how they are saved."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.listings import durations, seasons, towns
 from marketlens.listings.sample import DEFAULT_RULES, Market, SampleRules, build_sample
+from marketlens.listings.terms import STUDY_YEARS, TOWN_SHARE
 from marketlens.purchases import amounts, frequency, items, payers
+from marketlens.purchases.terms import REGULAR_PURCHASES
 from marketlens.quality.controls import control_totals
 from marketlens.session import side_by_side
 from marketlens.sources.scratch import materialize
-from marketlens.sources.stored import save
+from marketlens.sources.stored import publish, save
 
 # How to compute each report, by name.
 Study = Mapping[str, Callable[[], DataFrame]]
 
 
-def listing_study(market: Market, rules: SampleRules = DEFAULT_RULES) -> Study:
+def listing_study(
+    market: Market,
+    rules: SampleRules = DEFAULT_RULES,
+    years: tuple[int, int] = STUDY_YEARS,
+    town_share: float = TOWN_SHARE,
+) -> Study:
     """The four market reports, which share one cleaned sample."""
     sample = materialize(build_sample(market, rules).drop("listing_id"))
-    scorecard = towns.city_scorecard(sample)
+    return market_reports(sample, years, town_share)
+
+
+def market_reports(sample: DataFrame, years: tuple[int, int], town_share: float) -> Study:
+    """The four market reports on a stored sample."""
+    scorecard = cache(lambda: materialize(towns.city_scorecard(sample, town_share)))
     return {
         "listing_duration_profile": partial(durations.duration_profile, sample),
-        "listing_seasonality": partial(seasons.seasonality, sample),
-        "listing_city_scorecard": lambda: scorecard,
-        "listing_city_variation": partial(towns.city_variation, scorecard),
+        "listing_seasonality": partial(seasons.seasonality, sample, years),
+        "listing_city_scorecard": scorecard,
+        "listing_city_variation": lambda: towns.city_variation(scorecard()),
     }
 
 
 def purchase_study(
-    players: DataFrame, purchases: DataFrame, segments: DataFrame, shop_items: DataFrame
+    players: DataFrame,
+    purchases: DataFrame,
+    segments: DataFrame,
+    shop_items: DataFrame,
+    min_purchases: int = REGULAR_PURCHASES,
 ) -> Study:
     """The nine game reports.
 
@@ -46,7 +62,9 @@ def purchase_study(
         "payer_activity": partial(payers.payer_activity, players, purchases),
         "item_popularity": partial(items.popularity, shop_items, purchases, players),
         "segment_activity": partial(payers.segment_activity, players, purchases, segments),
-        "purchase_frequency_tiers": partial(frequency.tier_summary, players, purchases),
+        "purchase_frequency_tiers": partial(
+            frequency.tier_summary, players, purchases, min_purchases
+        ),
     }
 
 
@@ -54,3 +72,9 @@ def run_study(spark: SparkSession, study: Study, folder: str) -> DataFrame:
     """Save each report under its name in `folder`, and return control totals of what was saved."""
     saved = side_by_side(spark, lambda name: save(study[name](), f"{folder}/{name}"), study)
     return control_totals(saved)
+
+
+def publish_study(spark: SparkSession, study: Study, folder: str, schema: str) -> DataFrame:
+    """Like `run_study`, and each report becomes a table of the catalog `schema`."""
+    tables = side_by_side(spark, lambda name: publish(study[name](), folder, schema, name), study)
+    return control_totals(tables)

@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -27,6 +29,29 @@ def test_run_passes_options_on_and_writes_the_result(awkward_dir, tmp_path):
     assert set(sample["city"][sample["region"] == "core"]) == {"Alder"}
 
 
+@pytest.mark.parametrize(
+    ("job", "options", "column", "allowed"),
+    [
+        ("listing_sample", "--unit-prices 90000 99000", "unit_price", range(90_000, 99_001)),
+        ("listing_calendar", "--years 2016 2016", "published_year", [date(2016, 1, 1)]),
+        ("buyer_frequency_tier", "--min-purchases 60", "positive_purchases", range(60, 10**6)),
+    ],
+)
+def test_thresholds_reach_the_job(small_dir, tmp_path, job, options, column, allowed):
+    main(["run", job, small_dir, *options.split(), "--parquet", f"{tmp_path}/out"])
+    values = pq.read_table(tmp_path / "out")[column].to_pylist()
+    assert values
+    assert all(value in allowed for value in values)
+
+
+@pytest.mark.parametrize(
+    "options", ["--years 2018 2015", "--unit-prices 9 1", "--town-share 0", "--min-purchases 0"]
+)
+def test_impossible_thresholds_are_refused(options):
+    with pytest.raises(ValueError, match="must"):
+        main(["run", "study_threshold_sweep", "data", *options.split()])
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -1,10 +1,17 @@
 """The study runs save the same reports that the single jobs return."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.catalog import defining_sql, jobs
-from marketlens.plans.queries import listing_study_run, purchase_study_run
-from marketlens.sources.stored import StoredTable
+from marketlens.plans.queries import (
+    catalog_studies,
+    listing_study_run,
+    purchase_study_run,
+    study_threshold_sweep,
+)
+from marketlens.sources.stored import StoredTable, publish
+from marketlens.sources.tables import BASE_TABLES, SchemaError, read_table
 from tests.support import assert_same_rows, run_sql, stopping, tuples
 
 STUDIES = pytest.mark.parametrize(
@@ -39,3 +46,45 @@ def test_empty_reports_still_have_control_totals(spark, empty_dir, tmp_path, stu
     totals = study(spark, empty_dir, str(tmp_path))
     assert len(list(tmp_path.iterdir())) == size
     assert_saved_and_totalled(spark, totals, empty_dir, tmp_path)
+
+
+def test_catalog_tables_with_text_keys_give_the_same_reports(spark, small_dir, tmp_path):
+    for table in BASE_TABLES:
+        rows = read_table(spark, small_dir, table)
+        keys = {key: F.lpad(key, 20, "0") for key in rows.columns if key.endswith("_id")}
+        publish(rows.withColumns(keys), f"{tmp_path}/in", "inputs", table)
+    output = tmp_path / "out"
+    stale = spark.sql("SELECT 9D AS zero_share")
+    assert publish(stale, str(output), "outputs", "purchase_zero_share").count() == 1
+
+    totals = catalog_studies(spark, str(output), "inputs", "inputs", "outputs")
+    assert len(spark.catalog.listTables("outputs")) == 13
+    assert_saved_and_totalled(spark, totals, small_dir, output)
+    publish(stale, f"{tmp_path}/other", "lacking", "listings")
+    with pytest.raises(SchemaError, match="listing_id"):
+        catalog_studies(spark, str(output), "lacking", "inputs", "outputs")
+
+
+def test_each_scenario_changes_its_threshold_in_every_report(spark, small_dir, tmp_path):
+    changes = {
+        "default": {},
+        "years": {"2015": "2016", "2018": "2017"},
+        "prices": {"20000 AND 340000": "40000 AND 200000"},
+        "towns": {"ntile(2)": "ntile(4)"},
+        "regulars": {">= 25": ">= 10"},
+    }
+    totals = study_threshold_sweep(spark, small_dir, str(tmp_path)).collect()
+    expected = {}
+    for scenario, report in {row[:2] for row in totals}:
+        statement = defining_sql(jobs()[report])
+        for old, new in changes[scenario].items():
+            statement = statement.replace(old, new)
+        expected[scenario, report] = run_sql(small_dir, statement)
+    assert len(expected) == 25
+    for scenario, report, column, result_rows, *sums in totals:
+        own, default = (expected[key, report][column].to_pylist() for key in (scenario, "default"))
+        assert result_rows == len(own)
+        assert sums == pytest.approx([sum(filter(None, own)), sum(filter(None, default))])
+    assert {row.scenario for row in totals if row.total != row.default_total} >= {"years", "towns"}
+    [(settings,)] = tuples(StoredTable(spark, f"{tmp_path}/regulars/settings").read())
+    assert '"min_purchases": 10' in settings
