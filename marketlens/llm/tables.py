@@ -10,7 +10,7 @@ from marketlens.functions.conditions import filled
 from marketlens.operators.ranking import top_per_group
 from marketlens.session import preferred_settings
 from marketlens.sources.scratch import Store, scratch_tables
-from marketlens.sources.tables import SchemaError, table_path
+from marketlens.sources.tables import require_columns, table_path
 
 REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
@@ -27,8 +27,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     """Read one corpus table with all its columns, or raise `SchemaError` if it lacks one."""
     path = table_path(data_dir, table)
     rows = spark.read.parquet(path)
-    if missing := [column for column in REQUIRED_COLUMNS[table] if column not in rows.columns]:
-        raise SchemaError(f"{path} lacks columns of table {table}: {', '.join(missing)}")
+    require_columns(rows, path, table, REQUIRED_COLUMNS[table])
     return rows
 
 
