@@ -31,11 +31,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    for name, value in local_settings(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """What suits a session on one machine better than Spark's defaults; nothing on a cluster."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {_SHUFFLE_PARTITIONS: cores} if is_local(spark) else {}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on one machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from marketlens.operators.joins import broadcast_if_few, join_null_safe
 from marketlens.operators.ranking import top_per_group
-from marketlens.session import shuffle_partitions
+from marketlens.session import is_local, shuffle_partitions
 from marketlens.sources.scratch import locate
 
 _WHOLE = "whole"
@@ -106,8 +106,8 @@ class KeyedTable(StoredTable):
     Rows lie in partitions by a hash bucket of the first key, and by `period`, a whole number that
     must follow from the keys. A lookup opens only the partitions that it touches. An upsert writes
     only the rows it is given, and rewrites the partitions in which `max_layers` writes have piled
-    up. The first write fixes the `buckets`, by default at the session's shuffle partitions. Null
-    is a key like any other.
+    up. The first write fixes the `buckets`, by default at the session's shuffle partitions, or on
+    one machine at its cores. Null is a key like any other.
     """
 
     def __init__(
@@ -122,7 +122,8 @@ class KeyedTable(StoredTable):
         super().__init__(spark, folder)
         self._keys = list(keys)
         self._max_layers = max_layers
-        self._buckets = buckets or shuffle_partitions(spark)
+        cores = spark.sparkContext.defaultParallelism
+        self._buckets = buckets or (cores if is_local(spark) else shuffle_partitions(spark))
         self._period = F.lit(0) if period is None else period
 
     def folders(self) -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import is_few, join_null_safe, look_up
-from marketlens.session import preferred_settings
+from marketlens.session import local_settings, preferred_settings
 from marketlens.sources.scratch import materialize, scratch_folder
 from marketlens.sources.stored import KeyedTable, StoredTable
 from marketlens.sources.tables import COLUMNS, declared_schema, read_table, table_path
@@ -90,7 +90,8 @@ def run_stream(
             batch.unpersist()
 
     # A query copies the session's settings as it starts.
-    with preferred_settings(stream.sparkSession, _STATE_ON_DISK):
+    spark = stream.sparkSession
+    with preferred_settings(spark, _STATE_ON_DISK | local_settings(spark)):
         query = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(process)

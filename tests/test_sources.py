@@ -97,7 +97,8 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path):
 
 
 def test_a_lookup_opens_and_a_compaction_rewrites_only_the_partitions_touched(spark, tmp_path):
-    table, one_row = KeyedTable(spark, str(tmp_path), ["id"], max_layers=2), spark.range(7, 8)
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_layers=2, buckets=8)
+    one_row = spark.range(7, 8)
     table.replace(spark.range(400))
     for _ in range(2):
         table.upsert(one_row)

@@ -70,7 +70,7 @@ def test_each_scenario_changes_its_threshold_in_every_report(spark, small_dir, t
         "default": {},
         "years": {"2015": "2016", "2018": "2017"},
         "prices": {"20000 AND 340000": "40000 AND 200000"},
-        "towns": {"ntile(2)": "ntile(4)"},
+        "towns": {"OVER () / 2": "OVER () / 4"},
         "regulars": {">= 25": ">= 10"},
     }
     totals = study_threshold_sweep(spark, small_dir, str(tmp_path)).collect()
