@@ -1,7 +1,9 @@
 """Preparing a text corpus for training language models.
 
 Nothing else in the library depends on this package. Its operators pick their input columns by
-name and ignore all others, so extra columns never clash with theirs.
+name and ignore all others, so extra columns never clash with theirs. All of them process whole
+texts of any length, and give an empty result for an empty table. What nulls, ties and repeated rows
+lead to is stated with each.
 """
 
 import sys
