@@ -50,8 +50,8 @@ def defining_sql(job: Job) -> str | None:
     speed, and the tests hold the job to it. `${name}` stands for the result of another job.
     """
     package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not file.is_file():
+    file = resources.files(package) / "sql" / f"{job.__name__}.sql" if package else None
+    if file is None or not file.is_file():
         return None
     statement = file.read_text(encoding="utf-8")
     return _OTHER_RESULT.sub(lambda other: f"({defining_sql(jobs()[other[1]])})", statement)
