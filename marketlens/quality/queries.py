@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.quality.audits import MEASURES, audit_links, profile_measures
-from marketlens.sources.tables import BASE_TABLES, read_tables
+from marketlens.quality.cheating import cheating_kinds
+from marketlens.sources.tables import BASE_TABLES, read_table, read_tables
 
 
 def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +15,8 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, zero, negative and extreme values in every numeric input column."""
     return profile_measures(read_tables(spark, data_dir, MEASURES))
+
+
+def held_account_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and how each account held for review seems to cheat, with the evidence."""
+    return cheating_kinds(read_table(spark, data_dir, "purchases", stored_as="held_purchases"))

@@ -94,12 +94,14 @@ def read_catalog_table(spark: SparkSession, schema: str, table: str) -> DataFram
     return rows.select(*typed)
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one source table with its declared schema, or raise `SchemaError`.
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, stored_as: str | None = None
+) -> DataFrame:
+    """Read one source table, or another `stored_as` with its schema, or raise `SchemaError`.
 
     The columns are checked first, as the Parquet reader would fill a missing one with nulls.
     """
-    path = table_path(data_dir, table)
+    path = table_path(data_dir, stored_as or table)
     require_columns(spark.read.parquet(path), path, table, COLUMNS[table])
     return spark.read.schema(declared_schema(table)).parquet(path)
 
