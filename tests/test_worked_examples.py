@@ -285,6 +285,16 @@ example(
         (datetime(2024, 1, 2, 6), 2, 1, 0.5, False),
     ],
 )
+# The first purchase is logged twice, so the 25th paid one is that of January 24.
+example(
+    "stream_buyer_gaps",
+    log(
+        *((1, "1", datetime(2024, 1, day)) for day in range(1, 27)),
+        (1, "0", "2024-02-11"),
+        (2, "1", "2024-03-01"),
+    ),
+    [(1, 27, datetime(2024, 1, 24), date(2024, 2, 11), 2), (2, 1, None, MAR, None)],
+)
 
 
 @pytest.fixture(scope="module")
