@@ -5,6 +5,7 @@ import io
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 _VERSION = "WARC/1.1"
@@ -17,6 +18,10 @@ _TWO_NUMBERS = "<II"
 _MEMBER_HEAD_BYTES = len(_SIZED_MEMBER) + struct.calcsize(_TWO_NUMBERS)
 _HEADER_BUFFER_BYTES = 512
 _MAX_LINE_BYTES = 1 << 24
+# A body that would inflate beyond this is left as it was sent, so that none can exhaust a task.
+_MAX_INFLATED_BYTES = 128 << 20
+# The window settings of zlib that read a gzip or zlib wrapper, and a bare deflate stream.
+_WRAPPED, _BARE = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
 _LINE_BREAKS = {ord("\r"): "%0D", ord("\n"): "%0A"}
 
 
@@ -37,6 +42,11 @@ class Record:
             raise WarcError("A record lacks its Content-Length")
         self._stream, self._unread, self._http = stream, int(length), None
 
+    @property
+    def is_read(self) -> bool:
+        """Whether the block has been read to its end."""
+        return not self._unread
+
     def http(self) -> tuple[int | None, dict[str, str] | None]:
         """The status and the headers of the HTTP message in the block, if it holds one."""
         if self._http is None:
@@ -49,24 +59,26 @@ class Record:
         return self._http
 
     def payload(self) -> bytes:
-        """The block without its HTTP head. Chunking and compression are undone where intact."""
+        """The block without its HTTP head.
+
+        Chunking and compression are undone where they are intact and give at most 128 MB.
+        """
         headers = self.http()[1] or {}
         body = self._stream.read(self._unread)
         if len(body) < self._unread:
             raise WarcError("A record is cut short")
         self._unread = 0
-        try:
-            if "chunked" in headers.get("transfer-encoding", "").lower():
+        if "chunked" in headers.get("transfer-encoding", "").lower():
+            with suppress(ValueError):
                 body = _unchunked(body)
-            if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-                body = zlib.decompress(body, zlib.MAX_WBITS | 32)
-        except (ValueError, zlib.error):
-            return body
+        if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+            body = _uncompressed(body)
         return body
 
     def pass_over(self) -> None:
         """Move the stream to the end of the record."""
-        self._stream.seek(self._unread, io.SEEK_CUR)
+        if self._unread:
+            self._stream.seek(self._unread, io.SEEK_CUR)
         if self._stream.read(len(_END_OF_RECORD)) != _END_OF_RECORD:
             raise WarcError("A record is cut short or has a wrong Content-Length")
 
@@ -77,14 +89,17 @@ class Record:
 
 
 def read_records(file: io.BufferedReader) -> Iterator[Record]:
-    """The records of an archive that is plain, or compressed by record or as a whole."""
+    """The records of an archive that is plain, or compressed by record or as a whole.
+
+    A compressed record whose block was read must match its checksum.
+    """
     file_size, start = file.seek(0, io.SEEK_END), 0
     while start < file_size:
         file.seek(start)
         head = file.read(_MEMBER_HEAD_BYTES)
+        file.seek(start)
         # The six bytes in between hold the time and the writer's system.
         if head[:4] + head[10:16] != _SIZED_MEMBER[:4] + _SIZED_MEMBER[10:]:
-            file.seek(start)
             stream = gzip.GzipFile(fileobj=file, mode="rb") if head[:2] == _GZIP_MAGIC else file
             while record := _next_record(stream):
                 yield record
@@ -93,8 +108,12 @@ def read_records(file: io.BufferedReader) -> Iterator[Record]:
         size = int.from_bytes(head[len(_SIZED_MEMBER) :][:4], "little")
         if not _MEMBER_HEAD_BYTES < size <= file_size - start:
             raise WarcError("A compressed record is cut short")
-        if record := _next_record(io.BufferedReader(_Inflated(file), _HEADER_BUFFER_BYTES)):
+        member = io.BufferedReader(_Inflated(file), _HEADER_BUFFER_BYTES)
+        while record := _next_record(member):
             yield record
+            if not record.is_read:
+                break
+            record.pass_over()
         start += size
 
 
@@ -111,7 +130,7 @@ def record_bytes(fields: Iterable[tuple[str, object]], block: bytes) -> bytes:
 
 def gzip_member(record: bytes) -> bytes:
     """A record as a gzip member of its own that states its size."""
-    deflater = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    deflater = zlib.compressobj(wbits=_BARE)
     trailer = struct.pack(_TWO_NUMBERS, zlib.crc32(record), len(record))
     rest = deflater.compress(record) + deflater.flush() + trailer
     sizes = struct.pack(_TWO_NUMBERS, _MEMBER_HEAD_BYTES + len(rest), len(record))
@@ -119,10 +138,10 @@ def gzip_member(record: bytes) -> bytes:
 
 
 class _Inflated(io.RawIOBase):
-    """The deflate stream at which a file stands, inflated no further than it is read."""
+    """The gzip member at which a file stands, inflated no further than it is read."""
 
     def __init__(self, file: BinaryIO) -> None:
-        self._file, self._inflater = file, zlib.decompressobj(-zlib.MAX_WBITS)
+        self._file, self._inflater = file, zlib.decompressobj(_WRAPPED)
 
     def readable(self) -> bool:
         return True
@@ -131,9 +150,11 @@ class _Inflated(io.RawIOBase):
         while not self._inflater.eof:
             source = self._inflater.unconsumed_tail or self._file.read(io.DEFAULT_BUFFER_SIZE)
             plain = self._inflater.decompress(source, len(buffer))
-            if plain or not source:
+            if plain:
                 buffer[: len(plain)] = plain
                 return len(plain)
+            if not source:
+                raise WarcError("A compressed record is cut short")
         return 0
 
 
@@ -161,6 +182,17 @@ def _read_fields(lines: Iterable[bytes]) -> dict[str, str]:
     return fields
 
 
+def _uncompressed(body: bytes) -> bytes:
+    """Servers send `deflate` both with and without its wrapper."""
+    for window in (_WRAPPED, _BARE):
+        inflater = zlib.decompressobj(window)
+        with suppress(zlib.error):
+            plain = inflater.decompress(body, _MAX_INFLATED_BYTES)
+            if inflater.eof and (window == _WRAPPED or not inflater.unused_data):
+                return plain
+    return body
+
+
 def _unchunked(body: bytes) -> bytes:
     stream, chunks = io.BytesIO(body), []
     while size := int(stream.readline().partition(b";")[0], 16):

@@ -8,6 +8,7 @@ is wanted and the schema has a column from it.
 
 import io
 import operator
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -58,6 +59,8 @@ _UNFINISHED = ".open"
 _FILE_BYTES = 128 << 20
 _READ_BUFFER_BYTES = 1 << 16
 _ROWS_PER_BATCH = 4096
+_INTEGER_BITS = {"byte": 8, "short": 16, "integer": 32, "long": 64}
+_WHOLE_NUMBER = re.compile("-?[0-9]{1,64}")
 _COMPARISONS = {
     api.EqualTo: operator.eq,
     api.GreaterThan: operator.gt,
@@ -82,7 +85,7 @@ def read_warc(
 
     Spark does not prune the columns of a Python source, so name in `schema` only those you need.
     `where` is a condition on the header columns among them, which is pushed into the reader.
-    A missing header is null, as is one that is not the number its column asks for. A damaged
+    A missing header is null, as is one that is not a number that its column can hold. A damaged
     archive fails the job. Small files share a partition up to `partition_bytes`; none is split.
     """
     register(spark)
@@ -214,7 +217,7 @@ class WarcReader(api.DataSourceReader):
         value = record.headers.get(name)
         if value is None or isinstance(kind, StringType):
             return value
-        return int(value) if value.removeprefix("-").isdecimal() else None
+        return _whole_number(value, _INTEGER_BITS[kind.typeName()])
 
 
 @dataclass
@@ -267,6 +270,11 @@ def _header_name(column: str) -> str:
     return HEADERS.get(column) or column.replace("_", "-").title()
 
 
+def _whole_number(text: str, bits: int) -> int | None:
+    fits = _WHOLE_NUMBER.fullmatch(text) and -(1 << bits - 1) <= int(text) < 1 << bits - 1
+    return int(text) if fits else None
+
+
 def _as_test(condition: api.Filter) -> tuple[str, Callable | None]:
     """The column of a filter, and its test of a value: true, false or, as in SQL, None."""
     if isinstance(condition, api.Not):

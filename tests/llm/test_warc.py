@@ -2,7 +2,9 @@
 
 import gzip
 import hashlib
+import io
 import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marketlens.llm.warc.pages import archive_pages, archived_pages
-from marketlens.llm.warc.records import gzip_member, record_bytes
+from marketlens.llm.warc.records import gzip_member, read_records, record_bytes
 from marketlens.llm.warc.source import read_warc, write_warc
 from tests.llm.corpus import table
 from tests.support import tuples
@@ -99,6 +101,36 @@ def test_unwanted_payloads_are_not_even_inflated(spark, tmp_path):
         read_warc(spark, folder).collect()
 
 
+def test_one_flipped_bit_in_a_wanted_payload_fails_the_job(spark, tmp_path):
+    # Noise is stored as it is, so this deliberate damage shows only in the checksum.
+    member = bytearray(gzip_member(record_bytes([], random.Random(2).randbytes(5000))))
+    member[3000] ^= 1
+    (tmp_path / "a.warc.gz").write_bytes(member)
+    with pytest.raises(PySparkException, match="incorrect data check"):
+        read_warc(spark, str(tmp_path), "payload binary").collect()
+
+
+def test_numbers_that_their_column_cannot_hold_are_null(spark, tmp_path):
+    numbers = [-(2**31), 2**31, 2**63, "9" * 5000, "1.5", ""]
+    records = (record_bytes([("Narrow", number), ("Wide", number)], b"") for number in numbers)
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    found = read_warc(spark, str(tmp_path), "narrow int, wide bigint").collect()
+    assert found == [(-(2**31), -(2**31)), (None, 2**31), *[(None, None)] * 4]
+
+
+def test_bodies_are_inflated_only_if_intact_and_of_bounded_size():
+    def read_back(body):
+        block = b"HTTP/1.1 200 OK\r\nContent-Encoding: deflate\r\n\r\n" + body
+        member = gzip_member(record_bytes([("Content-Type", "application/http")], block))
+        [payload] = (each.payload() for each in read_records(io.BufferedReader(io.BytesIO(member))))
+        return payload
+
+    wrapped, bomb = zlib.compress(b"hello"), zlib.compress(bytes(129 << 20), 1)
+    assert read_back(wrapped) == read_back(wrapped[2:-4]) == b"hello"
+    for body in (wrapped[:-6], bomb, b"never compressed", b""):
+        assert read_back(body) == body
+
+
 def test_archives_of_other_writers_are_read_and_their_bodies_decoded(spark, tmp_path):
     body = gzip.compress(b"<p>hello</p>")
     block = (
