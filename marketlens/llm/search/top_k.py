@@ -61,7 +61,9 @@ class InnerProductSearch:
             shards = self._shard_count(vectors)
             shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
             best = self._ranked(spark.createDataFrame([], _MATCHES).limit(0))
-            for wave in _waves(shards, shuffle_partitions(spark)):
+            # A wave reads all vectors, so it may as well copy the queries up to that many rows.
+            widest = max(shuffle_partitions(spark), vectors.count() // max(queries.count(), 1))
+            for wave in _waves(shards, widest):
                 found = self._search_wave(queries, vectors.withColumn("shard", shard), best, wave)
                 earlier, best = best, materialize(self._ranked(found.union(best.drop("rank"))))
                 release(earlier)
@@ -104,10 +106,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_row_per_id(complete, "vec_id", "vector")
 
 
-def _waves(shards: int, tasks: int) -> Iterator[range]:
+def _waves(shards: int, widest: int) -> Iterator[range]:
     done = 0
     while done < shards:
-        wave = range(done, min(done + min(max(done * _WAVE_GROWTH, 1), tasks), shards))
+        wave = range(done, min(done + min(max(done * _WAVE_GROWTH, 1), widest), shards))
         yield wave
         done = wave.stop
 

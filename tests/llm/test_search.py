@@ -38,6 +38,21 @@ def test_search_is_exact_over_many_shards_with_ties_and_odd_vectors(spark):
     assert tuples(found) == every_pair(queries, vectors, 10)
 
 
+def test_few_queries_take_few_waves_however_many_shards_there_are(spark, monkeypatch):
+    search_wave, waves = InnerProductSearch._search_wave, []
+
+    def recording(*arguments):
+        waves.append(len(arguments[-1]))
+        return search_wave(*arguments)
+
+    monkeypatch.setattr(InnerProductSearch, "_search_wave", recording)
+    vectors = list(enumerate(np.random.default_rng(3).integers(-9, 9, (200, 2)).tolist()))
+    search = InnerProductSearch(shard_components=8)
+    found = search.run(table(spark, SCHEMA, vectors[:2]), table(spark, SCHEMA, vectors))
+    assert tuples(found) == every_pair(vectors[:2], vectors, 10)
+    assert waves == [1, 16, 33]
+
+
 def test_few_vectors_are_all_returned_and_huge_scores_saturate(spark):
     vectors = table(spark, SCHEMA, [(1, [2**40]), (2, [-(2**40)]), (3, [2])])
     found = InnerProductSearch(skip_own_id=False).run(vectors.where("vec_id = 1"), vectors)
