@@ -23,6 +23,7 @@ _WEIGHT_PENALTY = 0.05
 _COUPLING_PENALTY = 5.0
 _TOLERANCE = 1e-5
 _REMEMBERED_STEPS = 30
+_LINES_PER_STEP = 1 << 13
 
 
 class Chains:
@@ -30,14 +31,19 @@ class Chains:
 
     def __init__(self, features: np.ndarray, lengths: np.ndarray, per_text: np.ndarray) -> None:
         self.text_no = run_numbers(per_text)
-        self.features = with_neighbours(features, self.text_no)
         self.shares = lengths / np.bincount(self.text_no, lengths)[self.text_no]
-        self._texts = len(per_text)
+        self._own_features, self._texts = features, len(per_text)
         places = ranges(0, per_text)
         self._followers = np.flatnonzero(places)
         # All second lines, all third lines and so on: messages pass along every chain at once.
         self._by_place = np.split(np.argsort(places), np.cumsum(np.bincount(places)))[1:-1]
 
+    def features(self, start: int, stop: int) -> np.ndarray:
+        """The features of a run of lines, with those of their neighbours."""
+        around = slice(max(start - 1, 0), stop + 1)
+        features = with_neighbours(self._own_features[around], self.text_no[around])
+        return features[start - around.start : stop - around.start]
+
     def forward_backward(self, evidence: np.ndarray, coupling: float) -> tuple[np.ndarray, float]:
         """Each line's chance of being good, and the expected neighbours with equal labels.
 
@@ -71,16 +77,17 @@ class LineField:
     @classmethod
     def fit(cls, chains: Chains, good: np.ndarray) -> "LineField":
         """Fit to one label per text. Without any text, every line has the chance one half."""
-        penalties = np.append(np.full(chains.features.shape[1], _WEIGHT_PENALTY), _COUPLING_PENALTY)
+        features = chains.features(0, len(chains.text_no))
+        penalties = np.append(np.full(features.shape[1], _WEIGHT_PENALTY), _COUPLING_PENALTY)
 
         def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            evidence, coupling = chains.features @ parameters[:-1], parameters[-1]
+            evidence, coupling = features @ parameters[:-1], parameters[-1]
             marginals, agreeing = chains.forward_backward(evidence, coupling)
             scores = chains.weighted_means(marginals)
             of_label = np.where(good, scores, 1 - scores) + _LEAST_CHANCE
             slopes = (np.where(good, -1, 1) / of_label)[chains.text_no] * chains.shares
             nudged, now_agreeing = chains.forward_backward(evidence + _NUDGE * slopes, coupling)
-            change = np.append((nudged - marginals) @ chains.features, now_agreeing - agreeing)
+            change = np.append((nudged - marginals) @ features, now_agreeing - agreeing)
             loss = penalties @ parameters**2 / 2 - np.log(of_label).sum()
             return loss, change / _NUDGE + penalties * parameters
 
@@ -89,8 +96,11 @@ class LineField:
 
     def marginals(self, chains: Chains) -> np.ndarray:
         """Each line's chance of being good, given its whole text."""
-        # Unlike a matrix product, this rounds alike wherever in a batch a line stands.
-        evidence = (chains.features * self.weights).sum(axis=1)
+        evidence = np.empty(len(chains.text_no))
+        for start in range(0, len(evidence), _LINES_PER_STEP):
+            stop = start + _LINES_PER_STEP
+            # Unlike a matrix product, this rounds alike wherever in a batch a line stands.
+            evidence[start:stop] = (chains.features(start, stop) * self.weights).sum(axis=1)
         return chains.forward_backward(evidence, self.coupling)[0]
 
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm import queries
+from marketlens.llm.quality import crf
 from marketlens.llm.quality.classifier import QualityClassifier, is_held_out
-from marketlens.llm.quality.crf import Chains
+from marketlens.llm.quality.crf import Chains, LineField
 from tests.llm.corpus import ODD_TEXTS, documents, sentences, table
 from tests.support import tuples
 
@@ -46,6 +47,15 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert found[1] == pytest.approx(agreeing)
 
 
+def test_marginals_do_not_depend_on_how_many_lines_are_weighed_at_once(monkeypatch):
+    chance = np.random.default_rng(2)
+    chains = Chains(chance.random((20, 2)), np.ones(20), np.array([3, 0, 16, 1]))
+    field = LineField(chance.normal(size=chains.features(0, 1).shape[1]), 0.7)
+    at_once = field.marginals(chains)
+    monkeypatch.setattr(crf, "_LINES_PER_STEP", 3)
+    assert (field.marginals(chains) == at_once).all()
+
+
 def test_lines_of_a_mixed_text_get_their_own_labels_and_weigh_by_length(spark, classifier):
     chance = random.Random(2)
     text = f"{sentences(chance, 4)}\n\n{junk(chance, 4)}\n{sentences(chance, 4)}"
