@@ -6,16 +6,20 @@ decide. No bucket is ever expanded into its pairs:
 
 1. Each candidate is tried against one partner, the most promising first member of its buckets.
    That joins up most groups, of whatever size, with one comparison per document.
-2. Buckets that still hold several groups are cut into tiles of bounded size, in which tasks compare
+2. A bucket that is still crowded with groups, as one of pages with a common template is, loses the
+   members that have provably too many shingles of their own for any partner. The others are tried
+   against the member that has the fewest.
+3. Buckets that still hold several groups are cut into tiles of bounded size, in which tasks compare
    all sketches across groups. A bucket's largest group is never compared with itself.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import ceil_quotient
 from marketlens.llm.dedup.components import smallest_reachable
-from marketlens.llm.dedup.sketches import SIGNATURE_SCHEMA, SKETCH_WORDS, Similarity
+from marketlens.llm.dedup.sketches import HOLDERS_SCHEMA, SIGNATURE_SCHEMA, SKETCH_WORDS, Similarity
 from marketlens.llm.tables import one_row_per_id, stored_steps, text_or_empty
 from marketlens.session import shuffle_partitions
 from marketlens.sources.scratch import Store, materialize, release
@@ -25,6 +29,8 @@ BLOCK_DOCUMENTS = 256
 
 # A long document takes one place in a block for every so many shingles.
 _SHINGLES_PER_PLACE = 4096
+# Up to so many blocks outside a bucket's largest group, tiles cost less than counting shingles.
+_CROWD_BLOCKS = 2
 
 
 def near_duplicate_groups(
@@ -59,12 +65,21 @@ def _groups(documents: DataFrame, similarity: Similarity, block_documents: int)
         members = store(_shared_buckets(sets, store))
         candidates = store(sets.join(members, "doc_id", "left_semi").join(texts, "doc_id"))
 
-        likeliest = _likeliest_pairs(members, candidates, similarity)
-        first_links = smallest_reachable(_confirmed(likeliest, candidates, similarity))
-        tiles = _tiles(store(_labelled(members, first_links)), candidates, block_documents, store)
+        links = smallest_reachable(_links_to_pivots(members, candidates, similarity))
+        members = store(_labelled(members, links))
+        mixed = store(_mixed_buckets(members, block_documents))
+        crowded = mixed.where(F.col("other_blocks") > _CROWD_BLOCKS)
+        if not crowded.isEmpty():
+            crowds = members.join(crowded, "bucket", "left_semi")
+            hopeful = store(_thinned(crowds, candidates, similarity, store))
+            links = _extended(links, _links_to_pivots(hopeful, candidates, similarity))
+            left = members.join(crowded, "bucket", "left_anti").unionByName(hopeful)
+            members = store(_labelled(left.drop("label"), links))
+            mixed = store(_mixed_buckets(members, block_documents))
+
+        tiles = _tiles(members, mixed, candidates)
         doubtful = tiles.mapInArrow(similarity.screen, "doc_ids array<bigint>").distinct()
-        further_links = _confirmed(doubtful, candidates, similarity)
-        links = smallest_reachable(further_links.union(first_links.select("node", "parent")))
+        links = _extended(links, _confirmed(doubtful, candidates, similarity))
 
         labels = _labelled(sets, links).select("digest", "label")
         component = F.coalesce("label", "doc_id")
@@ -76,7 +91,7 @@ def _groups(documents: DataFrame, similarity: Similarity, block_documents: int)
                 (component == F.col("doc_id")).alias("kept"),
             )
         )
-        release(first_links, links)
+        release(links)
     return groups
 
 
@@ -102,12 +117,52 @@ def _shared_buckets(sets: DataFrame, store: Store) -> DataFrame:
     return members.join(pivots.drop("size"), "bucket")
 
 
-def _likeliest_pairs(
+def _thinned(
+    crowds: DataFrame, candidates: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """The members that can have a partner in their bucket, with its plainest one as `pivot`.
+
+    A shingle is a document's own if no member with another `label` has it. The plainest member has
+    the fewest of those, so a document that could not be linked to it can be linked to none.
+    """
+    texts = candidates.join(crowds.select("doc_id", "label").distinct(), "doc_id")
+    own = _own_shingles(texts.select("doc_id", "label", "text"), similarity, store)
+    counts = store(texts.select("doc_id", "n_shingles").join(own, "doc_id", "left").fillna(0))
+    plainest = store(
+        crowds.join(counts, "doc_id")
+        .groupBy("bucket")
+        .agg(F.min(F.struct("own", "doc_id")).alias("plainest"))
+    )
+    most_shared = F.col("n_shingles") - F.col("own")
+    least_union = F.col("n_shingles") + F.col("plainest.own")
+    return (
+        crowds.join(counts, "doc_id")
+        .join(plainest, "bucket")
+        .where(100 * most_shared >= similarity.percent * least_union)
+        .withColumn("pivot", F.col("plainest.doc_id"))
+        .select(*crowds.columns)
+    )
+
+
+def _own_shingles(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """How many shingles of each document occur under its `label` alone, if any do.
+
+    Tasks report a shingle that they see under several labels once per portion of text, without a
+    holder, so the shingles of a template are not shuffled once per page.
+    """
+    holders = store(texts.mapInArrow(similarity.holders, HOLDERS_SCHEMA))
+    is_own = (F.min("label") == F.max("label")) & (F.count("label") == F.count("*"))
+    own = holders.groupBy("shingle").agg(is_own.alias("is_own")).where("is_own")
+    held = holders.where(filled("doc_id")).join(own, "shingle", "left_semi")
+    return held.groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
+def _links_to_pivots(
     members: DataFrame, candidates: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Each document together with that pivot of its buckets whose sketch is closest."""
+    """Try each document against that pivot of its buckets whose sketch is closest."""
     sketches = candidates.select("doc_id", "sketch")
-    return (
+    pairs = (
         members.where(F.col("doc_id") != F.col("pivot"))
         .select("doc_id", "pivot")
         .distinct()
@@ -119,6 +174,7 @@ def _likeliest_pairs(
         .agg(F.min(F.struct("odd_bits", "pivot")).alias("closest"))
         .select(F.array("closest.pivot", "doc_id").alias("doc_ids"))
     )
+    return _confirmed(pairs, candidates, similarity)
 
 
 def _odd_bits(sketch: Column, other: Column) -> Column:
@@ -140,22 +196,23 @@ def _confirmed(groups: DataFrame, candidates: DataFrame, similarity: Similarity)
     )
 
 
+def _extended(links: DataFrame, edges: DataFrame) -> DataFrame:
+    """A scratch table that replaces `links`, with its groups joined by further `edges`."""
+    joined = smallest_reachable(edges.union(links.select("node", "parent")))
+    release(links)
+    return joined
+
+
 def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add the `label` of each row's document: the smallest id that `links` lead it to."""
     joined = rows.join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.select(*rows.columns, F.coalesce("parent", "doc_id").alias("label"))
 
 
-def _tiles(
-    members: DataFrame, candidates: DataFrame, block_documents: int, store: Store
-) -> DataFrame:
-    """Pairs of blocks of a bucket, in which any two `members` with different labels meet.
-
-    The members outside the bucket's largest group fill its first blocks. Each of those is paired
-    with itself and with all later blocks.
-    """
+def _mixed_buckets(members: DataFrame, block_documents: int) -> DataFrame:
+    """The buckets with several groups, and the blocks that their largest and the others fill."""
     largest = F.max("places")
-    mixed_buckets = store(
+    return (
         members.groupBy("bucket", "label")
         .agg(F.sum("places").alias("places"))
         .groupBy("bucket")
@@ -166,6 +223,14 @@ def _tiles(
         )
         .where(F.col("other_blocks") > 0)
     )
+
+
+def _tiles(members: DataFrame, mixed_buckets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pairs of blocks of a bucket, in which any two `members` with different labels meet.
+
+    The members outside the bucket's largest group fill its first blocks. Each of those is paired
+    with itself and with all later blocks.
+    """
     is_main, lot = F.col("label") == F.col("main_label"), F.xxhash64("doc_id")
     mains, others = F.col("main_blocks"), F.col("other_blocks")
     block = F.when(is_main, others + F.pmod(lot, mains)).otherwise(F.pmod(lot, others))

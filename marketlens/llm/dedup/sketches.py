@@ -32,6 +32,7 @@ SKETCH_WORDS = 16
 SIGNATURE_SCHEMA = (
     "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch array<bigint>"
 )
+HOLDERS_SCHEMA = "shingle bigint, doc_id bigint, label bigint"
 
 _SKETCH_BITS = 64 * SKETCH_WORDS
 # A sketch rules a pair out if its estimate lies so many standard errors below the threshold.
@@ -95,6 +96,23 @@ class Similarity:
                 }
             )
 
+    def holders(self, documents: Batches) -> Batches:
+        """Task: each `shingle` of each `text`, with the `doc_id` and `label` that hold it.
+
+        A shingle that a portion has under several labels comes once, with null for both.
+        """
+        for batch in small_batches(documents):
+            sets = self._shingle_sets(batch["text"])
+            owners = run_numbers(np.array([len(shingles) for shingles in sets]))
+            shingles = np.concatenate(sets).view(np.int64)
+            labels = batch["label"].to_numpy()[owners]
+            _, firsts, codes = np.unique(shingles, return_index=True, return_inverse=True)
+            is_common = np.bincount(codes, labels != labels[firsts][codes]) > 0
+            rows = np.concatenate([np.flatnonzero(~is_common[codes]), firsts[is_common]])
+            holder = pa.array(owners[rows], mask=is_common[codes[rows]])
+            held = batch.select(["doc_id", "label"]).take(holder)
+            yield held.add_column(0, "shingle", pa.array(shingles[rows]))
+
     def screen(self, tiles: Batches) -> Batches:
         """Task: the `doc_ids` of each group in a tile that its sketches cannot tell apart.
 

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from marketlens.llm.dedup import near
 from marketlens.llm.dedup.components import smallest_reachable
 from marketlens.llm.dedup.near import drop_near_duplicates, near_duplicate_groups
 from marketlens.llm.dedup.sketches import Similarity
@@ -59,6 +60,24 @@ def test_groups_equal_all_pairs_with_hot_buckets_chains_and_odd_texts(spark):
     assert tuples(found) == all_pairs_groups(by_id, 4)
 
 
+def test_pages_of_one_template_are_grouped_without_comparing_them_all(spark, monkeypatch):
+    chance = random.Random(5)
+    template = prose(chance, 103)
+    # The template has 100 shingles, so two pages are linked if they add at most 25 words together.
+    pages = [f"{template} {prose(chance, 10 + number % 30)}" for number in range(300)]
+    texts = dict(enumerate([*pages, *(f"{page} twin" for page in pages[::2])]))
+    tiles, widest = near._tiles, []
+
+    def recording(members, mixed_buckets, candidates):
+        widest.extend(row.other_blocks for row in mixed_buckets.collect())
+        return tiles(members, mixed_buckets, candidates)
+
+    monkeypatch.setattr(near, "_tiles", recording)
+    found = near_duplicate_groups(documents(spark, texts.items()), Similarity(4), block_documents=8)
+    assert tuples(found) == all_pairs_groups(texts, 4)
+    assert max(widest, default=0) <= 2
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text = prose(random.Random(2), 50)
     rows = [(1, text), (1, text), (2, f"{text} more"), (3, None), (4, None), (None, "no id")]
