@@ -31,10 +31,14 @@ def value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
     )
 
 
-def cumulate(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add to stored value counts how many values are `at_most` this one, and their `total`."""
+def cumulate(counts: DataFrame, keys: Sequence[str], around: Sequence[float] = ()) -> DataFrame:
+    """Add to stored value counts how many values are `at_most` this one, and their `total`.
+
+    With `around`, values far from these fractions are left out unsorted. The rest still gives the
+    `discrete` and `interpolated` percentiles at those fractions, but no other figure.
+    """
     groups = ordered_groups(counts, [*keys, "measure"], ["value"])
-    return with_running_total(groups, F.col("occurrences"), "at_most", "total")
+    return with_running_total(groups, F.col("occurrences"), "at_most", "total", around)
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -67,7 +71,7 @@ def interpolated(measure: str, fraction: float) -> Column:
     offset = (F.col("total") - 1) * numerator
     lower = F.min(F.when(F.col("at_most") * denominator > offset, _of(measure)))
     upper = F.min(F.when((F.col("at_most") - 1) * denominator >= offset, _of(measure)))
-    remainder = (measured(measure) - 1) * numerator % denominator
+    remainder = (F.max(_of(measure, "total")) - 1) * numerator % denominator
     return lower + (upper - lower) * remainder / denominator
 
 

@@ -82,5 +82,6 @@ def bounded_columns(bounds: Sequence[Bound]) -> list[str]:
 
 def _overall_limits(counts: DataFrame, bounds: Sequence[Bound]) -> Mapping[Bound, Column]:
     percentiles = (discrete(bound.column, bound.fraction) for bound in bounds)
-    limits = cumulate(materialize(counts), []).agg(*percentiles).first()
+    fractions = [bound.fraction for bound in bounds]
+    limits = cumulate(materialize(counts), [], fractions).agg(*percentiles).first()
     return {bound: F.lit(limit) for bound, limit in zip(bounds, limits)}

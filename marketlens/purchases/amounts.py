@@ -26,13 +26,14 @@ def amount_summary(purchases: DataFrame) -> DataFrame:
     total = dist.value_sum("amount", MONEY)
     mean = share(total, dist.measured("amount"))
     deviation = dist.deviation("amount", centre=overall(counts, mean.cast(MONEY_TOTAL)))
-    return dist.cumulate(counts, []).agg(
+    median = overall(dist.cumulate(counts, [], around=[0.5]), dist.interpolated("amount", 0.5))
+    return counts.agg(
         F.zeroifnull(F.sum("purchases")).alias("purchases"),
         total.cast(MONEY_TOTAL).alias("amount_sum"),
         F.min("value").alias("amount_min"),
         F.max("value").alias("amount_max"),
         mean.alias("amount_avg"),
-        F.round(dist.interpolated("amount", 0.5), 2).cast(MONEY).alias("amount_median"),
+        F.round(median, 2).cast(MONEY).alias("amount_median"),
         F.round(denoise(deviation), 2).alias("amount_sd"),
     )
 
