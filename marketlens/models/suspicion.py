@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import share
-from marketlens.purchases.terms import (
-    is_free,
-    is_paid,
-    money_total,
-    paid_amount,
-    purchased_on,
-    transactions,
-)
-from marketlens.sources.scratch import materialize
+from marketlens.purchases.terms import is_free, is_paid, money_total, paid_amount
+from marketlens.quality.cheating import account_transactions, count_evidence, count_excess
+from marketlens.sources.scratch import materialize, scratch_tables
 
 # Each habit's signal: the figure it is about, and the count of observations behind that figure.
 _HABITS = {
@@ -25,7 +19,12 @@ _HABITS = {
     "amount": ("amount_avg", "transactions"),
 }
 # Each fault's signal, and the count of transactions that have the fault.
-_FAULTS = {"free": "zero_amounts", "refunds": "negative_amounts"}
+_FAULTS = {
+    "pace": "even_pauses",
+    "amount": "mispriced",
+    "free": "unearned",
+    "refunds": "negative_amounts",
+}
 
 # The percentile whose distance from the median measures the ordinary spread of a habit.
 _SPREAD_PERCENTILE = 0.95
@@ -41,16 +40,20 @@ def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float
     Six signals say by how many standard deviations an account exceeds the ordinary:
 
     - `volume`: its transactions,
-    - `pace`: transactions per active day,
+    - `pace`: transactions per active day, or pauses that are as long as the one before,
     - `hours`: hours of the day in which it buys, per active day,
-    - `amount`: its mean paid amount,
-    - `free` and `refunds`: its transactions with a zero, and with a negative, amount.
+    - `amount`: its mean paid amount, or amounts far from those usual for the item,
+    - `free`: what it takes for nothing outside giveaways,
+    - `refunds`: negative amounts.
 
-    The first four are compared with robust percentiles of all accounts, which the offenders do
-    not shift, and the last two with the average account's rate. All grow with the evidence, so one
+    Habits are compared with robust percentiles of all accounts, which the offenders do not shift,
+    and counts of odd transactions with the average account's rate. All grow with the evidence: one
     busy day or one odd purchase is not enough. The score is the root of their summed squares.
     """
-    accounts = materialize(_accounts(purchases))
+    with scratch_tables() as store:
+        rows = store(account_transactions(purchases))
+        evidence = count_evidence(rows, store).drop("transactions")
+        accounts = materialize(_accounts(rows).join(evidence, "user_id"))
     signals = _signals(accounts)
     score = F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in signals))
     strongest = F.greatest(*map(_named_signal, signals))
@@ -65,19 +68,15 @@ def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float
     )
 
 
-def _accounts(purchases: DataFrame) -> DataFrame:
+def _accounts(rows: DataFrame) -> DataFrame:
     hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("purchased_at"))
-    days = (
-        transactions(purchases.where(filled("user_id")))
-        .groupBy("user_id", purchased_on().alias("day"))
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_if(is_paid()).alias("paid"),
-            F.count_if(is_free()).alias("zero_amounts"),
-            F.count_if(F.col("amount") < 0).alias("negative_amounts"),
-            money_total(paid_amount()).alias("spend"),
-            F.bit_count(F.bit_or(hour_bit)).alias("hours"),
-        )
+    days = rows.groupBy("user_id", "day").agg(
+        F.count("*").alias("transactions"),
+        F.count_if(is_paid()).alias("paid"),
+        F.count_if(is_free()).alias("zero_amounts"),
+        F.count_if(F.col("amount") < 0).alias("negative_amounts"),
+        money_total(paid_amount()).alias("spend"),
+        F.bit_count(F.bit_or(hour_bit)).alias("hours"),
     )
     return days.groupBy("user_id").agg(
         F.sum("transactions").alias("transactions"),
@@ -96,15 +95,12 @@ def _signals(accounts: DataFrame) -> dict[str, Column]:
             F.percentile_approx(F.ln(figure), [0.5, _SPREAD_PERCENTILE]).alias(name)
             for name, (figure, _) in _HABITS.items()
         ),
-        *(
-            F.avg(F.col(count) / F.col("transactions")).alias(name)
-            for name, count in _FAULTS.items()
-        ),
+        *(F.avg(F.col(count) / F.col("transactions")).alias(count) for count in _FAULTS.values()),
     ).first()
-    return {
-        **{name: _habit_excess(*columns, norms[name]) for name, columns in _HABITS.items()},
-        **{name: _count_excess(count, norms[name]) for name, count in _FAULTS.items()},
-    }
+    signals = {name: _habit_excess(*columns, norms[name]) for name, columns in _HABITS.items()}
+    for name, count in _FAULTS.items():
+        signals[name] = F.greatest(signals.get(name, F.lit(0.0)), count_excess(count, norms[count]))
+    return signals
 
 
 def _habit_excess(figure: str, observations: str, percentiles: list[float] | None) -> Column:
@@ -114,10 +110,5 @@ def _habit_excess(figure: str, observations: str, percentiles: list[float] | Non
     return trust * (F.ln(figure) - median) / max(spread, _MIN_SPREAD)
 
 
-def _count_excess(count: str, usual_rate: float | None) -> Column:
-    """How far a count exceeds the expected one. The root of a Poisson count has deviation 1/2."""
-    return 2 * (F.sqrt(count) - F.sqrt(F.col("transactions") * usual_rate))
-
-
 def _named_signal(name: str) -> Column:
     return F.struct(F.col(f"{name}_z").alias("z"), F.lit(name).alias("name"))

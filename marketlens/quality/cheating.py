@@ -4,7 +4,7 @@ Cheats buy normally most of the time, so averages hide them. Each kind of cheati
 recognised in single transactions, and an account is judged by how many of those it has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
@@ -33,20 +33,29 @@ def cheating_kinds(purchases: DataFrame, threshold: float = 2.0) -> DataFrame:
     would have in as many transactions. From `threshold` on, that count names the kind.
     """
     with scratch_tables() as store:
-        accounts = materialize(_evidence(purchases, store))
+        accounts = materialize(count_evidence(store(account_transactions(purchases)), store))
     signals = []
     for kind, count in _EVIDENCE.items():
         usual_rate = overall(accounts, F.avg(F.col(count) / F.col("transactions")))
-        # The root of a Poisson count has the deviation one half.
-        excess = 2 * (F.sqrt(count) - F.sqrt(F.col("transactions") * usual_rate))
+        excess = count_excess(count, usual_rate)
         signals.append(F.struct(excess.alias("score"), F.lit(kind).alias("kind")))
     strongest = F.greatest(*signals)
     kind = F.when(strongest["score"] >= threshold, strongest["kind"]).otherwise("cleared")
     return accounts.withColumns({"score": strongest["score"], "kind": kind})
 
 
-def _evidence(purchases: DataFrame, store: Store) -> DataFrame:
-    rows = store(transactions(purchases.where(filled("user_id"))).withColumn("day", purchased_on()))
+def count_excess(count: str, usual_rate: Column | float | None) -> Column:
+    """How far a count exceeds the expected one. The root of a Poisson count has deviation 1/2."""
+    return 2 * (F.sqrt(count) - F.sqrt(F.col("transactions") * usual_rate))
+
+
+def account_transactions(purchases: DataFrame) -> DataFrame:
+    """Each transaction that has a user, once, with its `day`."""
+    return transactions(purchases.where(filled("user_id"))).withColumn("day", purchased_on())
+
+
+def count_evidence(rows: DataFrame, store: Store) -> DataFrame:
+    """Per account: its stored `account_transactions`, and those that show each kind of cheating."""
     amounts = distribution(rows.where(is_paid() & filled("item_id")), ["item_id"], ["amount"])
     quartiles = [discrete("amount", 0.25).alias("low"), discrete("amount", 0.75).alias("high")]
     prices = store(amounts.groupBy("item_id").agg(*quartiles))

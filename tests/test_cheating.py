@@ -1,7 +1,9 @@
 """The kinds of cheating agree with the moderators' opinions, which the job never sees."""
 
+from marketlens.models.suspicion import suspicion_scores
 from marketlens.quality.cheating import cheating_kinds
 from marketlens.quality.queries import held_account_kinds
+from marketlens.sources.tables import read_table
 from tests.support import frame, purchase, tuples
 
 
@@ -13,6 +15,17 @@ def test_most_reviewed_accounts_get_the_moderators_verdict(spark, large_dir):
     assert agreement.min() > 0.6, agreement.to_dict()
 
 
+def test_cheats_of_every_kind_look_more_suspicious_than_cleared_accounts(spark, large_dir):
+    held = read_table(spark, large_dir, "purchases", stored_as="held_purchases")
+    players = read_table(spark, large_dir, "players")
+    reviews = spark.read.parquet(f"{large_dir}/account_reviews.parquet")
+    accounts = suspicion_scores(held, players).join(reviews, "user_id").toPandas()
+    scores = {kind: group.to_numpy() for kind, group in accounts.groupby("kind")["score"]}
+    cleared = scores.pop("cleared")
+    ranked_right = {kind: (cheats[:, None] > cleared).mean() for kind, cheats in scores.items()}
+    assert min(ranked_right.values()) > 0.8, ranked_right
+
+
 def test_an_account_of_unknown_times_and_amounts_is_cleared(spark):
     rows = [*[purchase(1, item_id=None, amount=None, at=None)] * 2, purchase(2, user_id=None)]
     found = cheating_kinds(frame(spark, "purchases", rows))
