@@ -5,7 +5,8 @@ candidates, their odd sketches say which candidates deserve a look at the texts,
 decide. No bucket is ever expanded into its pairs:
 
 1. Each candidate is tried against one partner, the most promising first member of its buckets.
-   That joins up most groups, of whatever size, with one comparison per document.
+   That joins up most groups, of whatever size, with one comparison per document. The partner's
+   text goes to a task once, however many candidates are tried against it there.
 2. A bucket that is still crowded with groups, as one of pages with a common template is, loses the
    members that have provably too many shingles of their own for any partner. The others are tried
    against the member that has the fewest.
@@ -31,6 +32,7 @@ BLOCK_DOCUMENTS = 256
 _SHINGLES_PER_PLACE = 4096
 # Up to so many blocks outside a bucket's largest group, tiles cost less than counting shingles.
 _CROWD_BLOCKS = 2
+_EDGES = "node bigint, parent bigint"
 
 
 def near_duplicate_groups(
@@ -172,9 +174,26 @@ def _links_to_pivots(
         .where(F.col("odd_bits") <= similarity.max_odd_bits)
         .groupBy("doc_id")
         .agg(F.min(F.struct("odd_bits", "pivot")).alias("closest"))
-        .select(F.array("closest.pivot", "doc_id").alias("doc_ids"))
+        .select("doc_id", "closest.pivot")
+    )
+    return _behind_pivots(pairs, candidates).mapInArrow(similarity.confirm_with_pivots, _EDGES)
+
+
+def _behind_pivots(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The `text` of each `doc_id`, dealt evenly over the partitions, behind that of its `pivot`.
+
+    A pivot is copied at most once per partition, even if a third of all documents follow it.
+    """
+    partitions = shuffle_partitions(pairs.sparkSession)
+    partition = F.pmod(F.xxhash64("doc_id"), F.lit(partitions)).cast("int")
+    return (
+        pairs.withColumn("partition", partition)
+        .withColumn("doc_id", F.explode(F.array("pivot", "doc_id")))
+        .distinct()
+        .join(candidates.select("doc_id", "text"), "doc_id")
+        .repartitionById(partitions, "partition")
+        .sortWithinPartitions("pivot", F.col("doc_id") != F.col("pivot"))
     )
-    return _confirmed(pairs, candidates, similarity)
 
 
 def _odd_bits(sketch: Column, other: Column) -> Column:
@@ -192,7 +211,7 @@ def _confirmed(groups: DataFrame, candidates: DataFrame, similarity: Similarity)
             F.collect_list(F.struct("doc_id", "text")).alias("members"),
             F.sum(F.octet_length("text")).alias("n_bytes"),
         )
-        .mapInArrow(similarity.confirm, "node bigint, parent bigint")
+        .mapInArrow(similarity.confirm, _EDGES)
     )
 
 

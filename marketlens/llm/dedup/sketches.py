@@ -153,6 +153,23 @@ class Similarity:
                 edges = pa.record_batch({"node": doc_ids, "parent": doc_ids.take(roots)})
                 yield edges.filter(roots != np.arange(len(roots)))
 
+    def confirm_with_pivots(self, documents: Batches) -> Batches:
+        """Task: an edge from each `doc_id` to its `pivot`, if their full sets are alike enough.
+
+        The row of a pivot comes just before those that name it, and only its set is held on to.
+        """
+        for batch in small_batches(documents):
+            are_pivots = pc.equal(batch["doc_id"], batch["pivot"]).to_pylist()
+            linked = np.zeros(len(batch), bool)
+            for row, shingles in enumerate(self._shingle_sets(batch["text"])):
+                if are_pivots[row]:
+                    pivot = shingles
+                else:
+                    shared = _intersection_size(shingles, pivot)
+                    linked[row] = self._is_link(shared, len(shingles) + len(pivot))
+            edges = pa.record_batch({"node": batch["doc_id"], "parent": batch["pivot"]})
+            yield edges.filter(linked)
+
     def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, as sorted 64-bit hashes."""
         sets = []
@@ -174,8 +191,10 @@ class Similarity:
 
     def _linked_pairs(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.array([len(shingles) for shingles in sets])
-        shared = _intersection_sizes(sets, sizes)
-        return (100 * shared >= self.percent * (sizes[:, None] + sizes - shared)).nonzero()
+        return self._is_link(_intersection_sizes(sets, sizes), sizes[:, None] + sizes).nonzero()
+
+    def _is_link(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        return 100 * shared >= self.percent * (both_sizes - shared)
 
 
 def _sorted_distinct(hashes: np.ndarray) -> np.ndarray:
@@ -199,6 +218,11 @@ def _odd_sketches(samples: np.ndarray) -> np.ndarray:
     return np.packbits(parities, axis=1).view(np.uint64)
 
 
+def _intersection_size(one: np.ndarray, other: np.ndarray) -> int:
+    """The common shingles of two sorted sets that are not empty."""
+    return np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
+
+
 def _intersection_sizes(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """For each two different sets, their common shingles: a product of membership matrices."""
     shingles = np.concatenate(sets)

@@ -2,7 +2,8 @@
 
 import random
 import string
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from marketlens.llm.dedup import near
 from marketlens.llm.dedup.components import smallest_reachable
 from marketlens.llm.dedup.near import drop_near_duplicates, near_duplicate_groups
 from marketlens.llm.dedup.sketches import Similarity
+from marketlens.session import shuffle_partitions
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words_of
 from tests.support import tuples
 
@@ -78,6 +80,27 @@ def test_pages_of_one_template_are_grouped_without_comparing_them_all(spark, mon
     assert max(widest, default=0) <= 2
 
 
+def test_the_followers_of_one_pivot_are_spread_and_its_text_goes_to_each_task_once(spark):
+    pairs = spark.range(1, 4001).selectExpr("id AS doc_id", "9999L AS pivot")
+    texts = spark.range(10_000).selectExpr("id AS doc_id", "string(id) AS text")
+    dealt = near._behind_pivots(pairs, texts).selectExpr("spark_partition_id() AS task", "text")
+    tasks = [[row.text for row in rows] for _, rows in groupby(dealt.collect(), itemgetter("task"))]
+    assert len(tasks) == shuffle_partitions(spark)
+    assert all(task[0] == "9999" and task.count("9999") == 1 for task in tasks)
+    assert sum(map(len, tasks)) == 4000 + len(tasks)
+    assert max(map(len, tasks)) < 1.25 * 4000 / len(tasks)
+
+
+def test_a_pivot_is_remembered_from_one_batch_to_the_next():
+    batches = [
+        {"doc_id": [1, 2], "pivot": [1, 1], "text": ["a b c d e", "a b c d"]},
+        {"doc_id": [3, 4, 9], "pivot": [1, 1, 9], "text": ["b c d e", "a b c d f", "x y"]},
+        {"doc_id": [5, 6], "pivot": [9, 9], "text": ["a b c d e", "Y X"]},
+    ]
+    edges = Similarity(shingle_words=1).confirm_with_pivots(map(pa.record_batch, batches))
+    assert pa.Table.from_batches(edges).to_pydict() == {"node": [2, 3, 6], "parent": [1, 1, 9]}
+
+
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text = prose(random.Random(2), 50)
     rows = [(1, text), (1, text), (2, f"{text} more"), (3, None), (4, None), (None, "no id")]
