@@ -1,21 +1,20 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
-import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from marketlens.session import is_local
 
-# Computes rows into a scratch table and returns that table.
-Store = Callable[[DataFrame], DataFrame]
+# Computes rows into a scratch table and returns that table, as `materialize` does.
+Store = Callable[..., DataFrame]
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_LOCAL_FOLDER_VARIABLE = "MARKETLENS_LOCAL_SCRATCH"
 
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -29,16 +28,15 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
 
-    A cluster must have that setting. A session on one machine may do without, and then uses the
-    folder in the environment variable MARKETLENS_LOCAL_SCRATCH, or else one in its warehouse.
+    A cluster must have that setting. A session on one machine may do without, and then uses a
+    folder in its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share")
-        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
-        folder = os.environ.get(_LOCAL_FOLDER_VARIABLE, in_warehouse)
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -63,21 +61,32 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once, into a scratch table that lasts until `release` or the application ends.
 
     This cuts the lineage and tells the planner the true size of the result, so a join
-    broadcasts it only if it really is small.
+    broadcasts it only if it really is small. A filter on `partition_by` opens only its own files.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     _remove_at_exit(spark, folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
     return table
 
 
+def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of some aggregates over `rows`, taken while they are written.
+
+    Spark counts a repeated task twice in any stage but the last. These figures are observed in the
+    last, so they stay exact when executors are lost.
+    """
+    observation, named = Observation(), [figure.alias(name) for name, figure in figures.items()]
+    table = materialize(rows.observe(observation, *named))
+    return table, observation.get
+
+
 def release(*tables: DataFrame) -> None:
     """Remove results of `materialize` that nothing will read again. Other DataFrames are left."""
     for table in tables:
@@ -92,8 +101,8 @@ def scratch_tables() -> Iterator[Store]:
     """A `materialize` for the steps of one computation, whose tables go when the block ends."""
     tables = []
 
-    def store(rows: DataFrame) -> DataFrame:
-        tables.append(table := materialize(rows))
+    def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+        tables.append(table := materialize(rows, *partition_by))
         return table
 
     try:
