@@ -34,6 +34,27 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Batches:
             yield batch[rows]
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], lists: str, limit: int) -> Batches:
+    """The same rows in batches whose `lists` have about `limit` items, and at most twice that."""
+    held, held_items = [], 0
+    for batch in batches:
+        sizes = batch[lists].value_lengths().to_numpy() + 1
+        for rows in bounded_slices(sizes, limit):
+            held.append(batch[rows])
+            held_items += int(sizes[rows].sum())
+            if held_items >= limit:
+                yield pa.concat_batches(held)
+                held, held_items = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of `data` cut at these offsets of its items, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings end to end, and the offsets between which each one lies."""
     values = values.cast(pa.large_binary())

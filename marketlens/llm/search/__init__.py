@@ -1 +1 @@
-"""Exact search for the vectors with the highest inner product."""
+"""Exact searches of a set of queries against all rows: by vectors, by terms and for negatives."""

@@ -9,12 +9,10 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Marks an empty place among a query's best. Real scores are never lower than one above it.
-NO_SCORE = np.iinfo(np.int64).min
+from marketlens.llm.search.products import NO_SCORE, best_of, inner_products
 
 # Widens every bound by more than floating-point arithmetic can be off.
 _SLACK = 1e-9
-_EXACT_IN_DOUBLES = 2.0**52
 
 
 class _Ball(NamedTuple):
@@ -28,7 +26,6 @@ class BallTree:
     """Integer `vectors` with their `ids`, nested in balls down to `leaf_rows` each."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int) -> None:
-        self.dimensions = vectors.shape[1]
         self.scored_pairs = 0
         self._ids, self._vectors, self._leaf_rows = ids.copy(), vectors.copy(), leaf_rows
         self._balls = []
@@ -42,6 +39,8 @@ class BallTree:
         Balls are opened in the order of their upper bounds, and only for the queries whose current
         kth score does not exceed their bound. A query never finds its entry in `own_ids`.
         """
+        dimensions = self._vectors.shape[1]
+        queries = np.pad(queries, [(0, 0), (0, dimensions)])[:, :dimensions]
         scores, ids = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
         kth_scores, points = floors.copy(), queries.astype(np.float64)
         lengths = np.linalg.norm(points, axis=1)
@@ -58,13 +57,14 @@ class BallTree:
             if ball.halves:
                 continue
 
-            found = self._score(ball, queries[asking], lengths[asking].max())
+            found = inner_products(queries[asking], self._vectors[ball.rows])
+            self.scored_pairs += found.size
             found[found < kth_scores[asking, None]] = NO_SCORE
             if own_ids is not None:
                 found[own_ids[asking, None] == self._ids[ball.rows]] = NO_SCORE
             gains = (found > NO_SCORE).any(axis=1)
             asking, found = asking[gains], found[gains]
-            scores[asking], ids[asking] = _best(
+            scores[asking], ids[asking] = best_of(
                 np.hstack([scores[asking], found]),
                 np.hstack([ids[asking], np.broadcast_to(self._ids[ball.rows], found.shape)]),
                 k,
@@ -88,17 +88,3 @@ class BallTree:
         radius = distances.max() + _SLACK * (distances.max() + np.linalg.norm(centre))
         self._balls.append(_Ball(rows, centre, radius, halves))
         return len(self._balls) - 1
-
-    def _score(self, ball: _Ball, queries: np.ndarray, longest_query: float) -> np.ndarray:
-        """Exact inner products: in doubles where those hold them, else in unbounded integers."""
-        vectors = self._vectors[ball.rows]
-        self.scored_pairs += len(queries) * len(vectors)
-        if longest_query * (np.linalg.norm(ball.centre) + ball.radius) < _EXACT_IN_DOUBLES:
-            return (queries.astype(np.float64) @ vectors.astype(np.float64).T).astype(np.int64)
-        products = queries.astype(object) @ vectors.astype(object).T
-        return products.clip(NO_SCORE + 1, -(NO_SCORE + 1)).astype(np.int64)
-
-
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, ~scores))[:, :k]
-    return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)

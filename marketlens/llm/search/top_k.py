@@ -1,28 +1,36 @@
 """Exact top-k search over shards of vectors, each with its own ball tree.
 
-Shards are searched in waves of growing size. After each wave, every query's kth score so far is
-shared with the shards of the next, which prune by it from the start and return only what beats it.
+The vectors are stored by shard once, and the queries come to them in blocks of bounded size. Shards
+are searched in waves of growing size, each of which reads only its own. After each wave, every
+query's kth score so far is shared with the shards of the next, which prune by it from the start and
+return only what beats it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
-from marketlens.llm.arrays import Batches
-from marketlens.llm.search.ball_tree import NO_SCORE, BallTree
+from marketlens.llm.arrays import Batches, regrouped
+from marketlens.llm.search.ball_tree import BallTree
+from marketlens.llm.search.blocks import search_by_blocks
+from marketlens.llm.search.products import NO_SCORE, as_matrix, best_of
+from marketlens.llm.sharing import broadcasting
 from marketlens.llm.tables import one_row_per_id, stored_steps
 from marketlens.operators.ranking import top_per_group
 from marketlens.session import shuffle_partitions
 from marketlens.sources.scratch import materialize, release
 
 _MATCHES = "query_id bigint, vec_id bigint, score bigint"
-_QUERIES_PER_BLOCK = 2048
+_RANKED = "query_id bigint, rank int, vec_id bigint, score bigint"
+_QUERIES_PER_STEP = 2048
 _WAVE_GROWTH = 16
 # No shard is made smaller than so many leaves just to occupy another task.
 _MIN_SHARD_LEAVES = 8
@@ -35,18 +43,27 @@ def quantised(embedding: Column, scale: int = 1024) -> Column:
     return F.when(is_usable, F.transform(components, lambda x: F.floor(x * scale)))
 
 
+def usable_vectors(rows: DataFrame, *further: Column) -> DataFrame:
+    """One row per `vec_id` with its complete `vector`, and any `further` columns."""
+    vec_id, vector = F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")
+    complete = rows.where(filled("vector") & ~F.exists("vector", F.isnull))
+    return one_row_per_id(complete.select(vec_id, vector, *further), "vec_id", "vector")
+
+
 @dataclass(frozen=True)
 class InnerProductSearch:
     """Finds for each query the `k` vectors with the highest inner product, ties to the smaller id.
 
     With `skip_own_id`, a query does not find the vector that has its id. A shard holds about
-    `shard_components` numbers, which bounds the memory of a task.
+    `shard_components` numbers and a block of queries about `block_components`, which bounds the
+    memory of a task and what is broadcast.
     """
 
     k: int = 10
     skip_own_id: bool = True
     shard_components: int = 1 << 21
     leaf_rows: int = 64
+    block_components: int = 1 << 22
 
     def run(self, queries: DataFrame, vectors: DataFrame) -> DataFrame:
         """`query_id`, `rank` from 1, `vec_id` and `score`; fewer rows if there are fewer vectors.
@@ -55,19 +72,18 @@ class InnerProductSearch:
         and rows that share an id count once, with the greatest vector. Short vectors are continued
         with zeros, and a score beyond the range of 64 bits counts as the end of that range.
         """
-        spark = vectors.sparkSession
-        with stored_steps(spark) as store:
-            queries, vectors = store(_usable(queries)), store(_usable(vectors))
-            shards = self._shard_count(vectors)
-            shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
-            best = self._ranked(spark.createDataFrame([], _MATCHES).limit(0))
-            # A wave reads all vectors, so it may as well copy the queries up to that many rows.
-            widest = max(shuffle_partitions(spark), vectors.count() // max(queries.count(), 1))
-            for wave in _waves(shards, widest):
-                found = self._search_wave(queries, vectors.withColumn("shard", shard), best, wave)
-                earlier, best = best, materialize(self._ranked(found.union(best.drop("rank"))))
-                release(earlier)
-        return best.select("query_id", "rank", "vec_id", "score")
+        with stored_steps(vectors.sparkSession) as store:
+            unsharded = store(usable_vectors(vectors))
+            shards = self._shard_count(unsharded)
+            shard, waves = F.pmod(F.xxhash64("vec_id"), F.lit(shards)), list(_waves(shards))
+            first_shard = F.coalesce(*(F.when(shard < wave.stop, wave.start) for wave in waves))
+            dealt = unsharded.repartitionById(shards, shard.cast("int"))
+            sharded = store(dealt.withColumn("wave", first_shard), "wave")
+            release(unsharded)
+            search, size = partial(self._search_block, sharded, waves), F.size("vector") + self.k
+            return search_by_blocks(
+                usable_vectors(queries), size, self.block_components, search, _RANKED
+            )
 
     def _shard_count(self, vectors: DataFrame) -> int:
         rows, dimensions = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
@@ -75,67 +91,68 @@ class InnerProductSearch:
         for_speed = min(shuffle_partitions(vectors.sparkSession), worth_a_task)
         return max(math.ceil(rows * dimensions / self.shard_components), for_speed, 1)
 
+    def _search_block(
+        self, vectors: DataFrame, waves: Sequence[range], queries: pa.RecordBatch
+    ) -> DataFrame:
+        spark = vectors.sparkSession
+        best = self._ranked(spark.createDataFrame([], _MATCHES).limit(0))
+        with broadcasting(spark, queries) as shared:
+            for wave in waves:
+                kth = best.where(F.col("rank") == self.k).toArrow()
+                floors = np.full(len(queries), NO_SCORE)
+                floors[np.searchsorted(queries["vec_id"], kth["query_id"])] = kth["score"]
+                found = self._search_wave(shared, floors, vectors, wave)
+                earlier, best = best, materialize(self._ranked(found.union(best.drop("rank"))))
+                release(earlier)
+        return best.select("query_id", "rank", "vec_id", "score")
+
     def _search_wave(
-        self, queries: DataFrame, vectors: DataFrame, best: DataFrame, wave: range
+        self, queries: Broadcast, floors: np.ndarray, vectors: DataFrame, wave: range
     ) -> DataFrame:
-        """Give each shard of the wave one task, which gets its vectors and then all queries."""
-        floors = best.where(F.col("rank") == self.k).select("query_id", "score")
-        asking = queries.join(floors.toDF("vec_id", "floor"), "vec_id", "left").select(
-            "vec_id",
-            "vector",
-            F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1]))).alias("shard"),
-            F.coalesce("floor", F.lit(NO_SCORE)).alias("floor"),
-        )
-        k, leaf_rows, skip_own_id = self.k, self.leaf_rows, self.skip_own_id
-        return (
-            vectors.where(F.col("shard").between(wave[0], wave[-1]))
-            .unionByName(asking, allowMissingColumns=True)
-            .repartitionById(len(wave), F.col("shard") - wave[0])
-            .sortWithinPartitions(F.col("floor").isNotNull())
-            .mapInArrow(lambda rows: _search_shard(rows, k, leaf_rows, skip_own_id), _MATCHES)
-        )
+        size, options = self.shard_components, (self.k, self.leaf_rows, self.skip_own_id)
+
+        def search(rows: Batches) -> Batches:
+            return _search_shards(regrouped(rows, "vector", size), queries.value, floors, *options)
+
+        return vectors.where(F.col("wave") == wave.start).mapInArrow(search, _MATCHES)
 
     def _ranked(self, matches: DataFrame) -> DataFrame:
         order = [F.desc("score"), F.asc("vec_id")]
         return top_per_group(matches, ["query_id"], order, self.k, "rank")
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    complete = typed.where(filled("vector") & ~F.exists("vector", F.isnull))
-    return one_row_per_id(complete, "vec_id", "vector")
-
-
-def _waves(shards: int, widest: int) -> Iterator[range]:
+def _waves(shards: int) -> Iterator[range]:
     done = 0
     while done < shards:
-        wave = range(done, min(done + min(max(done * _WAVE_GROWTH, 1), widest), shards))
+        wave = range(done, min(done + max(done * _WAVE_GROWTH, 1), shards))
         yield wave
         done = wave.stop
 
 
-def _search_shard(rows: Batches, k: int, leaf_rows: int, skip_own_id: bool) -> Batches:
-    """Task: build a tree from the rows without a `floor`, and answer the others block by block."""
-    held, tree = [], None
-    for batch in rows:
-        vector_rows = batch["floor"].null_count
-        if vector_rows:
-            held.append(batch[:vector_rows])
-        for start in range(vector_rows, len(batch) if held else 0, _QUERIES_PER_BLOCK):
-            if tree is None:
-                shard = pa.concat_batches(held)
-                tree = BallTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"]), leaf_rows)
-            block = batch.slice(start, _QUERIES_PER_BLOCK)
-            query_ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
-            queries = _matrix(block["vector"], tree.dimensions)[:, : tree.dimensions]
-            scores, ids = tree.search(queries, query_ids if skip_own_id else None, floors, k)
-            taken = scores > NO_SCORE
-            matches = [query_ids[taken.nonzero()[0]], ids[taken], scores[taken]]
-            yield pa.record_batch(matches, ["query_id", "vec_id", "score"])
-
-
-def _matrix(vectors: pa.ListArray, min_columns: int = 0) -> np.ndarray:
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(lengths), max(lengths.max(), min_columns)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _search_shards(
+    shards: Batches,
+    queries: pa.RecordBatch,
+    floors: np.ndarray,
+    k: int,
+    leaf_rows: int,
+    skip_own_id: bool,
+) -> Batches:
+    """Task: each query's best in all `shards`, whose trees pass their kth scores on in turn."""
+    query_ids = queries["vec_id"].to_numpy()
+    scores, ids = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
+    for shard in shards:
+        tree = BallTree(shard["vec_id"].to_numpy(), as_matrix(shard["vector"]), leaf_rows)
+        for start in range(0, len(queries), _QUERIES_PER_STEP):
+            some = slice(start, start + _QUERIES_PER_STEP)
+            found_scores, found_ids = tree.search(
+                as_matrix(queries["vector"][some]),
+                query_ids[some] if skip_own_id else None,
+                np.maximum(floors[some], scores[some, -1]),
+                k,
+            )
+            scores[some], ids[some] = best_of(
+                np.hstack([scores[some], found_scores]), np.hstack([ids[some], found_ids]), k
+            )
+    taken = scores > NO_SCORE
+    matches = [query_ids[taken.nonzero()[0]], ids[taken], scores[taken]]
+    yield pa.record_batch(matches, ["query_id", "vec_id", "score"])

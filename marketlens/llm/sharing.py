@@ -1,7 +1,8 @@
 """Broadcasting objects of this package to executors that do not have it installed."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
@@ -12,6 +13,16 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithClasses(value))
 
 
+@contextmanager
+def broadcasting(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """A `broadcast` that the workers forget after the block, which must store its results."""
+    shared = broadcast(spark, value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 class _WithClasses:
     """Spark pickles a broadcast plainly, which would name its classes instead of including them."""
 

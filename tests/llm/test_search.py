@@ -5,7 +5,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketlens.llm.search.ball_tree import NO_SCORE, BallTree
+from marketlens.llm.search.ball_tree import BallTree
+from marketlens.llm.search.products import NO_SCORE
 from marketlens.llm.search.top_k import InnerProductSearch, quantised
 from tests.llm.corpus import table
 from tests.support import tuples
