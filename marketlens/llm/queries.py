@@ -13,10 +13,14 @@ from marketlens.llm.dedup.sketches import Similarity
 from marketlens.llm.mixing import Recipe, mixture
 from marketlens.llm.quality.classifier import MIN_SCORE, QualityClassifier, is_held_out
 from marketlens.llm.quality.rules import judge_documents
+from marketlens.llm.search.lexical import LexicalSearch
+from marketlens.llm.search.negatives import mine_embeddings
 from marketlens.llm.search.top_k import InnerProductSearch, quantised
 from marketlens.llm.tables import read_corpus_table
 from marketlens.llm.tokens.bpe import BytePairCodec
 from marketlens.llm.tokens.counts import count_tokens
+from marketlens.llm.tokens.piece_model import PieceModel
+from marketlens.llm.tokens.pieces import PieceCodec
 from marketlens.llm.tokens.pretokens import tokenizer_file
 from marketlens.llm.tokens.vocabulary import Vocabulary
 from marketlens.llm.warc.pages import archive_pages, archived_pages
@@ -24,8 +28,7 @@ from marketlens.sources.scratch import job_folder
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 BPE_TOKENIZER = "byte_bpe_50k.json"
-
-_LABELLED = ("documents", "labels")
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
@@ -46,6 +49,17 @@ def top_inner_products(spark: SparkSession, data_dir: str, query_every: int = 10
     return InnerProductSearch().run(vectors.where(F.col("vec_id") % query_every == 0), vectors)
 
 
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, rows of other labels that score just below its positives."""
+    return mine_embeddings(read_corpus_table(spark, data_dir, "embeddings", "label"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every item of the benchmark, the twenty documents with the highest BM25 score."""
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    return LexicalSearch().run(items, read_corpus_table(spark, data_dir, "documents"))
+
+
 def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add all pages to a WARC archive, large copies as revisits, and list what it then holds."""
     folder = job_folder(spark, output_dir)
@@ -68,20 +82,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's verdict by quality rules whose cutoffs are certified for its language."""
-    documents, labels = (read_corpus_table(spark, data_dir, name) for name in _LABELLED)
-    verdicts = judge_documents(documents, labels)
+    documents = read_corpus_table(spark, data_dir, "documents", "lang")
+    verdicts = judge_documents(documents, read_corpus_table(spark, data_dir, "labels"))
     details = ["n_upper_words", "stratum", "level", "failed_rules"]
     return verdicts.select(*(name for name in verdicts.columns if name not in details), *details)
 
 
 def source_mixture(spark: SparkSession, data_dir: str, seed: int = Recipe.seed) -> DataFrame:
     """How many words the training mix takes from each document to meet its source's target."""
-    return mixture(read_corpus_table(spark, data_dir, "documents"), Recipe(seed=seed))
+    return mixture(read_corpus_table(spark, data_dir, "documents", "source"), Recipe(seed=seed))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by a line model that has not seen the held-out labels."""
-    documents, labels = (read_corpus_table(spark, data_dir, name) for name in _LABELLED)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels")
     classifier = QualityClassifier.train(documents, labels.where(~is_held_out()))
     scored = documents.select(
         "doc_id", is_held_out().alias("held_out"), classifier.assess()["score"].alias("score")
@@ -110,3 +125,17 @@ def token_round_trip(
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document by a SentencePiece model and decode it again, with digests of both."""
+    codec = PieceCodec(spark, PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir)))
+    ids = F.col("token_ids")
+    return codec.round_trip(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

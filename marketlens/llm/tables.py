@@ -16,6 +16,7 @@ REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
     "labels": ("doc_id", "quality"),
     "embeddings": ("vec_id", "embedding"),
+    "benchmark": ("item_id", "text"),
     "pages": ("page_id", "url", "html"),
     "conversations": ("conv_id", "turn", "role", "text"),
 }
@@ -23,11 +24,11 @@ REQUIRED_COLUMNS = {
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one corpus table with all its columns, or raise `SchemaError` if it lacks one."""
+def read_corpus_table(spark: SparkSession, data_dir: str, table: str, *further: str) -> DataFrame:
+    """Read a whole corpus table. Raise `SchemaError` if it lacks a required or `further` column."""
     path = table_path(data_dir, table)
     rows = spark.read.parquet(path)
-    require_columns(rows, path, table, REQUIRED_COLUMNS[table])
+    require_columns(rows, path, table, [*REQUIRED_COLUMNS[table], *further])
     return rows
 
 

@@ -29,7 +29,7 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 _CLASHING = """bucket label digest n_shingles kept spans window size copies row ticket lot target
     weight count score good level stratum n_words n_tokens token_ids part rank shard floor payload
-    content original _place _salt _slice position""".split()
+    content original _place _salt _slice position wave length terms counts key decoded""".split()
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
