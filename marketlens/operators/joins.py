@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import all_of
 from marketlens.session import shuffle_partitions
+from marketlens.sources.scratch import row_count
 
 MAX_BROADCAST_ROWS = 50_000
 
@@ -52,7 +53,7 @@ def look_up(
     `table` row is repeated for each salt. Both inputs are then read twice, unless the column
     `sizes` of `table` counts each key's `rows`. `how` is "left" or "inner".
     """
-    if is_few(table.count()):
+    if is_few(row_count(table)):
         return join_null_safe(rows, F.broadcast(table), keys, how)
 
     # Equal keys have equal fingerprints only if their types agree.

@@ -5,17 +5,15 @@ size, and the window runs per slice. What one slice needs to know of the others
 with one summary row per slice, which is small enough to broadcast however large the data is.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from marketlens.operators.joins import join_null_safe
 from marketlens.session import shuffle_partitions
-from marketlens.sources.scratch import materialize
+from marketlens.sources.scratch import materialize, materialize_observing, release, row_count
 
 MIN_SLICE_ROWS = 8192
 
@@ -23,10 +21,10 @@ MIN_SLICE_ROWS = 8192
 _SLICES_PER_PARTITION = (2, 16)
 _PLENTY_OF_SLICES = 16384
 _SAMPLES_PER_SLICE = 16
-_JSON_OPTIONS = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+# The cuts are stored as a search tree of this shape, which bounds the slices at 262,144.
+_TREE_LEVELS = 3
+_NODE_BITS = 6
+_NODE_WIDTH = 1 << _NODE_BITS
 
 
 @dataclass(frozen=True)
@@ -70,57 +68,95 @@ def ordered_groups(
     `distinct`, equal rows count once, which takes no extra shuffle as they meet in one slice.
 
     `rows` is read several times, so it should be a stored or materialized table. The cuts come
-    from a sample and are then fixed in the plan; they affect the balance, never a result.
+    from a sample and are stored as a table; they affect the balance, never a result. The plan is
+    the same however many there are.
     """
     parts = [F.col(part) if isinstance(part, str) else part for part in (*keys, *order)]
     sort_key = F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(parts)))
     group = F.xxhash64(F.struct(*keys))
-    cuts = _sample_cuts(rows.select(sort_key.alias("sort_key"), group.alias("group")))
-    if len(set(cuts)) < len(cuts):
+    cuts, has_ties = _sample_cuts(rows, sort_key, group)
+    if has_ties:
         # More rows tie than fit in a slice. Merge them first, or number them so they can be cut.
+        release(cuts)
         if distinct:
             return ordered_groups(materialize(rows.distinct()), keys, order)
         numbered = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
         return ordered_groups(numbered, keys, [*order, "_copy"])
 
-    is_cut = group.isin(sorted({cut.group for cut in cuts})) if cuts else F.lit(False)
-    tagged = _with_slice(rows, F.when(is_cut, sort_key), [cut.sort_key for cut in cuts])
+    if cuts is None:
+        tagged, together, is_cut = rows.withColumn("_slice", F.lit(0)), keys, F.lit(False)
+    else:
+        tagged, together = _with_slice(rows, sort_key, cuts), [*keys, "_slice"]
+        cut_groups = F.broadcast(cuts.select(F.explode("groups")))
+        is_cut = group.isin(cut_groups) if keys else F.lit(True)
     if distinct:
-        together = [*keys, "_slice"] if cuts else keys
         tagged = (tagged.repartition(*together) if together else tagged).distinct()
     return OrderedGroups(tagged, keys, order, is_cut)
 
 
-def _sample_cuts(rows: DataFrame) -> list[Row]:
-    """Evenly spaced sort keys, ascending and as JSON, in the groups that outgrow a slice."""
-    total = rows.count()
+def _sample_cuts(rows: DataFrame, sort_key: Column, group: Column) -> tuple[DataFrame | None, bool]:
+    """Evenly spaced sort keys in the groups that outgrow a slice, and whether any two are equal.
+
+    They are stored in one row, as the levels of a search tree beside the list of their `groups`.
+    """
+    total = row_count(rows)
     least, most = (each * shuffle_partitions(rows.sparkSession) for each in _SLICES_PER_PARTITION)
-    slices = min(total // MIN_SLICE_ROWS, max(least, min(most, _PLENTY_OF_SLICES)))
+    wanted = max(least, min(most, _PLENTY_OF_SLICES))
+    slices = min(total // MIN_SLICE_ROWS, wanted, _NODE_WIDTH**_TREE_LEVELS)
     if slices < 3:
-        return []
-    sample = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0).agg(
-        F.sort_array(F.collect_list(F.struct("sort_key", "group"))).alias("sample")
+        return None, False
+    sample = (
+        rows.select(F.struct(sort_key.alias("sort_key"), group.alias("group")).alias("place"))
+        .sample(min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
+        .agg(F.sort_array(F.collect_list("place")).alias("sample"))
     )
     evenly_spaced = F.transform(
         F.sequence(F.lit(1), F.lit(slices - 1)),
         lambda number: F.get("sample", (number / slices * F.size("sample")).cast("int")),
     )
-    cuts = (
+    in_order = Window.partitionBy("group").orderBy("sort_key")
+    tree, observed = materialize_observing(
         sample.select(F.inline(evenly_spaced))
-        .withColumn("sort_key", F.to_json("sort_key", _JSON_OPTIONS))
-        .collect()
+        .withColumn("group_cuts", F.count("*").over(Window.partitionBy("group")))
+        .withColumn("tied", F.lag("sort_key").over(in_order) == F.col("sort_key"))
+        .where(F.col("group_cuts") > 1)
+        .agg(
+            F.sort_array(F.collect_list("sort_key")).alias("cuts"),
+            F.collect_set("group").alias("groups"),
+            F.count_if("tied").alias("ties"),
+        )
+        .select("groups", "ties", *map(_tree_level, range(_TREE_LEVELS))),
+        groups=F.max(F.size("groups")),
+        ties=F.max("ties"),
     )
-    cuts_per_group = Counter(cut.group for cut in cuts)
-    return [cut for cut in cuts if cuts_per_group[cut.group] > 1]
-
-
-def _with_slice(rows: DataFrame, sort_key: Column, cuts: Sequence[str]) -> DataFrame:
-    """Add the number of cuts at or before each row, by a binary search that yields a bit a step."""
-    rows = rows.withColumns({"_sort_key": sort_key, "_slice": F.lit(0)})
-    pivots_type = ArrayType(rows.schema["_sort_key"].dataType)
-    for level in reversed(range(len(cuts).bit_length())):
-        texts = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
-        pivots = F.from_json(F.lit(f"[{texts}]"), pivots_type, _JSON_OPTIONS)
-        beyond = F.when(F.col("_sort_key") >= F.get(pivots, "_slice"), 1).otherwise(0)
-        rows = rows.withColumn("_slice", F.col("_slice") * 2 + beyond)
-    return rows.drop("_sort_key")
+    if not observed["groups"]:
+        release(tree)
+        return None, False
+    return tree, observed["ties"] > 0
+
+
+def _tree_level(level: int) -> Column:
+    """The nodes of one level, from the root at 0. Each lists the `cuts` between its branches."""
+    branch_slices = _NODE_WIDTH ** (_TREE_LEVELS - 1 - level)
+    starts = F.sequence(F.lit(0), F.size("cuts"), F.lit(branch_slices * _NODE_WIDTH))
+    branches = F.sequence(F.lit(1), F.lit(_NODE_WIDTH - 1))
+
+    def node(start: Column) -> Column:
+        return F.transform(branches, lambda n: F.get("cuts", start + n * branch_slices - 1))
+
+    return F.transform(starts, node).alias(f"level_{level}")
+
+
+def _with_slice(rows: DataFrame, sort_key: Column, tree: DataFrame) -> DataFrame:
+    """Add the number of cuts at or before each row, by a binary search in one node a level."""
+    as_stored = tree.schema["level_0"].dataType.elementType.elementType
+    rows = rows.withColumns({"_sort_key": sort_key.cast(as_stored), "_slice": F.lit(0)})
+    for level in range(_TREE_LEVELS):
+        node = F.get(tree.select(f"level_{level}").scalar(), "_slice")
+        rows = rows.withColumns({"_node": node, "_slice": F.col("_slice") * _NODE_WIDTH})
+        for bit in reversed(range(_NODE_BITS)):
+            is_beyond = f"_sort_key >= get(_node, _slice % {_NODE_WIDTH} + {2**bit - 1})"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + if({is_beyond}, {2**bit}, 0)"))
+    # The planner traces join keys back through projections, which here would double an expression
+    # with every step. It does not look behind a generator.
+    return rows.drop("_sort_key", "_node").withColumn("_slice", F.explode(F.array("_slice")))

@@ -3,13 +3,14 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 from weakref import WeakKeyDictionary
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.session import is_local
+from marketlens.sources.files import locate
 
 # Computes rows into a scratch table and returns that table, as `materialize` does.
 Store = Callable[..., DataFrame]
@@ -17,12 +18,14 @@ Store = Callable[..., DataFrame]
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_table_rows: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+class Observed(NamedTuple):
+    """A scratch table, and the figures that were observed while it was written."""
+
+    table: DataFrame
+    figures: dict[str, Any]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,15 +79,22 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return table
 
 
-def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_observing(rows: DataFrame, **figures: Column) -> Observed:
     """`materialize`, and the values of some aggregates over `rows`, taken while they are written.
 
     Spark counts a repeated task twice in any stage but the last. These figures are observed in the
     last, so they stay exact when executors are lost.
     """
     observation, named = Observation(), [figure.alias(name) for name, figure in figures.items()]
-    table = materialize(rows.observe(observation, *named))
-    return table, observation.get
+    table = materialize(rows.observe(observation, F.count("*").alias("_written"), *named))
+    observed = dict(observation.get)
+    _table_rows[table] = observed.pop("_written")
+    return Observed(table, observed)
+
+
+def row_count(rows: DataFrame) -> int:
+    """The number of `rows`, which takes no job if they were observed while being written."""
+    return _table_rows[rows] if rows in _table_rows else rows.count()
 
 
 def release(*tables: DataFrame) -> None:

@@ -1,9 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.tables import COLUMNS, declared_schema, table_path
@@ -88,16 +90,56 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
         np.testing.assert_allclose(found[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with nothing left out of the descriptions of its scans."""
+    unabridged = {"spark.sql.maxMetadataStringLength": "2000"}
+    with settings(rows.sparkSession, unabridged), redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def run_metric(rows: DataFrame, name: str) -> int:
+    """Run `rows`, and sum one of Spark's metrics over the nodes of the plan that ran."""
+    rows.collect()
+    total, waiting = 0, [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.metrics().contains(name):
+            total += node.metrics().apply(name).value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += map(node.children().apply, range(node.children().size()))
+    return total
+
+
+def tallied(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them any job has read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), read
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings, and return them to their defaults afterwards."""
+    """Apply session settings, and return them to what they were afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import ranking, sequences
 from marketlens.operators.ordering import ordered_groups
 from marketlens.sources.scratch import materialize
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("large_data_paths")
 
@@ -79,6 +79,18 @@ def test_distinct_counts_equal_rows_once(rows, keys, copies):
     assert_same_rows(ranking.with_tile(groups, 9), expected.toArrow())
 
 
+def test_the_plan_is_the_same_for_thousands_of_slices(spark):
+    numbers = spark.range(160_000).withColumn("group", F.col("id") % 2)
+    few = ordered_groups(numbers, ["group"], ["id"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        many = ordered_groups(numbers, ["group"], ["id"])
+    slices = [groups.rows.select("_slice").distinct().count() for groups in (few, many)]
+    assert slices == [128, 10_000]
+    small, large = (ranking.with_position(groups) for groups in (few, many))
+    assert len(plan_of(large)) < 1.05 * len(plan_of(small))
+    assert large.where("position = id div 2 + 1 AND group_rows = 80000").count() == 160_000
+
+
 def test_only_large_groups_are_cut(rows):
     slices = sliced(rows, ["group"])
     assert tuples(rows.where(slices.is_cut).select("group").distinct()) == [(None,), ("hot",)]

@@ -11,7 +11,7 @@ from marketlens.listings.sample import Market, build_sample
 from marketlens.operators import joins
 from marketlens.purchases import amounts, items
 from marketlens.sources.tables import read_table, read_tables
-from tests.support import settings
+from tests.support import settings, tallied
 
 
 @pytest.fixture
@@ -75,18 +75,12 @@ def test_group_means_need_no_window_cross_join_or_python(plan):
 
 def test_scans_of_the_log_including_those_made_while_planning(spark, small_dir, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    log, read = read_table(spark, small_dir, "purchases"), spark.sparkContext.accumulator(0)
-
-    def tally(batches):
-        for batch in batches:
-            read.add(len(batch))
-            yield batch
-
+    log = read_table(spark, small_dir, "purchases")
     others = read_tables(spark, small_dir, ["shop_items", "players"])
     reports = [partial(items.popularity, **others), amounts.amount_context, amounts.amount_summary]
     for report, scans in zip(reports, [1, 2, 1]):
-        read.value = 0
-        report(purchases=log.mapInArrow(tally, log.schema)).toArrow()
+        watched, read = tallied(log)
+        report(purchases=watched).toArrow()
         assert read.value == scans * log.count()
 
 
