@@ -10,6 +10,7 @@ from marketlens.operators import distributions as dist
 from marketlens.operators.joins import look_up
 from marketlens.operators.outliers import trim_outliers
 from marketlens.operators.ranking import largest_groups
+from marketlens.operators.selection import around_percentiles
 from marketlens.operators.summaries import variation, with_group_figures
 from marketlens.sources.tables import read_table
 
@@ -92,9 +93,10 @@ def city_area_variation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_area_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 1st, 50th and 99th percentile of the areas in each city."""
-    areas = dist.distribution(read_table(spark, data_dir, "units"), ["city_id"], ["area"])
+    units, fractions = read_table(spark, data_dir, "units"), {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+    areas = around_percentiles(units, ["city_id"], ["area"], fractions.values())
     return areas.groupBy("city_id").agg(
-        *(dist.discrete("area", percent / 100).alias(f"p{percent:02d}") for percent in (1, 50, 99))
+        *(dist.discrete("area", fraction).alias(name) for name, fraction in fractions.items())
     )
 
 

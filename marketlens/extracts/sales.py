@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import month_name, month_start
 from marketlens.functions.numbers import whole_quotient
 from marketlens.operators import distributions as dist
+from marketlens.operators.distinct import distinct_counts
+from marketlens.operators.selection import around_percentiles
 from marketlens.operators.summaries import group_figures, overall, rate, with_share_of_total
 from marketlens.purchases.amounts import amount_statistics
 from marketlens.purchases.terms import (
@@ -65,10 +67,8 @@ def item_purchase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact numbers of distinct users and distinct transactions of each item."""
-    items = read_table(spark, data_dir, "purchases").groupBy("item_id")
-    return items.agg(
-        F.count_distinct("user_id").alias("users"), F.count_distinct("txn_id").alias("transactions")
-    )
+    counted = {"users": "user_id", "transactions": "txn_id"}
+    return distinct_counts(read_table(spark, data_dir, "purchases"), ["item_id"], counted)
 
 
 def item_purchases_per_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def monthly_median_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact interpolated median amount of each month."""
     purchases = read_table(spark, data_dir, "purchases")
     monthly = purchases.withColumn("month_start", month_start(F.col("purchased_at")))
-    months = dist.distribution(monthly, ["month_start"], ["amount"]).groupBy("month_start")
+    months = around_percentiles(monthly, ["month_start"], ["amount"], [0.5]).groupBy("month_start")
     return months.agg(dist.interpolated("amount", 0.5).cast("double").alias("amount_median"))
 
 

@@ -5,6 +5,8 @@ values are counted first, which happens mostly before the shuffle, and the count
 slice by slice. The figures are then ordinary aggregates over the result:
 
     distribution(units, ["city_id"], ["area"]).groupBy("city_id").agg(discrete("area", 0.5))
+
+Where a few percentiles are all that is wanted, `selection` finds them without this sort.
 """
 
 from collections.abc import Sequence
@@ -31,14 +33,10 @@ def value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
     )
 
 
-def cumulate(counts: DataFrame, keys: Sequence[str], around: Sequence[float] = ()) -> DataFrame:
-    """Add to stored value counts how many values are `at_most` this one, and their `total`.
-
-    With `around`, values far from these fractions are left out unsorted. The rest still gives the
-    `discrete` and `interpolated` percentiles at those fractions, but no other figure.
-    """
+def cumulate(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to stored value counts how many values are `at_most` this one, and their `total`."""
     groups = ordered_groups(counts, [*keys, "measure"], ["value"])
-    return with_running_total(groups, F.col("occurrences"), "at_most", "total", around)
+    return with_running_total(groups, F.col("occurrences"), "at_most", "total")
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -67,7 +65,7 @@ def discrete(measure: str, fraction: float) -> Column:
 
 def interpolated(measure: str, fraction: float) -> Column:
     """Aggregate: the value at position `1 + fraction * (n - 1)`, linear between neighbours."""
-    numerator, denominator = _as_ratio(fraction)
+    numerator, denominator = as_ratio(fraction)
     offset = (F.col("total") - 1) * numerator
     lower = F.min(F.when(F.col("at_most") * denominator > offset, _of(measure)))
     upper = F.min(F.when((F.col("at_most") - 1) * denominator >= offset, _of(measure)))
@@ -102,16 +100,17 @@ def deviation(measure: str, centre: Column | float = 0) -> Column:
     return F.when(count > 1, F.sqrt(spread / (count - 1)))
 
 
+def as_ratio(fraction: float) -> tuple[int, int]:
+    """The numerator and denominator of a percentile, so that ranks are found in whole numbers."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"A percentile lies between 0 and 1, not at {fraction}")
+    return as_written(fraction)
+
+
 def _of(measure: str, column: str = "value") -> Column:
     return F.when(F.col("measure") == measure, F.col(column))
 
 
 def _reaches(fraction: float) -> Column:
-    numerator, denominator = _as_ratio(fraction)
+    numerator, denominator = as_ratio(fraction)
     return F.col("at_most") * denominator >= F.col("total") * numerator
-
-
-def _as_ratio(fraction: float) -> tuple[int, int]:
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"A percentile lies between 0 and 1, not at {fraction}")
-    return as_written(fraction)

@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.conditions import any_of
 from marketlens.operators.ordering import OrderedGroups
 
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -17,37 +16,21 @@ RunBreak = Callable[[Column, Column], Column]
 
 
 def with_running_total(
-    groups: OrderedGroups, weight: Column, running: str, total: str, around: Sequence[float] = ()
+    groups: OrderedGroups, weight: Column, running: str, total: str
 ) -> DataFrame:
-    """Add the sum of `weight` up to and including the row, and its sum over the whole group.
-
-    With `around`, a large group keeps, and sorts, only the slices in which the running sum comes
-    within 1 of one of these fractions of the total. Weights must then not be negative.
-    """
+    """Add the sum of `weight` up to and including the row, and its sum over the whole group."""
     within, across = groups.within(), groups.across()
     weight = F.zeroifnull(weight)
     local_sums = {
         running: F.sum(weight).over(within.rowsBetween(*_SO_FAR)),
         total: F.sum(weight).over(within.rowsBetween(*_ALL)),
     }
-
-    def with_slice_sums(rows: DataFrame) -> DataFrame:
-        return groups.carry(
-            rows,
-            groups.summarise(groups.rows, F.sum(weight).alias("_weight")),
-            F.sum("_weight").over(across.rowsBetween(*_EARLIER)).alias("_earlier"),
-            F.sum("_weight").over(across.rowsBetween(*_SO_FAR)).alias("_so_far"),
-            F.sum("_weight").over(across.rowsBetween(*_ALL)).alias("_all"),
-        )
-
-    if around:
-        reach = F.zeroifnull("_earlier") - 1, F.col("_so_far") + 1
-        is_near = any_of((F.col("_all") * fraction).between(*reach) for fraction in around)
-        near = with_slice_sums(groups.rows).where(F.col("_all").isNull() | is_near)
-        summed = near.withColumns(local_sums)
-    else:
-        summed = with_slice_sums(groups.rows.withColumns(local_sums))
-    return summed.select(
+    return groups.carry(
+        groups.rows.withColumns(local_sums),
+        groups.summarise(groups.rows, F.sum(weight).alias("_weight")),
+        F.sum("_weight").over(across.rowsBetween(*_EARLIER)).alias("_earlier"),
+        F.sum("_weight").over(across.rowsBetween(*_ALL)).alias("_all"),
+    ).select(
         *groups.columns,
         (F.col(running) + F.zeroifnull("_earlier")).alias(running),
         F.coalesce("_all", total).alias(total),

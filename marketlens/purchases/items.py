@@ -8,6 +8,7 @@ from marketlens.functions.numbers import ratio, share
 from marketlens.operators import distributions as dist
 from marketlens.operators.overlaps import set_overlaps
 from marketlens.operators.ranking import top_per_group
+from marketlens.operators.selection import around_percentiles
 from marketlens.operators.summaries import overall, rate, rounded_deviation, variation
 from marketlens.purchases.terms import is_free, is_paid, is_sale, money_total, transactions
 
@@ -67,9 +68,11 @@ def holdings(purchases: DataFrame, shop_items: DataFrame) -> DataFrame:
 
 def amount_percentiles(purchases: DataFrame) -> DataFrame:
     """Exact discrete percentiles and interpolated quartiles of the amounts paid for each item."""
-    amounts = dist.distribution(purchases.where(filled("amount")), ["item_id"], ["amount"])
+    fractions = [*_DISCRETE_PERCENTILES.values(), *_QUARTILES.values()]
+    priced = purchases.where(filled("amount"))
+    amounts = around_percentiles(priced, ["item_id"], ["amount"], fractions)
     return amounts.groupBy("item_id").agg(
-        dist.measured("amount").alias("amounts"),
+        F.max("total").alias("amounts"),
         *(dist.discrete("amount", at).alias(name) for name, at in _DISCRETE_PERCENTILES.items()),
         *(
             dist.interpolated("amount", at).cast("double").alias(name)

@@ -51,24 +51,6 @@ def test_percentiles_and_moments_match_sorting(spark):
         assert deviation == (pytest.approx(statistics.stdev(values)) if count > 1 else None)
 
 
-def test_percentiles_need_only_the_slices_around_them(spark):
-    groups = {"even": list(range(2000)), "few": [1, 2], "tied": [*range(1, 1001), *[0] * 1000]}
-    percents, rows = (0, 1, 50, 99, 100), grouped(spark, {**groups, "unknown": [None]})
-    fractions = [percent / 100 for percent in percents]
-    near = dist.cumulate(dist.value_counts(rows, ["group"], ["x"]), ["group"], fractions)
-    figures = near.groupBy("group").agg(
-        F.count("*"),
-        F.array(*(dist.discrete("x", fraction) for fraction in fractions)),
-        F.array(*(dist.interpolated("x", fraction) for fraction in fractions)),
-    )
-    found = {name: rest for name, *rest in figures.collect()}
-    for name, values in groups.items():
-        assert found[name][1] == list(np.percentile(values, percents, method="inverted_cdf"))
-        assert found[name][2] == pytest.approx(np.percentile(values, percents))
-    assert found["unknown"] == [1, [None] * 5, [None] * 5]
-    assert found["even"][0] < 400
-
-
 def test_a_percentile_must_be_a_fraction():
     with pytest.raises(ValueError, match="between 0 and 1"):
         dist.discrete("x", 99)
