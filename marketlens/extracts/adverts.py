@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
-from marketlens.functions.dates import in_years, month_start
+from marketlens.functions.dates import month_start
 from marketlens.functions.numbers import unit_price
 from marketlens.listings.prices import price_history
 from marketlens.listings.terms import DURATIONS, STUDY_YEARS, duration_class, is_closed, removed_on
@@ -40,10 +40,11 @@ def quarter_long_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.where(F.col("days_listed").between(*DURATIONS["quarter"]))
 
 
-def study_year_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_year_listings(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = STUDY_YEARS
+) -> DataFrame:
     """The listings published in the years that the data covers in full."""
-    listings = read_table(spark, data_dir, "listings")
-    return listings.where(in_years(F.col("published_on"), *STUDY_YEARS))
+    return read_table(spark, data_dir, "listings", years=years)
 
 
 def listing_durations(spark: SparkSession, data_dir: str) -> DataFrame:

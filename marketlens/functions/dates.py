@@ -9,10 +9,17 @@ from marketlens.functions.conditions import require_range
 from marketlens.functions.numbers import ratio
 
 
-def in_years(day: Column, first: int, last: int) -> Column:
-    """Whether `day` lies in the years `first` to `last`, as a range that a scan can skip by."""
+def require_years(first: int, last: int) -> None:
+    """Raise `ValueError` unless these are the ends of a range of calendar years."""
     require_range("years", first, last)
-    return day.between(date(first, 1, 1), date(last, 12, 31))
+    if first < date.min.year or last > date.max.year:
+        raise ValueError(f"Years must lie between {date.min.year} and {date.max.year}")
+
+
+def in_years(moment: Column, first: int, last: int) -> Column:
+    """Whether a date or time lies in the years `first` to `last`, as a range that scans skip by."""
+    require_years(first, last)
+    return (moment >= date(first, 1, 1)) & (moment < F.date_add(F.lit(date(last, 12, 31)), 1))
 
 
 def add_days(day: Column, days: Column) -> Column:

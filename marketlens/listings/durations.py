@@ -13,7 +13,7 @@ from marketlens.operators.correlation import rank_correlations
 from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_tile
 from marketlens.operators.summaries import rate
-from marketlens.sources.scratch import materialize
+from marketlens.sources.scratch import materialize, materialize_observing
 
 
 def duration_profile(sample: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def duration_profile(sample: DataFrame) -> DataFrame:
     """
     keys = ["duration", "region"]
     measures = ["unit_price", "area", "balconies", "rooms"]
-    counts = materialize(dist.value_counts(sample.where(is_closed()), keys, measures))
+    closed = sample.where(is_closed())
+    counts = materialize_observing(dist.value_counts(closed, keys, measures)).table
 
     def median(measure: str) -> Column:
         kind = sample.schema[measure].dataType

@@ -70,14 +70,14 @@ def listing_seasonality(
     years: tuple[int, int] = STUDY_YEARS,
 ) -> DataFrame:
     """The calendar months ranked by listings published and removed."""
-    return seasons.seasonality(listing_sample(spark, data_dir, rules), years)
+    return seasons.seasonality(build_sample(Market.read(spark, data_dir, years), rules), years)
 
 
 def listing_calendar(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = STUDY_YEARS
 ) -> DataFrame:
     """Each listing of the study years with its removal date, months and duration class."""
-    return seasons.calendar(read_table(spark, data_dir, "listings"), years)
+    return seasons.calendar(read_table(spark, data_dir, "listings", years=years), years)
 
 
 def city_monthly_stock(spark: SparkSession, data_dir: str) -> DataFrame:

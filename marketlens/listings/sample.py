@@ -36,9 +36,11 @@ class Market:
     settlement_types: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Market":
-        """Read the tables from a folder, with their declared schemas."""
-        return cls(**read_tables(spark, data_dir, MARKET_TABLES))
+    def read(
+        cls, spark: SparkSession, data_dir: str, years: tuple[int, int] | None = None
+    ) -> "Market":
+        """Read the tables with their declared schemas; of the listings, only those of `years`."""
+        return cls(**read_tables(spark, data_dir, MARKET_TABLES, years))
 
 
 @dataclass(frozen=True)

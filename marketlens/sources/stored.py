@@ -18,13 +18,17 @@ from pyspark.sql.types import StructType
 from marketlens.operators.joins import broadcast_if_few, join_null_safe
 from marketlens.operators.ranking import top_per_group
 from marketlens.session import is_local, shuffle_partitions
-from marketlens.sources.scratch import locate
+from marketlens.sources.files import names_in, read_text, write_text
+
+LAYERS_FILE = "_layout"
 
 _WHOLE = "whole"
 _CHANGES = "changes"
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
+    """One finished write."""
+
     batch_no: int
     kind: str
     folder: str
@@ -69,20 +73,16 @@ class StoredTable:
         """Add `rows` to the table."""
         self._commit(rows, _CHANGES, batch_no)
 
-    def _last_commit(self) -> _Commit:
+    def _last_commit(self) -> Commit:
         if commits := self._commits():
             return commits[-1]
         raise FileNotFoundError(f"Nothing has been stored in {self._folder}")
 
-    def _commits(self) -> list[_Commit]:
-        file_system, markers = locate(self._spark, f"{self._folder}/_commits")
-        if not file_system.exists(markers):
-            return []
+    def _commits(self) -> list[Commit]:
         commits = []
-        for marker in file_system.listStatus(markers):
-            name = marker.getPath().getName()
+        for name in names_in(self._spark, f"{self._folder}/_commits"):
             batch_no, kind, _ = name.split("-")
-            commits.append(_Commit(int(batch_no), kind, f"{self._folder}/{name}"))
+            commits.append(Commit(int(batch_no), kind, f"{self._folder}/{name}"))
         return sorted(commits)
 
     def _commit(self, rows: DataFrame, kind: str, batch_no: int | None) -> None:
@@ -92,11 +92,10 @@ class StoredTable:
         if batch_no is None:
             batch_no = max(committed, default=-1) + 1
         name = f"{batch_no:08d}-{kind}-{uuid.uuid4().hex}"
-        self._write(rows, _Commit(batch_no, kind, f"{self._folder}/{name}"))
-        file_system, marker = locate(self._spark, f"{self._folder}/_commits/{name}")
-        file_system.create(marker).close()
+        self._write(rows, Commit(batch_no, kind, f"{self._folder}/{name}"))
+        write_text(self._spark, f"{self._folder}/_commits/{name}")
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
         rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(commit.folder)
 
 
@@ -146,7 +145,10 @@ class KeyedTable(StoredTable):
         """The current rows of the non-null keys that occur in `rows`."""
         stored, asked = self._touched_by(rows)
         wanted = broadcast_if_few(rows.select(*self._keys).distinct(), asked)
-        return self._latest(stored.join(wanted, self._keys, "left_semi"))
+        # Files are sorted by key, so their statistics let the scan skip all outside this range.
+        key = F.col(self._keys[0])
+        near = stored.where(key.between(*rows.agg(F.min(key), F.max(key)).first()))
+        return self._latest(near.join(wanted, self._keys, "left_semi"))
 
     def read_near(
         self, rows: DataFrame, first_period: Column, narrow: Callable[[DataFrame], DataFrame]
@@ -173,7 +175,7 @@ class KeyedTable(StoredTable):
         )
         return self._scan(layout, places), sum(count for *_, count in touched)
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
         is_new = commit.kind == _WHOLE or not self.batches()
         layout = _Layout(self._buckets, rows.schema.jsonValue(), {}) if is_new else self._layout()
         layers = {part: old for part, old in layout.layers.items() if len(old) < self._max_layers}
@@ -184,20 +186,15 @@ class KeyedTable(StoredTable):
         in_order = placed.hint("rebalance", "_part").sortWithinPartitions("_part", *self._keys)
         in_order.write.partitionBy("_part").parquet(commit.folder)
 
-        file_system, written = locate(self._spark, commit.folder)
-        for entry in file_system.listStatus(written):
-            if entry.isDirectory():
-                part = entry.getPath().getName().removeprefix("_part=")
-                layers.setdefault(part, []).append(written.getName())
-        stream = file_system.create(written.suffix("/_layout"))
-        stream.write(json.dumps(layout._replace(layers=layers)).encode())
-        stream.close()
+        for entry in names_in(self._spark, commit.folder):
+            if entry.startswith("_part="):
+                own_layers = layers.setdefault(entry.removeprefix("_part="), [])
+                own_layers.append(commit.folder.rpartition("/")[2])
+        new_layout = json.dumps(layout._replace(layers=layers))
+        write_text(self._spark, f"{commit.folder}/{LAYERS_FILE}", new_layout)
 
     def _layout(self) -> _Layout:
-        file_system, file = locate(self._spark, f"{self._last_commit().folder}/_layout")
-        stream = file_system.open(file)
-        content = stream.readAllBytes()
-        stream.close()
+        content = read_text(self._spark, f"{self._last_commit().folder}/{LAYERS_FILE}")
         return _Layout(*json.loads(content))
 
     def _bucket(self, layout: _Layout) -> Column:
@@ -229,18 +226,3 @@ def save(rows: DataFrame, folder: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, folder)
     table.replace(rows)
     return table.read()
-
-
-def publish(rows: DataFrame, folder: str, schema: str, table: str) -> DataFrame:
-    """Save `rows` under `folder`, then point the catalog table `schema.table` at them."""
-    spark, name = rows.sparkSession, f"{schema}.{table}"
-    stored = StoredTable(spark, f"{folder}/{table}")
-    stored.replace(rows)
-    [location] = stored.folders()
-    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION '{quoted}'", [name])
-    else:
-        spark.catalog.createTable(name, location, "parquet")
-    return spark.table(name)

@@ -1,11 +1,24 @@
-"""The source tables: their declared schemas, and a reader that enforces them."""
+"""The source tables: their declared schemas, and one reader for wherever they lie.
+
+What a job takes as its `data_dir` is one of these:
+
+- a folder with a Parquet file, or a folder of them, named `<table>.parquet` for each table;
+- the output folder of one of the library's loads;
+- `catalog:` followed by the schemas to look in, such as `catalog:adverts,game`.
+"""
 
 from collections.abc import Iterable
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.dates import in_years
 from marketlens.session import side_by_side
+from marketlens.sources.files import exists
+from marketlens.sources.fingerprints import as_whole_table
+from marketlens.sources.layouts import ArrangedTable, year_column
 
 # The first column of a table is never null. It is also unique, except in `purchases` and
 # `listing_updates`, where rows that share it are exact copies. Any other column may be null,
@@ -64,9 +77,33 @@ MARKET_TABLES = ("listings", "units", "cities", "settlement_types")
 GAME_TABLES = ("players", "segments", "shop_items", "purchases")
 BASE_TABLES = MARKET_TABLES + GAME_TABLES
 
+# The column that tells the year of a row.
+DATE_COLUMNS = {"listings": "published_on", "purchases": "purchased_at"}
+
+_CATALOG = "catalog:"
+# The formats of the catalog tables whose files alone tell their rows.
+_FILE_FORMATS = ("parquet", "orc")
+
 
 class SchemaError(ValueError):
-    """An input lacks a declared column."""
+    """An input lacks a table or a declared column."""
+
+
+class _Found(NamedTuple):
+    rows: DataFrame
+    place: str
+    partition_columns: list[str]
+    is_plain_files: bool = True
+
+
+def in_catalog(*schemas: str) -> str:
+    """The `data_dir` that stands for these catalog schemas. The first that has a table counts."""
+    return _CATALOG + ",".join(schemas)
+
+
+def is_in_catalog(data_dir: str) -> bool:
+    """Whether `data_dir` names catalog schemas and not a folder."""
+    return str(data_dir).startswith(_CATALOG)
 
 
 def declared_schema(table: str) -> str:
@@ -85,30 +122,85 @@ def require_columns(rows: DataFrame, place: str, table: str, columns: Iterable[s
         raise SchemaError(f"{place} lacks columns of table {table}: {', '.join(missing)}")
 
 
-def read_catalog_table(spark: SparkSession, schema: str, table: str) -> DataFrame:
-    """Read one source table from the catalog. Its keys keep their type, be it integer or text."""
-    rows = spark.table(f"{schema}.{table}")
-    require_columns(rows, f"Schema {schema}", table, COLUMNS[table])
-    columns = COLUMNS[table].items()
-    typed = (name if name.endswith("_id") else F.col(name).cast(kind) for name, kind in columns)
-    return rows.select(*typed)
-
-
 def read_table(
-    spark: SparkSession, data_dir: str, table: str, stored_as: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    stored_as: str | None = None,
+    years: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Read one source table, or another `stored_as` with its schema, or raise `SchemaError`.
 
-    The columns are checked first, as the Parquet reader would fill a missing one with nulls.
+    Keys may be integers or text, and all other columns get their declared types. With `years`, a
+    table that has a date keeps only the rows of those. If it is partitioned by that date's
+    `year_column`, no other year's files are opened.
     """
-    path = table_path(data_dir, stored_as or table)
-    require_columns(spark.read.parquet(path), path, table, COLUMNS[table])
-    return spark.read.schema(declared_schema(table)).parquet(path)
-
-
-def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:
+    rows, place, partition_columns, is_plain_files = (
+        _find_in_catalog(spark, data_dir, stored_as or table)
+        if is_in_catalog(data_dir)
+        else _find_in_folder(spark, data_dir, table, stored_as or table)
+    )
+    require_columns(rows, place, table, COLUMNS[table])
+    columns = COLUMNS[table].items()
+    typed = [name if _is_key(name) else F.col(name).cast(kind) for name, kind in columns]
+    if not years or table not in DATE_COLUMNS:
+        return as_whole_table(rows.select(*typed)) if is_plain_files else rows.select(*typed)
+    day = DATE_COLUMNS[table]
+    if year_column(day) in partition_columns:
+        rows = rows.where(F.col(year_column(day)).between(*years))
+    return rows.select(*typed).where(in_years(F.col(day), *years))
+
+
+def read_tables(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Iterable[str],
+    years: tuple[int, int] | None = None,
+) -> dict[str, DataFrame]:
     """Read several source tables by name.
 
     Jobs name their parameters after the tables, so the result can be passed on with `**`.
     """
-    return side_by_side(spark, lambda table: read_table(spark, data_dir, table), tables)
+    return side_by_side(spark, lambda name: read_table(spark, data_dir, name, years=years), tables)
+
+
+def _is_key(column: str) -> bool:
+    return column.endswith("_id")
+
+
+def _find_in_catalog(spark: SparkSession, source: str, stored_as: str) -> _Found:
+    schemas = source.removeprefix(_CATALOG).split(",")
+    names = (f"{schema.strip()}.{stored_as}" for schema in schemas)
+    if (name := next(filter(spark.catalog.tableExists, names), None)) is None:
+        raise SchemaError(f"There is no table {stored_as} in the schemas {', '.join(schemas)}")
+    lines = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [name]).collect()
+    # The first section lists all columns, and then those that partition the table once more.
+    listed = list(takewhile(bool, (line.col_name for line in lines)))
+    is_plain_files = any(
+        line.col_name == "Provider" and line.data_type.lower() in _FILE_FORMATS for line in lines
+    )
+    # Spark would go on with the files that it found when it first read the table.
+    spark.catalog.refreshTable(name)
+    partition_columns = [column for column in listed if listed.count(column) > 1]
+    return _Found(spark.table(name), name, partition_columns, is_plain_files)
+
+
+def _find_in_folder(spark: SparkSession, folder: str, table: str, stored_as: str) -> _Found:
+    path, loaded = table_path(folder, stored_as), f"{folder}/{stored_as}"
+    if not exists(spark, path) and exists(spark, loaded):
+        stored = ArrangedTable(spark, loaded)
+        return _Found(stored.read(), loaded, stored.partition_columns())
+
+    as_found = spark.read.parquet(path)
+    # The Parquet reader widens what it safely can to the declared types, and fails on the rest.
+    kinds = {
+        name: kind if _is_key(name) and kind == "string" else COLUMNS[table][name]
+        for name, kind in as_found.dtypes
+        if name in COLUMNS[table]
+    }
+    year = year_column(DATE_COLUMNS.get(table, ""))
+    by_year = year in as_found.columns and all(f"/{year}=" in f for f in as_found.inputFiles())
+    partitions = {year: "int"} if by_year else {}
+    schema = ", ".join(f"{name} {kind}" for name, kind in (kinds | partitions).items())
+    rows = spark.read.schema(schema).parquet(path) if kinds else as_found
+    return _Found(rows, path, list(partitions))

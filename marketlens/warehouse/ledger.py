@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.ranking import sort_and_number
 from marketlens.purchases.terms import purchased_on, transactions
+from marketlens.sources.files import exists, write_text
+from marketlens.sources.fingerprints import fingerprint
+from marketlens.sources.stored import StoredTable
 
 
 def ledger(purchases: DataFrame) -> DataFrame:
@@ -17,3 +20,14 @@ def ledger(purchases: DataFrame) -> DataFrame:
     )
     order = [F.asc_nulls_last("purchased_on"), F.desc_nulls_first("amount"), F.asc("txn_id")]
     return sort_and_number(lines, order, "line_no")
+
+
+def export_ledger(purchases: DataFrame, folder: str) -> DataFrame:
+    """Replace the ledger in `folder`, unless it was made from these very files, and return it."""
+    spark, version = purchases.sparkSession, fingerprint(purchases)
+    table, marker = StoredTable(spark, folder), f"_made_from_{version}"
+    if not any(exists(spark, f"{current}/{marker}") for current in table.folders()):
+        table.replace(ledger(purchases))
+        if version:
+            write_text(spark, f"{table.folders()[-1]}/{marker}")
+    return table.read()

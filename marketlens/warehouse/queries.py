@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.quality.controls import column_figures
 from marketlens.sources.scratch import job_folder
 from marketlens.sources.stored import save
-from marketlens.sources.tables import read_table, read_tables
+from marketlens.sources.tables import BASE_TABLES, read_table, read_tables
+from marketlens.warehouse.arranged_load import load_arranged, yearly_figures
 from marketlens.warehouse.daily_totals import DailyItemTotals
 from marketlens.warehouse.dump_load import load_dumps
-from marketlens.warehouse.ledger import ledger
+from marketlens.warehouse.ledger import export_ledger
 from marketlens.warehouse.listing_changes import merge_changes, month_end_offers, version_history
 from marketlens.warehouse.purchase_feed import load_feed, merge_feed
 
@@ -22,6 +23,18 @@ def csv_dump_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return column_figures(load_dumps(spark, data_dir, job_folder(spark, output_dir)))
 
 
+def arranged_table_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    buckets: int | None = None,
+    output_schema: str | None = None,
+) -> DataFrame:
+    """Store the base tables bucketed, sorted and by year for later jobs; return control figures."""
+    tables, folder = read_tables(spark, data_dir, BASE_TABLES), job_folder(spark, output_dir)
+    return yearly_figures(load_arranged(spark, tables, folder, buckets, output_schema))
+
+
 def purchase_feed_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -73,4 +86,4 @@ def purchase_ledger_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the purchase log as a numbered ledger whose files, by name, are in line order."""
-    return save(ledger(read_table(spark, data_dir, "purchases")), job_folder(spark, output_dir))
+    return export_ledger(read_table(spark, data_dir, "purchases"), job_folder(spark, output_dir))

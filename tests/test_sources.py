@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.sources.scratch import materialize, release, scratch_tables, shared_folder
 from marketlens.sources.stored import KeyedTable, StoredTable
 from marketlens.sources.tables import SchemaError, read_table, table_path
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -106,3 +106,12 @@ def test_a_lookup_opens_and_a_compaction_rewrites_only_the_partitions_touched(sp
     assert len(table.read_keys(one_row).inputFiles()) == 1
     assert tuples(table.read_keys(one_row)) == [(7,)]
     assert table.read().count() == 400
+
+
+def test_a_lookup_hands_the_range_of_its_keys_to_the_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], buckets=2)
+    table.replace(spark.range(400))
+    found = table.read_keys(spark.range(100, 104))
+    assert "GreaterThanOrEqual(id,100), LessThanOrEqual(id,103)" in plan_of(found)
+    assert found.count() == 4
+    assert table.read_keys(spark.range(0)).count() == 0

@@ -213,3 +213,10 @@ def test_ledger_files_follow_each_other_in_line_order(spark, small_dir, awkward_
     lines = [line for file in files for line in pq.read_table(file)["line_no"].to_pylist()]
     assert len(files) > 1
     assert lines == list(range(1, ledger.agg(F.count("*")).first()[0] + 1))
+
+
+def test_exporting_an_unchanged_log_again_adds_no_file(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        ledger = queries.purchase_ledger_export(spark, awkward_dir, str(tmp_path))
+    on_disk = sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+    assert on_disk == ledger.count()
