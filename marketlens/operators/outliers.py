@@ -1,6 +1,6 @@
 """Removing outliers by percentile bounds."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.conditions import all_of
 from marketlens.operators.distributions import cumulate, discrete, measured, value_counts
 from marketlens.operators.joins import look_up
+from marketlens.operators.selection import around_percentiles
+from marketlens.sources.fingerprints import remembered
 from marketlens.sources.scratch import materialize
 
 
@@ -38,15 +40,31 @@ class Bound:
         return inside | value.isNull() if self.keep_null else inside
 
 
-def within_bounds(rows: DataFrame, bounds: Sequence[Bound]) -> Column:
-    """The condition that a row passes all bounds, taken over all of `rows`.
+def overall_limits(rows: DataFrame, bounds: Sequence[Bound]) -> dict[Bound, Column]:
+    """The value of each bound over all of `rows`, as a constant.
 
-    The limits are computed right away and enter the condition as constants.
+    The limits of a whole source table are stored under the fingerprint of its files. Later jobs
+    take them from there without a scan, until a file is added, changed or removed.
     """
-    if not bounds:
-        return F.lit(True)
-    limits = _overall_limits(value_counts(rows, [], bounded_columns(bounds)), bounds)
-    return all_of(bound.admits(limits[bound]) for bound in bounds)
+    percentiles = [(bound.column, bound.fraction) for bound in bounds]
+
+    def find() -> list[str | None]:
+        fractions = [bound.fraction for bound in bounds]
+        near = around_percentiles(rows, [], bounded_columns(bounds), fractions)
+        limits = (discrete(name, at).cast(rows.schema[name].dataType) for name, at in percentiles)
+        # As text, doubles and decimals alike come back exactly.
+        return list(near.agg(*(limit.cast("string") for limit in limits)).first())
+
+    texts = remembered(rows, f"discrete percentiles {percentiles}", find) if bounds else []
+    return {
+        bound: F.lit(text).cast(rows.schema[bound.column].dataType)
+        for bound, text in zip(bounds, texts)
+    }
+
+
+def within_bounds(rows: DataFrame, bounds: Sequence[Bound]) -> Column:
+    """The condition that a row passes all bounds, whose `overall_limits` are found right away."""
+    return all_of(bound.admits(limit) for bound, limit in overall_limits(rows, bounds).items())
 
 
 def trim_outliers(rows: DataFrame, bounds: Sequence[Bound]) -> DataFrame:
@@ -62,8 +80,7 @@ def trim_outliers_by(
     Where a group has fewer than `min_values` values in a column, the bounds of all rows apply.
     """
     counts = materialize(value_counts(rows, keys, bounded_columns(bounds)))
-    pooled = counts.groupBy("measure", "value").agg(F.sum("occurrences").alias("occurrences"))
-    overall = _overall_limits(pooled, bounds)
+    overall = overall_limits(rows, bounds)
 
     def limit(bound: Bound) -> Column:
         own = discrete(bound.column, bound.fraction)
@@ -78,10 +95,3 @@ def trim_outliers_by(
 def bounded_columns(bounds: Sequence[Bound]) -> list[str]:
     """The columns that `bounds` restrict, once each."""
     return list(dict.fromkeys(bound.column for bound in bounds))
-
-
-def _overall_limits(counts: DataFrame, bounds: Sequence[Bound]) -> Mapping[Bound, Column]:
-    percentiles = (discrete(bound.column, bound.fraction) for bound in bounds)
-    fractions = [bound.fraction for bound in bounds]
-    limits = cumulate(materialize(counts), [], fractions).agg(*percentiles).first()
-    return {bound: F.lit(limit) for bound, limit in zip(bounds, limits)}
