@@ -9,11 +9,13 @@ from marketlens.listings import durations, seasons, towns
 from marketlens.listings.sample import DEFAULT_RULES, Market, SampleRules, build_sample
 from marketlens.listings.terms import STUDY_YEARS, TOWN_SHARE
 from marketlens.purchases import amounts, frequency, items, payers
+from marketlens.purchases.log import SharedLog
 from marketlens.purchases.terms import REGULAR_PURCHASES
 from marketlens.quality.controls import control_totals
 from marketlens.session import side_by_side
+from marketlens.sources.layouts import publish
 from marketlens.sources.scratch import materialize
-from marketlens.sources.stored import publish, save
+from marketlens.sources.stored import save
 
 # How to compute each report, by name.
 Study = Mapping[str, Callable[[], DataFrame]]
@@ -48,23 +50,22 @@ def purchase_study(
     shop_items: DataFrame,
     min_purchases: int = REGULAR_PURCHASES,
 ) -> Study:
-    """The nine game reports.
+    """The nine game reports, which read the log three times in all: by amount, user and item.
 
     A DataFrame over files keeps the list of files it was created with, so all reports see the
     same rows even if more arrive meanwhile.
     """
+    log = SharedLog(purchases)
     return {
         "payer_share": partial(payers.payer_share, players),
         "payer_share_by_segment": partial(payers.payer_share_by_segment, players, segments),
-        "purchase_amount_summary": partial(amounts.amount_summary, purchases),
-        "purchase_anomaly_counts": partial(amounts.anomaly_counts, purchases),
-        "purchase_zero_share": partial(amounts.zero_share, purchases),
-        "payer_activity": partial(payers.payer_activity, players, purchases),
+        "purchase_amount_summary": partial(amounts.amount_summary, log),
+        "purchase_anomaly_counts": partial(amounts.anomaly_counts, log),
+        "purchase_zero_share": partial(amounts.zero_share, log),
+        "payer_activity": partial(payers.payer_activity, players, log),
         "item_popularity": partial(items.popularity, shop_items, purchases, players),
-        "segment_activity": partial(payers.segment_activity, players, purchases, segments),
-        "purchase_frequency_tiers": partial(
-            frequency.tier_summary, players, purchases, min_purchases
-        ),
+        "segment_activity": partial(payers.segment_activity, players, log, segments),
+        "purchase_frequency_tiers": partial(frequency.tier_summary, players, log, min_purchases),
     }
 
 

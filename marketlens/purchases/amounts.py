@@ -9,24 +9,22 @@ from marketlens.operators import distributions as dist
 from marketlens.operators.joins import look_up
 from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_tile
-from marketlens.operators.summaries import overall, rate
+from marketlens.operators.selection import select_counts
+from marketlens.operators.summaries import overall
+from marketlens.purchases.log import PurchaseLog, Purchases
 from marketlens.purchases.terms import is_free, is_paid, mean_amount, money_total
 from marketlens.sources.scratch import materialize
 
 _MOMENTS = ("avg", "sd")
 
 
-def amount_summary(purchases: DataFrame) -> DataFrame:
+def amount_summary(purchases: Purchases) -> DataFrame:
     """One row with the count, sum, range, mean, exact median and deviation of all amounts."""
-    counts = materialize(
-        purchases.groupBy(F.col("amount").alias("value"))
-        .agg(F.count("amount").alias("occurrences"), F.count("*").alias("purchases"))
-        .withColumn("measure", F.lit("amount"))
-    )
+    counts, observed = PurchaseLog.of(purchases).amounts()
     total = dist.value_sum("amount", MONEY)
     mean = share(total, dist.measured("amount"))
-    deviation = dist.deviation("amount", centre=overall(counts, mean.cast(MONEY_TOTAL)))
-    median = overall(dist.cumulate(counts, [], around=[0.5]), dist.interpolated("amount", 0.5))
+    deviation = dist.deviation("amount", centre=F.lit(observed["mean"]).cast(MONEY_TOTAL))
+    median = overall(select_counts(counts, [], [0.5]), dist.interpolated("amount", 0.5))
     return counts.agg(
         F.zeroifnull(F.sum("purchases")).alias("purchases"),
         total.cast(MONEY_TOTAL).alias("amount_sum"),
@@ -48,11 +46,10 @@ def amount_statistics() -> list[Column]:
     ]
 
 
-def anomaly_counts(purchases: DataFrame) -> DataFrame:
+def anomaly_counts(purchases: Purchases) -> DataFrame:
     """Two rows: the purchases with a `zero` amount and those whose amount is `missing`."""
-    applies = _anomalies()
-    counts = purchases.agg(*(F.count_if(applies[name]).alias(name) for name in ("zero", "missing")))
-    return counts.unpivot([], counts.columns, "anomaly", "purchases")
+    tallies = PurchaseLog.of(purchases).tallies()
+    return tallies.unpivot([], ["zero", "missing"], "anomaly", "purchases")
 
 
 def anomaly_rows(purchases: DataFrame) -> DataFrame:
@@ -66,9 +63,10 @@ def anomaly_rows(purchases: DataFrame) -> DataFrame:
     )
 
 
-def zero_share(purchases: DataFrame) -> DataFrame:
+def zero_share(purchases: Purchases) -> DataFrame:
     """One row with the fraction of all purchases that were made for nothing."""
-    return purchases.agg(rate(is_free()).alias("zero_share"))
+    tallies = PurchaseLog.of(purchases).tallies()
+    return tallies.select(share(F.col("zero"), F.col("purchases")).alias("zero_share"))
 
 
 def amount_tiles(purchases: DataFrame, tiles: int = 100) -> DataFrame:

@@ -6,21 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
-from marketlens.functions.dates import mean_gap_days
 from marketlens.functions.labels import recode
 from marketlens.functions.numbers import ratio
 from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_tile
 from marketlens.operators.sequences import with_previous
 from marketlens.operators.summaries import overall, rate
-from marketlens.purchases.terms import (
-    REGULAR_PURCHASES,
-    is_paid,
-    is_payer,
-    purchased_on,
-    user_timelines,
-)
-from marketlens.sources.scratch import materialize
+from marketlens.purchases.log import PurchaseLog, Purchases, pace_figures
+from marketlens.purchases.terms import REGULAR_PURCHASES, is_payer, purchased_on, user_timelines
+from marketlens.sources.scratch import materialize, materialize_observing
 
 # Frequency tiers by tile, from the longest gaps between purchases to the shortest.
 _TIERS = {1: "low", 2: "moderate", 3: "high"}
@@ -41,23 +35,21 @@ def purchase_gaps(purchases: DataFrame) -> DataFrame:
 
 def buying_pace(purchases: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per user and `keys`: the `positive_purchases`, and the mean `gap_days` between all rows."""
-    first_day, last_day = F.min("purchased_at").cast("date"), F.max("purchased_at").cast("date")
-    return purchases.groupBy("user_id", *keys).agg(
-        F.count_if(is_paid()).alias("positive_purchases"),
-        mean_gap_days(first_day, last_day, F.count("purchased_at")).alias("gap_days"),
-    )
+    return purchases.groupBy("user_id", *keys).agg(*pace_figures())
 
 
 def buyer_tiers(
-    players: DataFrame, purchases: DataFrame, min_purchases: int = REGULAR_PURCHASES
+    players: DataFrame, purchases: Purchases, min_purchases: int = REGULAR_PURCHASES
 ) -> DataFrame:
     """Every regular buyer with their mean gap and one of three equally filled tiers."""
-    pace = players.select("user_id", "payer").join(buying_pace(purchases), "user_id")
-    return _with_tier(materialize(pace.where(F.col("positive_purchases") >= min_purchases)), [])
+    pace = PurchaseLog.of(purchases).buyers().select("user_id", "positive_purchases", "gap_days")
+    frequent = pace.where(F.col("positive_purchases") >= min_purchases)
+    regulars = players.select("user_id", "payer").join(frequent, "user_id")
+    return _with_tier(materialize_observing(regulars).table, [])
 
 
 def tier_summary(
-    players: DataFrame, purchases: DataFrame, min_purchases: int = REGULAR_PURCHASES
+    players: DataFrame, purchases: Purchases, min_purchases: int = REGULAR_PURCHASES
 ) -> DataFrame:
     """Buyers, payers and mean gap of each tier that holds a payer, shortest gap first."""
     return (

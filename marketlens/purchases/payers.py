@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import ratio, share, whole_quotient
+from marketlens.operators.rank_sums import rank_sum_test
 from marketlens.operators.summaries import with_group_figures
-from marketlens.purchases.terms import is_paid, is_payer, money_total, payer_group, user_totals
+from marketlens.purchases.log import PurchaseLog, Purchases
+from marketlens.purchases.terms import (
+    is_paid,
+    is_payer,
+    money_total,
+    payer_group,
+    transactions,
+    user_totals,
+)
 from marketlens.sources.scratch import materialize
 
 
@@ -34,20 +43,16 @@ def payer_share_by_segment(players: DataFrame, segments: DataFrame) -> DataFrame
     )
 
 
-def payer_activity(players: DataFrame, purchases: DataFrame) -> DataFrame:
+def payer_activity(players: DataFrame, purchases: Purchases) -> DataFrame:
     """Buyers, transactions per buyer and spend per buyer, for each value of the payer flag.
 
     An unknown flag forms a `non_paying` row of its own. Spend includes repeated rows.
     """
-    buyers = (
-        purchases.where(is_paid())
-        .groupBy("user_id")
-        .agg(F.count_distinct("txn_id").alias("transactions"), money_total("amount").alias("spend"))
-    )
     count = F.count("*")
     spend_per_buyer = ratio(money_total("spend"), count, half_even=True)
     return (
-        buyers.join(players, "user_id")
+        _buyers(purchases)
+        .join(players, "user_id")
         .groupBy("payer")
         .agg(
             payer_group().alias("payer_group"),
@@ -59,10 +64,10 @@ def payer_activity(players: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def segment_activity(players: DataFrame, purchases: DataFrame, segments: DataFrame) -> DataFrame:
+def segment_activity(players: DataFrame, purchases: Purchases, segments: DataFrame) -> DataFrame:
     """The funnel from players to buyers to paying buyers, for each segment that has the latter."""
     funnel = (
-        players.join(user_totals(purchases.where(is_paid())), "user_id", "left")
+        players.join(_buyers(purchases), "user_id", "left")
         .groupBy("segment_id")
         .agg(
             F.count("*").alias("users"),
@@ -115,6 +120,30 @@ def segment_payer_test(
     )
 
 
+def payer_difference_test(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Rank-sum tests of paying against non-paying buyers, on paid transactions and on spend.
+
+    Ranks keep a few huge accounts from deciding the outcome. There is a test for each segment, and
+    one for all buyers under a null `segment_id`. Buyers with an unknown payer flag take no part.
+    """
+    paid = transactions(purchases.where(is_paid()).drop("item_id"))
+    buyers = players.where(F.col("payer").isin(0, 1)).join(user_totals(paid), "user_id")
+    groups = F.explode(F.array_union(F.array("segment_id"), F.array(F.lit(None))))
+    measured = buyers.withColumns({"segment_id": groups, "pays": is_payer()}).unpivot(
+        ["segment_id", "pays"], ["purchases", "spend"], "measure", "value"
+    )
+    names = {"first": "payers", "second": "non_payers", "ahead_share": "payer_ahead_share"}
+    tests = rank_sum_test(measured, ["segment_id", "measure"], "value", "pays")
+    return tests.withColumnsRenamed(names)
+
+
+def _buyers(purchases: Purchases) -> DataFrame:
+    """The users with a paid purchase: those `purchases`, their `transactions` and `spend`."""
+    paid = F.col("positive_purchases")
+    buyers = PurchaseLog.of(purchases).buyers().where(paid > 0)
+    return buyers.select("user_id", paid.alias("purchases"), "transactions", "spend")
+
+
 def _segment_counts(players: DataFrame) -> DataFrame:
     return players.groupBy("segment_id").agg(
         F.count("*").alias("users"), F.count_if(is_payer()).alias("payers")

@@ -35,6 +35,11 @@ def segment_payer_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return payers.segment_payer_test(**read_tables(spark, data_dir, ["players", "segments"]))
 
 
+def payer_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether paying buyers buy and spend more than the others, overall and in each segment."""
+    return payers.payer_difference_test(**read_tables(spark, data_dir, ["players", "purchases"]))
+
+
 def purchase_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, range, mean, exact median and deviation of all amounts."""
     return amounts.amount_summary(read_table(spark, data_dir, "purchases"))
