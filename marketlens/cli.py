@@ -28,6 +28,8 @@ def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | No
     parameters = _job_parameters(job, options)
     if unused := _not_taken(job, parameters):
         parser.error(f"{options.job} has no use for: {', '.join(unused)}")
+    if missing := _not_given(job, parameters):
+        parser.error(f"{options.job} needs: {', '.join(f'--{name}' for name in missing)}")
 
     result = job(build_session(options.master), options.data_dir, **parameters)
     if options.parquet:
@@ -44,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", help="the job's name")
-    run.add_argument("data_dir", help="the folder that holds <table>.parquet")
+    run.add_argument("data_dir", help="the folder of the tables, or catalog:<schema>,<schema>")
     run.add_argument("--master", help="the Spark master, unless spark-submit names one")
     run.add_argument("--output-dir", help="where a job that stores tables keeps them")
     run.add_argument("--core-city", help="the city that forms the core region of the sample")
@@ -56,6 +58,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--min-purchases", type=int, help="the purchases that make a regular buyer")
     for role in ("adverts", "game", "output"):
         run.add_argument(f"--{role}-schema", help=f"the catalog schema of the {role} tables")
+    run.add_argument("--report", help="the one report of the studies that is asked for")
+    run.add_argument("--buckets", type=int, help="the buckets of each large table that is loaded")
+    flag = {"action": "store_true", "default": None}
+    run.add_argument("--allow-expiry", **flag, help="let a stream go on without files it has taken")
     run.add_argument("--seed", type=int, help="the seed of a job that draws at random")
     result = run.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print so many rows")
@@ -68,8 +74,8 @@ def _job_parameters(job: Job, options: argparse.Namespace) -> dict[str, Any]:
     def given(*names: str) -> dict[str, Any]:
         return {name: value for name in names if (value := getattr(options, name)) is not None}
 
-    parameters = given("output_dir", "seed", "years", "town_share", "min_purchases")
-    parameters |= given("adverts_schema", "game_schema", "output_schema")
+    parameters = given("output_dir", "seed", "years", "town_share", "min_purchases", "allow_expiry")
+    parameters |= given("adverts_schema", "game_schema", "output_schema", "report", "buckets")
     rules, prices = given("core_city", "settlement_type"), given("unit_prices")
     # The price range is a rule of the sample, unless the job varies it by itself.
     (rules if _not_taken(job, prices) else parameters).update(prices)
@@ -80,3 +86,9 @@ def _job_parameters(job: Job, options: argparse.Namespace) -> dict[str, Any]:
 
 def _not_taken(job: Job, parameters: dict[str, Any]) -> list[str]:
     return [name for name in parameters if name not in inspect.signature(job).parameters]
+
+
+def _not_given(job: Job, parameters: dict[str, Any]) -> list[str]:
+    _, _, *options = inspect.signature(job).parameters.values()
+    required = (option.name for option in options if option.default is option.empty)
+    return [name for name in required if name not in parameters]

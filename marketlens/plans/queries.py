@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.listings.sample import DEFAULT_RULES, Market, SampleRules
 from marketlens.listings.terms import STUDY_YEARS, TOWN_SHARE
+from marketlens.plans.requests import MARKET_REPORTS, requested_report
 from marketlens.plans.studies import listing_study, publish_study, purchase_study, run_study
-from marketlens.plans.sweep import Thresholds, sweep
+from marketlens.plans.sweep import sweep
+from marketlens.plans.thresholds import Thresholds
 from marketlens.purchases.terms import REGULAR_PURCHASES
+from marketlens.quality.controls import control_totals
+from marketlens.sources.layouts import publish
 from marketlens.sources.scratch import job_folder
-from marketlens.sources.tables import GAME_TABLES, MARKET_TABLES, read_catalog_table, read_tables
+from marketlens.sources.tables import GAME_TABLES, in_catalog, read_tables
 
 
 def listing_study_run(
@@ -29,9 +33,14 @@ def purchase_study_run(
     data_dir: str,
     output_dir: str | None = None,
     min_purchases: int = REGULAR_PURCHASES,
+    years: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Save the nine reports of the game economy study and return their control totals."""
-    study = purchase_study(**read_tables(spark, data_dir, GAME_TABLES), min_purchases=min_purchases)
+    """Save the nine reports of the game economy study and return their control totals.
+
+    With `years`, the study covers only the purchases dated in those.
+    """
+    tables = read_tables(spark, data_dir, GAME_TABLES, years)
+    study = purchase_study(**tables, min_purchases=min_purchases)
     return run_study(spark, study, job_folder(spark, output_dir))
 
 
@@ -42,17 +51,47 @@ def catalog_studies(
     game_schema: str = "game",
     output_schema: str = "reports",
     rules: SampleRules = DEFAULT_RULES,
+    years: tuple[int, int] = STUDY_YEARS,
+    town_share: float = TOWN_SHARE,
+    min_purchases: int = REGULAR_PURCHASES,
 ) -> DataFrame:
     """Run both studies on catalog tables, with integer or text keys, and publish the reports there.
 
     No data folder is read. The folder given holds the files behind the published tables.
     """
-    adverts = {table: read_catalog_table(spark, adverts_schema, table) for table in MARKET_TABLES}
-    game = {table: read_catalog_table(spark, game_schema, table) for table in GAME_TABLES}
-    studies = {**listing_study(Market(**adverts), rules), **purchase_study(**game)}
+    chosen = Thresholds(years, rules.unit_prices, town_share, min_purchases)
+    market = Market.read(spark, in_catalog(adverts_schema))
+    game = read_tables(spark, in_catalog(game_schema), GAME_TABLES)
+    studies = {
+        **listing_study(market, rules, chosen.years, chosen.town_share),
+        **purchase_study(**game, min_purchases=chosen.min_purchases),
+    }
     return publish_study(spark, studies, output_dir, output_schema)
 
 
+def catalog_report(
+    spark: SparkSession,
+    output_dir: str,
+    report: str,
+    adverts_schema: str = "adverts",
+    game_schema: str = "game",
+    output_schema: str = "reports",
+    rules: SampleRules = DEFAULT_RULES,
+    years: tuple[int, int] = STUDY_YEARS,
+    town_share: float = TOWN_SHARE,
+    min_purchases: int = REGULAR_PURCHASES,
+) -> DataFrame:
+    """Publish one report of the studies from catalog tables, and return its control totals.
+
+    Only the tables that the report reads need exist, and no other published report changes. An
+    unknown report or an impossible threshold raises `ValueError` before anything is written.
+    """
+    thresholds = Thresholds(years, rules.unit_prices, town_share, min_purchases)
+    source = in_catalog(adverts_schema if report in MARKET_REPORTS else game_schema)
+    rows = requested_report(spark, source, report, thresholds, rules)
+    return control_totals({report: publish(rows, output_dir, output_schema, report)})
+
+
 def study_threshold_sweep(
     spark: SparkSession,
     data_dir: str,

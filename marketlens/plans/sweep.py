@@ -2,18 +2,16 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
 from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.conditions import require_range
 from marketlens.listings.sample import DEFAULT_RULES, Market, SampleRules, build_sample
-from marketlens.listings.terms import PLAUSIBLE_UNIT_PRICES, STUDY_YEARS, TOWN_SHARE
 from marketlens.plans.studies import Study, market_reports
+from marketlens.plans.thresholds import Thresholds
 from marketlens.purchases.frequency import tier_summary
-from marketlens.purchases.terms import REGULAR_PURCHASES
 from marketlens.quality.controls import control_totals
 from marketlens.session import side_by_side
 from marketlens.sources.scratch import scratch_tables
@@ -30,28 +28,6 @@ _DEPENDS_ON = {
 }
 
 
-@dataclass(frozen=True)
-class Thresholds:
-    """The settings of one scenario. An impossible one raises `ValueError`."""
-
-    years: tuple[int, int] = STUDY_YEARS
-    unit_prices: tuple[int, int] = PLAUSIBLE_UNIT_PRICES
-    town_share: float = TOWN_SHARE
-    min_purchases: int = REGULAR_PURCHASES
-
-    def __post_init__(self) -> None:
-        require_range("years", *self.years)
-        require_range("unit prices", *self.unit_prices)
-        if not 0 < self.town_share <= 1:
-            raise ValueError("The share of towns must lie above 0 and at most at 1")
-        if self.min_purchases < 1:
-            raise ValueError("A regular buyer must have at least one purchase")
-
-    def variant_of(self, report: str) -> str:
-        """A key that is equal for all settings that give the same `report`."""
-        return json.dumps([report, *(getattr(self, name) for name in _DEPENDS_ON[report])])
-
-
 def sweep(
     market: Market,
     players: DataFrame,
@@ -78,7 +54,7 @@ def sweep(
             return {**reports, "purchase_frequency_tiers": tiers}
 
         recipes = {
-            settings.variant_of(report): recipe
+            _variant(report, settings): recipe
             for settings in scenarios.values()
             for report, recipe in study(settings).items()
         }
@@ -88,7 +64,7 @@ def sweep(
             settings, place = scenarios[name], f"{folder}/{name}"
             label = F.lit(json.dumps(asdict(settings))).alias("settings")
             save(spark.range(1, numPartitions=1).select(label), f"{place}/settings")
-            own = {report: variants[settings.variant_of(report)] for report in _DEPENDS_ON}
+            own = {report: variants[_variant(report, settings)] for report in _DEPENDS_ON}
             saved = {key: save(own[key].select("*", label), f"{place}/{key}") for key in own}
             return control_totals(saved).select(F.lit(name).alias("scenario"), "*").drop("filled")
 
@@ -97,3 +73,8 @@ def sweep(
     return reduce(DataFrame.unionByName, totals).withColumn(
         "default_total", by_default.over(Window.partitionBy("report", "column_name"))
     )
+
+
+def _variant(report: str, settings: Thresholds) -> str:
+    """A key that is equal for all settings that give the same `report`."""
+    return json.dumps([report, *(getattr(settings, name) for name in _DEPENDS_ON[report])])
