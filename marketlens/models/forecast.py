@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.dates import month_number
-from marketlens.functions.numbers import clamp
 from marketlens.listings.terms import is_closed, removed_on
 from marketlens.sources.scratch import materialize
 
-# Older listings count as being just beyond this age, and shape neither trend nor seasons.
-_HISTORY_MONTHS = 60
 _SHARE_HALF_LIFE_MONTHS = 24
 _TOLERANCE = 1e-9
 
@@ -35,7 +32,7 @@ def forecast_listings(
     origin = F.lit(start.replace(day=1))
 
     def months_ahead(day: Column) -> Column:
-        return clamp(month_number(day) - month_number(origin), -_HISTORY_MONTHS - 1, months)
+        return F.least(month_number(day) - month_number(origin), F.lit(months))
 
     cohorts = materialize(
         listings.join(units, "listing_id")
@@ -49,9 +46,11 @@ def forecast_listings(
     )
     count, ahead, is_known = F.col("count"), F.col("ahead"), F.col("published") < 0
     known_removal = F.least("removed", F.lit(0))
-    # One row for each two months of the history at most.
-    history = cohorts.where(is_known).groupBy("published", known_removal).sum("count").collect()
-    outlook = listings.sparkSession.createDataFrame(_outlook(history, months))
+    # The whole history, in at most three rows for each month of the calendar.
+    known, last_age = cohorts.where(is_known), F.least("removed", F.lit(-1)) - F.col("published")
+    arrived = known.groupBy("published").sum("count").collect()
+    lasted = known.groupBy(last_age, known_removal < 0).sum("count").collect()
+    outlook = listings.sparkSession.createDataFrame(_outlook(arrived, lasted, months))
 
     def line(measure: str, per_listing: Column) -> Column:
         return F.struct(
@@ -72,26 +71,30 @@ def forecast_listings(
     )
 
 
-def _outlook(history: list[tuple[int, int, int]], months: int) -> pa.Table:
+def _outlook(
+    arrived: list[tuple[int, int]], lasted: list[tuple[int, bool, int]], months: int
+) -> pa.Table:
     """What a listing `published` in a past month means for its city so many months `ahead`.
 
     It stands for some listings `later_published`, and `later_removed` again, and if it is still
-    open it `leaves` the market with a certain chance.
+    open it `leaves` the market with a certain chance. The history comes as the listings that
+    `arrived` in each month, and as those that `lasted` to each age and were then removed or not.
     """
-    past, future = np.arange(-_HISTORY_MONTHS - 1, 0), np.arange(months)
+    first_month = min((month for month, _ in arrived), default=-1)
+    past, future = np.arange(first_month, 0), np.arange(months)
     published, at_risk, removed = np.zeros((3, len(past)))
-    for month, removal, count in history:
-        published[month] += count
-        if month > past[0]:
-            at_risk[: min(removal, -1) - month + 1] += count
-            removed[removal - month] += count * (removal < 0)
+    for month, count in arrived:
+        published[month] = count
+    for age, was_removed, count in lasted:
+        at_risk[: age + 1] += count
+        removed[age] += count * was_removed
     hazard = np.pad(removed / np.maximum(at_risk, 1), (0, months))
 
     def removal_chances(age: int) -> np.ndarray:
         coming = hazard[age : age + months]
         return coming * np.cumprod(np.append(1, 1 - coming[:-1]))
 
-    arrivals = _seasonal_trend(np.trim_zeros(published[1:], "f"), months)
+    arrivals = _seasonal_trend(_since_last_pause(published), months)
     departures = np.convolve(arrivals, removal_chances(0))[:months]
     recency = 2.0 ** (past / _SHARE_HALF_LIFE_MONTHS)
     shares = recency / (recency @ published or 1)
@@ -106,6 +109,16 @@ def _outlook(history: list[tuple[int, int, int]], months: int) -> pa.Table:
     )
 
 
+def _since_last_pause(counts: np.ndarray) -> np.ndarray:
+    """The months after the last whole year without listings, which no trend runs through.
+
+    Otherwise one mistyped date could put a century of zeros before the real months.
+    """
+    busy = np.flatnonzero(counts)
+    restarts = busy[np.diff(busy, prepend=-np.inf) > 12]
+    return counts[restarts.max(initial=0) :]
+
+
 def _seasonal_trend(counts: np.ndarray, months: int) -> np.ndarray:
     """Continue monthly counts as a line times a factor per calendar month, by least squares.
 

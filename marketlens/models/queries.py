@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.listings.sample import DEFAULT_RULES, Market, SampleRules, build_sample
 from marketlens.models import buyers, recommendations, valuation
+from marketlens.models.buyer_value import forecast_spend
 from marketlens.models.forecast import forecast_listings
 from marketlens.models.price_effects import price_effects
 from marketlens.models.suspicion import suspicion_scores
@@ -51,6 +52,11 @@ def buyer_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.lapse_risk(read_table(spark, data_dir, "purchases"))
 
 
+def buyer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's purchases and spend forecast for 180 days, beside what happened."""
+    return forecast_spend(read_table(spark, data_dir, "purchases"))
+
+
 def buyer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers in five groups by how often, how dearly and how long they buy."""
     return buyers.behaviour_clusters(read_table(spark, data_dir, "purchases"))

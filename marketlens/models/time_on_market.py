@@ -15,6 +15,8 @@ _BASE_UNIT_PRICE = 100_000
 _BASE_AREA = 50
 # MLlib does not tell whether this kind of fit has hit its limit, so it runs until it settles.
 _NO_LIMIT = 2**31 - 1
+# Well above the rounding noise of a likelihood that is summed over billions of rows.
+_TOLERANCE = 1e-10
 
 
 def duration_factors(sample: DataFrame, listings: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def duration_factors(sample: DataFrame, listings: DataFrame) -> DataFrame:
 
 def _fit(spells: DataFrame) -> list[float | None]:
     regression = AFTSurvivalRegression(
-        labelCol="days", censorCol="ended", maxIter=_NO_LIMIT, tol=1e-14
+        labelCol="days", censorCol="ended", maxIter=_NO_LIMIT, tol=_TOLERANCE
     )
     model = regression.fit(spells)
     with np.errstate(over="ignore", divide="ignore"):

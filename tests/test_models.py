@@ -349,3 +349,16 @@ def test_the_forecast_knows_nothing_of_the_months_it_is_for(spark, medium_dir):
         for rows in (listings, as_known)
     )
     assert full == pytest.approx(known)
+
+
+def test_the_forecast_uses_a_history_of_any_length(spark):
+    # One listing a month for 100 months, each removed in the middle of its 80th month after.
+    def month(number, day):
+        return date(2018 + (number + 6) // 12, (number + 6) % 12 + 1, day)
+
+    lives = [(n, month(n, 1), (month(n + 80, 15) - month(n, 1)).days) for n in range(-100, 0)]
+    lives.append((0, date(1018, 1, 1), 5))
+    listings = frame(spark, "listings", [(*life, 1.0) for life in lives])
+    units = frame(spark, "units", [(life[0], 1, 1, None, None, None, None) for life in lives])
+    forecasts = [forecast for (forecast,) in tuples(forecast_listings(listings, units), "forecast")]
+    assert forecasts == pytest.approx([1] * 24, abs=0.02)
