@@ -2,7 +2,8 @@
 
 Each streams its table from `data_dir` and keeps its progress and published table in `output_dir`.
 Run it again with the same `output_dir` to go on from where it stopped. Without `output_dir`, it
-starts afresh in a new folder under `spark.checkpoint.dir`.
+starts afresh in a new folder under `spark.checkpoint.dir`. With `allow_expiry`, files that it has
+taken may since have been deleted for good.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,69 +15,73 @@ from marketlens.streaming.runner import stream_table
 
 
 def stream_purchase_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_expiry: bool = False
 ) -> DataFrame:
     """Store each transaction once, with its player's segment and payer flag."""
     folder = job_folder(spark, output_dir)
-    purchases = stream_table(spark, data_dir, "purchases", folder)
+    purchases = stream_table(spark, data_dir, "purchases", folder, allow_expiry)
     return ingest.ingest_purchases(purchases, read_table(spark, data_dir, "players"), folder)
 
 
 def stream_daily_amounts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_expiry: bool = False
 ) -> DataFrame:
     """Keep each day's statistics of purchase amounts current."""
     folder = job_folder(spark, output_dir)
-    return totals.daily_amounts(stream_table(spark, data_dir, "purchases", folder), folder)
+    purchases = stream_table(spark, data_dir, "purchases", folder, allow_expiry)
+    return totals.daily_amounts(purchases, folder)
 
 
 def stream_zero_amount_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_expiry: bool = False
 ) -> DataFrame:
     """Watch the share of free purchases over a sliding day and flag bursts."""
     folder = job_folder(spark, output_dir)
-    return totals.zero_amount_alerts(stream_table(spark, data_dir, "purchases", folder), folder)
+    purchases = stream_table(spark, data_dir, "purchases", folder, allow_expiry)
+    return totals.zero_amount_alerts(purchases, folder)
 
 
 def stream_item_popularity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_expiry: bool = False
 ) -> DataFrame:
     """Keep a live ranking of items by sales, with exact distinct buyers."""
     folder = job_folder(spark, output_dir)
-    purchases = stream_table(spark, data_dir, "purchases", folder)
+    purchases = stream_table(spark, data_dir, "purchases", folder, allow_expiry)
     return totals.item_popularity(purchases, read_table(spark, data_dir, "shop_items"), folder)
 
 
 def stream_segment_spend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_expiry: bool = False
 ) -> DataFrame:
     """Keep monthly transactions and spend current by segment and payer group."""
     folder = job_folder(spark, output_dir)
-    purchases = stream_table(spark, data_dir, "purchases", folder)
+    purchases = stream_table(spark, data_dir, "purchases", folder, allow_expiry)
     return totals.segment_spend(purchases, read_table(spark, data_dir, "players"), folder)
 
 
 def stream_buyer_gaps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_expiry: bool = False
 ) -> DataFrame:
     """Keep each user's mean days between purchases current, and when they became a regular."""
     folder = job_folder(spark, output_dir)
-    return users.buyer_gaps(stream_table(spark, data_dir, "purchases", folder), folder)
+    purchases = stream_table(spark, data_dir, "purchases", folder, allow_expiry)
+    return users.buyer_gaps(purchases, folder)
 
 
 def stream_purchase_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_expiry: bool = False
 ) -> DataFrame:
     """Build shopping sessions, joining them when a late purchase bridges the pause."""
     folder = job_folder(spark, output_dir)
-    return users.sessions(stream_table(spark, data_dir, "purchases", folder), folder)
+    purchases = stream_table(spark, data_dir, "purchases", folder, allow_expiry)
+    return users.sessions(purchases, folder)
 
 
 def stream_listing_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, allow_expiry: bool = False
 ) -> DataFrame:
     """Keep each city's open and closed listings and asking prices current."""
     folder = job_folder(spark, output_dir)
-    updates = stream_table(spark, data_dir, "listing_updates", folder)
+    updates = stream_table(spark, data_dir, "listing_updates", folder, allow_expiry)
     tables = read_tables(spark, data_dir, ["listings", "units"])
     return listings.listing_state(updates, **tables, folder=folder)

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.joins import is_few, join_null_safe, look_up
 from marketlens.session import local_settings, preferred_settings
+from marketlens.sources.files import ChangedSourceError, exists, file_versions
 from marketlens.sources.scratch import materialize, scratch_folder
 from marketlens.sources.stored import KeyedTable, StoredTable
-from marketlens.sources.tables import COLUMNS, declared_schema, read_table, table_path
+from marketlens.sources.tables import (
+    COLUMNS,
+    SchemaError,
+    declared_schema,
+    is_in_catalog,
+    read_table,
+    table_path,
+)
 
 _MAX_FILES_PER_BATCH = 2000
 _MAX_PART_ROWS = 100_000
@@ -23,26 +31,30 @@ _STATE_ON_DISK = {
 }
 
 
-class ChangedSourceError(RuntimeError):
-    """A file that a stream has taken is no longer the same, so its results would be stale."""
-
-
 def stream_table(
-    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    folder: str,
+    allow_expiry: bool = False,
+    batches: int = 3,
 ) -> DataFrame:
     """A source table as a stream with its declared schema, spread over about `batches` batches.
 
     Files are read in place, and those added to the table's folder reach later runs. If the first
     run finds fewer files than `batches`, it splits them into more under `folder`. A file that
-    changes once it has been taken raises `ChangedSourceError`.
+    changes once it has been taken raises `ChangedSourceError`. So does one that vanishes, as its
+    rows may be back under another name; `allow_expiry` promises that they are not.
     """
+    if is_in_catalog(data_dir) or not exists(spark, table_path(data_dir, table)):
+        raise SchemaError(f"A stream needs {table}.parquet in a folder, which {data_dir} lacks")
     rows, origin = read_table(spark, data_dir, table), F.col("_metadata.file_path")
     files = len(rows.inputFiles())
     taken, parts = (StoredTable(spark, f"{folder}/{name}") for name in ("taken", "input"))
     if files < batches and not taken.batches():
         part_rows = min(math.ceil(rows.count() / batches), _MAX_PART_ROWS)
         StoredTable(spark, f"{folder}/input", part_rows).replace(rows.withColumn("origin", origin))
-    _record_files(spark, table_path(data_dir, table), taken)
+    _record_files(spark, table_path(data_dir, table), taken, allow_expiry)
 
     def stream(path: str, its_files: int) -> DataFrame:
         per_batch = min(math.ceil(its_files / batches), _MAX_FILES_PER_BATCH)
@@ -102,9 +114,9 @@ def run_stream(
     query.awaitTermination()
 
 
-def _record_files(spark: SparkSession, source: str, taken: StoredTable) -> None:
+def _record_files(spark: SparkSession, source: str, taken: StoredTable, allow_expiry: bool) -> None:
     """Note the size and time of each new file of `source`, and refuse one that has changed."""
-    files = spark.read.load(source, "binaryFile").select("path", "length", "modificationTime")
+    files = file_versions(spark, source)
     if not taken.batches():
         taken.append(files)
         return
@@ -114,5 +126,10 @@ def _record_files(spark: SparkSession, source: str, taken: StoredTable) -> None:
             f"{changed.path} has changed since it was streamed. Deliver new rows as new files, "
             "or start afresh with another output folder."
         )
+    if not allow_expiry and (vanished := taken.read().subtract(files).first()):
+        raise ChangedSourceError(
+            f"{vanished.path} has vanished since it was streamed. If its rows were moved to other "
+            "files, start afresh with another output folder. If they are gone, allow expiry."
+        )
     if not unknown.isEmpty():
         taken.append(unknown)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.conditions import filled
 from marketlens.functions.dates import month_start
 from marketlens.functions.numbers import share
+from marketlens.operators.joins import broadcast_if_few
 from marketlens.purchases.amounts import amount_statistics
 from marketlens.purchases.items import with_name_id
 from marketlens.purchases.terms import (
@@ -19,9 +20,9 @@ from marketlens.purchases.terms import (
     purchased_on,
     transactions,
 )
-from marketlens.sources.scratch import scratch_tables
+from marketlens.sources.scratch import materialize
 from marketlens.sources.stored import KeyedTable, StoredTable
-from marketlens.streaming.runner import run_stream
+from marketlens.streaming.runner import batch_lookup, run_stream
 
 
 def daily_amounts(purchases: DataFrame, folder: str) -> DataFrame:
@@ -66,13 +67,13 @@ def segment_spend(purchases: DataFrame, players: DataFrame, folder: str) -> Data
     """
     keys = ["month_start", "segment_id", "payer_group"]
     published = KeyedTable(purchases.sparkSession, f"{folder}/published", keys, buckets=1)
+    groups = players.select("user_id", "segment_id", payer_group().alias("payer_group"))
+    with_group = batch_lookup(groups, "user_id")
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        parts = (
-            batch.groupBy("user_id", month_start(F.col("purchased_at")).alias("month_start"))
-            .agg(F.count("*").alias("transactions"), money_total("amount").alias("spend"))
-            .join(players.withColumn("payer_group", payer_group()), "user_id")
-        )
+        users = batch.groupBy("user_id", month_start(F.col("purchased_at")).alias("month_start"))
+        sums = users.agg(F.count("*").alias("transactions"), money_total("amount").alias("spend"))
+        parts = with_group(sums).where(filled("payer_group"))
         if published.batches():
             parts = parts.unionByName(published.read(), allowMissingColumns=True)
         totals = parts.groupBy(*keys).agg(
@@ -90,32 +91,36 @@ def segment_spend(purchases: DataFrame, players: DataFrame, folder: str) -> Data
 def item_popularity(purchases: DataFrame, shop_items: DataFrame, folder: str) -> DataFrame:
     """The item names ranked by sales, with their exact numbers of distinct buyers.
 
-    Each batch is reduced to pairs of a user and a name's id. The pairs seen so far are stored, and
-    only the new ones add buyers.
+    The pairs of a name's id and a user lie in Spark's state store, where a batch looks up only its
+    own. They are counted before the shuffle, and those that no other batch has seen add a buyer.
     """
-    spark, pair = purchases.sparkSession, ["user_id", "name_id"]
-    owners = KeyedTable(spark, f"{folder}/owners", pair)
+    spark = purchases.sparkSession
     totals, ranking = (StoredTable(spark, f"{folder}/{name}") for name in ("totals", "published"))
-    name_ids = with_name_id(shop_items).drop("item")
 
-    def publish(batch: DataFrame, batch_no: int) -> None:
-        with scratch_tables() as store:
-            sales = store(batch.join(name_ids, "item_id").groupBy(*pair).count())
-            new_pairs = sales.where(filled("user_id")).select(*pair)
-            if owners.batches():
-                new_pairs = store(new_pairs.join(owners.read_keys(new_pairs), pair, "left_anti"))
-            parts = sales.select("name_id", "count", F.lit(0)).union(
-                new_pairs.select("name_id", F.lit(0), F.lit(1))
-            )
-            parts = parts.union(totals.read()) if totals.batches() else parts
-            per_name = parts.toDF("name_id", "sales", "buyers").groupBy("name_id")
-            sums = (F.sum(count).alias(count) for count in ("sales", "buyers"))
-            # The totals go first, as the pairs would no longer look new once they are stored.
-            totals.replace(per_name.agg(*sums), batch_no)
-            owners.upsert(new_pairs, batch_no)
+    def publish(pairs: DataFrame, batch_no: int) -> None:
+        parts = pairs.select(
+            "name_id",
+            F.when(~filled("user_id"), F.col("sales")).alias("sales"),
+            (filled("user_id") & F.col("is_new")).cast("bigint").alias("buyers"),
+        )
+        per_name = (parts.union(totals.read()) if totals.batches() else parts).groupBy("name_id")
+        figures = F.max("sales").alias("sales"), F.sum("buyers").alias("buyers")
+        totals.replace(per_name.agg(*figures), batch_no)
         ranking.replace(_standings(totals.read(), shop_items), batch_no)
 
-    run_stream(purchases.where(is_sale()).select("user_id", "item_id"), "append", publish, folder)
+    name_ids = materialize(with_name_id(shop_items).drop("item"))
+    # The pair with a null user counts all sales of its name.
+    own_and_total = F.explode(F.array_union(F.array("user_id"), F.array(F.lit(None))))
+    # In a stream this is the time of the batch, and stays so if the batch is repeated.
+    batch_time = F.current_timestamp()
+    changed_pairs = (
+        purchases.where(is_sale())
+        .join(broadcast_if_few(name_ids, name_ids.count()), "item_id")
+        .select("name_id", own_and_total.alias("user_id"), batch_time.alias("seen_at"))
+        .groupBy("name_id", "user_id")
+        .agg(F.count("*").alias("sales"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    )
+    run_stream(changed_pairs, "update", publish, folder)
     return ranking.read()
 
 

@@ -1,49 +1,68 @@
 """Figures per user over the purchase stream.
 
-A per-key state function would run all rows of a very active account through one task. Instead each
-batch is reduced to small summaries, mostly before the shuffle, and these are merged with the stored
-summaries of the same users.
+A very active account must not send all its rows to one task. So each batch is first reduced to
+small summaries, before the shuffle, and only these are merged with what is known of the same users.
 """
 
-from datetime import timedelta
+from collections.abc import Iterator
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.dates import mean_gap_days, month_number, time_slot
-from marketlens.operators.ranking import top_per_group
 from marketlens.purchases.terms import (
     REGULAR_PURCHASES,
     SESSION_GAP,
     is_paid,
     money_total,
     paid_amount,
-    purchased_on,
     transactions,
 )
 from marketlens.sources.stored import KeyedTable
 from marketlens.streaming.runner import run_stream
 
+# Tasks see times as counts of this tick, which no time zone can shift.
+_TICK = timedelta(microseconds=1)
+# A user's pace. Only the earliest paid times can ever be the one at which they qualify.
+_PACE = (
+    "purchases bigint, positive_purchases bigint, first bigint, last bigint, "
+    "earliest_paid array<bigint>"
+)
+
 
 def buyer_gaps(
     purchases: DataFrame, folder: str, min_purchases: int = REGULAR_PURCHASES
 ) -> DataFrame:
-    """Each user's mean days between purchases, and the moment they became a regular buyer."""
+    """Each user's mean days between purchases, and the moment they became a regular buyer.
+
+    Each user's pace lies in Spark's state store, so a batch reads and publishes only its own users.
+    """
     published = KeyedTable(purchases.sparkSession, f"{folder}/published", ["user_id"])
 
-    def publish(batch: DataFrame, batch_no: int) -> None:
-        summaries = _pace_summaries(batch, min_purchases)
-        if published.batches():
-            summaries = summaries.unionByName(published.read_keys(batch).select(*summaries.columns))
-        published.upsert(_merge_pace(summaries, min_purchases), batch_no)
+    def moment(ticks: Column) -> Column:
+        return F.lit(date.min.isoformat()).cast("timestamp_ntz") + F.lit(_TICK) * ticks
 
-    dated = purchases.where(filled("user_id", "purchased_at"))
-    run_stream(dated.select("user_id", "amount", "purchased_at"), "append", publish, folder)
-    return published.read().select(
-        "user_id", "positive_purchases", "qualified_at", "last_on", "gap_days"
+    timed = purchases.where(filled("user_id", "purchased_at")).select(
+        "user_id",
+        time_slot(F.col("purchased_at"), _TICK).alias("tick"),
+        is_paid().eqNullSafe(True).alias("is_paid"),
+    )
+    first_on, last_on = (moment(F.col(end)).cast("date") for end in ("first", "last"))
+    changed = _merged_paces(_partial_paces(timed, min_purchases), min_purchases).select(
+        "user_id",
+        "positive_purchases",
+        moment(F.get("earliest_paid", min_purchases - 1)).alias("qualified_at"),
+        last_on.alias("last_on"),
+        mean_gap_days(first_on, last_on, F.col("purchases")).alias("gap_days"),
     )
+    run_stream(changed, "update", published.upsert, folder)
+    return published.read()
 
 
 def sessions(purchases: DataFrame, folder: str, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -72,34 +91,42 @@ def sessions(purchases: DataFrame, folder: str, gap: timedelta = SESSION_GAP) ->
     return live(published.read())
 
 
-def _pace_summaries(batch: DataFrame, min_purchases: int) -> DataFrame:
-    """Mergeable rows per user. Only the earliest paid times can ever be the qualifying one."""
-    counts = batch.groupBy("user_id").agg(
-        F.count("*").alias("purchases"),
-        F.count_if(is_paid()).alias("positive_purchases"),
-        F.min(purchased_on()).alias("first_on"),
-        F.max(purchased_on()).alias("last_on"),
-    )
-    earliest = top_per_group(
-        batch.where(is_paid()), ["user_id"], [F.asc("purchased_at")], min_purchases
-    ).select("user_id", F.array("purchased_at").alias("earliest_paid"))
-    return counts.unionByName(earliest, allowMissingColumns=True)
-
-
-def _merge_pace(summaries: DataFrame, min_purchases: int) -> DataFrame:
-    paid_times = F.sort_array(F.flatten(F.collect_list("earliest_paid")))
-    merged = summaries.groupBy("user_id").agg(
-        F.sum("purchases").alias("purchases"),
-        F.sum("positive_purchases").alias("positive_purchases"),
-        F.min("first_on").alias("first_on"),
-        F.max("last_on").alias("last_on"),
-        F.slice(paid_times, 1, min_purchases).alias("earliest_paid"),
-    )
-    return merged.withColumns(
-        {
-            "qualified_at": F.get("earliest_paid", min_purchases - 1),
-            "gap_days": mean_gap_days(F.col("first_on"), F.col("last_on"), F.col("purchases")),
-        }
+def _partial_paces(timed: DataFrame, min_purchases: int) -> DataFrame:
+    """The pace of each user within each Arrow batch of purchases, without a shuffle."""
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            batch = batch.sort_values(["user_id", "tick"])
+            paces = batch.groupby("user_id", as_index=False).agg(
+                purchases=("tick", "size"),
+                positive_purchases=("is_paid", "sum"),
+                first=("tick", "min"),
+                last=("tick", "max"),
+            )
+            paid = batch["tick"][batch["is_paid"]].to_numpy()
+            by_user = np.split(paid, paces["positive_purchases"].cumsum().to_numpy()[:-1])
+            earliest = pd.Series([ticks[:min_purchases] for ticks in by_user], dtype=object)
+            yield paces.assign(earliest_paid=earliest)
+
+    return timed.mapInPandas(summarise, f"user_id {dict(timed.dtypes)['user_id']}, {_PACE}")
+
+
+def _merged_paces(partial_paces: DataFrame, min_purchases: int) -> DataFrame:
+    """The whole pace so far of each user in a batch."""
+    columns = partial_paces.columns
+
+    def merge(
+        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            paces = [pace[1:] for pace in zip(*(batch[name].tolist() for name in columns))]
+            rows, paid, firsts, lasts, ticks = zip(*paces, *([state.get] if state.exists else []))
+            earliest = sorted(int(tick) for some in ticks for tick in some)[:min_purchases]
+            state.update((sum(rows), sum(paid), min(firsts), max(lasts), earliest))
+        yield pd.DataFrame([(*key, *state.get)], columns=columns)
+
+    return partial_paces.groupBy("user_id").applyInPandasWithState(
+        merge, partial_paces.schema, _PACE, "update", GroupStateTimeout.NoTimeout
     )
 
 

@@ -2,21 +2,24 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from marketlens.catalog import defining_sql, jobs
+from marketlens.sources.files import ChangedSourceError
 from marketlens.sources.stored import KeyedTable, StoredTable
-from marketlens.sources.tables import COLUMNS, table_path
-from marketlens.streaming import queries
-from marketlens.streaming.runner import ChangedSourceError
+from marketlens.sources.tables import COLUMNS, SchemaError, in_catalog, read_table, table_path
+from marketlens.streaming import queries, totals
+from marketlens.streaming.runner import stream_table
 from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
     assert_same_rows,
     purchase,
     run_sql,
+    tallied,
     tuples,
     write_tables,
 )
@@ -114,6 +117,51 @@ def test_a_replaced_file_is_refused(spark, tmp_path):
         queries.stream_daily_amounts(spark, tmp_path, f"{tmp_path}/output")
 
 
+def test_a_vanished_file_is_refused_unless_it_may_expire(spark, tmp_path):
+    for number in range(3):
+        deliver(tmp_path, "purchases", [purchase(number)])
+    folder, output_dir = Path(table_path(tmp_path, "purchases")), f"{tmp_path}/output"
+    queries.stream_daily_amounts(spark, tmp_path, output_dir)
+    deliver(tmp_path, "purchases", [purchase(3)])
+    (folder / "0.parquet").unlink()
+    with pytest.raises(ChangedSourceError, match="0.parquet has vanished"):
+        queries.stream_daily_amounts(spark, tmp_path, output_dir)
+    days = queries.stream_daily_amounts(spark, tmp_path, output_dir, allow_expiry=True)
+    assert tuples(days, "purchases") == [(4,)]
+
+
+def test_a_catalog_table_cannot_be_streamed(spark):
+    with pytest.raises(SchemaError, match="A stream needs"):
+        queries.stream_daily_amounts(spark, in_catalog("game"))
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "rows"),
+    [
+        ("stream_buyer_gaps", ["user_id", "positive_purchases"], [(7, 2), (400, 1)]),
+        ("stream_item_popularity", ["sales", "buyers"], [(406, 401)]),
+    ],
+)
+def test_a_batch_looks_its_keys_up_in_the_state_store_and_scans_no_table_of_them(
+    spark, tmp_path, monkeypatch, name, columns, rows
+):
+    monkeypatch.setattr(KeyedTable, "read", Mock())
+    monkeypatch.setattr(KeyedTable, "_scan", Mock(side_effect=AssertionError))
+    for users in (range(400), range(0, 400, 100), [7, 400]):
+        deliver(tmp_path, "purchases", [purchase(len(users) * 999 + n, n) for n in users])
+    deliver(tmp_path, "shop_items", [(1, "axe")])
+    STREAMS[name](spark, tmp_path, f"{tmp_path}/output")
+    last_write = StoredTable(spark, f"{tmp_path}/output/published").folders()[-1]
+    assert tuples(spark.read.parquet(last_write), *columns) == rows
+
+
+def test_the_players_are_read_for_a_run_and_not_for_each_batch(spark, small_dir, tmp_path):
+    players, read = tallied(read_table(spark, small_dir, "players"))
+    purchases = stream_table(spark, small_dir, "purchases", str(tmp_path), batches=4)
+    totals.segment_spend(purchases, players, str(tmp_path))
+    assert read.value == 2 * read_table(spark, small_dir, "players").count()
+
+
 @pytest.mark.parametrize("name", ["stream_listing_state", "stream_purchase_sessions"])
 def test_a_batch_of_one_row_opens_one_partition_of_the_state(spark, tmp_path, monkeypatch, name):
     def run_after(rows):
