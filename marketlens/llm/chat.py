@@ -41,7 +41,7 @@ _ROWS_PER_STEP = 256
 _FORMATTED = (
     "conv_id bigint, part bigint, n_turns int, merges int, relabels int, insertions int, "
     "cost double, text string, messages array<struct<role: string, turns: int, start: int, "
-    "stop: int>>"
+    "stop: int>>, continues boolean"
 )
 
 
@@ -114,6 +114,8 @@ def format_conversations(
     rules: TurnRules = DEFAULT_RULES,
     template: Template = CHAT_ML,
     part_turns: int = 2048,
+    *,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Repair and render the turns (`conv_id`, `turn`, `role`, `text`) of each conversation.
 
@@ -121,8 +123,10 @@ def format_conversations(
     content of each lies in the text, in characters, and how many `turns` it has, 0 if inserted.
     A loss mask should go by these, since a turn's text may itself contain the template's markers.
 
-    A conversation is one row with `part` 0. One of over `part_turns` comes in several parts, whose
-    texts in order give the whole, and whose repair is still the cheapest for the whole.
+    A conversation is one row, however long. One of over `part_turns` is repaired by several tasks,
+    at the lowest cost for the whole. For conversations that no row could hold, ask for them
+    `in_parts`: their texts by `part` give the whole, and a part that `continues` starts inside
+    the last message of the one before.
 
     Equal rows count once. Turns without a number come last, and ties go by role and a hash of the
     text. A null text is empty, a null or unknown role is always relabelled, and the rows without a
@@ -132,10 +136,14 @@ def format_conversations(
     turns = _tidied(conversations, rules)
     long_ids = materialize(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
     if long_ids.isEmpty():
-        return _map_rows(_whole(turns), repairer.render, _FORMATTED)
-    marked, is_short = look_up(turns, long_ids, ["conv_id"]), F.col("count").isNull()
-    parts = _in_parts(marked.where(~is_short).drop("count"), repairer, part_turns)
-    return _map_rows(parts.unionByName(_whole(marked.where(is_short))), repairer.render, _FORMATTED)
+        formatted = _map_rows(_whole(turns), repairer.render, _FORMATTED)
+    else:
+        marked, is_short = look_up(turns, long_ids, ["conv_id"]), F.col("count").isNull()
+        parts = _in_parts(marked.where(~is_short).drop("count"), repairer, part_turns)
+        short = _map_rows(_whole(marked.where(is_short)), repairer.render, _FORMATTED)
+        long = _map_rows(parts, repairer.render, _FORMATTED)
+        formatted = short.union(long if in_parts else _joined(long))
+    return formatted if in_parts else formatted.drop("part", "continues")
 
 
 def _tidied(conversations: DataFrame, rules: TurnRules) -> DataFrame:
@@ -183,6 +191,28 @@ def _in_parts(turns: DataFrame, repairer: "_Repairer", part_turns: int) -> DataF
     return join_null_safe(parts, borders, ["conv_id", "part"])
 
 
+def _joined(parts: DataFrame) -> DataFrame:
+    """The rendered parts of each conversation as one."""
+
+    def join(pieces: Sequence[dict], **totals: Any) -> Iterator[dict]:
+        messages, offset = [], 0
+        for piece in pieces:
+            for number, message in enumerate(piece["messages"]):
+                if number or not piece["continues"]:
+                    messages.append({**message, "turns": 0, "start": offset + message["start"]})
+                messages[-1]["turns"] += message["turns"]
+                messages[-1]["stop"] = offset + message["stop"]
+            offset += len(piece["text"])
+        yield {**totals, "text": "".join(piece["text"] for piece in pieces), "messages": messages}
+
+    pieces = F.sort_array(F.collect_list(F.struct("part", "continues", "text", "messages")))
+    counts = ["n_turns", "merges", "relabels", "insertions", "cost"]
+    gathered = parts.groupBy("conv_id").agg(
+        pieces.alias("pieces"), *(F.sum(name).alias(name) for name in counts)
+    )
+    return _map_rows(gathered, join, _FORMATTED)
+
+
 def _map_rows(rows: DataFrame, function: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
     """Call `function` with the columns of each row, and gather the rows that it yields."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -267,6 +297,7 @@ class _Repairer:
             "cost": sum(move.cost for move in moves),
             "text": "".join(page.fragments),
             "messages": page.messages,
+            "continues": moves[0].merged,
         }
 
     def _to_the_end(self, paths: _Paths) -> list[_Move]:

@@ -5,6 +5,7 @@ import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm.chat import Template, TurnRules, format_conversations
 from tests.llm.corpus import table
@@ -85,8 +86,9 @@ def test_nulls_repeats_ties_and_long_texts(spark):
 def test_a_long_conversation_is_repaired_in_parts_at_the_cost_of_the_whole(spark):
     chance = random.Random(1)
     rows = [*turns(None, chance.choices(ROLES, k=400)), *turns(1, ["user"] * 30), *turns(2, ROLES)]
+    given = table(spark, SCHEMA, rows * 2)
     whole, in_parts = (
-        format_conversations(table(spark, SCHEMA, rows * 2), template=PLAIN, part_turns=size)
+        format_conversations(given, template=PLAIN, part_turns=size, in_parts=True)
         .orderBy("part")
         .collect()
         for size in (1000, 7)
@@ -99,3 +101,13 @@ def test_a_long_conversation_is_repaired_in_parts_at_the_cost_of_the_whole(spark
         assert re.findall(r"t\d+", text) == re.findall(r"t\d+", chat.text)
         frame = re.sub(r"\+?t\d+", "", text)
         assert re.fullmatch(r"(\[system:\])?(\[user:\]\[assistant:\])+", frame)
+
+
+def test_thousands_of_turns_give_the_one_row_that_a_single_task_would(spark):
+    roles = [role for role in ["user", "assistant"] * 50 for _ in range(50)]
+    given = table(spark, SCHEMA, [*turns(1, roles), *turns(2, ["user"])])
+    # With merges this cheap, messages of 50 turns reach across the borders of the parts.
+    rules = TurnRules(merge_cost=1)
+    found, expected = (format_conversations(given, rules, part_turns=n) for n in (2048, 10**6))
+    assert tuples(found, "conv_id", "n_turns", F.size("messages")) == [(1, 5000, 100), (2, 1, 2)]
+    assert tuples(found) == tuples(expected)
