@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.conditions import filled
 from marketlens.llm.tables import text_or_empty
 from marketlens.llm.words import WORD_PATTERN
 from marketlens.operators.joins import join_null_safe, look_up
@@ -43,11 +44,11 @@ def mixture(documents: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
     by at most half a document.
 
     A null text has size 0, and a null source is a source of its own. A source without words gets
-    no copies. Repeated rows count each time, and the rows of a source that share an id, or lack
-    one, are drawn together.
+    no copies. Every row counts and is drawn on its own, also if it is repeated, shares its id or
+    lacks one.
     """
-    sized = materialize(_sized(documents))
-    return _with_copies(sized, _plan(sized, recipe), recipe.seed).select(
+    sized = materialize(_sized(documents, recipe.seed))
+    return _with_copies(sized, _plan(sized, recipe)).select(
         "doc_id",
         "size",
         "source_size",
@@ -61,10 +62,10 @@ def mixture(documents: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
 def mix_documents(documents: DataFrame, recipe: Recipe = DEFAULT_RECIPE) -> DataFrame:
     """Each row, with all its columns, as many times as `mixture` gives it `copies`."""
     with scratch_tables() as store:
-        plan = _plan(store(_sized(documents)), recipe)
-    packed = documents.select("doc_id", "source", F.struct("*").alias("row"))
+        plan = _plan(store(_sized(documents, recipe.seed)), recipe)
+    packed = documents.select("source", _ticket(recipe.seed), F.struct("*").alias("row"))
     repetitions = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return _with_copies(packed, plan, recipe.seed).select("row", repetitions).select("row.*")
+    return _with_copies(packed, plan).select("row", repetitions).select("row.*")
 
 
 def with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -86,19 +87,32 @@ def with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFram
         level, clamped = max(level, next_level), now_clamped
 
 
-def _sized(documents: DataFrame) -> DataFrame:
+def _sized(documents: DataFrame, seed: int) -> DataFrame:
     size = F.regexp_count(text_or_empty(), F.lit(WORD_PATTERN)).cast("bigint")
-    return documents.select("doc_id", "source", size.alias("size"))
+    return documents.select("doc_id", "source", size.alias("size"), _ticket(seed))
 
 
 def _ticket(seed: int) -> Column:
     """A document's place in the drawing. Being a hash, it is the same in every attempt."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - _TICKET_BITS)
+    hashed = F.xxhash64(F.lit(seed), "doc_id", "text")
+    return F.shiftrightunsigned(hashed, 64 - _TICKET_BITS).alias("ticket")
 
 
-def _with_copies(rows: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
-    drawn = F.when(_ticket(seed) <= F.col("last_ticket"), 1).otherwise(0)
-    return look_up(rows, plan, ["source"]).withColumn("copies", F.col("epochs") + drawn)
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    def drawing(some: DataFrame, is_drawn: Column) -> DataFrame:
+        copies = F.col("epochs") + F.when(is_drawn, 1).otherwise(0)
+        return some.select(*planned.columns, copies.alias("copies"))
+
+    planned, ticket, last = look_up(rows, plan, ["source"]), F.col("ticket"), F.col("last_ticket")
+    if plan.where(filled("last_rows")).isEmpty():
+        return drawing(planned, ticket <= last)
+    # Only the copies among which a drawing ends are numbered, in slices if they are many.
+    is_split = filled("last_rows") & (ticket == last)
+    content = F.xxhash64(F.struct(*rows.columns).cast("string")).alias("content")
+    split = materialize(planned.where(is_split).select("*", content))
+    numbered = with_position(ordered_groups(split, ["source"], ["content"]))
+    by_ticket = drawing(planned.where(~is_split), ticket <= last)
+    return by_ticket.union(drawing(numbered, F.col("position") <= F.col("last_rows")))
 
 
 def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
@@ -110,7 +124,7 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
         targets = with_targets(weighted, recipe.budget, recipe.max_epochs).withColumn(
             "epochs", epochs
         )
-        last_tickets = _last_tickets(sized, targets, recipe.seed, store)
+        last_tickets = _last_tickets(sized, targets, store)
         return materialize(join_null_safe(targets, last_tickets, ["source"], "left"))
 
 
@@ -125,16 +139,16 @@ def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> D
     return ranked.select(*sources.columns, weight.alias("weight"))
 
 
-def _last_tickets(sized: DataFrame, targets: DataFrame, seed: int, store: Store) -> DataFrame:
+def _last_tickets(sized: DataFrame, targets: DataFrame, store: Store) -> DataFrame:
     """Where the drawing ends in each source that has a fraction of an epoch to fill.
 
+    That is at the `last_ticket` or, if it ends among copies, after so many `last_rows` of them.
+
     No source is sorted as a whole. Sums over lots of tickets show in which lot the drawing ends,
     and only that lot is sorted. Either step sees about the square root of the number of rows.
     """
     lot_bits = _TICKET_BITS - (sized.count().bit_length() + 1) // 2
-    tickets = sized.withColumn("ticket", _ticket(seed)).withColumn(
-        "lot", F.shiftright("ticket", lot_bits)
-    )
+    tickets = sized.withColumn("lot", F.shiftright("ticket", lot_bits))
 
     def size_before(order: str) -> Column:
         return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
@@ -147,13 +161,16 @@ def _last_tickets(sized: DataFrame, targets: DataFrame, seed: int, store: Store)
         .where((wanted > 0) & (wanted <= F.col("size")))
         .select("source", "lot", "wanted")
     )
-    is_drawn = F.col("before") + F.col("size") / 2 < wanted
-    before_lot = F.shiftleft("lot", lot_bits) - 1
+    each = F.col("size") / F.col("rows")
+    is_drawn = F.col("before") + each / 2 < wanted
+    last_ticket = F.when(is_drawn, F.col("ticket")).otherwise(F.shiftleft("lot", lot_bits) - 1)
+    fitting = F.ceil(F.try_divide(wanted - F.col("before"), each) - 0.5)
+    last_rows = F.when(is_drawn & (fitting < F.col("rows")), fitting)
     return (
         look_up(tickets, last_lots, ["source", "lot"], "inner")
         .groupBy("source", "lot", "wanted", "ticket")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         .withColumn("before", size_before("ticket"))
         .groupBy("source")
-        .agg(F.max(F.when(is_drawn, F.col("ticket")).otherwise(before_lot)).alias("last_ticket"))
+        .agg(F.max(last_ticket).alias("last_ticket"), F.max(last_rows).alias("last_rows"))
     )

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from marketlens.llm.mixing import Recipe, mix_documents, mixture, with_targets
-from tests.llm.corpus import table
+from tests.llm.corpus import ODD_TEXTS, table, words_of
 from tests.support import tuples
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -60,3 +60,47 @@ def test_mixed_rows_are_repeated_as_drawn_under_given_weights(spark, rows):
     copies = Counter(row.doc_id for row in mixed.collect())
     assert copies == {row.doc_id: row.copies for row in drawn}
     assert {(row.source, row.copies) for row in drawn} == {("hot", 1), (None, 1), (None, 2)}
+
+
+def plain_targets(sizes):
+    """Water-filling, one clamped source at a time."""
+    order = sorted(sizes, key=lambda source: (source is None, source or ""))
+    weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(order)}
+    targets = {}
+    while True:
+        level = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        over = [source for source, weight in weights.items() if weight * level > 2 * sizes[source]]
+        if not over:
+            return targets | {source: weight * level for source, weight in weights.items()}
+        targets[over[0]] = 2 * sizes[over[0]]
+        del weights[over[0]]
+
+
+def test_sizes_and_targets_equal_plain_counting_for_odd_and_very_long_texts(spark, rows):
+    rows = [*rows[:300], *((-n, text, "a") for n, text in enumerate(ODD_TEXTS, 1))]
+    rows.append((999, "word " * 700_000, "hot"))
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    found = mixture(table(spark, SCHEMA, rows)).collect()
+    assert {row.doc_id: row.size for row in found} == {n: len(words_of(t)) for n, t, _ in rows}
+    assert {row.source: row.target for row in found} == pytest.approx(plain_targets(sizes))
+
+
+@pytest.mark.usefixtures("large_data_paths")
+def test_shared_ids_null_ids_and_exact_copies_still_meet_their_targets(spark, capsys):
+    def text(number):
+        return f"{number} " * 10
+
+    rows = [
+        *((7, text(n), "shared id") for n in range(1000)),
+        *((None, text(n), "no id") for n in range(1000)),
+        *[(8, text(0), None)] * 1000,
+    ]
+    documents, recipe = table(spark, SCHEMA, rows), Recipe([1])
+    mixed = mixture(documents, recipe)
+    assert tuples(mixed.groupBy("source").sum("taken"), "sum(taken)") == [(15_000,)] * 3
+    repeated = mix_documents(documents, recipe).groupBy("source").count()
+    assert tuples(repeated, "count") == [(1500,)] * 3
+    mixed.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
