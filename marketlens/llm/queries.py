@@ -61,7 +61,7 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add all pages to a WARC archive, large copies as revisits, and list what it then holds."""
+    """Write all pages as a WARC archive, large copies as revisits, and list what it then holds."""
     folder = job_folder(spark, output_dir)
     archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
     return archived_pages(spark, folder).drop("url", "payload")

@@ -19,13 +19,16 @@ def archive_pages(
     folder: str,
     min_revisit_bytes: int = 1000,
     captured_at: datetime | None = None,
+    *,
+    replace: bool = True,
 ) -> None:
     """Write one record for each page (`page_id`, `url`, `html`), dated `captured_at` or now.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a
     response and the others are revisits of it. All smaller ones are responses. Null html is empty,
     and a page without a URL is filed under its record's id. Rows without an id are left out, and
-    rows that share one count once, with the greatest html.
+    rows that share one count once, with the greatest html. Unless `replace` is false, the records
+    take the place of all earlier ones in `folder`, so that a rerun doubles nothing.
     """
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     payload, size = F.col("payload"), F.length("payload")
@@ -63,7 +66,7 @@ def archive_pages(
             http_headers.alias("http_headers"),
             F.when(revisits, None).otherwise(payload).alias("payload"),
         )
-        write_warc(records, folder)
+        write_warc(records, folder, replace=replace)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

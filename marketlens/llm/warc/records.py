@@ -8,6 +8,12 @@ from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from typing import BinaryIO
 
+# By default, the most bytes of a header line and of an inflated body, so that no record that was
+# built to be huge can exhaust a task.
+MAX_BYTES = 128 << 20
+# What became of a payload. One that is not whole stays as it was sent.
+WHOLE, DAMAGED, OVERSIZED = "whole", "damaged", "oversized"
+
 _VERSION = "WARC/1.1"
 _END_OF_RECORD = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -17,11 +23,9 @@ _SIZED_MEMBER = _GZIP_MAGIC + b"\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x
 _TWO_NUMBERS = "<II"
 _MEMBER_HEAD_BYTES = len(_SIZED_MEMBER) + struct.calcsize(_TWO_NUMBERS)
 _HEADER_BUFFER_BYTES = 512
-_MAX_LINE_BYTES = 1 << 24
-# A body that would inflate beyond this is left as it was sent, so that none can exhaust a task.
-_MAX_INFLATED_BYTES = 128 << 20
 # The window settings of zlib that read a gzip or zlib wrapper, and a bare deflate stream.
 _WRAPPED, _BARE = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
+_COMPRESSIONS = ("gzip", "x-gzip", "deflate")
 _LINE_BREAKS = {ord("\r"): "%0D", ord("\n"): "%0A"}
 
 
@@ -35,12 +39,13 @@ class Record:
     The block can be read only until the archive moves on to the next record.
     """
 
-    def __init__(self, stream: BinaryIO) -> None:
-        self.headers = _read_fields(iter(lambda: stream.readline(_MAX_LINE_BYTES), b""))
+    def __init__(self, stream: BinaryIO, max_bytes: int) -> None:
+        self.headers = _read_fields(iter(lambda: _line(stream, max_bytes), b""))
         length = self.headers.get("content-length", "")
         if not length.isdecimal():
             raise WarcError("A record lacks its Content-Length")
         self._stream, self._unread, self._http = stream, int(length), None
+        self._max_bytes = max_bytes
 
     @property
     def is_read(self) -> bool:
@@ -58,22 +63,24 @@ class Record:
                 self._http = (int(status) if is_status else None, _read_fields(lines))
         return self._http
 
-    def payload(self) -> bytes:
-        """The block without its HTTP head.
-
-        Chunking and compression are undone where they are intact and give at most 128 MB.
-        """
+    def payload(self) -> tuple[bytes, str]:
+        """The block without its HTTP head, chunking, gzip and deflate undone, and its status."""
         headers = self.http()[1] or {}
         body = self._stream.read(self._unread)
         if len(body) < self._unread:
             raise WarcError("A record is cut short")
         self._unread = 0
-        if "chunked" in headers.get("transfer-encoding", "").lower():
-            with suppress(ValueError):
-                body = _unchunked(body)
-        if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-            body = _uncompressed(body)
-        return body
+        plain = body
+        try:
+            if plain and "chunked" in headers.get("transfer-encoding", "").lower():
+                plain = _unchunked(plain)
+            if plain and headers.get("content-encoding", "").lower() in _COMPRESSIONS:
+                plain = _uncompressed(plain, self._max_bytes)
+        except ValueError:
+            return body, DAMAGED
+        except OverflowError:
+            return body, OVERSIZED
+        return plain, WHOLE
 
     def pass_over(self) -> None:
         """Move the stream to the end of the record."""
@@ -88,28 +95,35 @@ class Record:
         return line
 
 
-def read_records(file: io.BufferedReader) -> Iterator[Record]:
+def read_records(
+    file: io.BufferedReader, start: int = 0, stop: int | None = None, max_bytes: int = MAX_BYTES
+) -> Iterator[Record]:
     """The records of an archive that is plain, or compressed by record or as a whole.
 
-    A compressed record whose block was read must match its checksum.
+    A compressed record whose block was read must match its checksum. `start` and `stop` must lie
+    between records that are plain or state their compressed size.
     """
-    file_size, start = file.seek(0, io.SEEK_END), 0
-    while start < file_size:
+    file_size = file.seek(0, io.SEEK_END)
+    if (stop := file_size if stop is None else stop) > file_size:
+        raise WarcError("The archive is cut short")
+    while start < stop:
         file.seek(start)
         head = file.read(_MEMBER_HEAD_BYTES)
         file.seek(start)
         # The six bytes in between hold the time and the writer's system.
         if head[:4] + head[10:16] != _SIZED_MEMBER[:4] + _SIZED_MEMBER[10:]:
             stream = gzip.GzipFile(fileobj=file, mode="rb") if head[:2] == _GZIP_MAGIC else file
-            while record := _next_record(stream):
+            while record := _next_record(stream, max_bytes):
                 yield record
                 record.pass_over()
+                if stream is file and file.tell() >= stop:
+                    break
             return
         size = int.from_bytes(head[len(_SIZED_MEMBER) :][:4], "little")
         if not _MEMBER_HEAD_BYTES < size <= file_size - start:
             raise WarcError("A compressed record is cut short")
         member = io.BufferedReader(_Inflated(file), _HEADER_BUFFER_BYTES)
-        while record := _next_record(member):
+        while record := _next_record(member, max_bytes):
             yield record
             if not record.is_read:
                 break
@@ -158,13 +172,20 @@ class _Inflated(io.RawIOBase):
         return 0
 
 
-def _next_record(stream: BinaryIO) -> Record | None:
-    line = stream.readline(_MAX_LINE_BYTES)
+def _next_record(stream: BinaryIO, max_bytes: int) -> Record | None:
+    line = _line(stream, max_bytes)
     while line.isspace():
-        line = stream.readline(_MAX_LINE_BYTES)
+        line = _line(stream, max_bytes)
     if line and not line.startswith(b"WARC/"):
         raise WarcError(f"Expected a record, but found {line[:20]!r}")
-    return Record(stream) if line else None
+    return Record(stream, max_bytes) if line else None
+
+
+def _line(stream: BinaryIO, max_bytes: int) -> bytes:
+    line = stream.readline(max_bytes + 1)
+    if len(line) > max_bytes:
+        raise WarcError(f"A header line has more than the {max_bytes} bytes allowed")
+    return line
 
 
 def _read_fields(lines: Iterable[bytes]) -> dict[str, str]:
@@ -182,15 +203,21 @@ def _read_fields(lines: Iterable[bytes]) -> dict[str, str]:
     return fields
 
 
-def _uncompressed(body: bytes) -> bytes:
-    """Servers send `deflate` both with and without its wrapper."""
+def _uncompressed(body: bytes, max_bytes: int) -> bytes:
+    """Servers send `deflate` both with and without its wrapper, and gzip in several members."""
     for window in (_WRAPPED, _BARE):
-        inflater = zlib.decompressobj(window)
+        plain, rest = bytearray(), body
         with suppress(zlib.error):
-            plain = inflater.decompress(body, _MAX_INFLATED_BYTES)
-            if inflater.eof and (window == _WRAPPED or not inflater.unused_data):
-                return plain
-    return body
+            while True:
+                inflater = zlib.decompressobj(window)
+                plain += inflater.decompress(rest, max_bytes + 1 - len(plain))
+                if len(plain) > max_bytes:
+                    raise OverflowError
+                if not (rest := inflater.unused_data).startswith(_GZIP_MAGIC):
+                    break
+            if inflater.eof and (window == _WRAPPED or not rest):
+                return bytes(plain)
+    raise ValueError
 
 
 def _unchunked(body: bytes) -> bytes:

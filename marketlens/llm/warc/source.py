@@ -12,19 +12,29 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from marketlens.llm.arrays import PORTION_BYTES, Batches, bounded_slices
+from marketlens.llm.warc.folders import (
+    SUFFIXES,
+    Span,
+    archive_spans,
+    commit_write,
+    next_write,
+    resolve,
+)
 from marketlens.llm.warc.records import (
+    MAX_BYTES,
+    WHOLE,
     Record,
     WarcError,
     gzip_member,
@@ -32,7 +42,7 @@ from marketlens.llm.warc.records import (
     read_records,
     record_bytes,
 )
-from marketlens.sources.scratch import locate
+from marketlens.sources.files import locate
 
 # The columns that stand for standard headers.
 HEADERS = {
@@ -48,15 +58,16 @@ HEADERS = {
 }
 FULL_SCHEMA = (
     f"{', '.join(f'{column} string' for column in HEADERS)}, content_length bigint, file string, "
-    "headers map<string, string>, http_status int, http_headers map<string, string>, payload binary"
+    "headers map<string, string>, http_status int, http_headers map<string, string>, "
+    "payload binary, payload_status string"
 )
 
-_OTHER_COLUMNS = ("file", "headers", "http_status", "http_headers", "payload")
+_OTHER_COLUMNS = ("file", "headers", "http_status", "http_headers", "payload", "payload_status")
 # A column named with this prefix is read as without it, but filters on it are left to Spark.
 _SHIELD = "shielded_"
-_SUFFIXES = (".warc", ".warc.gz")
-_UNFINISHED = ".open"
-_FILE_BYTES = 128 << 20
+_FILE_BYTES = 1 << 30
+_PARTITION_BYTES = 128 << 20
+_SPLIT_BYTES = 32 << 20
 _READ_BUFFER_BYTES = 1 << 16
 _ROWS_PER_BATCH = 4096
 _INTEGER_BITS = {"byte": 8, "short": 16, "integer": 32, "long": 64}
@@ -79,14 +90,21 @@ def read_warc(
     path: str,
     schema: str = FULL_SCHEMA,
     where: Column | str | None = None,
-    partition_bytes: int = _FILE_BYTES,
+    partition_bytes: int = _PARTITION_BYTES,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """The records of one archive, or of all `.warc` and `.warc.gz` files under a folder.
 
     Spark does not prune the columns of a Python source, so name in `schema` only those you need.
     `where` is a condition on the header columns among them, which is pushed into the reader.
     A missing header is null, as is one that is not a number that its column can hold. A damaged
-    archive fails the job. Small files share a partition up to `partition_bytes`; none is split.
+    archive fails the job, as does a header line of over `max_bytes`.
+
+    An HTTP body that cannot be inflated, or not within `max_bytes`, stays as it was sent, with the
+    `payload_status` damaged or oversized. If `schema` lacks that column, it fails the job instead.
+
+    Small files share a partition up to `partition_bytes`, and large ones from `write_warc` are
+    split. Other writers' files are not, since nothing tells for sure where their records start.
     """
     register(spark)
     wanted = StructType.fromDDL(schema)
@@ -95,6 +113,7 @@ def read_warc(
     tested = [] if where is None else headers
     options = {
         "partitionBytes": partition_bytes,
+        "maxBytes": max_bytes,
         "minPartitions": spark.sparkContext.defaultParallelism,
     }
     records = spark.read.load(_uri(spark, path), "warc", StructType(shielded + tested), **options)
@@ -104,16 +123,24 @@ def read_warc(
 
 
 def write_warc(
-    records: DataFrame, folder: str, *, compress: bool = True, file_bytes: int = _FILE_BYTES
+    records: DataFrame,
+    folder: str,
+    *,
+    replace: bool = False,
+    compress: bool = True,
+    file_bytes: int = _FILE_BYTES,
+    split_bytes: int = _SPLIT_BYTES,
 ) -> None:
     """Add `records` to `folder`, in files of about `file_bytes` that appear once all are written.
 
     Null headers are left out and a null `payload` is empty. A record with an `http_status` gets an
-    HTTP head made of that and its `http_headers`.
+    HTTP head made of that and its `http_headers`. Readers can split a file about every
+    `split_bytes`. With `replace` they no longer see earlier writes, whose files are left in place.
     """
     register(records.sparkSession)
-    writer = records.write.format("warc").options(compress=compress, fileBytes=file_bytes)
-    writer.mode("append").save(_uri(records.sparkSession, folder))
+    options = {"compress": compress, "fileBytes": file_bytes, "splitBytes": split_bytes}
+    mode = "overwrite" if replace else "append"
+    records.write.save(_uri(records.sparkSession, folder), "warc", mode, **options)
 
 
 def register(spark: SparkSession) -> None:
@@ -129,7 +156,7 @@ def register(spark: SparkSession) -> None:
 
 
 class WarcSource(api.DataSource):
-    """Takes the options `path`, `partitionBytes`, `minPartitions`, `compress` and `fileBytes`."""
+    """Takes `path`, `minPartitions` and, in camel case, the options of the functions above."""
 
     @classmethod
     def name(cls) -> str:
@@ -142,13 +169,11 @@ class WarcSource(api.DataSource):
         return WarcReader(schema, self.options)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
-        if overwrite:
-            raise ValueError("Archives are only ever added to; write in the mode 'append'")
-        return WarcWriter(self.options)
+        return WarcWriter(self.options, overwrite)
 
 
 class WarcReader(api.DataSourceReader):
-    """Plans partitions of whole files, and reads the records in them that pass the filters."""
+    """Plans partitions of even size, and reads the records in them that pass the filters."""
 
     def __init__(self, schema: StructType, options: Mapping[str, str]) -> None:
         self._schema, self._options = schema, options
@@ -172,16 +197,16 @@ class WarcReader(api.DataSourceReader):
                 yield condition
 
     def partitions(self) -> list[api.InputPartition]:
-        files = _archives(self._options["path"])
-        sizes = np.array([file.size for file in files], np.int64)
+        spans = archive_spans(self._options["path"])
+        sizes = np.array([span.stop - span.start for span in spans], np.int64)
         even_share = sizes.sum() // int(self._options.get("minPartitions", 1))
-        limit = min(int(self._options.get("partitionBytes", _FILE_BYTES)), even_share)
-        groups = [[file.path for file in files[part]] for part in bounded_slices(sizes, limit)]
-        return [api.InputPartition(paths) for paths in groups or [[]]]
+        limit = min(int(self._options.get("partitionBytes", _PARTITION_BYTES)), even_share)
+        groups = [list(map(tuple, spans[part])) for part in bounded_slices(sizes, limit)]
+        return [api.InputPartition(group) for group in groups or [[]]]
 
     def read(self, partition: api.InputPartition) -> Batches:
         rows, held_bytes = [], 0
-        for row in chain.from_iterable(map(self._rows, partition.value)):
+        for row in chain.from_iterable(self._rows(Span(*span)) for span in partition.value):
             rows.append(row)
             held_bytes += len(row.get("payload", b""))
             if held_bytes >= PORTION_BYTES or len(rows) == _ROWS_PER_BATCH:
@@ -194,11 +219,12 @@ class WarcReader(api.DataSourceReader):
         columns = [[row[name] for row in rows] for name in self._columns]
         return pa.record_batch(columns, to_arrow_schema(self._schema))
 
-    def _rows(self, path: str) -> Iterator[dict]:
-        file_system, _ = _resolve(self._options["path"])
+    def _rows(self, span: Span) -> Iterator[dict]:
+        file_system, _ = resolve(self._options["path"])
+        path, max_bytes = span.path, int(self._options.get("maxBytes", MAX_BYTES))
         with io.BufferedReader(file_system.open_input_file(path), _READ_BUFFER_BYTES) as file:
             try:
-                for record in read_records(file):
+                for record in read_records(file, span.start, span.stop, max_bytes):
                     if all(test(self._header(record, column)) for column, test in self._tests):
                         yield self._row(record, path)
             except (WarcError, EOFError, zlib.error) as error:
@@ -208,8 +234,10 @@ class WarcReader(api.DataSourceReader):
         row = {column: self._header(record, column) for column in self._headers}
         if "http_status" in self._columns or "http_headers" in self._columns:
             row["http_status"], row["http_headers"] = record.http()
-        if "payload" in self._columns:
-            row["payload"] = record.payload()
+        if "payload" in self._columns or "payload_status" in self._columns:
+            row["payload"], row["payload_status"] = record.payload()
+            if row["payload_status"] != WHOLE and "payload_status" not in self._columns:
+                raise WarcError(f"A body is {row['payload_status']}; ask for payload_status too")
         return {**row, "file": path, "headers": record.headers}
 
     def _header(self, record: Record, column: str) -> str | int | None:
@@ -222,36 +250,44 @@ class WarcReader(api.DataSourceReader):
 
 @dataclass
 class _Written(api.WriterCommitMessage):
-    paths: list[str]
+    offsets: dict[str, list[int]]
 
 
 class WarcWriter(api.DataSourceArrowWriter):
-    """Each attempt of a task writes its own unfinished files; only one attempt's are renamed."""
+    """Each attempt of a task writes files of its own; only one attempt's enter the manifest."""
 
-    def __init__(self, options: Mapping[str, str]) -> None:
-        self._uri = options["path"]
+    def __init__(self, options: Mapping[str, str], replaces: bool) -> None:
+        self._uri, self._replaces = next_write(options["path"]), replaces
         self._compress = options.get("compress", "true").lower() == "true"
         self._file_bytes = int(options.get("fileBytes", _FILE_BYTES))
+        self._split_bytes = int(options.get("splitBytes", _SPLIT_BYTES))
 
     def write(self, iterator: Batches) -> _Written:
-        file_system, folder = _resolve(self._uri)
+        file_system, folder = resolve(self._uri)
         file_system.create_dir(folder)
         rows = (row.as_py() for batch in iterator for row in batch.to_struct_array())
-        records, paths = map(self._serialise, rows), []
+        records, written = map(self._serialise, rows), {}
         for first in records:
-            paths.append(f"{folder}/{uuid.uuid4().hex}{_SUFFIXES[self._compress]}")
-            with file_system.open_output_stream(paths[-1] + _UNFINISHED, None) as file:
+            name, offsets = uuid.uuid4().hex + SUFFIXES[self._compress], [0]
+            with file_system.open_output_stream(f"{folder}/{name}", None) as file:
                 for record in chain([first], records):
+                    if file.tell() - offsets[-1] >= self._split_bytes:
+                        offsets.append(file.tell())
                     file.write(record)
                     if file.tell() >= self._file_bytes:
                         break
-        return _Written(paths)
+                written[name] = [*offsets, file.tell()]
+        return _Written(written)
 
     def commit(self, messages: list[_Written]) -> None:
-        file_system, folder = _resolve(self._uri)
-        file_system.create_dir(folder)
-        for path in chain.from_iterable(written.paths for written in messages):
-            file_system.move(path + _UNFINISHED, path)
+        offsets = dict(chain.from_iterable(written.offsets.items() for written in messages))
+        commit_write(self._uri, offsets, replaces=self._replaces)
+
+    def abort(self, messages: list[_Written | None]) -> None:
+        """Remove the subfolder that this very write has made."""
+        file_system, folder = resolve(self._uri)
+        with suppress(OSError):
+            file_system.delete_dir(folder)
 
     def _serialise(self, row: dict) -> bytes:
         block = row.get("payload") or b""
@@ -294,16 +330,3 @@ def _uri(spark: SparkSession, path: str) -> str:
     """`path` with the scheme that Spark gives it, so that all executors mean the same place."""
     file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-def _archives(uri: str) -> list[fs.FileInfo]:
-    file_system, path = _resolve(uri)
-    if (single := file_system.get_file_info(path)).is_file:
-        return [single]
-    found = file_system.get_file_info(fs.FileSelector(path, recursive=True))
-    archives = (file for file in found if file.is_file and file.path.endswith(_SUFFIXES))
-    return sorted(archives, key=lambda file: file.path)

@@ -7,10 +7,12 @@ import random
 import zlib
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from marketlens.llm.queries import page_archive
 from marketlens.llm.warc.pages import archive_pages, archived_pages
 from marketlens.llm.warc.records import gzip_member, read_records, record_bytes
 from marketlens.llm.warc.source import read_warc, write_warc
@@ -39,7 +41,7 @@ def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path):
     assert records["0"].refers_to == records["2"].record_id
     assert records["0"].target_uri == "http://a.example/%0D%0AWARC-Type: x"
     assert records["8"].target_uri.startswith("urn:uuid:")
-    for file in Path(folder).iterdir():
+    for file in Path(folder).glob("*/*.warc.gz"):
         assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: re")
 
 
@@ -126,9 +128,77 @@ def test_bodies_are_inflated_only_if_intact_and_of_bounded_size():
         return payload
 
     wrapped, bomb = zlib.compress(b"hello"), zlib.compress(bytes(129 << 20), 1)
-    assert read_back(wrapped) == read_back(wrapped[2:-4]) == b"hello"
-    for body in (wrapped[:-6], bomb, b"never compressed", b""):
-        assert read_back(body) == body
+    assert read_back(wrapped) == read_back(wrapped[2:-4]) == (b"hello", "whole")
+    assert read_back(gzip.compress(b"hel") + gzip.compress(b"lo")) == (b"hello", "whole")
+    statuses = {wrapped[:-6]: "damaged", bomb: "oversized", b"never compressed": "damaged"}
+    for body, status in {**statuses, b"": "whole"}.items():
+        assert read_back(body) == (body, status)
+
+
+def test_nothing_beyond_the_limit_passes_unnoticed(spark, tmp_path):
+    body, url = gzip.compress(bytes(5000)), "http://a.example/" + "x" * (17 << 20)
+    block = b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n" + body
+    is_http = ("Content-Type", "application/http")
+    (tmp_path / "body.warc").write_bytes(record_bytes([is_http], block))
+    (tmp_path / "header.warc").write_bytes(record_bytes([("WARC-Target-URI", url)], b""))
+
+    def read(name, schema, **limit):
+        return tuples(read_warc(spark, f"{tmp_path}/{name}.warc", schema, **limit))
+
+    assert read("header", "target_uri string") == [(url,)]
+    flagged = read("body", "payload binary, payload_status string", max_bytes=4999)
+    assert flagged == [(body, "oversized")]
+    for name, complaint in [("body", "body is oversized"), ("header", "header line has more")]:
+        with pytest.raises(PySparkException, match=complaint):
+            read(name, "payload binary", max_bytes=4999)
+
+
+def test_a_rerun_replaces_the_archive_which_a_plain_parser_can_read(spark, small_dir, tmp_path):
+    pages = pq.read_table(f"{small_dir}/pages.parquet").to_pylist()
+    htmls = {page["page_id"]: (page["html"] or "").encode() for page in pages}
+    for _ in range(2):
+        listed = page_archive(spark, small_dir, str(tmp_path))
+    digests = [(page_id, hashlib.sha1(html).hexdigest()) for page_id, html in htmls.items()]
+    assert tuples(listed, "page_id", "payload_digest") == sorted(digests)
+
+    bodies, sources = {}, {}
+    for file in max(tmp_path.iterdir()).glob("*.warc.gz"):
+        rest = gzip.decompress(file.read_bytes())
+        while rest:
+            head, _, rest = rest.partition(b"\r\n\r\n")
+            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+            size, own_id = int(fields["Content-Length"]), fields["WARC-Record-ID"]
+            bodies[own_id], rest = rest[:size].partition(b"\r\n\r\n")[2], rest[size + 4 :]
+            sources[int(fields["Page-Id"])] = fields.get("WARC-Refers-To", own_id)
+    assert {page_id: bodies[source] for page_id, source in sources.items()} == htmls
+
+
+def test_a_write_that_fails_or_stops_in_its_commit_changes_nothing(spark, tmp_path):
+    def write(numbers, **mode):
+        write_warc(spark.range(2).select(numbers.alias("serial_no")), str(tmp_path), **mode)
+
+    def held():
+        return [n for (n,) in tuples(read_warc(spark, str(tmp_path), "serial_no bigint"))]
+
+    write(F.col("id"))
+    with pytest.raises(Exception, match="stopped halfway"):
+        write(F.when(F.col("id") > 0, F.raise_error("stopped halfway")).otherwise(9), replace=True)
+    write(F.col("id") + 10, replace=True)
+    (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
+    assert held() == [0, 1]
+    write(F.col("id") + 20)
+    assert held() == [0, 1, 20, 21]
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_one_large_archive_is_read_by_several_tasks(spark, tmp_path, compress):
+    records = spark.range(900, numPartitions=1).selectExpr("id AS serial_no")
+    write_warc(records, str(tmp_path), compress=compress, split_bytes=1000)
+    [file] = tmp_path.glob("*/*.warc*")
+    found = read_warc(spark, str(file if compress else tmp_path), "serial_no bigint")
+    numbers, tasks = zip(*tuples(found.select("serial_no", F.spark_partition_id())))
+    assert numbers == tuple(range(900))
+    assert len(set(tasks)) > 1
 
 
 def test_archives_of_other_writers_are_read_and_their_bodies_decoded(spark, tmp_path):
