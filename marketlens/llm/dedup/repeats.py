@@ -5,37 +5,31 @@ range by multikey quicksort. A very frequent passage fills several ranges, so th
 borders are compared across them afterwards. The result is exact: bytes are compared, not hashes.
 """
 
-import math
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
-from marketlens.llm.dedup.suffixes import (
-    FINDINGS_SCHEMA,
-    PARCEL_SCHEMA,
-    RANGE_KEY,
-    SuffixIndex,
-    merge_spans,
-)
+from marketlens.llm.arrays import text_portions
+from marketlens.llm.dedup.buckets import Buckets
+from marketlens.llm.dedup.suffixes import SuffixIndex, cut_spans, merge_spans
 from marketlens.llm.tables import one_row_per_id, stored_steps, text_or_empty
-from marketlens.session import shuffle_partitions
-from marketlens.sources.scratch import Store, materialize
+from marketlens.sources.scratch import materialize
 
 MIN_BYTES = 50
 # About 7 MB of text. A task needs some 500 bytes of memory for each suffix of its bucket.
 BUCKET_SUFFIXES = 400_000
+# The most destinations to which a task deals. That takes three levels for 100 TB of text.
+FAN_OUT = 512
 
-# Bounds the broadcast splitters at 400 MB. Beyond some 100 TB of text, buckets grow instead.
-_MAX_BUCKETS = 1 << 24
-_SAMPLES_PER_BUCKET = 256
 _SPANS_TYPE = "array<struct<start: int, stop: int>>"
 
 
 def repeated_spans(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, bucket_suffixes: int = BUCKET_SUFFIXES
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    bucket_suffixes: int = BUCKET_SUFFIXES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per document: its `n_bytes`, the `spans` to remove and the `kept_bytes` between them.
 
@@ -46,12 +40,14 @@ def repeated_spans(
     the greatest text.
     """
     texts = _texts(one_row_per_id(documents, "doc_id", "text"))
-    found = texts.join(_spans(texts, min_bytes, bucket_suffixes), "doc_id", "left")
+    buckets = Buckets(SuffixIndex(min_bytes), bucket_suffixes, fan_out)
+    found = texts.join(_spans(texts, buckets), "doc_id", "left")
+    rest = _cut_out(F.col("text"), F.col("spans"), whole_characters=False)
     return found.select(
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
         F.coalesce("spans", F.array().cast(_SPANS_TYPE)).alias("spans"),
-        _cut_out(F.col("text"), F.col("spans"), whole_characters=False).alias("kept_bytes"),
+        F.coalesce(rest, F.col("text").cast("binary")).alias("kept_bytes"),
     )
 
 
@@ -62,9 +58,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     while one that was null or empty from the start stays as it is.
     """
     documents = one_row_per_id(documents, "doc_id", "text")
-    found = _spans(_texts(documents), min_bytes, BUCKET_SUFFIXES)
+    found = _spans(_texts(documents), Buckets(SuffixIndex(min_bytes), BUCKET_SUFFIXES, FAN_OUT))
     untouched = found["spans"].isNull()
-    rest = _cut_out(F.when(~untouched, text_or_empty()), found["spans"], whole_characters=True)
+    rest = _cut_out(text_or_empty(), found["spans"], whole_characters=True)
     first = found["spans"][0]
     emptied = first["stop"] - first["start"] == F.octet_length(text_or_empty())
     return (
@@ -79,16 +75,10 @@ def _texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint"), text_or_empty())
 
 
-def _spans(texts: DataFrame, min_bytes: int, bucket_suffixes: int) -> DataFrame:
+def _spans(texts: DataFrame, buckets: Buckets) -> DataFrame:
     """The merged `spans` of the documents that have any, as a scratch table."""
-    spark, index = texts.sparkSession, SuffixIndex(min_bytes)
-    with stored_steps(spark) as store:
-        splitters = spark.sparkContext.broadcast(_splitters(texts, index, bucket_suffixes, store))
-        findings = store(
-            texts.mapInArrow(lambda rows: index.deal(rows, splitters.value), PARCEL_SCHEMA)
-            .repartitionById(len(splitters.value) + 1, "bucket")
-            .mapInArrow(lambda rows: index.search_bucket(rows, splitters.value), FINDINGS_SCHEMA)
-        )
+    with stored_steps(texts.sparkSession) as store:
+        findings = buckets.search(texts, store)
         # Each bucket reports a window once, so even the most frequent one has few rows here.
         first_holder = F.min("doc_id").over(Window.partitionBy("window"))
         across_borders = (
@@ -106,37 +96,13 @@ def _spans(texts: DataFrame, min_bytes: int, bucket_suffixes: int) -> DataFrame:
         )
 
 
-def _splitters(
-    texts: DataFrame, index: SuffixIndex, bucket_suffixes: int, store: Store
-) -> np.ndarray:
-    """Ascending keys with at most about `bucket_suffixes` between them, one per task at least."""
-    one_in = max(bucket_suffixes // _SAMPLES_PER_BUCKET, 1)
-    sample = store(texts.mapInArrow(lambda rows: index.sample_keys(rows, one_in), "key binary"))
-    spacing = max(bucket_suffixes // one_in, math.ceil(sample.count() / _MAX_BUCKETS))
-    place_in_partition = F.monotonically_increasing_id() % 2**33
-    chosen = (
-        sample.repartitionByRange(shuffle_partitions(texts.sparkSession), "key")
-        .sortWithinPartitions("key")
-        .where(place_in_partition % spacing == 0)
-    )
-    return np.sort(np.array(chosen.toArrow()["key"].to_pylist(), RANGE_KEY))
-
-
 def _cut_out(text: Column, spans: Column, *, whole_characters: bool) -> Column:
-    """The bytes of `text` outside its ascending `spans`; null for a null text."""
-
-    def rest_of(content: bytes, removed: list[dict[str, int]]) -> bytes:
-        starts = [0, *(span["stop"] for span in removed)]
-        stops = [*(span["start"] for span in removed), len(content)]
-        parts = (content[start:stop] for start, stop in zip(starts, stops))
-        if whole_characters:
-            parts = (part.decode(errors="ignore").encode() for part in parts)
-        return b"".join(parts)
+    """The bytes of `text` outside its `spans`. Without any it is null, and stays out of Python."""
 
     @F.arrow_udf("binary")
     def cut_out(contents: pa.Array, removals: pa.Array) -> pa.Array:
-        rows = ((content.as_py(), removed.as_py()) for content, removed in zip(contents, removals))
-        rests = (rest_of(content, removed) if removed else content for content, removed in rows)
-        return pa.array(rests, pa.binary())
+        parts = ((contents[rows], removals[rows]) for rows in text_portions(contents))
+        return pa.concat_arrays([cut_spans(*part, whole_characters) for part in parts])
 
-    return cut_out(text.cast("binary"), spans)
+    is_touched = spans.isNotNull()
+    return F.when(is_touched, cut_out(F.when(is_touched, text).otherwise(""), spans))

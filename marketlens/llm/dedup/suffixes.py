@@ -7,7 +7,7 @@ share an anchor, and one entry, with the bytes around it, stands for all of them
 Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from marketlens.llm.arrays import (
     PORTION_BYTES,
     Batches,
     bounded_slices,
+    byte_strings,
     byte_view,
     list_array,
     offsets_of,
@@ -57,41 +58,33 @@ class SuffixIndex:
         for entries in self._entries(documents, one_in):
             yield pa.record_batch({"key": _binary(_bytes_of(_range_keys(entries)))})
 
-    def deal(self, documents: Batches, splitters: np.ndarray) -> Batches:
-        """Task: all entries, in one compressed parcel per `bucket` and portion of text.
+    def deal(self, documents: Batches, splitters: Sequence[bytes]) -> Batches:
+        """Task: all entries, in a parcel per portion of text and `bucket` between `splitters`."""
+        keys = _as_keys(splitters)
+        for entries in self._entries(documents):
+            yield self._parcels(entries, np.searchsorted(keys, _range_keys(entries)))
+
+    def deal_further(self, parcels: Batches, width: int, finer: int, buckets: int) -> Batches:
+        """Task: deal one share of a range of `width` buckets to its ranges of `finer` buckets.
 
-        The `numbers` of a parcel go apart from its `texts` and byte by byte, which packs tighter.
+        Which of such a range's tasks gets the parcel depends only on this task's number, so a
+        repeated attempt sends every entry the same way.
         """
-        compress = zstandard.ZstdCompressor().compress
-        for entries in self._entries(documents):
-            buckets = np.searchsorted(splitters, _range_keys(entries))
-            present, sizes = np.unique(buckets, return_counts=True)
-            in_order = _bytes_of(entries)[np.argsort(buckets, kind="stable")]
-            texts, numbers = (
-                np.split(columns, np.cumsum(sizes)[:-1])
-                for columns in np.hsplit(in_order, [self._offset("lead")])
-            )
-            yield pa.record_batch(
-                {
-                    "bucket": present.astype(np.int32),
-                    "texts": [compress(part.tobytes()) for part in texts],
-                    "numbers": [compress(part.T.tobytes()) for part in numbers],
-                }
-            )
-
-    def search_bucket(self, parcels: Batches, splitters: np.ndarray) -> Batches:
+        number, entries, splitters = self._unpacked(parcels)
+        if len(entries):
+            parts = np.searchsorted(splitters, _range_keys(entries))
+            firsts = number - number % width + parts * finer
+            yield self._parcels(entries, firsts + number % np.minimum(finer, buckets - firsts))
+
+    def search_bucket(self, parcels: Batches) -> Batches:
         """Task: sort one bucket and report the spans that repeat an earlier document.
 
         Windows whose head reaches into another bucket may have an earlier holder there. Their
         first holder in this bucket is reported together with the `window`, to be compared later.
         """
-        content = bytearray()
-        for bucket, rows in self._unpacked(parcels):
-            content += rows.tobytes()
-            borders = splitters[max(bucket - 1, 0) : bucket + 1]
-        if not content:
+        _, entries, borders = self._unpacked(parcels)
+        if not len(entries):
             return
-        entries = np.frombuffer(content, self._entry_type)
         ranks = string_ranks(_bytes_of(entries)[:, : self._offset("doc_id")])
         is_copy = _has_earlier_holder(ranks, entries["doc_id"])
         copies = entries[is_copy]
@@ -129,13 +122,36 @@ class SuffixIndex:
     def _offset(self, field: str) -> int:
         return self._entry_type.fields[field][1]
 
-    def _unpacked(self, parcels: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    def _parcels(self, entries: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """The `numbers` of a parcel go apart from its `texts` and byte by byte, to pack tighter."""
+        compress = zstandard.ZstdCompressor().compress
+        present, sizes = np.unique(buckets, return_counts=True)
+        in_order = _bytes_of(entries)[np.argsort(buckets, kind="stable")]
+        texts, numbers = (
+            np.split(columns, np.cumsum(sizes)[:-1])
+            for columns in np.hsplit(in_order, [self._offset("lead")])
+        )
+        return pa.record_batch(
+            {
+                "bucket": present.astype(np.int32),
+                "texts": [compress(part.tobytes()) for part in texts],
+                "numbers": [compress(part.T.tobytes()) for part in numbers],
+            }
+        )
+
+    def _unpacked(self, parcels: Batches) -> tuple[int, np.ndarray, np.ndarray]:
+        """A task's `bucket`, the entries in its parcels, and the `splitters` that came along."""
         decompress, text_bytes = zstandard.ZstdDecompressor().decompress, self._offset("lead")
+        bucket, content, splitters = 0, bytearray(), []
         for batch in parcels:
-            for bucket, *parts in zip(*batch.to_pydict().values()):
+            for bucket, *parts, keys in zip(*batch.to_pydict().values()):
+                if keys is not None:
+                    splitters += keys
+                    continue
                 texts, numbers = (np.frombuffer(decompress(part), np.uint8) for part in parts)
                 texts = texts.reshape(-1, text_bytes)
-                yield bucket, np.hstack([texts, numbers.reshape(-1, len(texts)).T])
+                content += np.hstack([texts, numbers.reshape(-1, len(texts)).T]).tobytes()
+        return bucket, np.frombuffer(content, self._entry_type), _as_keys(splitters)
 
     def _entries(self, documents: Batches, one_in: int = 1) -> Iterator[np.ndarray]:
         """All entries, or a sample, in portions of bounded size however long a text is."""
@@ -232,6 +248,26 @@ def merge_spans(documents: Batches) -> Batches:
             yield pa.record_batch({"doc_id": batch["doc_id"][rows], "spans": merged})
 
 
+def cut_spans(contents: pa.Array, spans: pa.ListArray, whole_characters: bool) -> pa.Array:
+    """The bytes of non-null `contents` outside their `spans`, and outside characters these cut."""
+    data, offsets = byte_view(contents)
+    text_starts = offsets[spans.value_parent_indices().to_numpy()]
+    starts, stops = (text_starts + ends.to_numpy() for ends in spans.flatten().flatten())
+    if whole_characters:
+        is_inside = np.append(data & 0xC0 == 0x80, False)
+        while is_inside[starts].any() or is_inside[stops].any():
+            starts, stops = starts - is_inside[starts], stops + is_inside[stops]
+    changes = np.zeros(len(data) + 1, np.int8)
+    np.add.at(changes, starts, 1)
+    np.subtract.at(changes, stops, 1)
+    is_kept = np.cumsum(changes[:-1], dtype=np.int8) == 0
+    return byte_strings(data[is_kept], offsets_of(is_kept)[offsets]).cast(pa.binary())
+
+
+def _as_keys(splitters: Sequence[bytes]) -> np.ndarray:
+    return np.sort(np.array(splitters, RANGE_KEY))
+
+
 def _lots(entries: np.ndarray) -> np.ndarray:
     return scramble(scramble(entries["doc_id"]) + entries["anchor"].astype(np.uint64))
 

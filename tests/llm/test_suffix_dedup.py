@@ -5,14 +5,18 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketlens.llm import queries
 from marketlens.llm.arrays import PORTION_BYTES
+from marketlens.llm.dedup.buckets import range_widths
 from marketlens.llm.dedup.quicksort import string_ranks
-from marketlens.llm.dedup.repeats import remove_repeats, repeated_spans
+from marketlens.llm.dedup.repeats import BUCKET_SUFFIXES, FAN_OUT, remove_repeats, repeated_spans
+from marketlens.llm.dedup.suffixes import SuffixIndex
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts
 from tests.support import tuples
 
@@ -32,8 +36,8 @@ def by_lookup(texts, width):
     return rows
 
 
-@pytest.mark.parametrize(("width", "bucket_suffixes"), [(50, 300), (17, 3000)])
-def test_spans_are_exact_when_hot_passages_fill_several_buckets(spark, width, bucket_suffixes):
+@pytest.mark.parametrize(("width", "buckets"), [(50, [300]), (17, [3000]), (50, [200, 3])])
+def test_spans_are_exact_when_hot_passages_fill_several_buckets(spark, width, buckets):
     chance = random.Random(width)
     hot, others = prose(chance, 14), [prose(chance, 40) for _ in range(5)]
     exact = "".join(chance.choices("0123456789", k=width))
@@ -50,10 +54,26 @@ def test_spans_are_exact_when_hot_passages_fill_several_buckets(spark, width, bu
         exact[width // 2 :],
     ]
     by_id = dict(zip(chance.sample(range(-(10**12), 10**12), len(texts)), texts))
-    found = repeated_spans(documents(spark, by_id.items()), width, bucket_suffixes)
+    found = repeated_spans(documents(spark, by_id.items()), width, *buckets)
     assert tuples(found) == by_lookup(by_id, width)
 
 
+def test_parcels_pack_alike_for_any_number_of_buckets(large_dir):
+    texts = pq.read_table(f"{large_dir}/documents.parquet").slice(0, 3000).to_batches()
+    index = SuffixIndex(50)
+    keys = sorted(pa.concat_batches(index.sample_keys(texts, 20))["key"].to_pylist())
+
+    def parcel_bytes(buckets):
+        widths = range_widths(buckets, FAN_OUT)
+        assert max(np.divide([buckets, *widths[:-1]], widths)) <= FAN_OUT
+        splitters = keys[:: len(keys) * widths[0] // buckets]
+        return sum(batch.nbytes for batch in index.deal(texts, splitters))
+
+    # The last is the number of buckets for 100 TB, at one suffix in 18 bytes.
+    few, *many = map(parcel_bytes, [154, 512, 143_000, 10**14 // 18 // BUCKET_SUFFIXES])
+    assert max(many) < 1.1 * few
+
+
 def test_the_report_on_the_sample_documents_equals_the_lookup(spark, small_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
