@@ -10,18 +10,35 @@ decide. No bucket is ever expanded into its pairs:
 2. A bucket that is still crowded with groups, as one of pages with a common template is, loses the
    members that have provably too many shingles of their own for any partner. The others are tried
    against the member that has the fewest.
-3. Buckets that still hold several groups are cut into tiles of bounded size, in which tasks compare
-   all sketches across groups. A bucket's largest group is never compared with itself.
+3. Buckets that hold largely the same documents are pooled, so that these are not compared once for
+   every band.
+4. The members of a crowded pool are dealt at random into lots of bounded size, each member once,
+   and the groups found in the lots are merged. That is repeated for as long as it pays. It joins
+   documents that are linked to some of the others but to no pivot, as form letters are.
+5. Pools that still hold several groups are cut into tiles of bounded size, in which tasks compare
+   all sketches across groups, so no link is lost. The largest group is never compared with itself.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import ceil_quotient
 from marketlens.llm.dedup.components import smallest_reachable
-from marketlens.llm.dedup.sketches import HOLDERS_SCHEMA, SIGNATURE_SCHEMA, SKETCH_WORDS, Similarity
+from marketlens.llm.dedup.sketches import (
+    DOUBTFUL_SCHEMA,
+    HOLDERS_SCHEMA,
+    SIGNATURE_SCHEMA,
+    SKETCH_WORDS,
+    Similarity,
+)
 from marketlens.llm.tables import one_row_per_id, stored_steps, text_or_empty
+from marketlens.operators.joins import look_up
+from marketlens.operators.ordering import ordered_groups
+from marketlens.operators.sequences import with_running_total
 from marketlens.session import shuffle_partitions
 from marketlens.sources.scratch import Store, materialize, release
 
@@ -32,6 +49,8 @@ BLOCK_DOCUMENTS = 256
 _SHINGLES_PER_PLACE = 4096
 # Up to so many blocks outside a bucket's largest group, tiles cost less than counting shingles.
 _CROWD_BLOCKS = 2
+# Lots are drawn again if the last ones left at most this share of the groups in crowded pools.
+_WORTH_REDRAWING = 0.75
 _EDGES = "node bigint, parent bigint"
 
 
@@ -79,9 +98,20 @@ def _groups(documents: DataFrame, similarity: Similarity, block_documents: int)
             members = store(_labelled(left.drop("label"), links))
             mixed = store(_mixed_buckets(members, block_documents))
 
+        members = store(_pooled(store(members.join(mixed, "bucket", "left_semi")), store))
+        groups_before = math.inf
+        for drawing in count():
+            mixed = store(_mixed_buckets(members, block_documents))
+            crowded = mixed.where(F.col("other_blocks") > _CROWD_BLOCKS)
+            [groups_left] = crowded.agg(F.sum("groups")).first()
+            if not groups_left or groups_left > _WORTH_REDRAWING * groups_before:
+                break
+            lots = _lots(members, crowded, candidates, drawing)
+            links = _extended(links, _confirmed(lots, candidates, similarity, store))
+            members, groups_before = store(_labelled(members.drop("label"), links)), groups_left
+
         tiles = _tiles(members, mixed, candidates)
-        doubtful = tiles.mapInArrow(similarity.screen, "doc_ids array<bigint>").distinct()
-        links = _extended(links, _confirmed(doubtful, candidates, similarity))
+        links = _extended(links, _confirmed(tiles, candidates, similarity, store))
 
         labels = _labelled(sets, links).select("digest", "label")
         component = F.coalesce("label", "doc_id")
@@ -116,7 +146,33 @@ def _shared_buckets(sets: DataFrame, store: Store) -> DataFrame:
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    return members.join(pivots.drop("size"), "bucket")
+    return look_up(members, pivots, ["bucket"], "inner", sizes="size").drop("size")
+
+
+def _pooled(members: DataFrame, store: Store) -> DataFrame:
+    """Make one bucket of those near the same pivot, where that leaves fewer pairs than they have.
+
+    A pool stands for no single band. It takes the first, for which no pair is skipped.
+    """
+    homes = members.groupBy("doc_id").agg(F.min("pivot").alias("home"))
+    buckets = store(
+        members.join(homes, "doc_id")
+        .groupBy("bucket")
+        .agg(F.min("home").alias("home"), F.count("*").alias("size"))
+    )
+    homed = store(members.join(buckets, "bucket"))
+    pools = store(
+        homed.groupBy("home")
+        .agg((F.count_distinct("doc_id") ** 2 < F.sum(F.col("size") * 1.0)).alias("pays"))
+        .where("pays")
+    )
+    bucket = F.when(F.col("pays"), F.xxhash64("home")).otherwise(F.col("bucket"))
+    band = F.when(F.col("pays"), 0).otherwise(F.col("band"))
+    return (
+        homed.join(pools, "home", "left")
+        .select(bucket.alias("bucket"), band.alias("band"), "doc_id", "places", "label")
+        .distinct()
+    )
 
 
 def _thinned(
@@ -164,11 +220,9 @@ def _links_to_pivots(
 ) -> DataFrame:
     """Try each document against that pivot of its buckets whose sketch is closest."""
     sketches = candidates.select("doc_id", "sketch")
+    followers = members.where(F.col("doc_id") != F.col("pivot")).select("doc_id", "pivot")
     pairs = (
-        members.where(F.col("doc_id") != F.col("pivot"))
-        .select("doc_id", "pivot")
-        .distinct()
-        .join(sketches.toDF("pivot", "pivot_sketch"), "pivot")
+        look_up(followers.distinct(), sketches.toDF("pivot", "pivot_sketch"), ["pivot"], "inner")
         .join(sketches, "doc_id")
         .withColumn("odd_bits", _odd_bits(F.col("sketch"), F.col("pivot_sketch")))
         .where(F.col("odd_bits") <= similarity.max_odd_bits)
@@ -200,18 +254,29 @@ def _odd_bits(sketch: Column, other: Column) -> Column:
     return sum(F.bit_count(sketch[word].bitwiseXOR(other[word])) for word in range(SKETCH_WORDS))
 
 
-def _confirmed(groups: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges between the true near duplicates within each of the bounded groups of `doc_ids`."""
+def _confirmed(
+    tiles: DataFrame, candidates: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Edges between the true near duplicates among those that the sketches in `tiles` let pass."""
+    doubtful = store(tiles.mapInArrow(similarity.screen, DOUBTFUL_SCHEMA).distinct())
+    return _with_texts(doubtful, candidates).mapInArrow(similarity.confirm, _EDGES)
+
+
+def _with_texts(groups: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The `members` of each bounded group of `doc_ids`, with equally much text in every task."""
+    partitions, size = shuffle_partitions(groups.sparkSession), F.col("n_shingles")
+    in_any_order = ordered_groups(groups.withColumn("group", F.xxhash64("doc_ids")), [], ["group"])
+    partition = ((F.col("dealt") - size) / F.col("total") * partitions).cast("int")
     return (
-        groups.select(F.xxhash64("doc_ids").alias("group"), F.explode("doc_ids").alias("doc_id"))
+        with_running_total(in_any_order, size, "dealt", "total")
+        .select(partition.alias("partition"), "group", F.explode("doc_ids").alias("doc_id"))
         .join(candidates.select("doc_id", "text"), "doc_id")
-        .repartition(shuffle_partitions(groups.sparkSession), "group")
-        .groupBy("group")
+        .repartitionById(partitions, "partition")
+        .groupBy("partition", "group")
         .agg(
             F.collect_list(F.struct("doc_id", "text")).alias("members"),
             F.sum(F.octet_length("text")).alias("n_bytes"),
         )
-        .mapInArrow(similarity.confirm, _EDGES)
     )
 
 
@@ -229,13 +294,14 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame, block_documents: int) -> DataFrame:
-    """The buckets with several groups, and the blocks that their largest and the others fill."""
+    """The buckets with several `groups`, and the blocks that their largest and the others fill."""
     largest = F.max("places")
     return (
         members.groupBy("bucket", "label")
         .agg(F.sum("places").alias("places"))
         .groupBy("bucket")
         .agg(
+            F.count("*").alias("groups"),
             F.max_by("label", "places").alias("main_label"),
             ceil_quotient(largest, block_documents).alias("main_blocks"),
             ceil_quotient(F.sum("places") - largest, block_documents).alias("other_blocks"),
@@ -244,6 +310,14 @@ def _mixed_buckets(members: DataFrame, block_documents: int) -> DataFrame:
     )
 
 
+def _lots(members: DataFrame, crowded: DataFrame, candidates: DataFrame, drawing: int) -> DataFrame:
+    """The members of the `crowded` buckets, each in one lot of about two blocks."""
+    lots = ceil_quotient(F.col("main_blocks") + F.col("other_blocks"), 2)
+    lot = F.pmod(F.xxhash64("doc_id", F.lit(drawing)), lots)
+    drawn = members.join(crowded, "bucket").withColumns({"block": lot, "partners": F.array(lot)})
+    return _gathered(drawn, candidates)
+
+
 def _tiles(members: DataFrame, mixed_buckets: DataFrame, candidates: DataFrame) -> DataFrame:
     """Pairs of blocks of a bucket, in which any two `members` with different labels meet.
 
@@ -254,14 +328,19 @@ def _tiles(members: DataFrame, mixed_buckets: DataFrame, candidates: DataFrame)
     mains, others = F.col("main_blocks"), F.col("other_blocks")
     block = F.when(is_main, others + F.pmod(lot, mains)).otherwise(F.pmod(lot, others))
     partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)
+    placed = members.join(mixed_buckets, "bucket")
+    return _gathered(placed.withColumns({"block": block, "partners": partners}), candidates)
+
+
+def _gathered(placed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The sketches of each `block` beside those of each of its `partners`, if labels differ."""
     tile = ["bucket", "band", "blocks"]
-    member = F.struct("doc_id", "label", "block", "sketch", "bands")
+    member = F.struct("doc_id", "label", "block", "n_shingles", "sketch", "bands")
     return (
-        members.join(mixed_buckets, "bucket")
-        .join(candidates.select("doc_id", "bands", "sketch"), "doc_id")
-        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
+        placed.join(candidates.select("doc_id", "n_shingles", "bands", "sketch"), "doc_id")
+        .withColumn("partner", F.explode("partners"))
         .withColumn("blocks", F.sort_array(F.array("block", "partner")))
-        .repartition(shuffle_partitions(members.sparkSession), *tile)
+        .repartition(shuffle_partitions(placed.sparkSession), *tile)
         .groupBy(*tile)
         .agg(
             F.collect_list(member).alias("members"),

@@ -32,6 +32,7 @@ SKETCH_WORDS = 16
 SIGNATURE_SCHEMA = (
     "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch array<bigint>"
 )
+DOUBTFUL_SCHEMA = "doc_ids array<bigint>, n_shingles bigint"
 HOLDERS_SCHEMA = "shingle bigint, doc_id bigint, label bigint"
 
 _SKETCH_BITS = 64 * SKETCH_WORDS
@@ -114,16 +115,15 @@ class Similarity:
             yield held.add_column(0, "shingle", pa.array(shingles[rows]))
 
     def screen(self, tiles: Batches) -> Batches:
-        """Task: the `doc_ids` of each group in a tile that its sketches cannot tell apart.
+        """Task: the `doc_ids` and `n_shingles` of each group that its sketches cannot tell apart.
 
         A tile compares the `members` of two blocks of a bucket. It skips the pairs that have one
         `label` already, and those that meet in an earlier band and are dealt with there.
         """
         for batch in tiles:
             members = batch["members"].flatten()
-            doc_ids, labels, blocks = (
-                members.field(name).to_numpy() for name in ("doc_id", "label", "block")
-            )
+            numbers = ("doc_id", "label", "block", "n_shingles")
+            doc_ids, labels, blocks, sizes = (members.field(name).to_numpy() for name in numbers)
             sketches, bands = (_as_matrix(members.field(name)) for name in ("sketch", "bands"))
             offsets = offsets_of(batch["members"].value_lengths().to_numpy())
             groups = []
@@ -133,8 +133,10 @@ class Similarity:
                 earlier = bands[tile, :band]
                 new = (earlier[left] != earlier[right]).all(axis=1)
                 roots = local_roots(stop - start, left[new], right[new])
-                groups += [np.sort(doc_ids[tile][roots == root]) for root in set(roots[left[new]])]
-            yield pa.record_batch({"doc_ids": pa.array(groups, pa.list_(pa.int64()))})
+                groups += [start + np.flatnonzero(roots == root) for root in set(roots[left[new]])]
+            id_lists = pa.array([np.sort(doc_ids[group]) for group in groups], pa.list_(pa.int64()))
+            totals = pa.array([sizes[group].sum() for group in groups], pa.int64())
+            yield pa.record_batch({"doc_ids": id_lists, "n_shingles": totals})
 
     def confirm(self, groups: Batches) -> Batches:
         """Task: compare the full sets of each group's `members`; give edges that span the links."""

@@ -2,7 +2,7 @@
 
 import random
 import string
-from itertools import combinations, groupby
+from itertools import combinations, count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -14,7 +14,7 @@ from marketlens.llm.dedup.near import drop_near_duplicates, near_duplicate_group
 from marketlens.llm.dedup.sketches import Similarity
 from marketlens.session import shuffle_partitions
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words_of
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -25,9 +25,12 @@ def all_pairs_groups(texts, width):
         words = words_of(text and text.translate(ASCII_LOWER))
         starts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
+    numbers = {shingle: number for number, shingle in enumerate(set().union(*sets.values()))}
+    bits = {doc_id: sum(1 << numbers[shingle] for shingle in sets[doc_id]) for doc_id in texts}
     group = {doc_id: doc_id for doc_id in texts}
     for one, other in combinations(texts, 2):
-        if sets[one] and 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other]):
+        shared = (bits[one] & bits[other]).bit_count()
+        if sets[one] and 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared):
             low, high = sorted([group[one], group[other]])
             group = {doc_id: low if label == high else label for doc_id, label in group.items()}
     return [(key, len(sets[key]), group[key], group[key] == key) for key in sorted(texts)]
@@ -80,6 +83,35 @@ def test_pages_of_one_template_are_grouped_without_comparing_them_all(spark, mon
     assert max(widest, default=0) <= 2
 
 
+def test_form_letters_are_grouped_with_a_few_shuffled_texts_each(spark, monkeypatch):
+    chance = random.Random(6)
+    fields = [(prose(chance, 26), [prose(chance, 1) for _ in range(30)]) for _ in range(12)]
+    letters = (" ".join(f"{text} {chance.choice(own)}" for text, own in fields) for _ in count())
+    texts, with_texts, shuffled = dict(zip(range(1500), letters)), near._with_texts, []
+
+    def recording(groups, candidates):
+        shuffled.extend(len(group.doc_ids) for group in groups.collect())
+        return with_texts(groups, candidates)
+
+    monkeypatch.setattr(near, "_with_texts", recording)
+    found = near_duplicate_groups(documents(spark, texts.items()), Similarity(4))
+    assert tuples(found) == all_pairs_groups(texts, 4)
+    assert sum(shuffled) < 4 * len(texts)
+
+
+def test_doubtful_groups_give_every_task_equally_much_text(spark):
+    groups = spark.range(300).selectExpr(
+        "sequence(50 * id, 50 * id + id % 50) AS doc_ids", "1 + id % 50 AS n_shingles"
+    )
+    texts = spark.range(15_000).selectExpr("id AS doc_id", "'x' AS text")
+    dealt = near._with_texts(groups, texts)
+    assert "hashpartitioning(partition" not in plan_of(dealt)
+    tasks = dealt.selectExpr("spark_partition_id() AS task", "n_bytes").groupBy("task").sum()
+    loads = [load for *_, load in tasks.collect()]
+    assert len(loads) == shuffle_partitions(spark)
+    assert max(loads) - min(loads) < 100
+
+
 def test_the_followers_of_one_pivot_are_spread_and_its_text_goes_to_each_task_once(spark):
     pairs = spark.range(1, 4001).selectExpr("id AS doc_id", "9999L AS pivot")
     texts = spark.range(10_000).selectExpr("id AS doc_id", "string(id) AS text")
