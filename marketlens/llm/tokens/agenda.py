@@ -78,7 +78,7 @@ class Agenda:
         return symbols
 
     def _merge_long_word(self, symbols: list[int]) -> list[int]:
-        """The agenda is a heap, from which pairs that no longer exist drop out when they are due."""
+        """The agenda is a heap, from which pairs that no longer exist drop out when due."""
         symbols, agenda = [GAP, *symbols, GAP], []
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
 

@@ -27,7 +27,8 @@ def every_pair(items, texts, k=20, k1_tenths=12, b_percent=25):
     counts = {doc_id: Counter(terms(text)) for doc_id, text in texts if terms(text)}
     holders = Counter(term for own in counts.values() for term in own)
     size, length = len(counts), sum(own.total() for own in counts.values())
-    weights = {t: math.floor(1000 * math.log((2 * size + 2) / (2 * holders[t] + 1))) for t in holders}
+    rarities = {term: (2 * size + 2) / (2 * held + 1) for term, held in holders.items()}
+    weights = {term: math.floor(1000 * math.log(rarity)) for term, rarity in rarities.items()}
 
     def score(asked, own):
         norm = 100 - b_percent + b_percent * own.total() * size // length

@@ -12,6 +12,7 @@ from tests.support import tuples
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 STAGES = dict(corpus_pipeline.STAGES)
+LONG_TEXT = sentences(random.Random(2), 22_000)
 
 
 def as_documents(spark, rows):
@@ -47,6 +48,7 @@ def test_the_mix_holds_each_clean_text_and_nothing_else(spark, corpus):
 def stage_runs(spark, corpus, pool):
     odd = [(None, None, None), (1, None, None), (1, None, None), (2, "", "a")]
     inputs = {"no rows": as_documents(spark, []), "only nulls and blanks": as_documents(spark, odd)}
+    inputs["one very long text"] = as_documents(spark, [(1, LONG_TEXT, "a")])
 
     def run(stage, documents):
         return documents, materialize(stage(spark, documents, corpus[0]))
@@ -64,3 +66,11 @@ def test_each_stage_copes_without_any_words(stage_runs, name, rows_left):
     given, result = stage_runs[name, "only nulls and blanks"].result()
     assert result.count() == rows_left
     assert result.dtypes == given.dtypes or name == corpus_pipeline.STAGES[-1][0]
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_very_long_text_comes_through_each_stage_whole(stage_runs, name):
+    _, result = stage_runs[name, "one very long text"].result()
+    digest = "sha2(text, 256)" if "text" in result.columns else "decoded_sha256"
+    expected = hashlib.sha256(LONG_TEXT.encode()).hexdigest()
+    assert tuples(result.selectExpr(digest).distinct()) == [(expected,)]

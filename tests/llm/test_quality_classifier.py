@@ -47,6 +47,17 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert found[1] == pytest.approx(agreeing)
 
 
+def test_the_gradient_is_the_slope_of_the_loss(monkeypatch):
+    chance, per_text, objectives = np.random.default_rng(2), np.array([1, 4, 3, 6]), []
+    monkeypatch.setattr(crf, "_minimise", lambda loss, start: objectives.append(loss) or start)
+    chains = Chains(chance.normal(size=(14, 2)), chance.integers(1, 80, 14), per_text)
+    size = len(LineField.fit(chains, np.array([True, False, True, False])).weights) + 1
+    [objective], point = objectives, chance.normal(0, 0.5, size)
+    steps = np.eye(size) * 1e-6
+    slopes = [(objective(point + step)[0] - objective(point - step)[0]) / 2e-6 for step in steps]
+    assert objective(point)[1] == pytest.approx(slopes, rel=1e-3, abs=1e-4)
+
+
 def test_marginals_do_not_depend_on_how_many_lines_are_weighed_at_once(monkeypatch):
     chance = np.random.default_rng(2)
     chains = Chains(chance.random((20, 2)), np.ones(20), np.array([3, 0, 16, 1]))

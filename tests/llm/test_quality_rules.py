@@ -5,15 +5,17 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import queries
-from marketlens.llm.quality.rules import binomial_tail, judge_documents
+from marketlens.llm.quality.rules import RULES, binomial_tail, judge_documents
 from marketlens.llm.quality.statistics import COUNTS
 from tests.llm.corpus import ODD_TEXTS, prose, sample_texts, sentences, table, words_of
 from tests.support import tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string"
 LABELS = "doc_id bigint, quality int"
+TABLES = ("documents", "labels")
 
 
 def counted_plainly(text):
@@ -83,6 +85,46 @@ def test_on_the_sample_tables_junk_goes_and_good_documents_stay(spark, large_dir
     assert kept[0] < 0.4
 
 
+def test_few_good_documents_are_rejected_among_those_whose_labels_were_not_seen(spark, large_dir):
+    documents, labels = (spark.read.parquet(f"{large_dir}/{n}.parquet") for n in TABLES)
+    is_seen = F.xxhash64("doc_id") % 2 == 0
+    judged = judge_documents(documents, labels.where(is_seen))
+    fresh = judged.join(labels.where(~is_seen), "doc_id").where("quality = 1 AND NOT base_failed")
+    strata = tuples(fresh.groupBy("stratum", "level").agg(F.avg(F.col("kept").cast("int"))))
+    assert all(level is not None and kept >= 0.95 for _, level, kept in strata)
+
+
+def test_levels_and_verdicts_equal_trying_each_level_in_turn(spark):
+    chance, rows, is_good = random.Random(4), [], {}
+    for number in range(1500):
+        lang, starred = chance.choice(["de", "en", None]), chance.random() ** 4
+        words = sentences(chance, 3).split(" ")
+        rows.append((number, " ".join(w + "*" * (chance.random() < starred) for w in words), lang))
+        is_good[number] = starred < chance.uniform(0.1, 0.4 if lang else 1.5)
+    labels = table(spark, LABELS, [(number, int(good)) for number, good in is_good.items()])
+    found = judge_documents(table(spark, DOCUMENTS, rows), labels).collect()
+
+    def fails(row, level):
+        return any(
+            row[rule.part] / row[rule.whole]
+            > rule.lenient * (rule.strict / rule.lenient) ** (level / 39)
+            for rule in RULES
+        )
+
+    for lang in ("de", "en", None):
+        own, certified = [row for row in found if row.stratum == lang], []
+        good = sum(is_good[row.doc_id] for row in own)
+        for level in range(40):
+            rejected = Counter(is_good[row.doc_id] for row in own if fails(row, level))
+            ways = sum(math.comb(good, n) * 19 ** (good - n) for n in range(rejected[True] + 1))
+            if 3 * ways / 20**good > 0.05:
+                break
+            certified.append((rejected[True] - rejected[False], level))
+        _, best = min(certified)
+        assert best > 0
+        assert all((row.level, row.kept) == (best, not fails(row, best)) for row in own)
+
+
 @pytest.mark.parametrize(("hits", "trials"), [(0, 0), (0, 59), (3, 200), (40, 200), (9, 9)])
 def test_the_binomial_tail_is_exact(hits, trials):
     ways = sum(math.comb(trials, n) * 19 ** (trials - n) for n in range(hits + 1))

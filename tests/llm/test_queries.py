@@ -39,7 +39,11 @@ def test_empty_tables_give_no_rows(empty_runs, name):
     assert empty_runs[name].result() == []
 
 
-def test_a_missing_column_is_named(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [("near_duplicates", "text"), ("rule_verdicts", "lang"), ("source_mixture", "source")],
+)
+def test_a_missing_column_is_named(spark, tmp_path, name, column):
     spark.range(1).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
-    with pytest.raises(SchemaError, match="text"):
-        queries.near_duplicates(spark, str(tmp_path))
+    with pytest.raises(SchemaError, match=f"documents: .*{column}"):
+        JOBS[name](spark, str(tmp_path))

@@ -1,17 +1,26 @@
-"""Results can be computed again once executors, and the operators' own steps, are gone."""
+"""Results are the same if executors are lost after every step, and can then be computed again."""
 
 import pytest
 
+from marketlens.catalog import jobs_of
 from marketlens.llm import queries
+from marketlens.sources import scratch
 from tests.support import assert_same_rows
 from tests.test_recovery import lose_executors
 
+JOBS = jobs_of(queries)
 
-@pytest.mark.parametrize(
-    "job", [queries.repeated_passages, queries.source_mixture, queries.token_round_trip]
-)
-def test_results_are_recomputed_alike(spark, small_dir, job):
-    result = job(spark, small_dir)
-    before = result.toArrow()
-    lose_executors(spark)
-    assert_same_rows(result, before)
+
+@pytest.fixture(scope="module")
+def undisturbed(spark, small_dir, pool):
+    return dict(zip(JOBS, pool.map(lambda job: job(spark, small_dir).toArrow(), JOBS.values())))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_results_are_recomputed_alike(spark, small_dir, undisturbed, monkeypatch, name):
+    # This is called whenever a step has stored its table.
+    monkeypatch.setattr(scratch, "_remove_at_exit", lambda *_: lose_executors(spark))
+    result = JOBS[name](spark, small_dir)
+    for _ in range(2):
+        assert_same_rows(result, undisturbed[name])
+        lose_executors(spark)
