@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes a session, the documents that its predecessor kept and the data folder. All but the
-last return the columns that they were given. Empty input gives empty output throughout.
+last return the columns that they were given, whatever their names. Texts of any length are taken
+whole, and empty input gives empty output throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,15 @@ from marketlens.llm.tokens.bpe import BytePairCodec
 from marketlens.llm.tokens.pretokens import tokenizer_file
 from marketlens.llm.tokens.vocabulary import Vocabulary
 from marketlens.sources.scratch import materialize, release
+from marketlens.sources.tables import require_columns
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the line model rejects, among them those with null or wordless texts.
 
     The model learns from the folder's own documents and labels, since a label belongs to the text
-    that was labelled, whatever has become of it in `docs`.
+    that was labelled, whatever has become of it in `docs`. Each row is judged by its text alone,
+    also if it is repeated or lacks an id.
     """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     classifier = QualityClassifier.train(read_corpus_table(spark, sf_dir, "documents"), labels)
@@ -31,12 +34,19 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one row of each non-null id."""
+    """Keep the smallest id of each group of near duplicates, and one row of each non-null id.
+
+    Shingles have five words here, the operator's default. The job `near_duplicates` takes four,
+    and reports these groups when it is given `shingle_words=5`.
+    """
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document also has, drop what that empties, and recount `n_chars`."""
+    """Cut out what an earlier document also has, drop what that empties, and recount `n_chars`.
+
+    Rows without an id go, and of rows that share one, that with the greatest text stays.
+    """
     rest = remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return rest
@@ -44,12 +54,19 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out rows until each source, null included, has its target. Ids stay."""
+    """Repeat or leave out rows until each source, null included, has its target.
+
+    Ids stay. Every row is drawn on its own, also if it is repeated or lacks an id.
+    """
+    require_columns(docs, "The stage's input", "documents", ["source"])
     return mix_documents(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null text, and a digest of the bytes they decode to."""
+    """Each row's token ids, none for a null text, and a digest of the bytes they decode to.
+
+    A repeated row is encoded each time.
+    """
     codec = BytePairCodec(spark, Vocabulary.load(tokenizer_file(BPE_RANKS)))
     return codec.round_trip(docs).select(
         "doc_id",
