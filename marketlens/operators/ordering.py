@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.joins import join_null_safe
 from marketlens.session import shuffle_partitions
-from marketlens.sources.scratch import materialize, materialize_observing, release, row_count
+from marketlens.sources.scratch import materialize, release
 
 MIN_SLICE_ROWS = 8192
 
@@ -99,7 +99,7 @@ def _sample_cuts(rows: DataFrame, sort_key: Column, group: Column) -> tuple[Data
 
     They are stored in one row, as the levels of a search tree beside the list of their `groups`.
     """
-    total = row_count(rows)
+    total = rows.count()
     least, most = (each * shuffle_partitions(rows.sparkSession) for each in _SLICES_PER_PARTITION)
     wanted = max(least, min(most, _PLENTY_OF_SLICES))
     slices = min(total // MIN_SLICE_ROWS, wanted, _NODE_WIDTH**_TREE_LEVELS)
@@ -115,7 +115,7 @@ def _sample_cuts(rows: DataFrame, sort_key: Column, group: Column) -> tuple[Data
         lambda number: F.get("sample", (number / slices * F.size("sample")).cast("int")),
     )
     in_order = Window.partitionBy("group").orderBy("sort_key")
-    tree, observed = materialize_observing(
+    tree = materialize(
         sample.select(F.inline(evenly_spaced))
         .withColumn("group_cuts", F.count("*").over(Window.partitionBy("group")))
         .withColumn("tied", F.lag("sort_key").over(in_order) == F.col("sort_key"))
@@ -125,14 +125,13 @@ def _sample_cuts(rows: DataFrame, sort_key: Column, group: Column) -> tuple[Data
             F.collect_set("group").alias("groups"),
             F.count_if("tied").alias("ties"),
         )
-        .select("groups", "ties", *map(_tree_level, range(_TREE_LEVELS))),
-        groups=F.max(F.size("groups")),
-        ties=F.max("ties"),
+        .select("groups", "ties", *map(_tree_level, range(_TREE_LEVELS)))
     )
-    if not observed["groups"]:
+    cut_groups, ties = tree.select(F.size("groups"), "ties").first()
+    if not cut_groups:
         release(tree)
         return None, False
-    return tree, observed["ties"] > 0
+    return tree, ties > 0
 
 
 def _tree_level(level: int) -> Column:

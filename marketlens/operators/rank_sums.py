@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.sequences import with_running_total
-from marketlens.sources.scratch import materialize_observing
+from marketlens.sources.scratch import materialize
 
 # Numbers of pairs outgrow 64 bits from a few billion rows on.
 _COUNT = "decimal(18,0)"
@@ -24,7 +24,7 @@ def rank_sum_test(rows: DataFrame, keys: Sequence[str], value: str, in_first: st
     counts = rows.groupBy(*keys, value).agg(
         F.count_if(in_first).alias("first"), F.count("*").alias("tied")
     )
-    in_order = ordered_groups(materialize_observing(counts).table, keys, [value])
+    in_order = ordered_groups(materialize(counts), keys, [value])
     ranked = with_running_total(in_order, F.col("tied"), "at_most", "size")
     tied, size = F.col("tied"), F.col("size")
     below, above = F.col("at_most") - tied, size - F.col("at_most")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.conditions import any_of
 from marketlens.operators.distributions import as_ratio
 from marketlens.operators.joins import look_up
-from marketlens.sources.scratch import materialize, materialize_observing, release
+from marketlens.sources.scratch import materialize, release
 
 # The most values of a bucket that one task sorts.
 MAX_SORTED_VALUES = 1 << 18
@@ -49,7 +49,7 @@ def select_counts(
 ) -> DataFrame:
     """Like `around_percentiles`, from stored `value_counts`, in which a value may come again."""
     group, value = [*keys, "measure"], F.col("value")
-    low, high = F.col("_low"), F.col("_high")
+    bucket, low, high = [*group, "_before", "_bucket"], F.col("_low"), F.col("_high")
     values = counts.select(*group, "value", "occurrences").withColumns(
         {"_before": F.lit(0), "total": F.lit(None).cast("bigint"), "_bucket": _magnitude(value)}
     )
@@ -62,16 +62,13 @@ def select_counts(
         )
         wanted = _holding_ranks(histogram, group, "_bucket", fractions)
         below = (F.col("at_most") - F.col("occurrences")).alias("_below")
-        buckets, observed = materialize_observing(
-            wanted.select(*group, "_before", "_bucket", below, "total", "_rows", low, high),
-            largest=F.zeroifnull(F.max(F.when(low < high, F.col("_rows")))),
-        )
+        buckets = materialize(wanted.select(*bucket, below, "total", "_rows", low, high))
         inside = (
-            look_up(values.drop("total"), buckets, [*group, "_before", "_bucket"], "inner")
+            look_up(values.drop("total"), buckets, bucket, "inner")
             .groupBy(*group, F.col("_below").alias("_before"), "total", low, high, value)
             .agg(F.sum("occurrences").alias("occurrences"))
         )
-        if observed["largest"] <= MAX_SORTED_VALUES:
+        if buckets.where((low < high) & (F.col("_rows") > MAX_SORTED_VALUES)).isEmpty():
             selected = _holding_ranks(inside, group, "value", fractions)
             return selected.select(*group, "value", "occurrences", "at_most", "total")
         # The two ends of a bucket fall into different parts, so every step gains something.

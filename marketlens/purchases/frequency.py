@@ -14,7 +14,7 @@ from marketlens.operators.sequences import with_previous
 from marketlens.operators.summaries import overall, rate
 from marketlens.purchases.log import PurchaseLog, Purchases, pace_figures
 from marketlens.purchases.terms import REGULAR_PURCHASES, is_payer, purchased_on, user_timelines
-from marketlens.sources.scratch import materialize, materialize_observing
+from marketlens.sources.scratch import materialize
 
 # Frequency tiers by tile, from the longest gaps between purchases to the shortest.
 _TIERS = {1: "low", 2: "moderate", 3: "high"}
@@ -42,10 +42,9 @@ def buyer_tiers(
     players: DataFrame, purchases: Purchases, min_purchases: int = REGULAR_PURCHASES
 ) -> DataFrame:
     """Every regular buyer with their mean gap and one of three equally filled tiers."""
-    pace = PurchaseLog.of(purchases).buyers().select("user_id", "positive_purchases", "gap_days")
+    pace = PurchaseLog.of(purchases).users().select("user_id", "positive_purchases", "gap_days")
     frequent = pace.where(F.col("positive_purchases") >= min_purchases)
-    regulars = players.select("user_id", "payer").join(frequent, "user_id")
-    return _with_tier(materialize_observing(regulars).table, [])
+    return _with_tier(materialize(players.select("user_id", "payer").join(frequent, "user_id")), [])
 
 
 def tier_summary(

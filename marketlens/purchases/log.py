@@ -38,7 +38,7 @@ class PurchaseLog:
         counts = F.count("*"), F.count_if(is_free()), F.count_if(F.col("amount").isNull())
         return self.rows.agg(*counts).toDF(*_TALLIES)
 
-    def buyers(self) -> DataFrame:
+    def users(self) -> DataFrame:
         """Per user: all `purchases`, their pace, and the paid `transactions` and `spend`."""
         return self.rows.groupBy("user_id").agg(
             F.count("*").alias("purchases"),
@@ -47,6 +47,15 @@ class PurchaseLog:
             money_total(paid_amount()).alias("spend"),
         )
 
+    def buyers(self) -> DataFrame:
+        """Per user with a paid purchase: those `purchases`, their `transactions` and `spend`."""
+        by_user = self.rows.where(is_paid()).groupBy("user_id")
+        return by_user.agg(
+            F.count("*").alias("purchases"),
+            F.count_distinct("txn_id").alias("transactions"),
+            money_total("amount").alias("spend"),
+        )
+
     def amounts(self) -> Observed:
         """The value counts of `amount`, with the tallies, the `mean` and the `spend` observed."""
         value, purchases = F.col("value"), F.col("purchases")
@@ -78,10 +87,10 @@ class SharedLog(PurchaseLog):
 
         def by_user() -> Observed:
             totals = {"purchases": F.zeroifnull(F.sum("purchases")), "spend": money_total("spend")}
-            return materialize_observing(plain.buyers(), **totals)
+            return materialize_observing(plain.users(), **totals)
 
         passes = side_by_side(rows.sparkSession, lambda run: run(), [plain.amounts, by_user])
-        self._amounts, self._buyers = passes.values()
+        self._amounts, self._users = passes.values()
         for name in _CONTROL_FIGURES:
             one, other = (summary.figures[name] for summary in passes.values())
             if one != other:
@@ -92,9 +101,15 @@ class SharedLog(PurchaseLog):
         counts = (F.lit(self._amounts.figures[name]).cast("bigint") for name in _TALLIES)
         return self.rows.sparkSession.range(1, numPartitions=1).select(*counts).toDF(*_TALLIES)
 
-    def buyers(self) -> DataFrame:
+    def users(self) -> DataFrame:
         """The stored summary by user."""
-        return self._buyers.table
+        return self._users.table
+
+    def buyers(self) -> DataFrame:
+        """The buyers in the stored summary by user."""
+        paid = F.col("positive_purchases")
+        figures = "user_id", paid.alias("purchases"), "transactions", "spend"
+        return self.users().where(paid > 0).select(*figures)
 
     def amounts(self) -> Observed:
         """The stored summary by amount."""

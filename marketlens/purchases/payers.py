@@ -51,7 +51,8 @@ def payer_activity(players: DataFrame, purchases: Purchases) -> DataFrame:
     count = F.count("*")
     spend_per_buyer = ratio(money_total("spend"), count, half_even=True)
     return (
-        _buyers(purchases)
+        PurchaseLog.of(purchases)
+        .buyers()
         .join(players, "user_id")
         .groupBy("payer")
         .agg(
@@ -67,7 +68,7 @@ def payer_activity(players: DataFrame, purchases: Purchases) -> DataFrame:
 def segment_activity(players: DataFrame, purchases: Purchases, segments: DataFrame) -> DataFrame:
     """The funnel from players to buyers to paying buyers, for each segment that has the latter."""
     funnel = (
-        players.join(_buyers(purchases), "user_id", "left")
+        players.join(PurchaseLog.of(purchases).buyers(), "user_id", "left")
         .groupBy("segment_id")
         .agg(
             F.count("*").alias("users"),
@@ -137,13 +138,6 @@ def payer_difference_test(players: DataFrame, purchases: DataFrame) -> DataFrame
     return tests.withColumnsRenamed(names)
 
 
-def _buyers(purchases: Purchases) -> DataFrame:
-    """The users with a paid purchase: those `purchases`, their `transactions` and `spend`."""
-    paid = F.col("positive_purchases")
-    buyers = PurchaseLog.of(purchases).buyers().where(paid > 0)
-    return buyers.select("user_id", paid.alias("purchases"), "transactions", "spend")
-
-
 def _segment_counts(players: DataFrame) -> DataFrame:
     return players.groupBy("segment_id").agg(
         F.count("*").alias("users"), F.count_if(is_payer()).alias("payers")

@@ -18,7 +18,6 @@ Store = Callable[..., DataFrame]
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_table_rows: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 class Observed(NamedTuple):
@@ -70,13 +69,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     This cuts the lineage and tells the planner the true size of the result, so a join
     broadcasts it only if it really is small. A filter on `partition_by` opens only its own files.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder, partitionBy=list(partition_by))
-    _remove_at_exit(spark, folder)
-    table = spark.read.schema(rows.schema).parquet(folder)
-    _table_folders[table] = folder
-    return table
+    return _stored_for(rows.sparkSession, rows, *partition_by)
 
 
 def materialize_observing(rows: DataFrame, **figures: Column) -> Observed:
@@ -86,15 +79,9 @@ def materialize_observing(rows: DataFrame, **figures: Column) -> Observed:
     last, so they stay exact when executors are lost.
     """
     observation, named = Observation(), [figure.alias(name) for name, figure in figures.items()]
-    table = materialize(rows.observe(observation, F.count("*").alias("_written"), *named))
-    observed = dict(observation.get)
-    _table_rows[table] = observed.pop("_written")
-    return Observed(table, observed)
-
-
-def row_count(rows: DataFrame) -> int:
-    """The number of `rows`, which takes no job if they were observed while being written."""
-    return _table_rows[rows] if rows in _table_rows else rows.count()
+    with _in_own_session(rows) as same_rows:
+        table = _stored_for(rows.sparkSession, same_rows.observe(observation, *named))
+    return Observed(table, observation.get)
 
 
 def release(*tables: DataFrame) -> None:
@@ -127,6 +114,34 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _stored_for(spark: SparkSession, rows: DataFrame, *partition_by: str) -> DataFrame:
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    _remove_at_exit(spark, folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+@contextmanager
+def _in_own_session(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same rows in a new session with the same settings.
+
+    In Spark 4.1, a session that has made an observation can no longer be serialised. Some models of
+    MLlib hold their session, and would then fail to predict.
+    """
+    spark, view = rows.sparkSession, f"observed_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    # The filter makes this another plan, so that dropping the view leaves a cache of `rows` alone.
+    rows.where(F.lit(True)).createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _remove_at_exit(spark: SparkSession, folder: str) -> None:
     file_system, location = locate(spark, folder)
     file_system.deleteOnExit(location)

@@ -80,7 +80,7 @@ def test_degenerate_and_dirty_tables_give_finite_figures(fitted, name, tables):
     result = fitted(name, tables)
     assert not np.isinf(result.select_dtypes("float")).any(axis=None)
     if tables == "awkward_dir":
-        names = "probability|predicted|forecast|score|multiplier|estimate|cluster"
+        names = "probability|predicted|forecast|expected|score|multiplier|estimate|cluster"
         outputs = result.filter(regex=names)
         assert not outputs.empty
         assert outputs.notna().all(axis=None)

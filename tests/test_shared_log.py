@@ -3,6 +3,8 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from marketlens.plans.queries import purchase_study_run
@@ -10,7 +12,7 @@ from marketlens.plans.studies import purchase_study, run_study
 from marketlens.purchases import amounts
 from marketlens.purchases.log import PurchaseLog, SharedLog
 from marketlens.sources.files import ChangedSourceError
-from marketlens.sources.scratch import materialize_observing, row_count
+from marketlens.sources.scratch import materialize_observing
 from marketlens.sources.tables import GAME_TABLES, read_tables
 from tests.support import frame, purchase, run_sql, tallied, tuples
 
@@ -44,12 +46,14 @@ def test_the_summary_by_user_tells_rows_paid_rows_and_transactions_apart(log):
     columns = ["user_id", "purchases", "positive_purchases", "transactions", "spend", "gap_days"]
     expected = [(None, 1, 1, 1, 10, None), (0, 4, 2, 1, 20, 0), (1, 3, 1, 1, Decimal("2.5"), 0)]
     for kind in (PurchaseLog, SharedLog):
-        assert tuples(kind(log).buyers(), *columns) == expected
+        summarised = kind(log)
+        assert tuples(summarised.users(), *columns) == expected
+        assert tuples(summarised.buyers()) == [(user, *rest) for user, _, *rest, _ in expected]
 
 
 def test_passes_that_disagree_stop_the_study(log, monkeypatch):
-    shrunk = PurchaseLog(log.where("txn_id > 0")).buyers()
-    monkeypatch.setattr(PurchaseLog, "buyers", lambda _: shrunk)
+    shrunk = PurchaseLog(log.where("txn_id > 0")).users()
+    monkeypatch.setattr(PurchaseLog, "users", lambda _: shrunk)
     with pytest.raises(ChangedSourceError, match="purchases 8 and 6"):
         SharedLog(log)
 
@@ -66,4 +70,12 @@ def test_figures_are_observed_while_a_table_is_written(spark, size, largest):
     remainders = spark.range(size).groupBy((F.col("id") % 7).alias("rest")).count()
     table, figures = materialize_observing(remainders, largest=F.max("rest"))
     assert figures == {"largest": largest}
-    assert row_count(table) == table.count()
+    assert table.count() == min(size, 7)
+
+
+def test_models_of_the_caller_still_predict_after_an_observation(spark):
+    labels = spark.range(2).selectExpr("double(id) AS label")
+    table, _ = materialize_observing(labels, rows=F.count("*"))
+    examples = table.withColumn("features", array_to_vector(F.array("label")))
+    model = LogisticRegression(maxIter=2).fit(examples)
+    assert tuples(model.transform(examples), "prediction") == [(0,), (1,)]
