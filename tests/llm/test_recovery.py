@@ -5,7 +5,7 @@ import pytest
 from marketlens.catalog import jobs_of
 from marketlens.llm import queries
 from marketlens.sources import scratch
-from tests.support import assert_same_rows
+from tests.support import tuples
 from tests.test_recovery import lose_executors
 
 JOBS = jobs_of(queries)
@@ -13,7 +13,7 @@ JOBS = jobs_of(queries)
 
 @pytest.fixture(scope="module")
 def undisturbed(spark, small_dir, pool):
-    return dict(zip(JOBS, pool.map(lambda job: job(spark, small_dir).toArrow(), JOBS.values())))
+    return dict(zip(JOBS, pool.map(lambda job: tuples(job(spark, small_dir)), JOBS.values())))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -22,5 +22,5 @@ def test_results_are_recomputed_alike(spark, small_dir, undisturbed, monkeypatch
     monkeypatch.setattr(scratch, "_remove_at_exit", lambda *_: lose_executors(spark))
     result = JOBS[name](spark, small_dir)
     for _ in range(2):
-        assert_same_rows(result, undisturbed[name])
+        assert tuples(result) == undisturbed[name]
         lose_executors(spark)
