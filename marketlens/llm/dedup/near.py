@@ -74,7 +74,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, one of each group, with all their columns."""
     documents = one_row_per_id(documents, "doc_id", "text")
-    dropped = _groups(documents, similarity, BLOCK_DOCUMENTS).where(~F.col("kept"))
+    groups = _groups(documents, similarity, BLOCK_DOCUMENTS)
+    # Stored alone, the ids show their true size, and if that is small the texts stay in place.
+    dropped = materialize(groups.where(~F.col("kept")).select("doc_id"))
+    release(groups)
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
@@ -84,7 +87,7 @@ def _groups(documents: DataFrame, similarity: Similarity, block_documents: int)
         signatures = store(texts.mapInArrow(similarity.signatures, SIGNATURE_SCHEMA))
         sets = store(_distinct_sets(signatures))
         members = store(_shared_buckets(sets, store))
-        candidates = store(sets.join(members, "doc_id", "left_semi").join(texts, "doc_id"))
+        candidates = store(_candidates(members, sets, texts, store))
 
         links = smallest_reachable(_links_to_pivots(members, candidates, similarity))
         members = store(_labelled(members, links))
@@ -149,6 +152,16 @@ def _shared_buckets(sets: DataFrame, store: Store) -> DataFrame:
     return look_up(members, pivots, ["bucket"], "inner", sizes="size").drop("size")
 
 
+def _candidates(members: DataFrame, sets: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The signature and the text of each document that shares a bucket.
+
+    Both sides are first narrowed by the ids alone. Where Spark finds those few enough to broadcast,
+    no other document's text is shuffled. Otherwise all three joins share one shuffle.
+    """
+    ids = store(members.select("doc_id").distinct())
+    return sets.join(ids, "doc_id", "left_semi").join(texts.join(ids, "doc_id"), "doc_id")
+
+
 def _pooled(members: DataFrame, store: Store) -> DataFrame:
     """Make one bucket of those near the same pivot, where that leaves fewer pairs than they have.
 
