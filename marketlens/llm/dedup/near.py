@@ -327,7 +327,7 @@ def _lots(members: DataFrame, crowded: DataFrame, candidates: DataFrame, drawing
     """The members of the `crowded` buckets, each in one lot of about two blocks."""
     lots = ceil_quotient(F.col("main_blocks") + F.col("other_blocks"), 2)
     lot = F.pmod(F.xxhash64("doc_id", F.lit(drawing)), lots)
-    drawn = members.join(crowded, "bucket").withColumns({"block": lot, "partners": F.array(lot)})
+    drawn = members.join(crowded, "bucket").withColumns({"block": lot, "tiles": F.array(lot)})
     return _gathered(drawn, candidates)
 
 
@@ -341,20 +341,29 @@ def _tiles(members: DataFrame, mixed_buckets: DataFrame, candidates: DataFrame)
     mains, others = F.col("main_blocks"), F.col("other_blocks")
     block = F.when(is_main, others + F.pmod(lot, mains)).otherwise(F.pmod(lot, others))
     partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)
-    placed = members.join(mixed_buckets, "bucket")
-    return _gathered(placed.withColumns({"block": block, "partners": partners}), candidates)
+
+    def tile_with(partner: Column) -> Column:
+        low, high = F.least("block", partner), F.greatest("block", partner)
+        return low * (others + mains) - F.shiftright(low * (low + 1), 1) + high
+
+    placed = members.join(mixed_buckets, "bucket").withColumn("block", block)
+    return _gathered(placed.withColumn("tiles", F.transform(partners, tile_with)), candidates)
 
 
 def _gathered(placed: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The sketches of each `block` beside those of each of its `partners`, if labels differ."""
-    tile = ["bucket", "band", "blocks"]
+    """The `members` of each tile in which labels differ.
+
+    A bucket's `tiles` are numbered without gaps and dealt in turn, so no task gets many of them.
+    """
+    partitions = shuffle_partitions(placed.sparkSession)
+    partition = F.pmod(F.hash("bucket") + F.col("tile"), F.lit(partitions)).cast("int")
     member = F.struct("doc_id", "label", "block", "n_shingles", "sketch", "bands")
     return (
         placed.join(candidates.select("doc_id", "n_shingles", "bands", "sketch"), "doc_id")
-        .withColumn("partner", F.explode("partners"))
-        .withColumn("blocks", F.sort_array(F.array("block", "partner")))
-        .repartition(shuffle_partitions(placed.sparkSession), *tile)
-        .groupBy(*tile)
+        .withColumn("tile", F.explode("tiles"))
+        .withColumn("partition", partition)
+        .repartitionById(partitions, "partition")
+        .groupBy("partition", "bucket", "band", "tile")
         .agg(
             F.collect_list(member).alias("members"),
             (F.min("label") != F.max("label")).alias("is_mixed"),
