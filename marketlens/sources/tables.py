@@ -176,11 +176,12 @@ def _find_in_catalog(spark: SparkSession, source: str, stored_as: str) -> _Found
     lines = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [name]).collect()
     # The first section lists all columns, and then those that partition the table once more.
     listed = list(takewhile(bool, (line.col_name for line in lines)))
-    is_plain_files = any(
+    is_plain_files = not spark.catalog.isCached(name) and any(
         line.col_name == "Provider" and line.data_type.lower() in _FILE_FORMATS for line in lines
     )
-    # Spark would go on with the files that it found when it first read the table.
-    spark.catalog.refreshTable(name)
+    if is_plain_files:
+        # Spark would go on with the files that it found when it first read the table.
+        spark.catalog.refreshTable(name)
     partition_columns = [column for column in listed if listed.count(column) > 1]
     return _Found(spark.table(name), name, partition_columns, is_plain_files)
 
