@@ -72,7 +72,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _stored_for(rows.sparkSession, rows, *partition_by)
 
 
-def materialize_observing(rows: DataFrame, **figures: Column) -> Observed:
+def materialize_observing(rows: DataFrame, /, **figures: Column) -> Observed:
     """`materialize`, and the values of some aggregates over `rows`, taken while they are written.
 
     Spark counts a repeated task twice in any stage but the last. These figures are observed in the
