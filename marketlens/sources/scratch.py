@@ -133,7 +133,9 @@ def _in_own_session(rows: DataFrame) -> Iterator[DataFrame]:
     spark, view = rows.sparkSession, f"observed_{uuid.uuid4().hex}"
     own = spark.newSession()
     for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+        # A builder can leave settings of the whole application in a session, which none may set.
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
     # The filter makes this another plan, so that dropping the view leaves a cache of `rows` alone.
     rows.where(F.lit(True)).createGlobalTempView(view)
     try:
