@@ -26,6 +26,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def bytes_under(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's files and subfolders; none if there is no such folder."""
     file_system, location = locate(spark, folder)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from marketlens.operators.joins import broadcast_if_few, join_null_safe
 from marketlens.operators.ranking import top_per_group
 from marketlens.session import is_local, shuffle_partitions
-from marketlens.sources.files import names_in, read_text, write_text
+from marketlens.sources.files import bytes_under, names_in, read_text, write_text
 
 LAYERS_FILE = "_layout"
 
@@ -104,7 +104,7 @@ class KeyedTable(StoredTable):
 
     Rows lie in partitions by a hash bucket of the first key, and by `period`, a whole number that
     must follow from the keys. A lookup opens only the partitions that it touches. An upsert writes
-    only the rows it is given, and rewrites the partitions in which `max_layers` writes have piled
+    only the rows it is given, and merges the writes of a partition once `max_layers` have piled
     up. The first write fixes the `buckets`, by default at the session's shuffle partitions, or on
     one machine at its cores. Null is a key like any other.
     """
@@ -178,9 +178,10 @@ class KeyedTable(StoredTable):
     def _write(self, rows: DataFrame, commit: Commit) -> None:
         is_new = commit.kind == _WHOLE or not self.batches()
         layout = _Layout(self._buckets, rows.schema.jsonValue(), {}) if is_new else self._layout()
-        layers = {part: old for part, old in layout.layers.items() if len(old) < self._max_layers}
-        if piled_up := list(layout.layers.keys() - layers.keys()):
-            rows = self._overlay(self._current(layout, piled_up), rows)
+        layers = {part: self._lasting(part, old) for part, old in layout.layers.items()}
+        merged = {part: old[len(layers[part]) :] for part, old in layout.layers.items()}
+        if piled_up := [part for part, old in merged.items() if old]:
+            rows = self._overlay(self._current(layout._replace(layers=merged), piled_up), rows)
         part = self._period.cast("bigint") * layout.buckets + self._bucket(layout)
         placed = rows.withColumns({"_layer": F.lit(commit.batch_no), "_part": part})
         in_order = placed.hint("rebalance", "_part").sortWithinPartitions("_part", *self._keys)
@@ -193,6 +194,16 @@ class KeyedTable(StoredTable):
         new_layout = json.dumps(layout._replace(layers=layers))
         write_text(self._spark, f"{commit.folder}/{LAYERS_FILE}", new_layout)
 
+    def _lasting(self, part: str, layers: list[str]) -> list[str]:
+        """The layers that the next write leaves. The first stays while it is much the largest."""
+        if len(layers) < max(self._max_layers, 2):
+            return layers
+        first, *later = (bytes_under(self._spark, self._place(part, name)) for name in layers)
+        return layers[:1] if first > 2 * sum(later) else []
+
+    def _place(self, part: str, name: str) -> str:
+        return f"{self._folder}/{name}/_part={part}"
+
     def _layout(self) -> _Layout:
         content = read_text(self._spark, f"{self._last_commit().folder}/{LAYERS_FILE}")
         return _Layout(*json.loads(content))
@@ -203,8 +214,7 @@ class KeyedTable(StoredTable):
 
     def _scan(self, layout: _Layout, places: Iterable[tuple[str, str]]) -> DataFrame:
         schema = StructType.fromJson(layout.schema).add("_layer", "integer")
-        folders = (f"{self._folder}/{name}/_part={part}" for part, name in places)
-        return self._spark.read.schema(schema).parquet(*folders)
+        return self._spark.read.schema(schema).parquet(*(self._place(*place) for place in places))
 
     def _current(self, layout: _Layout, parts: Sequence[str]) -> DataFrame:
         """The rows of some partitions. Only their later, smaller layers need sorting out."""

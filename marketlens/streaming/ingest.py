@@ -3,18 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.purchases.terms import transactions
+from marketlens.operators.joins import look_up
 from marketlens.sources.stored import StoredTable
-from marketlens.streaming.runner import batch_lookup, run_stream
+from marketlens.streaming.lookups import run_with_lookup
+from marketlens.streaming.runner import first_arrivals
 
 
 def ingest_purchases(purchases: DataFrame, players: DataFrame, folder: str) -> DataFrame:
     """Append each transaction once, with its player's segment and payer flag if `registered`."""
     published = StoredTable(purchases.sparkSession, f"{folder}/published")
-    with_player = batch_lookup(players.withColumn("registered", F.lit(True)), "user_id")
 
-    def publish(batch: DataFrame, batch_no: int) -> None:
-        published.append(with_player(batch).fillna({"registered": False}), batch_no)
+    def publish(batch: DataFrame, buyers: DataFrame, batch_no: int) -> None:
+        with_player = look_up(batch, buyers.withColumn("registered", F.lit(True)), ["user_id"])
+        published.append(with_player.fillna({"registered": False}), batch_no)
 
-    run_stream(transactions(purchases), "append", publish, folder)
+    asked = purchases.select("user_id")
+    run_with_lookup(first_arrivals(purchases), asked, players, publish, folder)
     return published.read()

@@ -1,19 +1,29 @@
-"""City figures kept current from the listings' change feed."""
+"""City figures kept current from the listings' change feed.
 
-from pyspark.sql import DataFrame
+Spark's state store holds two versions of each listing: the `latest` that has arrived, and the one
+that is `counted` in the city totals. Where a batch makes them differ, the totals move from the one
+to the other. The new version then returns to the stream as a receipt, and counts from the next
+batch on. Both are plain maxima, so late, repeated and frequent changes need no care, and a batch
+reads no listings but its own.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import share
-from marketlens.listings.terms import is_closed
-from marketlens.sources.scratch import scratch_tables
-from marketlens.sources.stored import KeyedTable, StoredTable
-from marketlens.streaming.runner import batch_lookup, run_stream
-from marketlens.warehouse.listing_changes import initial_state, newer_changes
+from marketlens.listings.terms import is_closed, is_delete
+from marketlens.sources.files import make_folder
+from marketlens.sources.stored import StoredTable
+from marketlens.streaming.runner import run_stream, stream_files
 
 _COUNTS = ("open_listings", "closed_listings", "priced")
 _BAND_DIGITS = 10
 _LOWEST_BAND = -30
+# Versions compare by their leading fields. Those of a row of `listings` are null, and so the least.
+_VERSION = (
+    "struct<changed_at timestamp_ntz, update_id bigint, deleted boolean, "
+    "days_listed double, price double>"
+)
 
 
 def listing_state(
@@ -21,40 +31,58 @@ def listing_state(
 ) -> DataFrame:
     """Each city's open and closed listings and mean asking price, starting from `listings`.
 
-    The listings are stored with their cities. A batch reads and writes only those that it changes,
-    and moves the cities' totals by their difference. Only new listings are looked up in `units`.
+    Only the first run in `folder` reads `listings` and `units`.
     """
-    spark = listings.sparkSession
-    state = KeyedTable(spark, f"{folder}/listings", ["listing_id"])
-    totals, published = (StoredTable(spark, f"{folder}/{name}") for name in ("totals", "published"))
-    cities = units.select("listing_id", "city_id")
-    with_city = batch_lookup(cities.join(listings, "listing_id", "left_anti"), "listing_id")
+    spark, receipts = listings.sparkSession, f"{folder}/receipts"
+    start, totals, published = (
+        StoredTable(spark, f"{folder}/{name}") for name in ("start", "totals", "published")
+    )
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        version = batch_no + 1
-        with scratch_tables() as store:
-            known = store(state.read_keys(batch))
-            before = known.select("listing_id", F.struct("*").alias("before"))
-            changes = store(newer_changes(batch, known).join(before, "listing_id", "left"))
-            altered = changes.where(filled("before"))
-            added = with_city(changes.where(~filled("before")))
-            after = altered.withColumn("city_id", F.col("before.city_id")).unionByName(added)
-            moves = _contributions(after, 1).union(_contributions(altered.select("before.*"), -1))
-            # The totals go first, as their moves could not be found again once the state is new.
-            totals.replace(_summed(totals.read().unionByName(moves)), version)
-            state.upsert(after.drop("before"), version)
-        published.replace(_city_figures(totals.read()), version)
+        if (moved := batch.select("listing.*")).isEmpty():
+            return
+        moves = _contributions(moved, "latest", 1).union(_contributions(moved, "counted", -1))
+        totals.replace(_summed(totals.read().unionByName(moves)), batch_no + 1)
+        published.replace(_city_figures(totals.read()), batch_no + 1)
+        counted = moved.select("listing_id", "city_id", F.col("latest").alias("counted"))
+        counted.write.parquet(receipts, "append")
 
     if not published.batches():
-        state.replace(initial_state(listings).join(cities, "listing_id", "left"), 0)
-        totals.replace(_summed(_contributions(state.read(), 1)), 0)
+        unchanged = _version(F.lit(None), F.lit(None), F.lit(False)).alias("counted")
+        versions = listings.select("listing_id", unchanged)
+        start.replace(units.select("listing_id", "city_id").join(versions, "listing_id", "full"), 0)
+        make_folder(spark, receipts)
+        totals.replace(_summed(_contributions(start.read(), "counted", 1)), 0)
         published.replace(_city_figures(totals.read()), 0)
-    run_stream(listing_updates.drop("remark"), "append", publish, folder)
+
+    first, later = (
+        stream_files(spark, path, start.read().schema.toDDL())
+        for path in (*start.folders(), receipts)
+    )
+    change = _version(F.col("changed_at"), F.col("update_id"), is_delete()).alias("change")
+    moved = (
+        listing_updates.select("listing_id", change)
+        .unionByName(first.union(later), allowMissingColumns=True)
+        .groupBy("listing_id")
+        .agg(
+            F.max("city_id").alias("city_id"),
+            F.max("counted").alias("counted"),
+            F.max(F.coalesce("change", "counted")).alias("latest"),
+        )
+        .where(~F.col("latest").eqNullSafe(F.col("counted")))
+        # This hides the order of the rows, with which Spark 4.1 fails to cache some batches.
+        .select(F.struct("*").alias("listing"))
+    )
+    run_stream(moved, publish, folder, feeds_back=True)
     return published.read()
 
 
-def _contributions(state: DataFrame, sign: int) -> DataFrame:
-    """What each listing adds to its city's totals, or with a `sign` of -1 takes from them.
+def _version(changed_at: Column, update_id: Column, deleted: Column) -> Column:
+    return F.struct(changed_at, update_id, deleted, "days_listed", "price").cast(_VERSION)
+
+
+def _contributions(listings: DataFrame, version: str, sign: int) -> DataFrame:
+    """What a `version` of each listing adds to its city's totals, times `sign`.
 
     Prices count as decimals, so that taking one away undoes adding it exactly. To give any double
     room, they are summed by `band` of magnitude, in units of that band.
@@ -63,6 +91,7 @@ def _contributions(state: DataFrame, sign: int) -> DataFrame:
     band = F.greatest(F.floor(F.log10(price) / _BAND_DIGITS), F.lit(_LOWEST_BAND))
     in_units = (price * sign / F.pow(10.0, band * _BAND_DIGITS)).cast("decimal(26,15)")
     counts = zip(_COUNTS, [~is_closed(), is_closed(), price.isNotNull()])
+    state = listings.select("city_id", f"{version}.*")
     return state.where(~F.col("deleted")).select(
         "city_id",
         band.alias("band"),

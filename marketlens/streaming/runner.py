@@ -1,16 +1,14 @@
 """Reading a table as a stream, and running a stream so that it can stop and go on."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.joins import is_few, join_null_safe, look_up
 from marketlens.session import local_settings, preferred_settings
 from marketlens.sources.files import ChangedSourceError, exists, file_versions
-from marketlens.sources.scratch import materialize, scratch_folder
-from marketlens.sources.stored import KeyedTable, StoredTable
+from marketlens.sources.stored import StoredTable
 from marketlens.sources.tables import (
     COLUMNS,
     SchemaError,
@@ -22,6 +20,8 @@ from marketlens.sources.tables import (
 
 _MAX_FILES_PER_BATCH = 2000
 _MAX_PART_ROWS = 100_000
+# By default Spark passes over a file that is dated a week before the newest one it has taken.
+_ANY_FILE_AGE = "100000d"
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 # Without a watermark state only grows, so it is kept on disk and not on the executors' heap.
 _STATE_ON_DISK = {
@@ -58,8 +58,7 @@ def stream_table(
 
     def stream(path: str, its_files: int) -> DataFrame:
         per_batch = min(math.ceil(its_files / batches), _MAX_FILES_PER_BATCH)
-        reader = spark.readStream.schema(declared_schema(table))
-        return reader.option("maxFilesPerTrigger", per_batch).parquet(path)
+        return stream_files(spark, path, declared_schema(table), maxFilesPerTrigger=per_batch)
 
     # A stream takes only folders and patterns, and this pattern matches a folder or a file.
     in_place = stream(table_path(data_dir, f"{{{table}}}"), files)
@@ -71,26 +70,42 @@ def stream_table(
     return stream(copies, len(copied.inputFiles())).union(rest)
 
 
-def batch_lookup(table: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """Prepare a static table once, for adding its columns to batch after batch by `key`.
+def stream_files(spark: SparkSession, path: str, schema: str, **options: int) -> DataFrame:
+    """The Parquet files at `path` as a stream, however long ago they were written."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge=_ANY_FILE_AGE, **options).parquet(path)
 
-    A small table is broadcast. A large one is put into buckets, of which a batch opens its own.
+
+def with_novelty(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """The `figures` so far of each key in a batch, and whether the key `is_new` in that batch.
+
+    It must run in update mode. Unlike a stream's `dropDuplicates`, it combines the rows of a key
+    before the shuffle, so that no task gets all the rows of a frequent one.
     """
-    if is_few(table.count()):
-        small = materialize(table)
-        return lambda batch: join_null_safe(batch, F.broadcast(small), [key], "left")
-    bucketed = KeyedTable(table.sparkSession, scratch_folder(table.sparkSession), [key])
-    bucketed.replace(table)
-    return lambda batch: look_up(batch, bucketed.read_keys(batch), [key])
+    # In a stream this is the time of the batch, and stays so if the batch is repeated.
+    timed = stream.withColumn("_seen_at", F.current_timestamp())
+    is_new = F.min("_seen_at") == F.max("_seen_at")
+    return timed.groupBy(*keys).agg(*figures, is_new.alias("is_new"))
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the first batch that has it. It must run in update mode."""
+    return with_novelty(stream, stream.columns).where("is_new").drop("is_new")
 
 
 def run_stream(
-    stream: DataFrame, mode: str, publish: Callable[[DataFrame, int], None], folder: str
+    stream: DataFrame,
+    publish: Callable[[DataFrame, int], None],
+    folder: str,
+    *,
+    feeds_back: bool = False,
 ) -> None:
-    """Hand each batch of `stream` and its number to `publish`, until the input is used up.
+    """Hand the rows that each batch changes, and its number, to `publish` until none is left.
 
     Progress and state are kept in `folder`. After a stop, Spark repeats the unfinished batch under
-    the same number, so `publish` must pass that number on to the stored tables it writes.
+    the same number, so `publish` must pass that number on to the stored tables it writes. A run
+    takes the files that are there when it starts. If `publish` `feeds_back` into a source, every
+    batch looks for files anew, and the run ends when it finds none.
     """
 
     def process(batch: DataFrame, batch_no: int) -> None:
@@ -101,17 +116,20 @@ def run_stream(
         finally:
             batch.unpersist()
 
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
+    if not feeds_back:
+        writer = writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts.
     spark = stream.sparkSession
     with preferred_settings(spark, _STATE_ON_DISK | local_settings(spark)):
-        query = (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(process)
-            .option("checkpointLocation", f"{folder}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-    query.awaitTermination()
+        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+    try:
+        if feeds_back:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _record_files(spark: SparkSession, source: str, taken: StoredTable, allow_expiry: bool) -> None:

@@ -18,11 +18,11 @@ from marketlens.purchases.terms import (
     money_total,
     payer_group,
     purchased_on,
-    transactions,
 )
 from marketlens.sources.scratch import materialize
 from marketlens.sources.stored import KeyedTable, StoredTable
-from marketlens.streaming.runner import batch_lookup, run_stream
+from marketlens.streaming.lookups import run_with_lookup
+from marketlens.streaming.runner import first_arrivals, run_stream, with_novelty
 
 
 def daily_amounts(purchases: DataFrame, folder: str) -> DataFrame:
@@ -67,13 +67,12 @@ def segment_spend(purchases: DataFrame, players: DataFrame, folder: str) -> Data
     """
     keys = ["month_start", "segment_id", "payer_group"]
     published = KeyedTable(purchases.sparkSession, f"{folder}/published", keys, buckets=1)
-    groups = players.select("user_id", "segment_id", payer_group().alias("payer_group"))
-    with_group = batch_lookup(groups, "user_id")
 
-    def publish(batch: DataFrame, batch_no: int) -> None:
+    def publish(batch: DataFrame, buyers: DataFrame, batch_no: int) -> None:
         users = batch.groupBy("user_id", month_start(F.col("purchased_at")).alias("month_start"))
         sums = users.agg(F.count("*").alias("transactions"), money_total("amount").alias("spend"))
-        parts = with_group(sums).where(filled("payer_group"))
+        groups = buyers.select("user_id", "segment_id", payer_group().alias("payer_group"))
+        parts = sums.join(groups, "user_id")
         if published.batches():
             parts = parts.unionByName(published.read(), allowMissingColumns=True)
         totals = parts.groupBy(*keys).agg(
@@ -84,7 +83,7 @@ def segment_spend(purchases: DataFrame, players: DataFrame, folder: str) -> Data
         published.upsert(totals.where("changed").drop("changed"), batch_no)
 
     paid = purchases.where(is_buyer_purchase()).drop("item_id")
-    run_stream(transactions(paid), "append", publish, folder)
+    run_with_lookup(first_arrivals(paid), paid.select("user_id"), players, publish, folder)
     return published.read()
 
 
@@ -111,16 +110,12 @@ def item_popularity(purchases: DataFrame, shop_items: DataFrame, folder: str) ->
     name_ids = materialize(with_name_id(shop_items).drop("item"))
     # The pair with a null user counts all sales of its name.
     own_and_total = F.explode(F.array_union(F.array("user_id"), F.array(F.lit(None))))
-    # In a stream this is the time of the batch, and stays so if the batch is repeated.
-    batch_time = F.current_timestamp()
-    changed_pairs = (
+    sales = (
         purchases.where(is_sale())
         .join(broadcast_if_few(name_ids, name_ids.count()), "item_id")
-        .select("name_id", own_and_total.alias("user_id"), batch_time.alias("seen_at"))
-        .groupBy("name_id", "user_id")
-        .agg(F.count("*").alias("sales"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .select("name_id", own_and_total.alias("user_id"))
     )
-    run_stream(changed_pairs, "update", publish, folder)
+    run_stream(with_novelty(sales, sales.columns, F.count("*").alias("sales")), publish, folder)
     return ranking.read()
 
 
@@ -139,5 +134,5 @@ def _standings(totals: DataFrame, shop_items: DataFrame) -> DataFrame:
 
 def _publish_changes(totals: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     published = KeyedTable(totals.sparkSession, f"{folder}/published", keys, buckets=1)
-    run_stream(totals, "update", published.upsert, folder)
+    run_stream(totals, published.upsert, folder)
     return published.read()

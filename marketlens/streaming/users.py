@@ -22,10 +22,9 @@ from marketlens.purchases.terms import (
     is_paid,
     money_total,
     paid_amount,
-    transactions,
 )
 from marketlens.sources.stored import KeyedTable
-from marketlens.streaming.runner import run_stream
+from marketlens.streaming.runner import first_arrivals, run_stream
 
 # Tasks see times as counts of this tick, which no time zone can shift.
 _TICK = timedelta(microseconds=1)
@@ -61,7 +60,7 @@ def buyer_gaps(
         last_on.alias("last_on"),
         mean_gap_days(first_on, last_on, F.col("purchases")).alias("gap_days"),
     )
-    run_stream(changed, "update", published.upsert, folder)
+    run_stream(changed, published.upsert, folder)
     return published.read()
 
 
@@ -86,8 +85,7 @@ def sessions(purchases: DataFrame, folder: str, gap: timedelta = SESSION_GAP) ->
         published.upsert(_merge_spans(spans, gap), batch_no)
 
     dated = purchases.where(filled("user_id", "purchased_at"))
-    new_rows = transactions(dated.drop("item_id")).drop("txn_id")
-    run_stream(new_rows, "append", publish, folder)
+    run_stream(first_arrivals(dated.drop("item_id")).drop("txn_id"), publish, folder)
     return live(published.read())
 
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,15 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def deliver(data_dir: Path | str, table: str, rows: Iterable[Sequence]) -> Path:
+    """Add one file to a table's folder."""
+    folder = Path(table_path(data_dir, table))
+    folder.mkdir(parents=True, exist_ok=True)
+    file = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    return file
+
+
 def purchase(txn_id, user_id=1, item_id=1, amount="10", at="2024-01-01 12:00") -> tuple:
     """A row of the purchase log, with the amount and time given as text or None."""
     moment = datetime.fromisoformat(at) if isinstance(at, str) else at
@@ -101,7 +111,12 @@ def plan_of(rows: DataFrame) -> str:
 def run_metric(rows: DataFrame, name: str) -> int:
     """Run `rows`, and sum one of Spark's metrics over the nodes of the plan that ran."""
     rows.collect()
-    total, waiting = 0, [rows._jdf.queryExecution().executedPlan()]
+    return plan_metric(rows._jdf.queryExecution().executedPlan(), name)
+
+
+def plan_metric(plan: JavaObject, name: str) -> int:
+    """The sum of one of Spark's metrics over the nodes of a physical plan that has run."""
+    total, waiting = 0, [plan]
     while waiting:
         node = waiting.pop()
         if node.metrics().contains(name):

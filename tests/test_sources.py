@@ -108,6 +108,27 @@ def test_a_lookup_opens_and_a_compaction_rewrites_only_the_partitions_touched(sp
     assert table.read().count() == 400
 
 
+def test_small_upserts_are_merged_without_rewriting_the_large_first_write(spark, tmp_path):
+    def rows(step, version):
+        return spark.range(0, 20_000, step).select(
+            "id", F.lit(version).alias("version"), F.xxhash64("id").alias("filler")
+        )
+
+    def writes():
+        return [spark.read.parquet(folder).count() for folder in table.folders()]
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_layers=3, buckets=2)
+    for version, step in enumerate([1, 100, 200, 400]):
+        table.upsert(rows(step, version))
+    assert writes() == [20_000, 200]
+    versions = table.read().groupBy("version").count()
+    assert tuples(versions) == [(0, 19_800), (1, 100), (2, 50), (3, 50)]
+    table.upsert(rows(1, 4))
+    table.upsert(rows(100, 5))
+    assert writes() == [20_000]
+    assert tuples(table.read().groupBy("version").count()) == [(4, 19_800), (5, 200)]
+
+
 def test_a_lookup_hands_the_range_of_its_keys_to_the_scan(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], buckets=2)
     table.replace(spark.range(400))

@@ -1,10 +1,10 @@
 """The streams end up with the batch result, whatever arrives when and wherever they stop."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import Mock
 
-import pyarrow.parquet as pq
 import pytest
 
 from marketlens.catalog import defining_sql, jobs
@@ -15,8 +15,8 @@ from marketlens.streaming import queries, totals
 from marketlens.streaming.runner import stream_table
 from tests.awkward import awkward_tables
 from tests.support import (
-    arrow_table,
     assert_same_rows,
+    deliver,
     purchase,
     run_sql,
     tallied,
@@ -28,13 +28,6 @@ STREAMS = {name: job for name, job in jobs().items() if job.__module__ == querie
 FEEDS = ("purchases", "listing_updates")
 
 
-def deliver(data_dir, table, rows):
-    """Add one file to a table's folder."""
-    folder = Path(table_path(data_dir, table))
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
 def run_interrupted(spark, job, folder):
     """Stop the job just after it has published a batch, then deliver more and run it again."""
     data_dir, output_dir = f"{folder}/data", f"{folder}/output"
@@ -109,6 +102,15 @@ def test_a_folder_of_one_file_runs_in_several_batches_and_takes_later_files(spar
     assert StoredTable(spark, f"{tmp_path}/output/published").batches() == [0, 1, 2, 3]
 
 
+def test_a_file_that_was_written_long_ago_is_taken_when_it_arrives(spark, tmp_path):
+    deliver(tmp_path, "purchases", [purchase(1)])
+    queries.stream_daily_amounts(spark, tmp_path, f"{tmp_path}/output")
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(deliver(tmp_path, "purchases", [purchase(2)]), (long_ago, long_ago))
+    days = queries.stream_daily_amounts(spark, tmp_path, f"{tmp_path}/output")
+    assert tuples(days, "purchases") == [(2,)]
+
+
 def test_a_replaced_file_is_refused(spark, tmp_path):
     write_tables(tmp_path, purchases=[purchase(1)])
     queries.stream_daily_amounts(spark, tmp_path, f"{tmp_path}/output")
@@ -159,16 +161,13 @@ def test_the_players_are_read_for_a_run_and_not_for_each_batch(spark, small_dir,
     players, read = tallied(read_table(spark, small_dir, "players"))
     purchases = stream_table(spark, small_dir, "purchases", str(tmp_path), batches=4)
     totals.segment_spend(purchases, players, str(tmp_path))
-    assert read.value == 2 * read_table(spark, small_dir, "players").count()
+    assert read.value == read_table(spark, small_dir, "players").count()
 
 
-@pytest.mark.parametrize("name", ["stream_listing_state", "stream_purchase_sessions"])
-def test_a_batch_of_one_row_opens_one_partition_of_the_state(spark, tmp_path, monkeypatch, name):
+def test_a_batch_of_one_row_opens_one_partition_of_the_sessions(spark, tmp_path, monkeypatch):
     def run_after(rows):
         deliver(tmp_path, "purchases", [purchase(n + 99 * len(rows), n, at=at) for n, at in rows])
-        updates = [(n, n, at, "update", None, None, 2.0, None) for n, at in rows]
-        deliver(tmp_path, "listing_updates", updates)
-        STREAMS[name](spark, tmp_path, f"{tmp_path}/output")
+        queries.stream_purchase_sessions(spark, tmp_path, f"{tmp_path}/output")
 
     def watched_scan(*arguments):
         rows = scan(*arguments)
@@ -179,12 +178,9 @@ def test_a_batch_of_one_row_opens_one_partition_of_the_state(spark, tmp_path, mo
         monkeypatch.undo()
         return table.read()
 
-    deliver(tmp_path, "listings", [(n, None, None, 1.0) for n in range(60)])
-    deliver(tmp_path, "units", [(n, 1, 1, None, None, None, None) for n in range(60)])
     run_after([(n, datetime(2024, 1 + n % 3, 5)) for n in range(60)])
     opened, scan = set(), KeyedTable._scan
     monkeypatch.setattr(KeyedTable, "_scan", watched_scan)
-    if name == "stream_purchase_sessions":
-        monkeypatch.setattr(KeyedTable, "read", final_read)
+    monkeypatch.setattr(KeyedTable, "read", final_read)
     run_after([(2, datetime(2024, 3, 9))])
     assert len(opened) == 1
