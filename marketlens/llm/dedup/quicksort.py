@@ -49,4 +49,4 @@ def string_ranks(strings: np.ndarray) -> np.ndarray:
 def _symbols(strings: np.ndarray) -> np.ndarray:
     padded = np.zeros((len(strings), -(-strings.shape[1] // 8) * 8), np.uint8)
     padded[:, : strings.shape[1]] = strings
-    return padded.view(">u8").astype(np.uint64)
+    return padded.view(">u8").byteswap(inplace=True).view("<u8")

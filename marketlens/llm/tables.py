@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
+from marketlens.llm.arrays import PORTION_BYTES
 from marketlens.operators.ranking import top_per_group
 from marketlens.session import preferred_settings
 from marketlens.sources.scratch import Store, scratch_tables
@@ -21,7 +22,11 @@ REQUIRED_COLUMNS = {
     "conversations": ("conv_id", "turn", "role", "text"),
 }
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_LEAN_STEPS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap by both the executor and its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PORTION_BYTES),
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str, *further: str) -> DataFrame:
@@ -65,7 +70,8 @@ def quality_labels(labels: DataFrame) -> DataFrame:
 def stored_steps(spark: SparkSession) -> Iterator[Store]:
     """Like `scratch_tables`, and each step's shuffle files go as soon as its table is written.
 
-    The disk that an operator needs is then that of its largest step, not the sum of all.
+    The disk that an operator needs is then that of its largest step, not the sum of all. Tasks get
+    their rows in small Arrow batches, since they work through them in portions anyway.
     """
-    with preferred_settings(spark, _FREE_SHUFFLES), scratch_tables() as store:
+    with preferred_settings(spark, _LEAN_STEPS), scratch_tables() as store:
         yield store
