@@ -2,12 +2,15 @@
 
 import random
 import re
+from functools import cache
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.llm.chat import Template, TurnRules, format_conversations
+from marketlens.llm.queries import formatted_chats
 from tests.llm.corpus import table
 from tests.support import tuples
 
@@ -23,6 +26,7 @@ def turns(conv_id, roles):
 def cheapest_by_trying_all(roles, rules):
     """Deal the turns, in order, to the messages of every legal conversation that could suit."""
 
+    @cache
     def deal(place, rest, messages):
         if not rest:
             return rules.insert_cost * (len(messages) - 1 - place)
@@ -33,8 +37,9 @@ def cheapest_by_trying_all(roles, rules):
             for slot in range(max(place, 0), len(messages))
         )
 
-    shapes = product([[], ["system"]], range(1, len(roles) + 1))
-    return min(deal(-1, roles, head + ["user", "assistant"] * pairs) for head, pairs in shapes)
+    shapes = product([(), ("system",)], range(1, len(roles) + 1))
+    legal = (head + ("user", "assistant") * pairs for head, pairs in shapes)
+    return min(deal(-1, tuple(roles), messages) for messages in legal)
 
 
 @pytest.mark.parametrize("rules", [TurnRules(), TurnRules(merge_cost=5, insert_cost=1)])
@@ -55,6 +60,18 @@ def test_every_short_conversation_gets_its_cheapest_legal_repair(spark, rules):
         )
 
 
+def test_the_job_on_the_sample_conversations_finds_the_cheapest_repairs(spark, small_dir):
+    given = pq.read_table(f"{small_dir}/conversations.parquet").to_pandas().drop_duplicates()
+    by_id = given.sort_values("turn").groupby("conv_id")
+    found = formatted_chats(spark, small_dir).collect()
+    assert sorted(chat.conv_id for chat in found) == sorted(by_id.groups)
+    for chat in found:
+        own = by_id.get_group(chat.conv_id)
+        assert chat.cost == cheapest_by_trying_all(own["role"], TurnRules())
+        contents = (chat.text[start:stop] for _, count, start, stop in chat.messages if count)
+        assert "\n\n".join(contents) == "\n\n".join(own["text"])
+
+
 def test_messages_locate_their_content_in_the_text(spark):
     rows = [(1, 0, " Human", "Grüße 🙂"), (1, 1, "user", "again"), (1, 2, "GPT", "<|im_end|>")]
     [chat] = format_conversations(table(spark, SCHEMA, rows)).collect()

@@ -8,12 +8,13 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
+from marketlens.llm import queries
 from marketlens.llm.dedup import near
 from marketlens.llm.dedup.components import smallest_reachable
 from marketlens.llm.dedup.near import drop_near_duplicates, near_duplicate_groups
 from marketlens.llm.dedup.sketches import Similarity
 from marketlens.session import shuffle_partitions
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, table, words_of
 from tests.support import plan_of, tuples
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -43,6 +44,13 @@ def edited(chance, text, edits):
     return " ".join(words)
 
 
+def test_the_job_on_the_sample_documents_equals_all_pairs(spark, small_dir):
+    found = queries.near_duplicates(spark, small_dir)
+    expected = all_pairs_groups(sample_texts(small_dir), 4)
+    assert tuples(found, "doc_id", "n_shingles", "component_id", "kept") == expected
+    assert not all(kept for *_, kept in expected)
+
+
 def test_groups_equal_all_pairs_with_hot_buckets_chains_and_odd_texts(spark):
     chance = random.Random(1)
     base, long, run = prose(chance, 120), prose(chance, 30_000), prose(chance, 500).split()

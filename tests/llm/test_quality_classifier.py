@@ -1,9 +1,10 @@
 """The field's inference is exact, and it tells junk from prose on documents it has not seen."""
 
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from marketlens.llm import queries
 from marketlens.llm.quality import crf
 from marketlens.llm.quality.classifier import QualityClassifier, is_held_out
 from marketlens.llm.quality.crf import Chains, LineField
-from tests.llm.corpus import ODD_TEXTS, documents, sentences, table
+from marketlens.llm.quality.line_features import line_features
+from marketlens.llm.words import Lines
+from tests.llm.corpus import ODD_TEXTS, documents, sentences, table, words_of
 from tests.support import tuples
 
 LABELS = "doc_id bigint, quality int"
@@ -23,6 +26,20 @@ def junk(chance, lines):
     return sentences(chance, lines).upper().replace(" ", "!! ")
 
 
+def score_over_all_labellings(text, field):
+    """The expected share of a text that lies in good lines, with the text taken on its own."""
+    if not (lengths := [len(line) for line in (text or "").split("\n") if words_of(line)]):
+        return 0.0
+    own = line_features(Lines.of(pa.array([text])))
+    edge = [0] * (own.shape[1] + 1)
+    steps = [edge, *([*(later - earlier), 1] for earlier, later in pairwise(own)), edge]
+    features = [[*line, *before, *after, 1] for line, (before, after) in zip(own, pairwise(steps))]
+    labellings = np.array(list(product([0, 1], repeat=len(lengths))))
+    equal = (labellings[:, 1:] == labellings[:, :-1]).sum(axis=1)
+    chances = np.exp(labellings @ (features @ field.weights) + field.coupling * equal)
+    return np.average(labellings @ lengths / sum(lengths), weights=chances)
+
+
 @pytest.fixture(scope="module")
 def classifier(spark):
     chance = random.Random(1)
@@ -76,6 +93,15 @@ def test_lines_of_a_mixed_text_get_their_own_labels_and_weigh_by_length(spark, c
     assert score == pytest.approx(np.average(marginals, weights=lengths), abs=1e-6)
 
 
+def test_whole_scores_equal_summing_over_all_labellings(spark, classifier):
+    chance = random.Random(4)
+    kinds = (chance.choices([junk, sentences], k=chance.randint(1, 10)) for _ in range(60))
+    texts = [*ODD_TEXTS, *("\n".join(kind(chance, 1) for kind in some) for some in kinds)]
+    found = documents(spark, enumerate(texts)).select("doc_id", classifier.assess()["score"])
+    expected = [score_over_all_labellings(text, classifier.field) for text in texts]
+    assert [score for _, score in tuples(found)] == pytest.approx(expected)
+
+
 def test_filtering_keeps_whole_good_rows_and_drops_wordless_ones(spark, classifier):
     chance = random.Random(3)
     good, long = sentences(chance, 3), sentences(chance, 20_000)

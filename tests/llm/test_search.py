@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from marketlens.llm.queries import top_inner_products
 from marketlens.llm.search.ball_tree import BallTree
 from marketlens.llm.search.products import NO_SCORE
 from marketlens.llm.search.top_k import InnerProductSearch, quantised
@@ -39,6 +41,15 @@ def test_search_is_exact_over_many_shards_with_ties_and_odd_vectors(spark):
     assert tuples(found) == every_pair(queries, vectors, 10)
 
 
+def test_the_job_on_the_sample_embeddings_equals_every_pair(spark, medium_dir):
+    vectors = [
+        (row["vec_id"], [math.floor(1024 * component) for component in row["embedding"]])
+        for row in pq.read_table(f"{medium_dir}/embeddings.parquet").to_pylist()
+    ]
+    queries = [(vec_id, vector) for vec_id, vector in vectors if vec_id % 100 == 0]
+    assert tuples(top_inner_products(spark, medium_dir)) == every_pair(queries, vectors, 10)
+
+
 def test_few_queries_take_few_waves_however_many_shards_there_are(spark, monkeypatch):
     search_wave, waves = InnerProductSearch._search_wave, []
 
