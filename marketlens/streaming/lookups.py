@@ -5,6 +5,7 @@ the stream's state store once, through a folder of entries. A batch asks an aggr
 keys, which Spark fetches one by one, and gets their rows back along with its own.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ def run_with_lookup(
     _enter_changes(rows, fingerprint(table), entries, schema)
     questions = asked.where(filled(key)).withColumn("is_asked", F.lit(True))
     answers = (
-        stream_files(table.sparkSession, entries, schema)
+        stream_files(table.sparkSession, entries, schema, recursiveFileLookup=True)
         .unionByName(questions, allowMissingColumns=True)
         .groupBy(key)
         .agg(F.max_by("row", "version").alias("found"), F.bool_or("is_asked").alias("is_asked"))
@@ -64,7 +65,7 @@ def _enter_changes(rows: DataFrame, files: str | None, entries: str, schema: str
     if exists(spark, marker) and read_text(spark, marker) == files:
         return
     write_text(spark, marker)
-    entered = spark.read.schema(schema).parquet(entries)
+    entered = spark.read.schema(schema).parquet(entries, recursiveFileLookup=True)
     latest = entered.groupBy(key).agg(
         F.max_by("row", version).alias("entered"), F.max(version).alias("version")
     )
@@ -75,5 +76,6 @@ def _enter_changes(rows: DataFrame, files: str | None, entries: str, schema: str
     )
     with scratch_tables() as store:
         if not (changes := store(changes)).isEmpty():
-            changes.write.parquet(entries, "append")
+            # A write to the same folder would also commit what a killed one has left there.
+            changes.write.parquet(f"{entries}/{uuid.uuid4().hex}")
     write_text(spark, marker, files or "")

@@ -111,4 +111,5 @@ def test_later_purchases_see_changed_added_and_removed_players(spark, tmp_path):
         *[(10, 5, True), (11, 5, True), (12, 5, True), (13, None, False)],
         *[(20, 5, True), (21, None, True), (22, None, False), (23, 6, True)],
     ]
-    assert spark.read.parquet(f"{tmp_path}/output/entries").count() == 3 + 1 + 4
+    entries = spark.read.parquet(f"{tmp_path}/output/entries", recursiveFileLookup=True)
+    assert entries.count() == 3 + 1 + 4
