@@ -2,16 +2,19 @@
 
 Spark learns of buckets only from its catalog, which may not outlast the session. So each version
 of a table keeps its layout beside its files, and enters the catalog when it is first read. All
-entries are external: replacing or dropping one never removes a file.
+entries are external: replacing or dropping one never removes a file. A year that has not changed
+is not written again; its partition points to the files of an earlier version.
 """
 
 import json
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
+from functools import partial
 from hashlib import sha256
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources.files import exists, qualified, read_text, write_text
@@ -22,6 +25,8 @@ VERSIONS_SCHEMA = "marketlens_versions"
 
 _ARRANGEMENT_FILE = "_arrangement"
 _DEFINITION_PROPERTY = "marketlens.definition"
+# Spark's name for the partition of nulls.
+_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
 class PublishError(RuntimeError):
@@ -53,13 +58,45 @@ class Layout:
 PLAIN = Layout()
 
 
+class _Year(NamedTuple):
+    """The stored rows of one year: their digest, and the version in whose folder they lie."""
+
+    digest: str
+    version: str
+
+
+@dataclass(frozen=True)
+class _Arrangement:
+    """What a version notes beside its files."""
+
+    layout: Layout
+    columns: str
+    years: dict[str, _Year] = field(default_factory=dict)
+
+    @property
+    def definition(self) -> str:
+        return self.layout.definition(self.columns)
+
+
 def year_column(date: str) -> str:
     """The partition column that holds the year of a date: `published_year` for `published_on`."""
     return f"{date.rpartition('_')[0] or date}_year"
 
 
+def year_digests(rows: DataFrame, date: str | None) -> dict[str, str]:
+    """For each year of `date`, or for all rows at once without one, a digest of its rows.
+
+    It is their number and the sum of their 64-bit hashes, so neither their order nor their files
+    matter, but a repeated row does. Each task sends one row a year to the shuffle.
+    """
+    # The hash skips nulls, and would otherwise not notice a value that moves to the next column.
+    cells = (part for name in rows.columns for part in (rows[name].isNull(), rows[name]))
+    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(28,0)")))
+    return dict(rows.groupBy(_year_name(date)).agg(digest).collect())
+
+
 class ArrangedTable(StoredTable):
-    """A table that is replaced as a whole, in `layout`, and read as its version was written."""
+    """A table that changes as a whole, to `layout`, and is read as its version was written."""
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout = PLAIN) -> None:
         super().__init__(spark, qualified(spark, folder))
@@ -77,59 +114,115 @@ class ArrangedTable(StoredTable):
             self._enter(name, folder, replace=False)
         return self._spark.table(name)
 
+    def refresh(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content, and write only the years in which that changes something.
+
+        Finding those takes one scan of `rows`. Undated rows count as one more year, and so do all
+        rows of a table without a date. If no year differs, the current version stays. Everything
+        is written if the layout is plain, or if it or the columns differ from the stored ones.
+        """
+        stored, date = self._comparable_years(rows), self._layout.date
+        if not stored:
+            self.replace(rows)
+            return
+        digests = year_digests(rows, date)
+        kept = {year: held for year, held in stored.items() if held.digest == digests.get(year)}
+        if not kept.keys() == stored.keys() == digests.keys():
+            changed = rows.where(~_year_name(date).isin(*kept))
+            self._commit(partial(self._write_years, changed, kept))
+
+    def folders(self) -> list[str]:
+        """The folders that hold the current rows. The table's other data folders may be expired."""
+        latest = super().folders()
+        years = (year for folder in latest for year in self._arrangement(folder).years.values())
+        return sorted({*latest, *(f"{self._folder}/{year.version}" for year in years)})
+
+    def stored_layout(self) -> Layout:
+        """The layout of the current rows; plain if nothing is stored."""
+        return self._arrangement(self._last_commit().folder).layout if self.batches() else PLAIN
+
     def partition_columns(self) -> list[str]:
         """The columns by which the current rows are partitioned."""
-        layout, _ = self._arrangement(self._last_commit().folder)
-        return [year_column(layout.date)] if layout.date else []
+        date = self.stored_layout().date
+        return [year_column(date)] if date else []
 
     def publish(self, name: str) -> DataFrame:
         """Make the catalog table `name` stand for the current rows, columns and layout included."""
         spark, folder = self._spark, self._last_commit().folder
         require_replaceable(spark, name)
-        layout, definition = self._arrangement(folder)
-        if not layout.date and _declared_as(spark, name) == _digest(definition):
+        stored = self._arrangement(folder)
+        if not stored.layout.date and _declared_as(spark, name) == _digest(stored.definition):
             # Only the location changes, so readers do not miss the table for a moment.
             spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {_quoted(folder)}", [name])
         else:
             self._enter(name, folder, replace=True)
         return spark.table(name)
 
+    def _comparable_years(self, rows: DataFrame) -> dict[str, _Year]:
+        """The stored years, if their files could stand beside new ones with these `rows`."""
+        if self._layout == PLAIN or not self.batches():
+            return {}
+        stored = self._arrangement(self._last_commit().folder)
+        is_alike = stored.layout == self._layout and stored.columns == _columns(rows)
+        return stored.years if is_alike else {}
+
     def _write(self, rows: DataFrame, commit: Commit) -> None:
-        layout = self._layout
-        if layout == PLAIN:
+        if self._layout == PLAIN:
             super()._write(rows, commit)
-            return
+        else:
+            self._write_years(rows, {}, commit)
+
+    def _write_years(self, rows: DataFrame, kept: dict[str, _Year], commit: Commit) -> None:
+        spark, layout, name = self._spark, self._layout, _version_name(commit.folder)
         years = {year_column(layout.date): F.year(layout.date)} if layout.date else {}
         # This hashes as the buckets do, so each gets one file a year, unless it is oversized.
         spread = [layout.buckets, layout.key] if layout.key else years
         writer = rows.withColumns(years).hint("rebalance", *spread).write.partitionBy(*years)
         if layout.key:
             writer = writer.bucketBy(layout.buckets, layout.key).sortBy(layout.key)
-        _create_schema(self._spark, VERSIONS_SCHEMA)
-        writer.saveAsTable(_version_name(commit.folder), "parquet", path=commit.folder)
-        arrangement = {"layout": asdict(layout), "columns": rows.schema.toNullable().toDDL()}
-        write_text(self._spark, f"{commit.folder}/{_ARRANGEMENT_FILE}", json.dumps(arrangement))
-
-    def _arrangement(self, folder: str) -> tuple[Layout, str]:
-        """The layout and the definition of the version in `folder`."""
+        _create_schema(spark, VERSIONS_SCHEMA)
+        writer.saveAsTable(name, "parquet", path=commit.folder)
+
+        # Digests come from the files, so they hold even if the source has changed in the meantime.
+        digests = year_digests(spark.table(name).select(*rows.columns), layout.date)
+        version = commit.folder.rpartition("/")[2]
+        written = {year: _Year(digest, version) for year, digest in digests.items()}
+        arrangement = _Arrangement(layout, _columns(rows), kept | written)
+        self._add_earlier_years(name, commit.folder, arrangement)
+        write_text(spark, f"{commit.folder}/{_ARRANGEMENT_FILE}", json.dumps(asdict(arrangement)))
+
+    def _arrangement(self, folder: str) -> _Arrangement:
         if not exists(self._spark, file := f"{folder}/{_ARRANGEMENT_FILE}"):
-            return PLAIN, PLAIN.definition(self._spark.read.parquet(folder).schema.toDDL())
-        arrangement = json.loads(read_text(self._spark, file))
-        layout = Layout(**arrangement["layout"])
-        return layout, layout.definition(arrangement["columns"])
+            return _Arrangement(PLAIN, _columns(self._spark.read.parquet(folder)))
+        noted = json.loads(read_text(self._spark, file))
+        years = {year: _Year(*held) for year, held in noted.get("years", {}).items()}
+        return _Arrangement(Layout(**noted["layout"]), noted["columns"], years)
+
+    def _add_earlier_years(self, name: str, folder: str, arrangement: _Arrangement) -> None:
+        """Give the entry of the version in `folder` the partitions that lie outside it."""
+        for year, held in arrangement.years.items():
+            if (earlier := f"{self._folder}/{held.version}") != folder:
+                column = year_column(arrangement.layout.date)
+                self._spark.sql(
+                    f"ALTER TABLE IDENTIFIER(?) ADD PARTITION ({column} = {_quoted(year)}) "
+                    f"LOCATION {_quoted(f'{earlier}/{column}={year}')}",
+                    [name],
+                )
 
     def _enter(self, name: str, folder: str, *, replace: bool) -> None:
         """An entry gets its name only once it knows all its partitions, so none is seen in part."""
         spark, draft = self._spark, f"{name}_{uuid.uuid4().hex}"
-        layout, definition = self._arrangement(folder)
+        arrangement = self._arrangement(folder)
+        definition = arrangement.definition
         _create_schema(spark, name.rpartition(".")[0])
         spark.sql(
             f"CREATE TABLE IDENTIFIER(?) {definition} LOCATION {_quoted(folder)} "
             f"TBLPROPERTIES ('{_DEFINITION_PROPERTY}' = '{_digest(definition)}')",
             [draft],
         )
-        if layout.date:
+        if arrangement.layout.date:
             spark.catalog.recoverPartitions(draft)
+            self._add_earlier_years(draft, folder, arrangement)
         if replace:
             spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [name])
         try:
@@ -168,6 +261,15 @@ def _create_schema(spark: SparkSession, schema: str) -> None:
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
 
 
+def _year_name(date: str | None) -> Column:
+    """A row's year as it stands in the name of its partition."""
+    return F.coalesce(F.year(date).cast("string"), F.lit(_NO_YEAR)) if date else F.lit(_NO_YEAR)
+
+
+def _columns(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
 def _version_name(folder: str) -> str:
     return f"{VERSIONS_SCHEMA}.version_{_digest(folder)}"
 

@@ -9,6 +9,7 @@ Each table has one writer at a time.
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,11 +68,11 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(rows, _WHOLE, batch_no)
+        self._commit(partial(self._write, rows), _WHOLE, batch_no)
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Add `rows` to the table."""
-        self._commit(rows, _CHANGES, batch_no)
+        self._commit(partial(self._write, rows), _CHANGES, batch_no)
 
     def _last_commit(self) -> Commit:
         if commits := self._commits():
@@ -85,14 +86,16 @@ class StoredTable:
             commits.append(Commit(int(batch_no), kind, f"{self._folder}/{name}"))
         return sorted(commits)
 
-    def _commit(self, rows: DataFrame, kind: str, batch_no: int | None) -> None:
+    def _commit(
+        self, write: Callable[[Commit], None], kind: str = _WHOLE, batch_no: int | None = None
+    ) -> None:
         committed = self.batches()
         if batch_no in committed:
             return
         if batch_no is None:
             batch_no = max(committed, default=-1) + 1
         name = f"{batch_no:08d}-{kind}-{uuid.uuid4().hex}"
-        self._write(rows, Commit(batch_no, kind, f"{self._folder}/{name}"))
+        write(Commit(batch_no, kind, f"{self._folder}/{name}"))
         write_text(self._spark, f"{self._folder}/_commits/{name}")
 
     def _write(self, rows: DataFrame, commit: Commit) -> None:

@@ -3,10 +3,11 @@
 Listings and units are bucketed alike by `listing_id`, so they are joined in place. Purchases are
 bucketed by `txn_id`, which brings repeated rows together; by user, one account could fill a bucket
 beyond measure. Listings and purchases are also partitioned by year, so a report on some years
-opens no others. The small name tables stay plain.
+opens no others, and a later load writes only the years that have changed. The small name tables
+stay plain.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,15 +38,17 @@ def load_arranged(
     """Replace the tables in `folder`, which jobs can then read, and return them as stored.
 
     With a `schema` they are published there too. Each table changes at once, when it is complete,
-    so a load that stops leaves every table whole, either old or new.
+    so a load that stops leaves every table whole, either old or new. Bucketed tables and years
+    whose rows are already stored keep their files.
     """
     for table in tables if schema else ():
         require_replaceable(spark, f"{schema}.{table}")
-    layouts = plan_layouts(spark, tables, buckets)
+    earlier = [ArrangedTable(spark, f"{folder}/{table}").stored_layout() for table in _BUCKET_KEYS]
+    layouts = plan_layouts(spark, tables, buckets, earlier)
 
     def load(table: str) -> DataFrame:
         stored = ArrangedTable(spark, f"{folder}/{table}", layouts[table])
-        stored.replace(tables[table])
+        stored.refresh(tables[table])
         if schema:
             stored.publish(f"{schema}.{table}")
         return read_table(spark, folder, table)
@@ -54,9 +57,16 @@ def load_arranged(
 
 
 def plan_layouts(
-    spark: SparkSession, tables: Mapping[str, DataFrame], buckets: int | None = None
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    buckets: int | None = None,
+    earlier: Collection[Layout] = (),
 ) -> dict[str, Layout]:
-    """Each table's layout. Those with one key get equally many `buckets`, to suit the largest."""
+    """Each table's layout. Those with one key get equally many `buckets`, to suit the largest.
+
+    A key keeps the buckets of its `earlier` layouts until a table outgrows them. So a load on
+    another cluster, or of some tables only, still fits the files that are there.
+    """
     if buckets is not None and buckets < 1:
         raise ValueError("There must be at least one bucket")
     keyed = [table for table in tables if table in _BUCKET_KEYS]
@@ -65,8 +75,10 @@ def plan_layouts(
     def layout(table: str) -> Layout:
         key = _BUCKET_KEYS[table]
         rows = max((sizes[other] for other in sizes if _BUCKET_KEYS[other] == key), default=0)
-        count = buckets or bucket_count(rows, spark.sparkContext.defaultParallelism)
-        return Layout(key, count, DATE_COLUMNS.get(table))
+        in_use = (old.buckets for old in earlier if old.key == key)
+        enough = (count for count in in_use if count * _ROWS_PER_BUCKET >= rows)
+        count = max(enough, default=bucket_count(rows, spark.sparkContext.defaultParallelism))
+        return Layout(key, buckets or count, DATE_COLUMNS.get(table))
 
     return {table: layout(table) if table in keyed else PLAIN for table in tables}
 
