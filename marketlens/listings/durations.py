@@ -12,6 +12,7 @@ from marketlens.operators import distributions as dist
 from marketlens.operators.correlation import rank_correlations
 from marketlens.operators.ordering import ordered_groups
 from marketlens.operators.ranking import with_tile
+from marketlens.operators.selection import select_counts
 from marketlens.operators.summaries import rate
 from marketlens.sources.scratch import materialize
 
@@ -20,7 +21,8 @@ def duration_profile(sample: DataFrame) -> DataFrame:
     """Price, size and layout of the closed listings, by duration class and region.
 
     A group has one row for each combination of tied modes. Without any room count its rooms mode
-    is null; without any balcony count it has no row.
+    is null; without any balcony count it has no row. Of the prices and areas, only those next to
+    a median are sorted.
     """
     keys = ["duration", "region"]
     measures = ["unit_price", "area", "balconies", "rooms"]
@@ -31,15 +33,18 @@ def duration_profile(sample: DataFrame) -> DataFrame:
         return dist.discrete(measure, 0.5).cast(kind).alias(f"{measure}_median")
 
     def modes(measure: str) -> Column:
-        is_mode = (F.col("measure") == measure) & (F.col("occurrences") == F.col("most"))
-        return F.collect_list(F.when(is_mode, F.col("value").cast("int"))).alias(f"{measure}_mode")
+        mode = F.when(F.col("measure") == measure, F.col("mode"))
+        return F.collect_list(mode).alias(f"{measure}_mode")
 
-    # Counts of rooms and balconies have few values. Other measures are spread by their value.
-    spread = F.when(~F.col("measure").isin("balconies", "rooms"), F.col("value"))
-    most = F.max("occurrences").over(Window.partitionBy(*keys, "measure", spread))
+    # The rows of medians and modes come without occurrences, so they add nothing to the sums.
+    middle = select_counts(counts, keys, [0.5]).drop("occurrences")
+    usual = dist.modes(counts.where(F.col("measure").isin("balconies", "rooms")), keys).select(
+        *keys, "measure", F.col("value").cast("int").alias("mode")
+    )
+    values = counts.unionByName(middle, allowMissingColumns=True)
+    values = values.unionByName(usual, allowMissingColumns=True)
     listings = dist.measured("unit_price")
     price_sum = dist.value_sum("unit_price", "decimal(10,0)")
-    values = dist.cumulate(counts, keys).withColumn("most", most)
     figures = values.groupBy(*keys).agg(
         listings.alias("listings"),
         ratio(price_sum, listings).cast("bigint").alias("unit_price_avg"),
