@@ -1,7 +1,8 @@
 """Removing outliers again and again, without reading all values again and again.
 
-What remains of a group is always an interval. Its values are stored in sorted slices, each with
-its count, mean and squares, and only the two slices at the ends of the interval are ever reread.
+What remains of a group is always an interval. Its values are stored in sorted runs of bounded
+length, each with its count, mean and squares, and a task gets only the two runs at the ends of the
+interval.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from marketlens.operators.ordering import ordered_groups
 from marketlens.sources.scratch import materialize, scratch_tables
 
+# The most values in one stored row, which then takes 8 MB.
+MAX_RUN_VALUES = 1 << 20
+
 _FIGURES = "initial bigint, kept bigint, rounds int, low double, high double, mean double"
 _STATE = ["floor", "ceiling", "initial", "rounds"]
 
@@ -23,15 +27,15 @@ def clip_repeatedly(rows: DataFrame, key: str, value: str, deviations: float) ->
     """Per non-null key, remove values beyond `deviations` from the mean until none is left there.
 
     Returns the key, the counts `initial` and `kept`, the `rounds` that removed something, and the
-    `low`, `high` and `mean` of what is kept. A task does as many rounds as its two end slices
+    `low`, `high` and `mean` of what is kept. A task does as many rounds as its two end runs
     allow, so a group that is small, or has few outliers, is done in one pass.
     """
     kind = rows.schema[key].dataType.simpleString()
     schema = f"{key} {kind}, {_FIGURES}, floor double, ceiling double"
     with scratch_tables() as store:
         values = store(rows.select(key, F.col(value).cast("double").alias("value")))
-        slices = store(_slices(values, key))
-        pending = slices.groupBy(key).agg(
+        runs = store(sorted_runs(values, key))
+        pending = runs.groupBy(key).agg(
             F.min("low").alias("floor"),
             F.max("high").alias("ceiling"),
             F.sum("count").alias("initial"),
@@ -39,17 +43,20 @@ def clip_repeatedly(rows: DataFrame, key: str, value: str, deviations: float) ->
         )
         passes = []
         while not (passes and pending.isEmpty()):
-            groups = _remaining_slices(slices, pending, key).groupBy(key)
+            groups = _remaining_runs(runs, pending, key).groupBy(key)
             passes.append(store(groups.applyInPandas(_clipper(key, deviations), schema)))
             pending = passes[-1].where(F.col("kept").isNull()).select(key, *_STATE)
         settled = reduce(DataFrame.unionByName, passes).where(F.col("kept") > 0)
         return materialize(settled.drop("floor", "ceiling"))
 
 
-def _slices(values: DataFrame, key: str) -> DataFrame:
+def sorted_runs(values: DataFrame, key: str) -> DataFrame:
+    """Each group's `value` column in arrays of bounded length, ascending by `_slice` and `_run`."""
+    groups = ordered_groups(values, [key], ["value"])
+    run = F.ceil(F.row_number().over(groups.within()) / MAX_RUN_VALUES)
     return (
-        ordered_groups(values, [key], ["value"])
-        .rows.groupBy(key, "_slice")
+        groups.rows.withColumn("_run", run)
+        .groupBy(key, "_slice", "_run")
         .agg(
             F.count("*").alias("count"),
             F.avg("value").alias("mean"),
@@ -58,33 +65,35 @@ def _slices(values: DataFrame, key: str) -> DataFrame:
             F.max("value").alias("high"),
             F.collect_list("value").alias("values"),
         )
-        .sortWithinPartitions("_slice")
+        .sortWithinPartitions("_slice", "_run")
     )
 
 
-def _remaining_slices(slices: DataFrame, pending: DataFrame, key: str) -> DataFrame:
-    """The slices that reach into each pending interval; only the first and last have `values`."""
-    group, number = Window.partitionBy(key), F.col("_slice")
+def _remaining_runs(runs: DataFrame, pending: DataFrame, key: str) -> DataFrame:
+    """The runs that reach into each pending interval; only the first and last have `values`."""
+    group, number = Window.partitionBy(key), F.struct("_slice", "_run")
     remaining = (
-        slices.drop("values")
+        runs.drop("values")
         .join(pending, key)
         .where((F.col("high") >= F.col("floor")) & (F.col("low") <= F.col("ceiling")))
         .withColumn("is_end", number.isin(F.min(number).over(group), F.max(number).over(group)))
     )
-    # Slice numbers are a few per shuffle partition. As constants they let the scan skip the rest.
-    ends = [row[0] for row in remaining.where("is_end").select(number).distinct().collect()]
-    contents = slices.where(number.isin(ends)).select(key, number, F.lit(True), "values")
-    place = [key, "_slice", "is_end"]
-    return remaining.join(contents.toDF(*place, "values"), place, "left")
+    # Slices are a few per shuffle partition, and runs are numbered within them. As constants these
+    # numbers let the scan skip the rest.
+    ends = remaining.where("is_end").agg(F.collect_set("_slice"), F.collect_set("_run")).first()
+    at_ends = runs.where(F.col("_slice").isin(ends[0]) & F.col("_run").isin(ends[1]))
+    place = [key, "_slice", "_run", "is_end"]
+    contents = at_ends.withColumn("is_end", F.lit(True)).select(*place, "values")
+    return remaining.join(contents, place, "left")
 
 
 def _clipper(key: str, deviations: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The task function. A closure is sent whole, so executors need not import this package."""
 
-    def clip(slices: pd.DataFrame) -> pd.DataFrame:
-        inner = slices[~slices["is_end"]]
-        values = np.concatenate(list(slices["values"][slices["is_end"]]))
-        floor, ceiling, rounds = (slices[name].iloc[0] for name in ("floor", "ceiling", "rounds"))
+    def clip(runs: pd.DataFrame) -> pd.DataFrame:
+        inner = runs[~runs["is_end"]]
+        values = np.concatenate(list(runs["values"][runs["is_end"]]))
+        floor, ceiling, rounds = (runs[name].iloc[0] for name in ("floor", "ceiling", "rounds"))
         settled = dict.fromkeys(["kept", "low", "high", "mean"])
         while (inner["low"] >= floor).all() and (inner["high"] <= ceiling).all():
             values = values[(values >= floor) & (values <= ceiling)]
@@ -103,7 +112,7 @@ def _clipper(key: str, deviations: float) -> Callable[[pd.DataFrame], pd.DataFra
                 break
             floor, ceiling = max(floor, mean - reach), min(ceiling, mean + reach)
             rounds += 1
-        group = slices[[key, "initial"]].head(1)
+        group = runs[[key, "initial"]].head(1)
         return group.assign(**settled, rounds=rounds, floor=floor, ceiling=ceiling)
 
     return clip

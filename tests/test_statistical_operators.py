@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.listings.queries import city_price_clipping
+from marketlens.operators import clipping
 from marketlens.operators import distributions as dist
-from marketlens.operators.clipping import clip_repeatedly
+from marketlens.operators.clipping import clip_repeatedly, sorted_runs
 from marketlens.operators.joins import look_up
 from marketlens.operators.outliers import Bound, trim_outliers
 from tests.support import run_sql, settings, tuples
@@ -85,7 +86,18 @@ def clip_by_hand(values):
     return initial, len(values), rounds, min(values), max(values), statistics.fmean(values)
 
 
-def test_repeated_clipping_matches_a_loop(spark):
+def test_no_stored_run_outgrows_its_bound_even_if_values_tie(spark, monkeypatch):
+    monkeypatch.setattr(clipping, "MAX_RUN_VALUES", 5)
+    values = [1.0] * 200 + [float(n) for n in range(200)]
+    runs = sorted_runs(grouped(spark, {"hot": values}).withColumnRenamed("x", "value"), "group")
+    arrays = [sorted(array) for *_, array in tuples(runs, "_slice", "_run", "values")]
+    assert max(map(len, arrays)) == 5
+    assert [value for array in sorted(arrays) for value in array] == sorted(values)
+
+
+@pytest.mark.parametrize("run_values", [clipping.MAX_RUN_VALUES, 7])
+def test_repeated_clipping_matches_a_loop(spark, monkeypatch, run_values):
+    monkeypatch.setattr(clipping, "MAX_RUN_VALUES", run_values)
     random = Random(0)
     groups = {
         "single": [5.0],
