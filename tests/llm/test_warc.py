@@ -184,12 +184,22 @@ def test_a_write_that_fails_or_stops_in_its_commit_changes_nothing(spark, tmp_pa
     with pytest.raises(Exception, match="stopped halfway"):
         write(F.when(F.col("id") > 0, F.raise_error("stopped halfway")).otherwise(9), replace=True)
     write(F.col("id") + 10, replace=True)
-    (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
+    max(tmp_path.glob("*/_SUCCESS")).unlink()
     assert held() == [0, 1]
     write(F.col("id") + 20)
     assert held() == [0, 1, 20, 21]
 
 
+def test_a_task_that_outlives_its_aborted_write_adds_nothing(spark, tmp_path):
+    write_warc(spark.range(2).selectExpr("id AS serial_no"), str(tmp_path))
+    # Such a task makes its folder anew, after the next write may have taken the same number.
+    late = tmp_path / f"write-00000001-{'f' * 32}"
+    archive = min(tmp_path.glob("*/*.warc.gz"))
+    late.mkdir()
+    (late / archive.name).write_bytes(archive.read_bytes())
+    assert tuples(read_warc(spark, str(tmp_path), "serial_no bigint")) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_one_large_archive_is_read_by_several_tasks(spark, tmp_path, compress):
     records = spark.range(900, numPartitions=1).selectExpr("id AS serial_no")
