@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
+
 _CONCURRENT_JOBS = 4
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.adaptive.enabled": "true",
+    ADAPTIVE: "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -47,6 +49,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def is_adaptive(spark: SparkSession) -> bool:
+    """Whether the session adapts its plans to the sizes that it measures as they run."""
+    return spark.conf.get(ADAPTIVE).lower() == "true"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))

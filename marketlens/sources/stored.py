@@ -18,13 +18,15 @@ from pyspark.sql.types import StructType
 
 from marketlens.operators.joins import broadcast_if_few, join_null_safe
 from marketlens.operators.ranking import top_per_group
-from marketlens.session import is_local, shuffle_partitions
+from marketlens.session import is_adaptive, is_local, shuffle_partitions
 from marketlens.sources.files import bytes_under, names_in, read_text, write_text
 
 LAYERS_FILE = "_layout"
 
 _WHOLE = "whole"
 _CHANGES = "changes"
+# Every period has buckets of its own, so these multiply the files of a write.
+_BUCKETS_PER_PERIOD = 4
 
 
 class Commit(NamedTuple):
@@ -109,7 +111,8 @@ class KeyedTable(StoredTable):
     must follow from the keys. A lookup opens only the partitions that it touches. An upsert writes
     only the rows it is given, and merges the writes of a partition once `max_layers` have piled
     up. The first write fixes the `buckets`, by default at the session's shuffle partitions, or on
-    one machine at its cores. Null is a key like any other.
+    one machine at its cores. With a `period` they are four, and a large partition is written by
+    several tasks. Null is a key like any other.
     """
 
     def __init__(
@@ -125,7 +128,8 @@ class KeyedTable(StoredTable):
         self._keys = list(keys)
         self._max_layers = max_layers
         cores = spark.sparkContext.defaultParallelism
-        self._buckets = buckets or (cores if is_local(spark) else shuffle_partitions(spark))
+        tasks = cores if is_local(spark) else shuffle_partitions(spark)
+        self._buckets = buckets or (tasks if period is None else _BUCKETS_PER_PERIOD)
         self._period = F.lit(0) if period is None else period
 
     def folders(self) -> list[str]:
@@ -187,7 +191,9 @@ class KeyedTable(StoredTable):
             rows = self._overlay(self._current(layout._replace(layers=merged), piled_up), rows)
         part = self._period.cast("bigint") * layout.buckets + self._bucket(layout)
         placed = rows.withColumns({"_layer": F.lit(commit.batch_no), "_part": part})
-        in_order = placed.hint("rebalance", "_part").sortWithinPartitions("_part", *self._keys)
+        # Without adaptive execution Spark ignores the hint, and each task writes to all partitions.
+        shuffle = "rebalance" if is_adaptive(rows.sparkSession) else "repartition"
+        in_order = placed.hint(shuffle, "_part").sortWithinPartitions("_part", *self._keys)
         in_order.write.partitionBy("_part").parquet(commit.folder)
 
         for entry in names_in(self._spark, commit.folder):

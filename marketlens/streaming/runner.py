@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import local_settings, preferred_settings
+from marketlens.session import ADAPTIVE, is_adaptive, local_settings, preferred_settings
 from marketlens.sources.files import ChangedSourceError, exists, file_versions
 from marketlens.sources.stored import StoredTable
 from marketlens.sources.tables import (
@@ -107,20 +107,25 @@ def run_stream(
     takes the files that are there when it starts. If `publish` `feeds_back` into a source, every
     batch looks for files anew, and the run ends when it finds none.
     """
+    spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_no: int) -> None:
         # State is saved by evaluating the batch in full: exactly once, whatever `publish` does.
         batch.persist().count()
+        # A stream with state turns adaptive execution off, though only its own plan needs that.
+        own = batch.sparkSession
+        was_adaptive = is_adaptive(own)
+        own.conf.set(ADAPTIVE, is_adaptive(spark))
         try:
             publish(batch, batch_no)
         finally:
+            own.conf.set(ADAPTIVE, was_adaptive)
             batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(process)
     if not feeds_back:
         writer = writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts.
-    spark = stream.sparkSession
     with preferred_settings(spark, _STATE_ON_DISK | local_settings(spark)):
         query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     try:

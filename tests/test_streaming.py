@@ -19,6 +19,7 @@ from tests.support import (
     deliver,
     purchase,
     run_sql,
+    settings,
     tallied,
     tuples,
     write_tables,
@@ -184,3 +185,23 @@ def test_a_batch_of_one_row_opens_one_partition_of_the_sessions(spark, tmp_path,
     monkeypatch.setattr(KeyedTable, "read", final_read)
     run_after([(2, datetime(2024, 3, 9))])
     assert len(opened) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "most_files"), [("stream_purchase_sessions", 3 * 4), ("stream_buyer_gaps", 600)]
+)
+def test_a_small_batch_writes_one_file_to_each_of_few_partitions(spark, tmp_path, name, most_files):
+    rows = [purchase(n, n, at=datetime(2024, 1 + n % 3, 5)) for n in range(600)]
+    deliver(tmp_path, "purchases", rows)
+    assert STREAMS[name](spark, tmp_path, f"{tmp_path}/output").count() == 600
+    writes = list((tmp_path / "output" / "published").glob("0*"))
+    assert len(writes) == 3
+    for write in writes:
+        files = list(write.glob("_part=*/*.parquet"))
+        assert len(files) == len({file.parent for file in files}) <= most_files
+
+
+def test_a_partition_gets_one_file_without_adaptive_execution_too(spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        KeyedTable(spark, str(tmp_path), ["id"], buckets=4).upsert(spark.range(0, 400, 1, 8))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4
