@@ -55,7 +55,7 @@ def sorted_runs(values: DataFrame, key: str) -> DataFrame:
     groups = ordered_groups(values, [key], ["value"])
     run = F.ceil(F.row_number().over(groups.within()) / MAX_RUN_VALUES)
     return (
-        groups.rows.withColumn("_run", run)
+        groups.gathered.withColumn("_run", run)
         .groupBy(key, "_slice", "_run")
         .agg(
             F.count("*").alias("count"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import join_null_safe
+from marketlens.operators.partitions import spread, tasks_for
 from marketlens.session import shuffle_partitions
 from marketlens.sources.scratch import materialize, release
 
@@ -29,9 +30,13 @@ _NODE_WIDTH = 1 << _NODE_BITS
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows tagged with their slice. `is_cut` holds for the rows of groups with several slices."""
+    """Rows tagged with their slice. `is_cut` holds for the rows of groups with several slices.
+
+    `gathered` holds the same rows for windows to run on, shuffled into tasks of bounded size.
+    """
 
     rows: DataFrame
+    gathered: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
     is_cut: Column
@@ -74,7 +79,8 @@ def ordered_groups(
     parts = [F.col(part) if isinstance(part, str) else part for part in (*keys, *order)]
     sort_key = F.struct(*(part.alias(f"part_{i}") for i, part in enumerate(parts)))
     group = F.xxhash64(F.struct(*keys))
-    cuts, has_ties = _sample_cuts(rows, sort_key, group)
+    total = rows.count()
+    cuts, has_ties = _sample_cuts(rows, total, sort_key, group)
     if has_ties:
         # More rows tie than fit in a slice. Merge them first, or number them so they can be cut.
         release(cuts)
@@ -89,18 +95,23 @@ def ordered_groups(
         tagged, together = _with_slice(rows, sort_key, cuts), [*keys, "_slice"]
         cut_groups = F.broadcast(cuts.select(F.explode("groups")))
         is_cut = group.isin(cut_groups) if keys else F.lit(True)
+    if distinct and together:
+        tagged = tagged.repartition(*together)
+    gathered = spread(tagged, together, total)
     if distinct:
-        tagged = (tagged.repartition(*together) if together else tagged).distinct()
-    return OrderedGroups(tagged, keys, order, is_cut)
+        tagged = gathered = gathered.distinct()
+    return OrderedGroups(tagged, gathered, keys, order, is_cut)
 
 
-def _sample_cuts(rows: DataFrame, sort_key: Column, group: Column) -> tuple[DataFrame | None, bool]:
+def _sample_cuts(
+    rows: DataFrame, total: int, sort_key: Column, group: Column
+) -> tuple[DataFrame | None, bool]:
     """Evenly spaced sort keys in the groups that outgrow a slice, and whether any two are equal.
 
     They are stored in one row, as the levels of a search tree beside the list of their `groups`.
     """
-    total = rows.count()
-    least, most = (each * shuffle_partitions(rows.sparkSession) for each in _SLICES_PER_PARTITION)
+    partitions = max(shuffle_partitions(rows.sparkSession), tasks_for(total))
+    least, most = (each * partitions for each in _SLICES_PER_PARTITION)
     wanted = max(least, min(most, _PLENTY_OF_SLICES))
     slices = min(total // MIN_SLICE_ROWS, wanted, _NODE_WIDTH**_TREE_LEVELS)
     if slices < 3:

@@ -26,7 +26,7 @@ def with_running_total(
         total: F.sum(weight).over(within.rowsBetween(*_ALL)),
     }
     return groups.carry(
-        groups.rows.withColumns(local_sums),
+        groups.gathered.withColumns(local_sums),
         groups.summarise(groups.rows, F.sum(weight).alias("_weight")),
         F.sum("_weight").over(across.rowsBetween(*_EARLIER)).alias("_earlier"),
         F.sum("_weight").over(across.rowsBetween(*_ALL)).alias("_all"),
@@ -40,7 +40,7 @@ def with_running_total(
 def with_previous(groups: OrderedGroups, value: str, name: str) -> DataFrame:
     """Add the `value` of the group's previous row as `name`, null on its first row."""
     within = groups.within()
-    local = groups.rows.withColumns(
+    local = groups.gathered.withColumns(
         {name: F.lag(value).over(within), "_row": F.row_number().over(within)}
     )
     last = F.max_by(value, F.struct(*groups.order))
