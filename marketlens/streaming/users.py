@@ -4,13 +4,14 @@ A very active account must not send all its rows to one task. So each batch is f
 small summaries, before the shuffle, and only these are merged with what is known of the same users.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -23,16 +24,20 @@ from marketlens.purchases.terms import (
     money_total,
     paid_amount,
 )
+from marketlens.session import local_settings, preferred_settings, shuffle_partitions
+from marketlens.sources.files import names_in, write_text
 from marketlens.sources.stored import KeyedTable
 from marketlens.streaming.runner import first_arrivals, run_stream
 
 # Tasks see times as counts of this tick, which no time zone can shift.
 _TICK = timedelta(microseconds=1)
-# A user's pace. Only the earliest paid times can ever be the one at which they qualify.
+# A mark is a user's `tick`, with these counts of the rows that it stands for.
+_COUNTS = ["purchases", "positive_purchases"]
 _PACE = (
     "purchases bigint, positive_purchases bigint, first bigint, last bigint, "
-    "earliest_paid array<bigint>"
+    "is_regular boolean, qualified bigint"
 )
+_GROUPS_PER_PARTITION = 8
 
 
 def buyer_gaps(
@@ -40,7 +45,9 @@ def buyer_gaps(
 ) -> DataFrame:
     """Each user's mean days between purchases, and the moment they became a regular buyer.
 
-    Each user's pace lies in Spark's state store, so a batch reads and publishes only its own users.
+    The paces lie in Spark's state store, in groups of users, since a call of Python for each user
+    would cost far more than the work. A batch reads only its users' groups, and publishes only its
+    own users.
     """
     published = KeyedTable(purchases.sparkSession, f"{folder}/published", ["user_id"])
 
@@ -50,13 +57,15 @@ def buyer_gaps(
     timed = purchases.where(filled("user_id", "purchased_at")).select(
         "user_id",
         time_slot(F.col("purchased_at"), _TICK).alias("tick"),
-        is_paid().eqNullSafe(True).alias("is_paid"),
+        F.lit(1).cast("bigint").alias("purchases"),
+        is_paid().eqNullSafe(True).cast("bigint").alias("positive_purchases"),
     )
     first_on, last_on = (moment(F.col(end)).cast("date") for end in ("first", "last"))
-    changed = _merged_paces(_partial_paces(timed, min_purchases), min_purchases).select(
+    groups = _user_groups(purchases.sparkSession, folder)
+    changed = _merged_paces(_partial_paces(timed, min_purchases), min_purchases, groups).select(
         "user_id",
         "positive_purchases",
-        moment(F.get("earliest_paid", min_purchases - 1)).alias("qualified_at"),
+        F.when(F.col("is_regular"), moment(F.col("qualified"))).alias("qualified_at"),
         last_on.alias("last_on"),
         mean_gap_days(first_on, last_on, F.col("purchases")).alias("gap_days"),
     )
@@ -89,45 +98,90 @@ def sessions(purchases: DataFrame, folder: str, gap: timedelta = SESSION_GAP) ->
     return live(published.read())
 
 
-def _partial_paces(timed: DataFrame, min_purchases: int) -> DataFrame:
-    """The pace of each user within each Arrow batch of purchases, without a shuffle."""
+def _user_groups(spark: SparkSession, folder: str) -> int:
+    """The number of groups in the state. The first run fixes it, as it does their partitions."""
+    if recorded := names_in(spark, f"{folder}/user_groups"):
+        return int(recorded[0])
+    with preferred_settings(spark, local_settings(spark)):
+        groups = _GROUPS_PER_PARTITION * shuffle_partitions(spark)
+    write_text(spark, f"{folder}/user_groups/{groups}")
+    return groups
+
+
+def _partial_paces(marks: DataFrame, min_purchases: int) -> DataFrame:
+    """The marks that tell each user's pace within each Arrow batch, without a shuffle."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in filter(len, batches):
-            batch = batch.sort_values(["user_id", "tick"])
-            paces = batch.groupby("user_id", as_index=False).agg(
-                purchases=("tick", "size"),
-                positive_purchases=("is_paid", "sum"),
-                first=("tick", "min"),
-                last=("tick", "max"),
-            )
-            paid = batch["tick"][batch["is_paid"]].to_numpy()
-            by_user = np.split(paid, paces["positive_purchases"].cumsum().to_numpy()[:-1])
-            earliest = pd.Series([ticks[:min_purchases] for ticks in by_user], dtype=object)
-            yield paces.assign(earliest_paid=earliest)
-
-    return timed.mapInPandas(summarise, f"user_id {dict(timed.dtypes)['user_id']}, {_PACE}")
-
-
-def _merged_paces(partial_paces: DataFrame, min_purchases: int) -> DataFrame:
+            yield _thinned([batch], min_purchases)
+
+    return marks.mapInPandas(summarise, marks.schema)
+
+
+def _merged_paces(partial_paces: DataFrame, min_purchases: int, groups: int) -> DataFrame:
     """The whole pace so far of each user in a batch."""
-    columns = partial_paces.columns
 
     def merge(
-        key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+        _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
+        arrived = []
         for batch in batches:
-            paces = [pace[1:] for pace in zip(*(batch[name].tolist() for name in columns))]
-            rows, paid, firsts, lasts, ticks = zip(*paces, *([state.get] if state.exists else []))
-            earliest = sorted(int(tick) for some in ticks for tick in some)[:min_purchases]
-            state.update((sum(rows), sum(paid), min(firsts), max(lasts), earliest))
-        yield pd.DataFrame([(*key, *state.get)], columns=columns)
-
-    return partial_paces.groupBy("user_id").applyInPandasWithState(
-        merge, partial_paces.schema, _PACE, "update", GroupStateTimeout.NoTimeout
+            arrived.append(batch.drop(columns="group"))
+            if sum(map(len, arrived)) > 4 * len(arrived[0]):
+                arrived = [_thinned(arrived, min_purchases)]
+        known = [pa.ipc.deserialize_pandas(*state.get, use_threads=False)] if state.exists else []
+        marks = _thinned([*known, *arrived], min_purchases)
+        packed = pa.ipc.serialize_pandas(marks, nthreads=1, preserve_index=False)
+        state.update((packed.to_pybytes(),))
+        changed = marks["user_id"].isin(pd.concat(part["user_id"] for part in arrived))
+        yield _paces(marks[changed], min_purchases)
+
+    schema = f"user_id {dict(partial_paces.dtypes)['user_id']}, {_PACE}"
+    grouped = partial_paces.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(groups)))
+    return grouped.groupBy("group").applyInPandasWithState(
+        merge, schema, "marks binary", "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def _thinned(parts: Iterable[pd.DataFrame], min_purchases: int) -> pd.DataFrame:
+    """Each user's first, last and earliest paid marks, in order. The rest count with the next one.
+
+    Only the earliest paid times can ever be the one at which a user qualifies.
+    """
+    marks = pd.concat(parts, ignore_index=True)
+    marks = marks.take(np.lexsort((marks["tick"], pd.factorize(marks["user_id"])[0])))
+    firsts, lasts, paid, paid_before = _places(marks)
+    kept = (paid > 0) & (paid_before < min_purchases)
+    kept[firsts] = kept[lasts] = True
+    counts = {name: np.diff(marks[name].to_numpy().cumsum()[kept], prepend=0) for name in _COUNTS}
+    return marks[kept].assign(**counts)
+
+
+def _paces(marks: pd.DataFrame, min_purchases: int) -> pd.DataFrame:
+    """One row for each user of some thinned marks."""
+    firsts, lasts, paid, paid_before = _places(marks)
+    ticks = marks["tick"].to_numpy()
+    qualifies = (paid_before < min_purchases) & (paid_before + paid >= min_purchases)
+    return pd.DataFrame(
+        {
+            "user_id": marks["user_id"].to_numpy()[firsts],
+            **{name: np.add.reduceat(marks[name].to_numpy(), firsts) for name in _COUNTS},
+            "first": ticks[firsts],
+            "last": ticks[lasts],
+            "is_regular": np.logical_or.reduceat(qualifies, firsts),
+            "qualified": np.add.reduceat(ticks * qualifies, firsts),
+        }
     )
 
 
+def _places(marks: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each user's first and last place in sorted marks, and their paid rows in and before each."""
+    users, paid = marks["user_id"].to_numpy(), marks["positive_purchases"].to_numpy()
+    edges = np.flatnonzero(np.r_[True, users[1:] != users[:-1], True])
+    firsts, before = edges[:-1], paid.cumsum() - paid
+    return firsts, edges[1:] - 1, paid, before - np.repeat(before[firsts], np.diff(edges))
+
+
 def _short_spans(batch: DataFrame, gap: timedelta) -> DataFrame:
     """Sum up each user's time slots of length `gap`, none of which can hold two sessions."""
     return (

@@ -7,10 +7,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
+from marketlens.catalog import defining_sql
 from marketlens.sources.stored import StoredTable
-from marketlens.sources.tables import table_path
+from marketlens.sources.tables import COLUMNS, table_path
 from marketlens.streaming import lookups, queries
-from tests.support import arrow_table, deliver, plan_metric, purchase, stopping, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    deliver,
+    plan_metric,
+    purchase,
+    run_sql,
+    settings,
+    stopping,
+    tuples,
+)
 
 KEYS = 5000
 ONE_PERCENT = range(0, KEYS, 100)
@@ -113,3 +124,21 @@ def test_later_purchases_see_changed_added_and_removed_players(spark, tmp_path):
     ]
     entries = spark.read.parquet(f"{tmp_path}/output/entries", recursiveFileLookup=True)
     assert entries.count() == 3 + 1 + 4
+
+
+def test_paces_are_merged_in_groups_that_outlast_a_change_of_partitions(spark, tmp_path, started):
+    def run_after(rows):
+        deliver(tmp_path, "purchases", rows)
+        found = queries.stream_buyer_gaps(spark, tmp_path, f"{tmp_path}/output")
+        assert_same_rows(found, run_sql(tmp_path, defining_sql(queries.stream_buyer_gaps)))
+
+    def regulars(month):
+        moments = (datetime(2024, month, 1 + n % 28, microsecond=n % 11) for n in range(900))
+        return [purchase(n, n % 19, amount=str(n % 3), at=at) for n, at in enumerate(moments)]
+
+    for table in COLUMNS.keys() - {"purchases"}:
+        deliver(tmp_path, table, [])
+    run_after([purchase(n, n) for n in range(KEYS)] + regulars(6))
+    assert rows_touched(started[-1])[1] < KEYS / 10
+    with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        run_after(regulars(3)[:300])
