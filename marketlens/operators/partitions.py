@@ -5,12 +5,16 @@ of them, which take gigabytes in a hash table or a sort. Here tasks are sized by
 """
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 TASK_ROWS = 500_000
 
+# The files of a bucketed table carry the number of their bucket.
+_BUCKET_FILE = re.compile(r"_\d{5,}\.c\d+[^/]*$")
+
 
 def tasks_for(size: int) -> int:
     """The number of tasks that `size` rows need."""
@@ -27,3 +31,14 @@ def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     if tasks <= 1 or not keys:
         return rows
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def spread_by_id(rows: DataFrame, identifier: str) -> DataFrame:
+    """`spread` stored rows by a nearly unique id, unless they lie in buckets already.
+
+    Grouping by such an id before the shuffle would hold a scan's whole task, and save nothing.
+    """
+    files = rows.inputFiles()
+    if files and _BUCKET_FILE.search(files[0]):
+        return rows
+    return spread(rows, [identifier], rows.count())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import ceil_quotient, share
 from marketlens.operators.ordering import ordered_groups
+from marketlens.operators.partitions import spread_by_id
 from marketlens.operators.ranking import with_dense_ranks, with_position, with_tile_scores
 from marketlens.operators.summaries import overall
 from marketlens.purchases.terms import (
@@ -33,7 +34,8 @@ def player_summary(players: DataFrame, segments: DataFrame, purchases: DataFrame
         "spend": money_total(paid_amount()),
     }
     per_user = (
-        purchases.groupBy("txn_id", "user_id", "item_id", "amount", purchased_on().alias("day"))
+        spread_by_id(purchases, "txn_id")
+        .groupBy("txn_id", "user_id", "item_id", "amount", purchased_on().alias("day"))
         .agg(F.count("*").alias("copies"))
         .groupBy("user_id")
         .agg(

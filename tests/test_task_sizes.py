@@ -1,11 +1,14 @@
 """Steps that hold their rows in memory get more tasks, not larger ones, as the data grows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.catalog import defining_sql, jobs
 from marketlens.operators import partitions
-from tests.support import assert_same_rows, run_sql
+from marketlens.purchases.buyers import player_summary
+from tests.support import assert_same_rows, frame, plan_of, purchase, run_sql
 
 pytestmark = pytest.mark.usefixtures("large_data_paths")
 
@@ -31,3 +34,20 @@ def largest_task(rows):
 @pytest.mark.parametrize("name", ["purchase_amount_tiles", "purchase_gaps"])
 def test_slices_are_not_merged_into_large_tasks(spark, small_dir, name):
     assert largest_task(checked(spark, small_dir, name)) < 4 * TASK_ROWS
+
+
+def id_tasks(rows):
+    """The numbers of tasks that a plan fixes for its shuffles by transaction."""
+    shuffle = r"hashpartitioning\(txn_id#\w+, (\d+)\), REPARTITION_BY_NUM"
+    return [int(tasks) for tasks in re.findall(shuffle, plan_of(rows))]
+
+
+@pytest.mark.parametrize("tasks", [300, 600])
+def test_a_summary_counts_copies_in_tasks_of_one_size(spark, tasks):
+    log = frame(spark, "purchases", map(purchase, range(tasks * TASK_ROWS)))
+    players, segments = frame(spark, "players", [(1, 1, 1)]), frame(spark, "segments", [])
+    assert id_tasks(player_summary(players, segments, log)) == [tasks]
+
+
+def test_a_summary_is_the_same_in_small_tasks(spark, awkward_dir):
+    checked(spark, awkward_dir, "player_purchase_summary")
