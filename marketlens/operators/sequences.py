@@ -72,7 +72,7 @@ def with_runs(
     starts = (F.col("_row") == 1) | breaks(F.col("_previous"), F.col(value))
     in_run = groups.within("_run").rowsBetween(*_SO_FAR)
     local = (
-        groups.rows.withColumns(
+        groups.gathered.withColumns(
             {"_row": F.row_number().over(within), "_previous": F.lag(value).over(within)}
         )
         .withColumn("_run", F.count_if(starts).over(within.rowsBetween(*_SO_FAR)))

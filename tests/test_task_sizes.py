@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.catalog import defining_sql, jobs
 from marketlens.operators import partitions
 from marketlens.purchases.buyers import player_summary
-from tests.support import assert_same_rows, frame, plan_of, purchase, run_sql
+from tests.support import assert_same_rows, frame, plan_of, purchase, run_sql, write_tables
 
 pytestmark = pytest.mark.usefixtures("large_data_paths")
 
@@ -51,3 +51,8 @@ def test_a_summary_counts_copies_in_tasks_of_one_size(spark, tasks):
 
 def test_a_summary_is_the_same_in_small_tasks(spark, awkward_dir):
     checked(spark, awkward_dir, "player_purchase_summary")
+
+
+def test_one_long_session_is_numbered_by_many_small_tasks(spark, tmp_path):
+    data_dir = write_tables(tmp_path, purchases=map(purchase, range(20 * TASK_ROWS)))
+    assert largest_task(checked(spark, data_dir, "purchase_sessions")) < 4 * TASK_ROWS
