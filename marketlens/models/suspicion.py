@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import share
-from marketlens.purchases.terms import is_free, is_paid, money_total, paid_amount
-from marketlens.quality.cheating import account_transactions, count_evidence, count_excess
+from marketlens.quality.cheating import (
+    account_days,
+    account_transactions,
+    count_evidence,
+    count_excess,
+)
 from marketlens.sources.scratch import materialize, scratch_tables
 
 # Each habit's signal: the figure it is about, and the count of observations behind that figure.
@@ -51,9 +55,9 @@ def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float
     busy day or one odd purchase is not enough. The score is the root of their summed squares.
     """
     with scratch_tables() as store:
-        rows = store(account_transactions(purchases))
-        evidence = count_evidence(rows, store).drop("transactions")
-        accounts = materialize(_accounts(rows).join(evidence, "user_id"))
+        days = account_days(store(account_transactions(purchases)), store)
+        evidence = count_evidence(days, store).drop("transactions")
+        accounts = materialize(_accounts(days).join(evidence, "user_id"))
     signals = _signals(accounts)
     score = F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in signals))
     strongest = F.greatest(*map(_named_signal, signals))
@@ -68,16 +72,7 @@ def suspicion_scores(purchases: DataFrame, players: DataFrame, threshold: float
     )
 
 
-def _accounts(rows: DataFrame) -> DataFrame:
-    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("purchased_at"))
-    days = rows.groupBy("user_id", "day").agg(
-        F.count("*").alias("transactions"),
-        F.count_if(is_paid()).alias("paid"),
-        F.count_if(is_free()).alias("zero_amounts"),
-        F.count_if(F.col("amount") < 0).alias("negative_amounts"),
-        money_total(paid_amount()).alias("spend"),
-        F.bit_count(F.bit_or(hour_bit)).alias("hours"),
-    )
+def _accounts(days: DataFrame) -> DataFrame:
     return days.groupBy("user_id").agg(
         F.sum("transactions").alias("transactions"),
         F.count("day").alias("active_days"),

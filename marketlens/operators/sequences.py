@@ -54,6 +54,28 @@ def with_previous(groups: OrderedGroups, value: str, name: str) -> DataFrame:
     )
 
 
+def with_preceding(groups: OrderedGroups, value: str, names: Sequence[str]) -> DataFrame:
+    """Like `with_previous` for several rows back in one pass, the nearest as the first name."""
+    within, across, row = groups.within(), groups.across(), F.col("_row")
+    steps = {name: step for step, name in enumerate(names, 1)}
+    lags = {name: F.lag(value, step).over(within) for name, step in steps.items()}
+    local = groups.gathered.withColumns({**lags, "_row": F.row_number().over(within)})
+    tail = F.slice(F.array(value, *names), 1, F.least(row, F.lit(len(names))))
+    # A slice may have a single row, so as many slices back can matter as rows.
+    tails = F.array(*(F.lag("_tail", step).over(across) for step in steps.values()))
+    return groups.carry(
+        local,
+        groups.summarise(local, F.max_by(tail, row).alias("_tail")),
+        F.flatten(F.array_compact(tails)).alias("_carried"),
+    ).select(
+        *groups.columns,
+        *(
+            F.when(row <= step, F.get("_carried", step - row)).otherwise(F.col(name)).alias(name)
+            for name, step in steps.items()
+        ),
+    )
+
+
 def with_runs(
     groups: OrderedGroups,
     value: str,

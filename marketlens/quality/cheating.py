@@ -9,11 +9,20 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.conditions import filled
 from marketlens.functions.numbers import share
-from marketlens.operators.distributions import discrete, distribution
+from marketlens.operators.distributions import discrete
 from marketlens.operators.joins import look_up
-from marketlens.operators.sequences import with_previous
+from marketlens.operators.selection import around_percentiles
+from marketlens.operators.sequences import with_preceding
 from marketlens.operators.summaries import overall
-from marketlens.purchases.terms import is_free, is_paid, purchased_on, transactions, user_timelines
+from marketlens.purchases.terms import (
+    is_free,
+    is_paid,
+    money_total,
+    paid_amount,
+    purchased_on,
+    transactions,
+    user_timelines,
+)
 from marketlens.sources.scratch import Store, materialize, scratch_tables
 
 # Each kind of cheating, and the count of the transactions that show it.
@@ -33,7 +42,8 @@ def cheating_kinds(purchases: DataFrame, threshold: float = 2.0) -> DataFrame:
     would have in as many transactions. From `threshold` on, that count names the kind.
     """
     with scratch_tables() as store:
-        accounts = materialize(count_evidence(store(account_transactions(purchases)), store))
+        days = account_days(store(account_transactions(purchases)), store)
+        accounts = materialize(count_evidence(days, store))
     signals = []
     for kind, count in _EVIDENCE.items():
         usual_rate = overall(accounts, F.avg(F.col(count) / F.col("transactions")))
@@ -50,37 +60,56 @@ def count_excess(count: str, usual_rate: Column | float | None) -> Column:
 
 
 def account_transactions(purchases: DataFrame) -> DataFrame:
-    """Each transaction that has a user, once, with its `day`."""
-    return transactions(purchases.where(filled("user_id"))).withColumn("day", purchased_on())
-
-
-def count_evidence(rows: DataFrame, store: Store) -> DataFrame:
-    """Per account: its stored `account_transactions`, and those that show each kind of cheating."""
-    amounts = distribution(rows.where(is_paid() & filled("item_id")), ["item_id"], ["amount"])
-    quartiles = [discrete("amount", 0.25).alias("low"), discrete("amount", 0.75).alias("high")]
-    prices = store(amounts.groupBy("item_id").agg(*quartiles))
-    others_taking = F.zeroifnull(share(F.sum("took") - 1, F.count("*") - 1))
-    days = store(
-        rows.where(filled("day"))
-        .groupBy("day", "user_id")
-        .agg((F.count_if(is_free()) > 0).cast("int").alias("took"))
-        .groupBy("day")
-        .agg((others_taking >= _GIVEAWAY_SHARE).alias("is_giveaway"))
-    )
+    """Each transaction that has a user, once."""
+    return transactions(purchases.where(filled("user_id")))
+
+
+def account_days(rows: DataFrame, store: Store) -> DataFrame:
+    """Sum up stored `account_transactions` by account and `day`, in one pass along each history."""
+    paid = rows.where(is_paid() & filled("item_id"))
+    amounts = around_percentiles(paid, ["item_id"], ["amount"], [0.25, 0.75])
+    low, high = discrete("amount", 0.25) / _PRICE_FACTOR, discrete("amount", 0.75) * _PRICE_FACTOR
+    prices = store(amounts.groupBy("item_id").agg(low.alias("low"), high.alias("high")))
+    steps = with_preceding(user_timelines(rows), "purchased_at", ["previous_at", "earlier_at"])
     pause = F.timestamp_diff("millisecond", "previous_at", "purchased_at")
-    followed = with_previous(user_timelines(rows), "purchased_at", "previous_at")
-    paused = store(followed.withColumn("pause", pause))
-    steps = with_previous(user_timelines(paused), "pause", "previous_pause")
+    previous_pause = F.timestamp_diff("millisecond", "earlier_at", "previous_at")
 
-    is_even = F.abs(share(F.col("pause"), F.col("previous_pause")) - 1) <= _PAUSE_TOLERANCE
-    is_fair = F.col("amount").between(F.col("low") / _PRICE_FACTOR, F.col("high") * _PRICE_FACTOR)
-    return (
-        look_up(look_up(steps, prices, ["item_id"]), days, ["day"])
-        .groupBy("user_id")
+    is_even = F.abs(share(pause, previous_pause) - 1) <= _PAUSE_TOLERANCE
+    is_fair = F.col("amount").between(F.col("low"), F.col("high"))
+    hour_bit = F.call_function("shiftleft", F.lit(1), F.hour("purchased_at"))
+    return store(
+        look_up(steps, prices, ["item_id"])
+        .groupBy("user_id", purchased_on().alias("day"))
         .agg(
             F.count("*").alias("transactions"),
+            F.count_if(is_paid()).alias("paid"),
+            F.count_if(is_free()).alias("zero_amounts"),
+            F.count_if(F.col("amount") < 0).alias("negative_amounts"),
             F.count_if(is_even).alias("even_pauses"),
-            F.count_if(is_free() & ~F.col("is_giveaway")).alias("unearned"),
             F.count_if(is_paid() & ~is_fair).alias("mispriced"),
+            money_total(paid_amount()).alias("spend"),
+            F.bit_count(F.bit_or(hour_bit)).alias("hours"),
+        )
+    )
+
+
+def count_evidence(days: DataFrame, store: Store) -> DataFrame:
+    """Per account of the `account_days`: its transactions, and those that show each cheating."""
+    took = F.count_if(F.col("zero_amounts") > 0)
+    others_taking = F.zeroifnull(share(took - 1, F.count("*") - 1))
+    calendar = store(
+        days.where(filled("day"))
+        .groupBy("day")
+        .agg((others_taking >= _GIVEAWAY_SHARE).alias("is_giveaway"))
+    )
+    unearned = F.when(~F.col("is_giveaway"), F.col("zero_amounts")).otherwise(0)
+    return (
+        look_up(days, calendar, ["day"])
+        .groupBy("user_id")
+        .agg(
+            F.sum("transactions").alias("transactions"),
+            F.sum("even_pauses").alias("even_pauses"),
+            F.sum(unearned).alias("unearned"),
+            F.sum("mispriced").alias("mispriced"),
         )
     )

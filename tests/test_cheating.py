@@ -1,6 +1,13 @@
 """The kinds of cheating agree with the moderators' opinions, which the job never sees."""
 
+from datetime import datetime, timedelta
+from unittest.mock import Mock
+
+import pytest
+
 from marketlens.models.suspicion import suspicion_scores
+from marketlens.operators import ordering
+from marketlens.quality import cheating
 from marketlens.quality.cheating import cheating_kinds
 from marketlens.quality.queries import held_account_kinds
 from marketlens.sources.tables import read_table
@@ -30,3 +37,15 @@ def test_an_account_of_unknown_times_and_amounts_is_cleared(spark):
     rows = [*[purchase(1, item_id=None, amount=None, at=None)] * 2, purchase(2, user_id=None)]
     found = cheating_kinds(frame(spark, "purchases", rows))
     assert tuples(found) == [(1, 1, 0, 0, 0, 0, "cleared")]
+
+
+@pytest.mark.parametrize("slice_rows", [2, 1000])
+def test_even_pauses_are_counted_in_one_pass_along_a_history(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", slice_rows)
+    monkeypatch.setattr(cheating, "user_timelines", Mock(wraps=cheating.user_timelines))
+    minutes = [0, 10, 20, 30, 31, 32, 90, 90, 90, 100, 110]
+    noon = datetime(2024, 1, 1, 12)
+    rows = [purchase(n, at=noon + timedelta(minutes=after)) for n, after in enumerate(minutes)]
+    found = cheating_kinds(frame(spark, "purchases", [*rows, purchase(99, at=None)]))
+    assert tuples(found, "transactions", "even_pauses") == [(12, 4)]
+    assert cheating.user_timelines.call_count == 1
