@@ -17,6 +17,10 @@ _SAMPLE_FRACTION = 0.01
 _MIN_BUSY_ROWS = 20
 # A key is salted so that no salt has more than this fraction of an even partition.
 _PARTITION_FILL = 0.25
+# A screen is a table of blocks of 64-bit words, with at most 16 MB of bits.
+_BLOCK_WORDS = 16
+_MAX_BLOCKS = 1 << 17
+_BITS_PER_KEY = (2, 16)
 
 
 def join_null_safe(
@@ -38,6 +42,31 @@ def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if is_few(rows) else table
 
 
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those whose `keys` may be among the `wanted`, and those that cannot be.
+
+    Only the first part need be shuffled for a join. Each wanted key sets one bit by its hash, and
+    the bits are broadcast. If the keys are few enough to be broadcast themselves, or would set too
+    many bits, all rows are in the first part. Both inputs should be stored tables.
+    """
+    count, block_bits = wanted.count(), 64 * _BLOCK_WORDS
+    least, enough = (math.ceil(count * bits / block_bits) for bits in _BITS_PER_KEY)
+    hash_alike = rows.select(*keys).dtypes == wanted.select(*keys).dtypes
+    if is_few(count) or least > _MAX_BLOCKS or not hash_alike:
+        return rows, rows.limit(0)
+
+    code = F.xxhash64(*keys)
+    bit = F.pmod(code, F.lit(64)).cast("int")
+    word = F.pmod(F.shiftright(code, 8), F.lit(_BLOCK_WORDS)).cast("int")
+    block = F.pmod(F.shiftright(code, 16), F.lit(min(enough, _MAX_BLOCKS)))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = (F.bit_or(F.when(word == number, mask).otherwise(0)) for number in range(_BLOCK_WORDS))
+    blocks = wanted.groupBy(block.alias("_block")).agg(F.array(*words).alias("_words"))
+    marked = rows.join(F.broadcast(blocks), block == F.col("_block"), "left")
+    is_set = F.zeroifnull(F.getbit(F.get("_words", word), bit)) == 1
+    return marked.where(is_set).select(*rows.columns), marked.where(~is_set).select(*rows.columns)
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,

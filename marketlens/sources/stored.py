@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.operators.joins import broadcast_if_few, join_null_safe
+from marketlens.operators.joins import broadcast_if_few, join_null_safe, screen
 from marketlens.operators.ranking import top_per_group
 from marketlens.session import is_adaptive, is_local, shuffle_partitions
 from marketlens.sources.files import bytes_under, names_in, read_text, write_text
@@ -155,7 +155,8 @@ class KeyedTable(StoredTable):
         # Files are sorted by key, so their statistics let the scan skip all outside this range.
         key = F.col(self._keys[0])
         near = stored.where(key.between(*rows.agg(F.min(key), F.max(key)).first()))
-        return self._latest(near.join(wanted, self._keys, "left_semi"))
+        likely, _ = screen(near, rows, self._keys)
+        return self._latest(likely.join(wanted, self._keys, "left_semi"))
 
     def read_near(
         self, rows: DataFrame, first_period: Column, narrow: Callable[[DataFrame], DataFrame]
@@ -229,7 +230,11 @@ class KeyedTable(StoredTable):
         """The rows of some partitions. Only their later, smaller layers need sorting out."""
         base = self._scan(layout, ((part, layout.layers[part][0]) for part in parts)).drop("_layer")
         later = [(part, name) for part in parts for name in layout.layers[part][1:]]
-        return self._overlay(base, self._latest(self._scan(layout, later))) if later else base
+        if not later:
+            return base
+        changes = self._scan(layout, later)
+        likely, untouched = screen(base, changes, self._keys)
+        return self._overlay(likely, self._latest(changes)).unionByName(untouched)
 
     def _latest(self, layers: DataFrame) -> DataFrame:
         latest = top_per_group(layers, self._keys, [F.desc("_layer")], 1, "_place")

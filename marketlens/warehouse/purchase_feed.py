@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.labels import first_label
 from marketlens.functions.parsing import parse_amount, parse_moment
+from marketlens.operators.joins import screen
 from marketlens.operators.ranking import top_per_group
 from marketlens.purchases.terms import transactions
 from marketlens.sources.scratch import scratch_tables
@@ -70,8 +71,9 @@ def merge_feed(purchases: DataFrame, purchase_feed: DataFrame, folder: str) -> D
 
 
 def _with_outcome(winners: DataFrame, purchases: DataFrame) -> DataFrame:
+    likely, _ = screen(purchases, winners, ["txn_id"])
     originals = (
-        transactions(purchases)
+        transactions(likely)
         .join(winners, "txn_id", "left_semi")
         .select("txn_id", F.struct(*_VALUES).alias("original"))
     )
