@@ -14,6 +14,7 @@ from marketlens.functions.conditions import filled
 from marketlens.functions.labels import recode
 from marketlens.functions.numbers import MONEY_TOTAL, share
 from marketlens.operators.ordering import OrderedGroups, ordered_groups
+from marketlens.operators.partitions import spread_by_id
 
 # Paid purchases from which a buyer counts as regular.
 REGULAR_PURCHASES = 25
@@ -73,8 +74,8 @@ def mean_amount() -> Column:
 
 
 def transactions(purchases: DataFrame) -> DataFrame:
-    """Each transaction once."""
-    return purchases.dropDuplicates(["txn_id"])
+    """Each transaction once. The purchases are counted first, to size the tasks."""
+    return spread_by_id(purchases, "txn_id").dropDuplicates(["txn_id"])
 
 
 def buyer_transactions(purchases: DataFrame) -> DataFrame:

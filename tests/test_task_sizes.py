@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.catalog import defining_sql, jobs
 from marketlens.operators import partitions
 from marketlens.purchases.buyers import player_summary
+from marketlens.purchases.terms import transactions
 from tests.support import assert_same_rows, frame, plan_of, purchase, run_sql, write_tables
 
 pytestmark = pytest.mark.usefixtures("large_data_paths")
@@ -56,3 +57,9 @@ def test_a_summary_is_the_same_in_small_tasks(spark, awkward_dir):
 def test_one_long_session_is_numbered_by_many_small_tasks(spark, tmp_path):
     data_dir = write_tables(tmp_path, purchases=map(purchase, range(20 * TASK_ROWS)))
     assert largest_task(checked(spark, data_dir, "purchase_sessions")) < 4 * TASK_ROWS
+
+
+def test_a_ledger_drops_copies_in_small_tasks(spark, tmp_path):
+    log = [purchase(n // 2, amount=str(n // 100)) for n in range(20 * TASK_ROWS)]
+    assert largest_task(transactions(frame(spark, "purchases", log))) < TASK_ROWS
+    checked(spark, write_tables(tmp_path, purchases=log), "purchase_ledger_export")
