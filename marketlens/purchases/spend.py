@@ -7,6 +7,7 @@ from marketlens.functions.conditions import filled
 from marketlens.functions.dates import month_start
 from marketlens.functions.labels import first_label
 from marketlens.functions.numbers import MONEY_TOTAL
+from marketlens.operators.partitions import spread
 from marketlens.purchases.terms import (
     buyer_transactions,
     is_paid,
@@ -29,10 +30,13 @@ def sales_cube(purchases: DataFrame, players: DataFrame) -> DataFrame:
         .withColumn("month_start", month_start(F.col("purchased_at")))
         .groupBy("user_id", "month_start", "item_id")
         .agg(F.count("*").alias("transactions"), money_total("amount").alias("spend"))
-        .join(players.withColumn("payer_group", payer_group()), "user_id")
     )
-    player = ["segment_id", "payer_group"]
-    by_user = _subtotals(bought, ["user_id", *player], {"month_start": 8, "item_id": 1}, sums)
+    player, weights = ["segment_id", "payer_group"], {"month_start": 8, "item_id": 1}
+    # A task holds each of its rows once for every subtotal.
+    registered = spread(bought, ["user_id"], purchases.count() * 2 ** len(weights)).join(
+        players.withColumn("payer_group", payer_group()), "user_id"
+    )
+    by_user = _subtotals(registered, ["user_id", *player], weights, sums)
     cells = (
         by_user.withColumnRenamed("totalled", "so_far")
         .groupBy("so_far", "month_start", "item_id", *player)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.catalog import defining_sql, jobs
 from marketlens.operators import partitions
 from marketlens.purchases.buyers import player_summary
+from marketlens.purchases.spend import sales_cube
 from marketlens.purchases.terms import transactions
 from tests.support import assert_same_rows, frame, plan_of, purchase, run_sql, write_tables
 
@@ -63,3 +64,10 @@ def test_a_ledger_drops_copies_in_small_tasks(spark, tmp_path):
     log = [purchase(n // 2, amount=str(n // 100)) for n in range(20 * TASK_ROWS)]
     assert largest_task(transactions(frame(spark, "purchases", log))) < TASK_ROWS
     checked(spark, write_tables(tmp_path, purchases=log), "purchase_ledger_export")
+
+
+def test_a_cube_gives_each_subtotal_by_user_its_share_of_tasks(spark, awkward_dir):
+    log = frame(spark, "purchases", map(purchase, range(100 * TASK_ROWS)))
+    plan = plan_of(sales_cube(log, frame(spark, "players", [(1, 1, 1)])))
+    assert re.search(r"hashpartitioning\(user_id#\w+, 400\), REPARTITION_BY_NUM", plan)
+    checked(spark, awkward_dir, "purchase_sales_cube")
