@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.ordering import ordered_groups
+from marketlens.operators.partitions import spread
 from marketlens.operators.ranking import top_per_group
 from marketlens.operators.sequences import with_running_total
 from marketlens.sources.scratch import Store, materialize, scratch_tables
@@ -63,7 +64,10 @@ class NeighbourSearch:
     def _ranked(
         self, probes: DataFrame, candidates: DataFrame, store: Store
     ) -> tuple[DataFrame, DataFrame]:
-        """Both sides with their `_period`, and as `_rank` the values on offer up to their own."""
+        """Both sides with their `_period`, and as `_rank` the values on offer up to their own.
+
+        Of the candidates that offer one value in a period, exactly one `_is_first`.
+        """
 
         def period(day_number: Column) -> Column:
             return F.floor(day_number / (self.lookback_days // _PERIODS_PER_LOOKBACK + 1))
@@ -80,10 +84,15 @@ class NeighbourSearch:
         )
         in_order = ordered_groups(values, place[:-1], [self.value])
         ranks = store(with_running_total(in_order, F.col("_on_offer"), "_rank", "_ranks"))
-        return (
-            asking.distinct().join(ranks.drop("_on_offer"), place),
-            store(offered.join(ranks.select(*place, F.col("_rank").alias("_other_rank")), place)),
-        )
+        size = values.count() + offered.count()
+
+        def ranked(rows: DataFrame) -> DataFrame:
+            # The ranks compress so well that Spark would broadcast millions of them.
+            return spread(rows, place, size).join(ranks.drop("_on_offer").hint("merge"), place)
+
+        is_first = F.row_number().over(Window.partitionBy(*place).orderBy("_first_day")) == 1
+        others = ranked(offered).drop("_ranks").withColumnRenamed("_rank", "_other_rank")
+        return store(ranked(asking.distinct())), store(others.withColumn("_is_first", is_first))
 
     def _eligible(self, candidates: DataFrame) -> DataFrame:
         """Give each candidate the span of probe days on which it can be chosen.
@@ -114,17 +123,20 @@ class NeighbourSearch:
         rank, other_rank = F.col("_rank"), F.col("_other_rank")
         lowest, highest = rank - reach + 1, rank + reach
         cells = F.sequence(F.floor(lowest / reach), F.floor(highest / reach))
-        is_outermost = other_rank.isin(lowest, highest) & other_rank.between(2, F.col("_ranks") - 1)
+        has_more_behind = other_rank.between(2, F.col("_ranks") - 1)
+        # The horizon depends on the value alone, so one of its candidates is enough.
+        is_outermost = other_rank.isin(lowest, highest) & has_more_behind & F.col("_is_first")
         is_eligible = F.unix_date(self.day).between(F.col("_first_day"), F.col("_last_day"))
         # One ranking serves both purposes, so a pair enters it once for each that it has.
         purposes = F.array_compact(F.array(F.when(is_eligible, True), F.when(is_outermost, False)))
         gap = F.round(F.abs(F.col(self.value) - F.col("candidate")[self.value]), self.digits)
+        cell = [*self.keys, "_period", "_cell"]
+        # At first a probe meets 4 * count values, each with up to `count` candidates.
+        size = probes.count() * 4 * self.count**2 + offered.count()
         pairs = (
-            probes.withColumn("_cell", F.explode(cells))
-            .join(
-                offered.drop(self.value).withColumn("_cell", F.floor(other_rank / reach)),
-                [*self.keys, "_period", "_cell"],
-            )
+            spread(probes.withColumn("_cell", F.explode(cells)), cell, size)
+            .hint("merge")
+            .join(offered.drop(self.value).withColumn("_cell", F.floor(other_rank / reach)), cell)
             .where(other_rank.between(lowest, highest) & (is_eligible | is_outermost))
             .select("*", gap.alias("gap"), F.explode(purposes).alias("_eligible"))
         )

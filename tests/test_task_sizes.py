@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.catalog import defining_sql, jobs
-from marketlens.operators import partitions
+from marketlens.operators import neighbours, partitions
 from marketlens.purchases.buyers import player_summary
 from marketlens.purchases.spend import sales_cube
 from marketlens.purchases.terms import transactions
@@ -71,3 +71,20 @@ def test_a_cube_gives_each_subtotal_by_user_its_share_of_tasks(spark, awkward_di
     plan = plan_of(sales_cube(log, frame(spark, "players", [(1, 1, 1)])))
     assert re.search(r"hashpartitioning\(user_id#\w+, 400\), REPARTITION_BY_NUM", plan)
     checked(spark, awkward_dir, "purchase_sales_cube")
+
+
+def test_a_popular_value_at_the_edge_of_a_search_is_ranked_once(spark, monkeypatch):
+    def watched(rows, *arguments):
+        if "_eligible" in rows.columns:
+            at_the_edge.append(rows.where("NOT _eligible").count())
+        return top_per_group(rows, *arguments)
+
+    at_the_edge, top_per_group = [], neighbours.top_per_group
+    monkeypatch.setattr(neighbours, "top_per_group", watched)
+    candidates = spark.range(1000).selectExpr(
+        "id", "1 AS city", "double(id % 20) AS area", "date_from_unix_date(int(id / 20)) AS day"
+    )
+    search = neighbours.NeighbourSearch(["city"], "area", "day", "id", 1, 365, 4)
+    found = search.run(candidates.where("id = 990"), candidates)
+    assert found.first().neighbours[0].candidate.id == 990
+    assert at_the_edge == [2]
