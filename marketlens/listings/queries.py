@@ -11,6 +11,7 @@ from marketlens.listings.sample import (
     sample_funnel,
 )
 from marketlens.listings.terms import STUDY_YEARS, TOWN_SHARE
+from marketlens.sources.steps import SharedSteps
 from marketlens.sources.tables import read_table, read_tables
 
 _ADVERTS = ["listings", "units"]
@@ -34,10 +35,13 @@ def listing_sample_funnel(
 
 
 def listing_duration_profile(
-    spark: SparkSession, data_dir: str, rules: SampleRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: SampleRules = DEFAULT_RULES,
+    steps: SharedSteps | None = None,
 ) -> DataFrame:
     """Price, size and layout of closed listings, by region and time on the market."""
-    return durations.duration_profile(listing_sample(spark, data_dir, rules))
+    return durations.duration_profile(_report_sample(spark, data_dir, rules, steps))
 
 
 def duration_by_price_band(
@@ -68,9 +72,10 @@ def listing_seasonality(
     data_dir: str,
     rules: SampleRules = DEFAULT_RULES,
     years: tuple[int, int] = STUDY_YEARS,
+    steps: SharedSteps | None = None,
 ) -> DataFrame:
     """The calendar months ranked by listings published and removed."""
-    return seasons.seasonality(build_sample(Market.read(spark, data_dir, years), rules), years)
+    return seasons.seasonality(_report_sample(spark, data_dir, rules, steps, years), years)
 
 
 def listing_calendar(
@@ -90,9 +95,10 @@ def listing_city_scorecard(
     data_dir: str,
     rules: SampleRules = DEFAULT_RULES,
     town_share: float = TOWN_SHARE,
+    steps: SharedSteps | None = None,
 ) -> DataFrame:
     """Market figures for the busier half of the outlying towns."""
-    return towns.city_scorecard(listing_sample(spark, data_dir, rules), town_share)
+    return towns.city_scorecard(_report_sample(spark, data_dir, rules, steps), town_share)
 
 
 def listing_city_variation(
@@ -100,9 +106,10 @@ def listing_city_variation(
     data_dir: str,
     rules: SampleRules = DEFAULT_RULES,
     town_share: float = TOWN_SHARE,
+    steps: SharedSteps | None = None,
 ) -> DataFrame:
     """How much the scorecard's towns differ in mean price and mean size."""
-    return towns.city_variation(listing_city_scorecard(spark, data_dir, rules, town_share))
+    return towns.city_variation(listing_city_scorecard(spark, data_dir, rules, town_share, steps))
 
 
 def busy_city_listings(
@@ -164,3 +171,16 @@ def flat_market_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat's true time on the market, counting its reposted adverts as one spell."""
     tables = read_tables(spark, data_dir, _ADVERTS)
     return reposts.market_spells(tables["listings"], reposts.repost_groups(**tables))
+
+
+def _report_sample(
+    spark: SparkSession,
+    data_dir: str,
+    rules: SampleRules,
+    steps: SharedSteps | None,
+    years: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The sample of at least these `years`. A shared one has them all, to serve any request."""
+    market = Market.read(spark, data_dir, None if steps else years)
+    sample = build_sample(market, rules).drop("listing_id")
+    return steps.share(sample, *vars(market).values()) if steps else sample

@@ -12,6 +12,7 @@ from marketlens.purchases.terms import REGULAR_PURCHASES
 from marketlens.quality.controls import control_totals
 from marketlens.sources.layouts import publish
 from marketlens.sources.scratch import job_folder
+from marketlens.sources.steps import SharedSteps
 from marketlens.sources.tables import GAME_TABLES, in_catalog, read_tables
 
 
@@ -80,15 +81,17 @@ def catalog_report(
     years: tuple[int, int] = STUDY_YEARS,
     town_share: float = TOWN_SHARE,
     min_purchases: int = REGULAR_PURCHASES,
+    steps: SharedSteps | None = None,
 ) -> DataFrame:
     """Publish one report of the studies from catalog tables, and return its control totals.
 
     Only the tables that the report reads need exist, and no other published report changes. An
     unknown report or an impossible threshold raises `ValueError` before anything is written.
+    Requests with the same `steps` build the market sample and the totals by user only once.
     """
     thresholds = Thresholds(years, rules.unit_prices, town_share, min_purchases)
     source = in_catalog(adverts_schema if report in MARKET_REPORTS else game_schema)
-    rows = requested_report(spark, source, report, thresholds, rules)
+    rows = requested_report(spark, source, report, thresholds, rules, steps)
     return control_totals({report: publish(rows, output_dir, output_schema, report)})
 
 

@@ -9,6 +9,7 @@ from marketlens.listings.sample import DEFAULT_RULES, SampleRules
 from marketlens.plans.thresholds import Thresholds
 from marketlens.purchases import queries as game
 from marketlens.quality.controls import control_totals
+from marketlens.sources.steps import SharedSteps
 
 MARKET_REPORTS = {
     "listing_duration_profile": market.listing_duration_profile,
@@ -36,6 +37,7 @@ def requested_report(
     report: str,
     thresholds: Thresholds,
     rules: SampleRules = DEFAULT_RULES,
+    steps: SharedSteps | None = None,
 ) -> DataFrame:
     """One of the `REPORTS`, from just the tables and the thresholds that it uses."""
     if report not in REPORTS:
@@ -45,6 +47,7 @@ def requested_report(
         "years": thresholds.years,
         "town_share": thresholds.town_share,
         "min_purchases": thresholds.min_purchases,
+        "steps": steps,
     }
     taken = offered.keys() & inspect.signature(REPORTS[report]).parameters
     return REPORTS[report](spark, source, **{name: offered[name] for name in taken})

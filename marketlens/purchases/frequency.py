@@ -42,7 +42,7 @@ def buyer_tiers(
     players: DataFrame, purchases: Purchases, min_purchases: int = REGULAR_PURCHASES
 ) -> DataFrame:
     """Every regular buyer with their mean gap and one of three equally filled tiers."""
-    pace = PurchaseLog.of(purchases).users().select("user_id", "positive_purchases", "gap_days")
+    pace = PurchaseLog.of(purchases).totals().select("user_id", "positive_purchases", "gap_days")
     frequent = pace.where(F.col("positive_purchases") >= min_purchases)
     return _with_tier(materialize(players.select("user_id", "payer").join(frequent, "user_id")), [])
 

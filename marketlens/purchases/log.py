@@ -1,7 +1,8 @@
 """The summaries of the purchase log on which the reports of the game study rest.
 
 A report that runs alone takes a plain log, and Spark computes just the figures that it uses. A
-study takes a `SharedLog`, which makes each summary once for all its reports.
+study takes a `SharedLog`, which makes each summary once for all its reports. Requests that come
+one after another take a `RevisitedLog`, which keeps the totals by user between them.
 """
 
 from decimal import Decimal
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import mean_gap_days
 from marketlens.functions.numbers import MONEY, MONEY_TOTAL, share
 from marketlens.operators import distributions as dist
+from marketlens.operators.copies import surplus_rows
 from marketlens.purchases.terms import is_free, is_paid, money_total, paid_amount
 from marketlens.session import side_by_side
 from marketlens.sources.files import ChangedSourceError
 from marketlens.sources.scratch import Observed, materialize_observing
+from marketlens.sources.steps import SharedSteps
 
 _TALLIES = ("purchases", "zero", "missing")
 # What both summaries of a log observe, and must agree on.
@@ -47,13 +50,23 @@ class PurchaseLog:
             money_total(paid_amount()).alias("spend"),
         )
 
+    def totals(self) -> DataFrame:
+        """The `users` without their `transactions`, so that no single purchase is shuffled."""
+        return self.users().drop("transactions")
+
+    def spenders(self) -> DataFrame:
+        """Per user with a paid purchase: those `purchases` and their `spend`."""
+        paid = F.col("positive_purchases")
+        return self.totals().where(paid > 0).select("user_id", paid.alias("purchases"), "spend")
+
     def buyers(self) -> DataFrame:
-        """Per user with a paid purchase: those `purchases`, their `transactions` and `spend`."""
-        by_user = self.rows.where(is_paid()).groupBy("user_id")
+        """The `spenders` with their `transactions`. The log is counted first, to size the tasks."""
+        copies = surplus_rows(self.rows.where(is_paid()), "user_id", "txn_id", self.rows.count())
+        by_user = self.spenders().unionByName(copies, allowMissingColumns=True).groupBy("user_id")
         return by_user.agg(
-            F.count("*").alias("purchases"),
-            F.count_distinct("txn_id").alias("transactions"),
-            money_total("amount").alias("spend"),
+            F.sum("purchases").alias("purchases"),
+            (F.sum("purchases") - F.zeroifnull(F.sum("surplus"))).alias("transactions"),
+            money_total("spend").alias("spend"),
         )
 
     def amounts(self) -> Observed:
@@ -116,6 +129,18 @@ class SharedLog(PurchaseLog):
         return self._amounts
 
 
+class RevisitedLog(PurchaseLog):
+    """A whole table of purchases, whose totals by user are one of some shared `steps`."""
+
+    def __init__(self, rows: DataFrame, steps: SharedSteps) -> None:
+        super().__init__(rows)
+        self._steps = steps
+
+    def totals(self) -> DataFrame:
+        """The totals by user, as they were stored for the log's current files."""
+        return self._steps.share(super().totals(), self.rows)
+
+
 Purchases = DataFrame | PurchaseLog
 
 

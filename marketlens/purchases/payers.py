@@ -68,7 +68,7 @@ def payer_activity(players: DataFrame, purchases: Purchases) -> DataFrame:
 def segment_activity(players: DataFrame, purchases: Purchases, segments: DataFrame) -> DataFrame:
     """The funnel from players to buyers to paying buyers, for each segment that has the latter."""
     funnel = (
-        players.join(PurchaseLog.of(purchases).buyers(), "user_id", "left")
+        players.join(PurchaseLog.of(purchases).spenders(), "user_id", "left")
         .groupBy("segment_id")
         .agg(
             F.count("*").alias("users"),

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.purchases import activity, amounts, buyers, frequency, items, payers, spend
+from marketlens.purchases.log import Purchases, RevisitedLog
 from marketlens.purchases.terms import REGULAR_PURCHASES
 from marketlens.sources.scratch import job_folder
+from marketlens.sources.steps import SharedSteps
 from marketlens.sources.stored import save
 from marketlens.sources.tables import read_table, read_tables
 
@@ -19,15 +21,18 @@ def payer_share_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return payers.payer_share_by_segment(**read_tables(spark, data_dir, ["players", "segments"]))
 
 
-def payer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_activity(
+    spark: SparkSession, data_dir: str, steps: SharedSteps | None = None
+) -> DataFrame:
     """Paying and non-paying buyers compared by number, purchases and spend."""
-    return payers.payer_activity(**read_tables(spark, data_dir, ["players", "purchases"]))
+    return payers.payer_activity(**_with_log(spark, data_dir, ["players"], steps))
 
 
-def segment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_activity(
+    spark: SparkSession, data_dir: str, steps: SharedSteps | None = None
+) -> DataFrame:
     """Each segment's funnel from players to buyers to paying buyers, with spend per buyer."""
-    tables = read_tables(spark, data_dir, ["players", "purchases", "segments"])
-    return payers.segment_activity(**tables)
+    return payers.segment_activity(**_with_log(spark, data_dir, ["players", "segments"], steps))
 
 
 def segment_payer_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +120,13 @@ def buyer_frequency_tier(
 
 
 def purchase_frequency_tiers(
-    spark: SparkSession, data_dir: str, min_purchases: int = REGULAR_PURCHASES
+    spark: SparkSession,
+    data_dir: str,
+    min_purchases: int = REGULAR_PURCHASES,
+    steps: SharedSteps | None = None,
 ) -> DataFrame:
     """The share of payers in each frequency tier of the regular buyers."""
-    tables = read_tables(spark, data_dir, ["players", "purchases"])
+    tables = _with_log(spark, data_dir, ["players"], steps)
     return frequency.tier_summary(**tables, min_purchases=min_purchases)
 
 
@@ -177,3 +185,11 @@ def purchase_sales_cube(
     """Store sales and buyers by month, segment, payer group and item, with every subtotal."""
     cube = spend.sales_cube(**read_tables(spark, data_dir, ["purchases", "players"]))
     return save(cube, job_folder(spark, output_dir))
+
+
+def _with_log(
+    spark: SparkSession, data_dir: str, others: list[str], steps: SharedSteps | None
+) -> dict[str, Purchases]:
+    """The purchases and some `others` tables by name, the former as a log if there are `steps`."""
+    tables = read_tables(spark, data_dir, [*others, "purchases"])
+    return tables | {"purchases": RevisitedLog(tables["purchases"], steps)} if steps else tables
